@@ -1,0 +1,181 @@
+"""Appointments, dismissals, promotions, role changes, renewals and deleted contracts.
+
+These feed back on each other, but only within a depot, whose headcount the rules limit. So each
+depot is one fold over its people and then its requests.
+"""
+
+from pyspark.sql import DataFrame
+
+from roadledger.functions.times import from_micros, micros
+from roadledger.operators.fold import fold
+from roadledger.operators.groups import ordered_groups
+from roadledger.operators.keys import define, flag_matches, lookup, summarize, union_all
+from roadledger.policy import Policy
+from roadledger.rules.verdicts import IN_PLAY, IS_STORED, PENDING, refuse
+from roadledger.session import materialize
+from roadledger.sources.dataset import Dataset
+from roadledger.sources.schema import WRONG_TERMS
+from roadledger.vocabulary import DIRECTOR, FIXED_TERM, MANAGER, PERMANENT, SECRETARY
+from roadledger.workflows.careers import PROMOTED_ROLE, new_contract_ids
+from roadledger.workflows.deletes import delete_requests
+from roadledger.workflows.people import BY_CODE
+from roadledger.workflows.updates import SETS_ROLE
+
+_NAME = "array(first_name, last_name) AS name"
+_SECOND = 1_000_000
+
+
+def serve_personnel(data: Dataset, policy: Policy) -> DataFrame:
+    """The personnel requests with their ``status`` and effects.
+
+    ``roles`` lists the tax codes and roles that a request sets. A renewal has all columns of its
+    new contract, which starts on ``policy.as_of`` or a second after the one it follows.
+    """
+    entries = union_all([define(_opening(data), status="'STORED'"), _requests(data)])
+    order = [PENDING, "kind = 'contract'", "seq"]
+    depots = ordered_groups(entries, ["depot_id"], order, where=IN_PLAY)
+    entry = "struct(kind, tax_code, name, job_role, contract_id, contract_type, start, sound)"
+    as_of = micros(f"TIMESTAMP_NTZ '{policy.as_of}'")
+    inputs = [entry, as_of, str(policy.fold_case), str(policy.renew_drivers)]
+    outputs = "verdict string, roles map<string, string>, new_start bigint"
+    served = fold(depots, _serve, inputs, outputs).where(f"NOT {IS_STORED}")
+    return materialize(define(served, status="coalesce(status, verdict)", start_ts=from_micros("new_start")))
+
+
+def role_changes(personnel: DataFrame) -> DataFrame:
+    """``seq``, ``tax_code`` and ``job_role`` of every role that was set."""
+    return personnel.selectExpr("seq", "explode(roles) AS (tax_code, job_role)")
+
+
+def _opening(data: Dataset) -> DataFrame:
+    """Each depot's people, and the contracts that can ever decide a request.
+
+    Of the contracts that nobody asks to delete, those are a person's latest one of each type.
+    """
+    people = data["employees"].selectExpr("seq", "'person' AS kind", *BY_CODE, _NAME, "staff.job_role")
+    doomed = delete_requests(data, "contracts").select("contract_id").distinct()
+    contracts = flag_matches(data["contracts"], doomed, ["contract_id"], "doomed")
+    contracts = summarize(
+        contracts,
+        ["tax_code", "contract_type", "IF(doomed, contract_id, NULL)"],
+        latest=f"max(struct({micros('start_ts')} AS start, contract_id, seq))",
+    ).selectExpr("'contract' AS kind", "tax_code", "contract_type", "latest.*")
+    return union_all([people, lookup(contracts, people.select(*BY_CODE), ["tax_code"])])
+
+
+def _requests(data: Dataset) -> DataFrame:
+    """The calls in their caller's depot, and the statements in that of the person concerned."""
+    sound = f"({WRONG_TERMS}) IS FALSE AS sound"
+    calls = data.requests("appoint", "dismiss", "promote", "renew").selectExpr(
+        "seq", "kind", *BY_CODE, _NAME, "contract_type", "duration_years", sound
+    )
+    calls = calls.join(new_contract_ids(data, data.requests("renew")), "seq", "left")
+    updates = data.requests("update", entity="staff").where("NOT set_column <=> 'office_id'")
+    updates = updates.selectExpr(
+        "seq", "kind", "row_key AS tax_code", "set_value AS job_role", f"{SETS_ROLE} AS sound"
+    )
+    holders = data["contracts"].select("contract_id", "tax_code")
+    deletes = lookup(delete_requests(data, "contracts"), holders, ["contract_id"])
+    statements = union_all([updates, define(deletes, kind="'delete'")])
+    statements = lookup(statements, data["employees"].select(*BY_CODE), ["tax_code"])
+    return union_all([calls, refuse(statements, NOT_FOUND="depot_id IS NULL")])
+
+
+def _serve(people: dict | None, entry: dict, as_of: int, fold_case: bool, renew_drivers: bool):
+    depot = _Depot(people or {}, as_of, fold_case, renew_drivers)
+    status = getattr(depot, entry["kind"])(entry, depot.people.get(entry["tax_code"]))
+    return depot.people, (status, depot.roles_set, depot.new_start)
+
+
+class _Depot:
+    """One step of the fold. Each kind of entry has its method, which returns the status.
+
+    ``people`` gives by tax code the ``name``, ``role`` and ``contracts`` of those still employed.
+    A contract is the list of its start, id and type, so the greatest is the latest.
+    """
+
+    def __init__(self, people: dict, as_of: int, fold_case: bool, renew_drivers: bool):
+        self.people, self.as_of = people, as_of
+        self.fold_case, self.renew_drivers = fold_case, renew_drivers
+        self.roles_set: list[tuple[str, str]] = []
+        self.new_start: int | None = None
+
+    def person(self, entry: dict, _: None) -> None:
+        self.people[entry["tax_code"]] = {"name": entry["name"], "role": entry["job_role"], "contracts": {}}
+
+    def contract(self, entry: dict, person: dict | None) -> None:
+        if person:
+            terms = [entry["start"], entry["contract_id"], entry["contract_type"]]
+            person["contracts"][entry["contract_id"]] = terms
+
+    def delete(self, entry: dict, person: dict | None) -> str:
+        found = person and person["contracts"].pop(entry["contract_id"], None)
+        return "DELETED" if found else "NOT_FOUND"
+
+    def update(self, entry: dict, person: dict | None) -> str:
+        if not (person and person["role"]):
+            return "NOT_FOUND"
+        if not entry["sound"]:
+            return "INVALID"
+        self._set_role(entry["tax_code"], entry["job_role"])
+        return "UPDATED"
+
+    def appoint(self, entry: dict, person: dict | None) -> str:
+        directors = self._directors()
+        if len(directors) != 1:
+            return "AMBIGUOUS" if directors else "NO_DIRECTOR"
+        if entry["tax_code"] in directors:
+            return "ALREADY_DIRECTOR"
+        if not (person and person["role"]) or self._is(person["role"], SECRETARY):
+            return "INELIGIBLE"
+        if not any(self._is(kind, PERMANENT) for _, _, kind in person["contracts"].values()):
+            return "INELIGIBLE"
+        self._set_role(directors[0], MANAGER)
+        self._set_role(entry["tax_code"], DIRECTOR)
+        return "APPOINTED"
+
+    def dismiss(self, entry: dict, person: dict | None) -> str:
+        directors = self._directors()
+        if len(directors) != 1:
+            return "AMBIGUOUS" if directors else "NO_DIRECTOR"
+        if entry["tax_code"] in directors:
+            return "IS_DIRECTOR"
+        return "DISMISSED" if self.people.pop(entry["tax_code"], None) else "NOT_FOUND"
+
+    def promote(self, entry: dict, _: dict | None) -> str:
+        namesakes = [
+            (max(person["contracts"].values()), tax_code, person["role"])
+            for tax_code, person in self.people.items()
+            if person["name"] == entry["name"] and person["role"] and person["contracts"]
+        ]
+        if not namesakes:
+            return "NOT_FOUND"
+        (_, _, kind), tax_code, role = max(namesakes)
+        if role.lower() != SECRETARY.lower() or not self._is(kind, PERMANENT, FIXED_TERM):
+            return "INELIGIBLE"
+        self._set_role(tax_code, PROMOTED_ROLE)
+        return "PROMOTED"
+
+    def renew(self, entry: dict, person: dict | None) -> str:
+        if not (person and person["contracts"] and (person["role"] or self.renew_drivers)):
+            return "NOT_FOUND"
+        start, _, kind = max(person["contracts"].values())
+        if self._is(kind, PERMANENT):
+            return "ALREADY_PERMANENT"
+        if not entry["sound"]:
+            return "INVALID"
+        self.new_start = max(self.as_of, start + _SECOND)
+        self.contract({**entry, "start": self.new_start}, person)
+        return "RENEWED"
+
+    def _is(self, value: str | None, *terms: str) -> bool:
+        if value and self.fold_case:
+            return value.lower() in map(str.lower, terms)
+        return value in terms
+
+    def _directors(self) -> list[str]:
+        return [code for code, person in self.people.items() if self._is(person["role"], DIRECTOR)]
+
+    def _set_role(self, tax_code: str, role: str) -> None:
+        self.people[tax_code]["role"] = role
+        self.roles_set.append((tax_code, role))

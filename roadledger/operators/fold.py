@@ -24,8 +24,9 @@ from roadledger.operators.groups import OrderedGroups
 from roadledger.operators.keys import define, summarize
 from roadledger.session import materialize
 
-# Takes the state (None at the start of a group) and a row's inputs. Returns the next state, which
-# JSON must be able to hold, and the row's outputs.
+# Takes the state (None at the start of a group) and a row's inputs. Returns the next state and the
+# row's outputs. Where groups may be sliced, JSON must be able to hold the state, and the step must
+# not fail on a state that was only guessed.
 Step = Callable[..., tuple[object, tuple]]
 
 _START = "'null'"

@@ -1,6 +1,6 @@
 """Running totals over ordered groups of any size.
 
-A window sends a whole group to one task. Here a narrow count first finds the groups too large
+A window sends a whole group to one task. Here a sample first finds the groups too large
 for that, and range partitioning cuts them into consecutive slices. Each slice has a window of
 its own, and a small table of slice totals carries the values from one slice to the next.
 """
@@ -9,7 +9,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from roadledger.operators.keys import define, summarize
@@ -17,6 +17,7 @@ from roadledger.session import materialize
 
 GROUP_ROWS_SETTING = "spark.roadledger.groupRows"
 _DEFAULT_GROUP_ROWS = 100_000
+_SAMPLED_AT_LIMIT = 200
 
 _MERGE = {
     "sum": "coalesce({0} + {1}, {0}, {1})",
@@ -45,11 +46,6 @@ def later(function: str, value: str = "1") -> Measure:
     return Measure(function, value, "DESC")
 
 
-def group_rows(spark: SparkSession) -> int:
-    """The number of rows above which a group is spread over several tasks."""
-    return int(spark.conf.get(GROUP_ROWS_SETTING, str(_DEFAULT_GROUP_ROWS)))
-
-
 @dataclass(frozen=True)
 class OrderedGroups:
     """Rows in ordered groups, as ``ordered_groups`` prepares them.
@@ -119,22 +115,17 @@ def ordered_groups(
     """Group the ``rows`` that satisfy ``where`` by ``keys`` and sort each group by ``order``.
 
     ``order`` must tell the rows of a group apart. The other rows are kept but take no part.
-    ``rows`` is read more than once, so materialize it first if it is costly.
-
-    With ``n`` shuffle partitions, the ``n`` largest groups above ``group_rows`` are sliced. Any
-    other group holds at most ``1 / n`` of the rows, which is an ordinary task's share.
+    ``rows`` is materialized here, so select the columns that are needed first.
     """
-    spark = rows.sparkSession
-    limit, tasks = group_rows(spark), int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tag = f"xxhash64({', '.join(keys)})"
-    sizes = summarize(rows.where(where), [f"{tag} AS tag"], size="count(*)")
-    oversized = sizes.where(f"size > {limit}").orderBy(F.desc("size")).limit(tasks).collect()
+    counted = Observation()
     whole = define(rows, _slice=f"IF({where}, 0, -1 - (hash({', '.join(order)}) & 2147483647))")
-    if not oversized:
+    whole = materialize(whole.observe(counted, F.expr("count_if(_slice = 0) AS n_rows")))
+    tag = f"xxhash64({', '.join(keys)})"
+    tags, n_slices = _oversized(whole.where("_slice = 0"), tag, counted.get["n_rows"])
+    if not tags:
         return OrderedGroups(keys, order, whole, None)
 
-    is_oversized = f"_slice = 0 AND {tag} IN ({', '.join(f'{row.tag}L' for row in oversized)})"
-    n_slices = min(tasks, math.ceil(sum(row.size for row in oversized) / limit))
+    is_oversized = f"_slice = 0 AND {tag} IN ({', '.join(f'{value}L' for value in tags)})"
     ranges = whole.where(is_oversized).repartitionByRange(n_slices, *map(F.expr, [*keys, *order]))
     # Range bounds come from a sample, so the slice numbers must be fixed before anyone reads them.
     sliced = materialize(define(ranges, _slice="spark_partition_id()"))
@@ -146,6 +137,25 @@ def bounded_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return OrderedGroups(keys, order, define(rows, _slice="0"), None)
 
 
+def _oversized(rows: DataFrame, tag: str, n_rows: int) -> tuple[list[int], int]:
+    """The tags of the groups to slice, and the number of slices that they need together.
+
+    With ``n`` shuffle partitions these are the ``n`` largest groups above the row limit. Any other
+    holds at most ``1 / n`` of the rows, an ordinary task's share. Sizes are estimated from a sample,
+    which decides only how the work is spread and never what it yields.
+    """
+    settings = rows.sparkSession.conf
+    limit = int(settings.get(GROUP_ROWS_SETTING, str(_DEFAULT_GROUP_ROWS)))
+    tasks = int(settings.get("spark.sql.shuffle.partitions"))
+    if n_rows <= limit:
+        return [], 0
+    fraction = min(1.0, _SAMPLED_AT_LIMIT / limit)
+    sizes = summarize(rows.sample(fraction, seed=0), [f"{tag} AS tag"], size=f"count(*) / {fraction}D")
+    largest = sizes.where(f"size > {limit}").orderBy(F.desc("size")).limit(tasks).collect()
+    n_slices = min(tasks, math.ceil(sum(row.size for row in largest) / limit))
+    return [row.tag for row in largest], n_slices
+
+
 def _over(measure: Measure, window: str) -> str:
     frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     return f"{measure.function}({measure.value}) OVER ({window} {frame})"

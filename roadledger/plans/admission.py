@@ -9,7 +9,7 @@ from roadledger.operators.keys import define, lookup, union_all
 from roadledger.policy import HOUSE_RULES, Policy
 from roadledger.quality.constraints import is_invalid
 from roadledger.rules.rulebook import NO_RULES, Rule, Rulebook, rulebooks
-from roadledger.rules.verdicts import IN_PLAY, PENDING, accept_rest, refuse, refuse_repeats
+from roadledger.rules.verdicts import IN_PLAY, IS_STORED, PENDING, accept_rest, refuse, refuse_repeats
 from roadledger.session import materialize
 from roadledger.sources.entities import Entities
 from roadledger.sources.schema import TABLES, key_of
@@ -70,8 +70,8 @@ class Admission:
         rows = materialize(self._screen(records))
         if stored is not None:
             rows = union_all([rows, materialize(self._rivals(stored, rows))])
-        rows = self._compete(self._apply(self.rules.before_keys, rows), IN_PLAY)
-        return accept_rest(rows).where("status != 'STORED'")
+        rows = self._claim(self._apply(self.rules.before_keys, rows), IN_PLAY)
+        return accept_rest(self._apply(self.rules.capacity, rows)).where(f"NOT {IS_STORED}")
 
     def judge_one_by_one(self, records: DataFrame) -> DataFrame:
         """Like ``judge``, with the outcome of inserting the records singly in order of ``seq``.
@@ -79,17 +79,19 @@ class Admission:
         Here a refused record holds no key, so a later one may take it. Each pass lets only those
         hold keys who were kept in the pass before. A verdict depends on earlier records alone, so
         the passes settle on the serial outcome, after as many as there are knock-on effects.
+        The result is materialized.
         """
-        screened = materialize(self._screen(records))
-        rows = self._apply(self.rules.before_keys, screened)
         if self.rules.capacity is None and len(self._keys) + len(self.rules.seats) == 1:
-            return accept_rest(self._compete(rows, IN_PLAY))
-        rows = define(rows, _screened="status", _holds=PENDING)
+            return materialize(self.judge(records))
+        rows = self._apply(self.rules.before_keys, materialize(self._screen(records)))
+        claimed = self._claim(define(rows, _screened="status", _holds=PENDING), "_holds")
         while True:
-            judged = materialize(accept_rest(self._compete(rows, "_holds")))
-            if judged.where(f"_holds != {KEPT}").isEmpty():
-                return judged.drop("_screened", "_holds")
-            rows = define(judged, _holds=KEPT, status="_screened").select(rows.columns)
+            claimed = define(claimed, _claimed="status")
+            judged = materialize(accept_rest(self._apply(self.rules.capacity, claimed)))
+            reopened = define(judged, _holds=KEPT, status="_screened").select(claimed.columns)
+            claimed = self._claim(reopened, "_holds")
+            if claimed.where("NOT status <=> _claimed").isEmpty():
+                return judged.drop("_screened", "_holds", "_claimed")
 
     @property
     def _keys(self) -> list[Sequence[str]]:
@@ -107,12 +109,12 @@ class Admission:
             rows = refuse_orphans(rows, parent)
         return self._apply(self.rules.alone, rows)
 
-    def _compete(self, rows: DataFrame, holders: str) -> DataFrame:
-        """The tests on keys, seats and room."""
+    def _claim(self, rows: DataFrame, holders: str) -> DataFrame:
+        """The tests on keys and seats, which only the ``holders`` can take from later rows."""
         rows = refuse_repeats(rows, "DUPLICATE", *self._keys, holders=holders)
         for status, key in self.rules.seats.items():
             rows = refuse_repeats(rows, status, key, holders=holders)
-        return self._apply(self.rules.capacity, rows)
+        return rows
 
     def _rivals(self, stored: DataFrame, screened: DataFrame) -> DataFrame:
         """Only the stored rows that share a key, seat or group with a new record."""

@@ -182,5 +182,5 @@ def _plan_admission(data: Dataset, table: str, policy: Policy) -> Changes:
 def _plan_leaves_by_overlap(data: Dataset, policy: Policy) -> Changes:
     offices = Parent(data["employees"].select("tax_code", "staff.office_id"), ["tax_code"])
     leaves = refuse_orphans(refuse(data["leaves"], INVALID="end_date IS NULL"), offices)
-    judged = accept_rest(cover_by_overlap(materialize(leaves), policy))
+    judged = accept_rest(cover_by_overlap(leaves, policy))
     return Changes(replace=sort_out(judged, "leaves"))

@@ -14,7 +14,6 @@ from roadledger.operators.groups import earlier, ordered_groups
 from roadledger.operators.intervals import HAS_DAYS, cells_covering, cells_holding
 from roadledger.operators.keys import define, lookup, summarize, union_all
 from roadledger.policy import HOUSE_RULES, Policy
-from roadledger.session import materialize
 from roadledger.sources.chains import driven_vehicles, shipment_limits
 from roadledger.sources.dataset import Dataset
 from roadledger.sources.schema import TRIP_KEY
@@ -76,7 +75,7 @@ def audit_workshop_occupancy(
     """
     jobs = Dataset(spark, data_dir)["maintenance"].where(all_present(["workshop_vat", "start_date"]))
     days = ["unix_date(start_date) AS first_day", "unix_date(end_date) AS last_day"]
-    jobs = materialize(jobs.selectExpr("seq", "invoice_id", "workshop_vat", *days))
+    jobs = jobs.selectExpr("seq", "invoice_id", "workshop_vat", *days)
     occupied = jobs.where("first_day <= last_day").selectExpr(
         "seq", "workshop_vat", f"explode({cells_covering('first_day', 'last_day')}) AS cell"
     )
@@ -97,7 +96,7 @@ def audit_vehicle_load(
     data = Dataset(spark, data_dir)
     lots = data["lots"].where("weight IS NOT NULL").drop("product_type")
     lots = lookup(lots, shipment_limits(data), ["tracking_id"], "inner").drop("tracking_id")
-    trips = ordered_groups(materialize(lots), TRIP_KEY, ["seq"])
+    trips = ordered_groups(lots, TRIP_KEY, ["seq"])
     loaded = trips.running(before=earlier("sum", "weight")).rows
     tested = "true" if policy.check_first else "before IS NOT NULL"
     return define(loaded, running_load="coalesce(before, 0) + weight").selectExpr(

@@ -6,7 +6,6 @@ from roadledger.operators.groups import earlier, later, ordered_groups
 from roadledger.operators.intervals import open_periods
 from roadledger.operators.keys import define, lookup, summarize
 from roadledger.policy import HOUSE_RULES, Policy
-from roadledger.session import materialize
 from roadledger.sources.chains import driven_vehicles, shipment_cargo
 from roadledger.sources.dataset import Dataset
 from roadledger.sources.schema import TRIP_KEY
@@ -35,7 +34,7 @@ def fleet_load_factor(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_empty": "count_if(load IS NULL)",
         "n_full": "count_if(load >= max_load)",
     }
-    fills = ordered_groups(materialize(summarize(trips, [*fleet, "fill"], **counts)), fleet, ["fill"])
+    fills = ordered_groups(summarize(trips, [*fleet, "fill"], **counts), fleet, ["fill"])
     fills = fills.running(below=earlier("sum", "n_trips"), above=later("sum", "n_trips")).rows
     is_middle = "abs(coalesce(below, 0) - coalesce(above, 0)) <= n_trips"
     totals = {name: f"sum({name})" for name in counts}

@@ -10,7 +10,6 @@ from roadledger.operators.asof import asof_join
 from roadledger.operators.groups import earlier, later, ordered_groups
 from roadledger.operators.keys import define, lookup, summarize, union_all
 from roadledger.policy import HOUSE_RULES, Policy
-from roadledger.session import materialize
 from roadledger.sources.chains import held_payslips
 from roadledger.sources.dataset import Dataset
 
@@ -20,7 +19,7 @@ _IS_DATED = all_present(["tax_code", "start_ts"])
 def contract_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build each person's contract timeline. A contract is valid until the next one starts."""
     contracts = Dataset(spark, data_dir)["contracts"].where(_IS_DATED).drop("seq", "duration_years")
-    careers = ordered_groups(materialize(contracts), ["tax_code"], ["start_ts", "contract_id"])
+    careers = ordered_groups(contracts, ["tax_code"], ["start_ts", "contract_id"])
     timeline = careers.running(
         n_before=earlier("count"),
         previous=earlier("max", "struct(start_ts, contract_id, contract_type)"),

@@ -8,7 +8,6 @@ from roadledger.operators.groups import earlier, ordered_groups
 from roadledger.operators.intervals import calendars, cells_covering, cells_holding, count_overlapping
 from roadledger.operators.keys import define, lookup
 from roadledger.policy import HOUSE_RULES, Policy
-from roadledger.session import materialize
 from roadledger.sources.dataset import Dataset
 from roadledger.sources.schema import TRIP_KEY
 
@@ -95,7 +94,7 @@ def reschedule_trips(spark: SparkSession, data_dir: str, policy: Policy = HOUSE_
     delayed by as much as the greatest such value before it exceeds its own, so two running
     aggregates replace a walk through the trips. A time beyond the range of timestamps is null.
     """
-    trips = materialize(Dataset(spark, data_dir)["trips"].select(*TRIP_KEY, "duration_h"))
+    trips = Dataset(spark, data_dir)["trips"].select(*TRIP_KEY, "duration_h")
     hours = f"CAST({_HOURS_OR_ZERO} AS DECIMAL(20)) + {policy.rest_hours}"
     filled = f"try_multiply(try_cast(coalesce(hours_before, 0) AS BIGINT), {HOUR})"
     slack = f"try_subtract({micros('depart_ts')}, {filled})"

@@ -1,5 +1,6 @@
 """A data folder as DataFrames, and the frame in which every writing job runs."""
 
+import copy
 import hashlib
 from collections.abc import Callable
 from itertools import groupby
@@ -37,6 +38,13 @@ class Dataset:
             self.files.pop(_SERVED, None)
             self.files["requests"] = _entry("requests", {"given": Location(spark, requests).uri})
         self._stored: dict[str, DataFrame] = {}
+        self._arrived = "true"
+
+    def until(self, seq: int) -> "Dataset":
+        """The same data before any request after ``seq`` had arrived."""
+        earlier = copy.copy(self)
+        earlier._arrived = f"seq <= {seq}"
+        return earlier
 
     def raw(self, table: str, where: str = "true") -> DataFrame:
         """Every row of ``table`` as delivered, copies included, with empty text as null."""
@@ -68,7 +76,7 @@ class Dataset:
 
     def requests(self, *kinds: str, entity: str | None = None) -> DataFrame:
         """The requests not yet served: all of them, or those of some ``kinds`` and one entity."""
-        tests = [is_one_of("kind", kinds) if kinds else "true"]
+        tests = [self._arrived, is_one_of("kind", kinds) if kinds else "true"]
         if entity:
             tests.append(f"entity = {quote(entity)}")
         requests = self.raw("requests", " AND ".join(tests))

@@ -1,12 +1,19 @@
 """Replaying a table as the consecutive deliveries in which it could have arrived."""
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 
 
-def split_by_arrival(rows: DataFrame, n_deliveries: int) -> list[DataFrame]:
-    """Cut ``rows`` into ranges of ``seq`` of equal width. The cuts are the same on every run."""
-    if n_deliveries < 1:
-        raise ValueError("there must be at least one delivery")
+def arrival_ranges(rows: DataFrame, count: int) -> list[tuple[int, int]]:
+    """The first and last ``seq`` of ``count`` ranges of equal width, the same on every run."""
+    if count < 1:
+        raise ValueError("there must be at least one range")
     first, last = rows.selectExpr("coalesce(min(seq), 0)", "coalesce(max(seq), 0)").first()
-    cuts = [first + (last - first + 1) * step // n_deliveries for step in range(n_deliveries + 1)]
-    return [rows.where(f"seq BETWEEN {start} AND {stop - 1}") for start, stop in zip(cuts, cuts[1:])]
+    cuts = (first + (last - first + 1) * step // count for step in range(count + 1))
+    return [(start, stop - 1) for start, stop in pairwise(cuts)]
+
+
+def split_by_arrival(rows: DataFrame, count: int) -> list[DataFrame]:
+    """All of ``rows``, as ``count`` deliveries in order of ``seq``."""
+    return [rows.where(f"seq BETWEEN {low} AND {high}") for low, high in arrival_ranges(rows, count)]

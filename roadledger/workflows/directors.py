@@ -125,8 +125,7 @@ def plan_director_replay(data: Dataset, policy: Policy) -> Changes:
     mentions = summarize(requests, BY_CODE, last_mention="max(seq)")
     people = with_eligibility(data, policy).join(mentions, list(BY_CODE))
     requests = lookup(lookup(requests, directors(data, policy), ["depot_id"]), people, BY_CODE)
-    requests = materialize(refuse(requests, **LEADERLESS))
-    depots = ordered_groups(requests, ["depot_id"], ["seq"], where=PENDING)
+    depots = ordered_groups(refuse(requests, **LEADERLESS), ["depot_id"], ["seq"], where=PENDING)
     inputs = ["director", "kind = 'appoint'", "tax_code", "eligible", "seq < last_mention"]
     judged = fold(depots, _serve, inputs, "verdict string, before string, after string")
     judged = materialize(define(judged, status="coalesce(status, verdict)"))

@@ -6,7 +6,6 @@ from roadledger.functions.text import position_in
 from roadledger.operators.groups import earlier, ordered_groups
 from roadledger.operators.keys import define, summarize, union_all
 from roadledger.reports.views import available_vehicles_view
-from roadledger.session import materialize
 from roadledger.sources.chains import driven_vehicles
 from roadledger.sources.dataset import Dataset
 from roadledger.vocabulary import LICENCE_CLASSES, VEHICLE_TYPES
@@ -25,8 +24,9 @@ def reassign_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     needs = driven_vehicles(data).where(f"{type_rank} > {class_rank}")
     needs = needs.selectExpr("false AS is_spare", f"{class_rank} AS rank", "plate", "tax_code")
     spares = available_vehicles_view(data).selectExpr("true AS is_spare", f"{type_rank} AS rank", "plate")
-    both = materialize(union_all([needs, spares]).where("rank IS NOT NULL"))
-    totals = summarize(both, ["is_spare", "rank"], n="count(*)").collect()
+    both = union_all([needs, spares]).where("rank IS NOT NULL")
+    lines = ordered_groups(both, ["is_spare", "rank"], ["plate", "tax_code"])
+    totals = summarize(lines.rows, ["is_spare", "rank"], n="count(*)").collect()
     totals = {(row.is_spare, row.rank): row.n for row in totals}
 
     # Spares stand in one line, lightest first. Each licence class takes the next stretch of it.
@@ -37,7 +37,6 @@ def reassign_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
         n_spares += totals.get((True, rank), 0)
         n_taken = min(n_taken + totals.get((False, rank), 0), n_spares)
 
-    lines = ordered_groups(both, ["is_spare", "rank"], ["plate", "tax_code"])
     numbered = lines.running(number=earlier("count")).rows
     spare_at, taken_at = (f"array({', '.join(map(str, row))})" for row in (first_spare, first_taken))
     offered = numbered.where("is_spare").selectExpr(
