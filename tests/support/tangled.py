@@ -14,6 +14,8 @@ _TYPES = (words.PERMANENT, *words.TEMPORARY_TYPES)
 _PRODUCTS = ("tiles", "Tiles", "oil", 'pipes, 12"', "a\\b\r\nc", " caffè ", None)
 _NUMBERS = ("{}", "{}", "{}", " {} ", "+00{}", "{}.5", "-{}.49", "{},5", "{}e1", "{}" + "0" * 20)
 _N_PEOPLE = 90
+# The first rows of each table stay sound, so that the dominant keys get through to every rule.
+_N_SOUND = 6
 
 
 def write_tangled(folder: Path, seed: int = 1) -> str:
@@ -36,7 +38,8 @@ class _Tangle(random.Random):
         rows = list(self.clean[table])
         for _ in range(len(rows) // 12):
             rows.insert(self.randrange(len(rows) // 2, len(rows)), self.hot(self.clean[table]))
-        rows = [self.spoil(row) | {"seq": 7 * place - 50} for place, row in enumerate(rows)]
+        rows[_N_SOUND:] = map(self.spoil, rows[_N_SOUND:])
+        rows = [row | {"seq": 7 * place - 50} for place, row in enumerate(rows)]
         if make.TABLES[table].redelivers:
             rows += [self.hot(rows) for _ in range(len(rows) // 10)]
         return self.sample(rows, len(rows))
@@ -70,7 +73,7 @@ class _Tangle(random.Random):
         return {"start_date": start, "end_date": start + timedelta(self.choice([-2, 0, 1, 2, 5] * 9 + [3000]))}
 
     def name(self) -> dict:
-        return {"first_name": self.choice(["Ada", "Bo", "Cy"]), "last_name": self.choice("KLMN")}
+        return {"first_name": self.choice(["Ada", "Bo", "Cy"]), "last_name": self.choice("KLMNPQRS")}
 
     def number(self, low: int, high: int) -> str:
         return self.hot(_NUMBERS).format(self.randint(low, high))
@@ -82,16 +85,19 @@ class _Tangle(random.Random):
         return [number for number, row in enumerate(self.clean["employees"]) if struct in row]
 
     def employees(self):
-        for number in range(_N_PEOPLE):
-            depot = number + 1 if number < 3 else self.choice([1, 1, 1, 1, 1, 1, 2, 2, 3, 4])
-            days = self.choice([9000] * 20 + [6569, 6570, 22264, 22265, -40]) if number > 3 else 9000
+        yield make.trucker(0) | make.clerk(0, office="O0", depot_id=2, **self.name())
+        for number, depot in enumerate([1, 2, 3, 4, 4], 1):
+            yield make.clerk(number, words.DIRECTOR, "O0", depot_id=depot, **self.name())
+        for number in range(_N_SOUND, _N_PEOPLE):
+            depot = self.choice([1, 1, 1, 1, 1, 1, 1, 2, 2, 3, 5])
+            days = self.choice([9000] * 20 + [6569, 6570, 22264, 22265, -40])
             born = date(2023, 1, 1) - timedelta(days)
             row = make.person(number, depot_id=depot, birth_date=born, **self.name())
-            if number < 3 or self.random() < 0.6:
-                role = self.hot(words.ROLES if depot == 3 else (*words.ROLES[:-1], "direttore"))
+            if self.random() < 0.6:
+                role = self.hot([*words.ROLES[:-1], "direttore"])
                 twin = number - (self.random() < 0.1)
                 office = f"O{self.hot(range(9))}"
-                row["staff"] = make.clerk(twin, words.DIRECTOR if number < 3 else role, office)["staff"]
+                row["staff"] = make.clerk(twin, role, office)["staff"]
             if self.random() < 0.35:
                 licence = self.choice([*words.LICENCE_CLASSES, "CE", "CE", "CE", "ce"])
                 row["driver"] = make.trucker(number, licence)["driver"]
@@ -104,7 +110,7 @@ class _Tangle(random.Random):
             for number in range(9):
                 city = self.choice(["Prova", "PROVA", "Forlì"])
                 email = self.choice([f"é{number}@ß", f"m{number}@x.example"] * 5 + ["a@b", "a@@", ".a@b"])
-                yield make.firm(kind, f"F{number}", city=city, email=email)
+                yield make.firm(kind, f"F{number}", city=city, email=email if number else "a@b")
 
     def vehicles(self):
         for number in range(_N_PEOPLE - 4):
@@ -144,6 +150,7 @@ class _Tangle(random.Random):
             yield {"invoice_id": f"I{number % 220}", "job_cost": self.randrange(10500)} | place | self.span()
 
     def trips(self):
+        yield make.trip(0, self.moment(), supplier_vat="F0")
         for _ in range(240):
             yield make.trip(
                 self.hot([*self.workers("driver"), 1, 99]),
@@ -154,6 +161,7 @@ class _Tangle(random.Random):
             )
 
     def shipments(self):
+        yield make.shipment("0" * 10, 0, self.clean["trips"][0]["depart_ts"], consignee_vat="F0")
         for number in range(400):
             trip = self.hot(self.clean["trips"])
             arrival = trip["depart_ts"] + timedelta(minutes=self.randint(-60, 2000))
@@ -168,11 +176,11 @@ class _Tangle(random.Random):
             yield make.lot(number % 740, tracking_id, weight, product_type=self.hot(_PRODUCTS))
 
     def requests(self):
-        makers = [self.call] * 5 + [self.book] * 5 + [self.insert] * 3 + [self.update] * 5 + [self.delete]
-        return (self.choice(makers)() for _ in range(1100))
+        makers = [self.call] * 8 + [self.book] * 5 + [self.insert] * 3 + [self.update] * 5 + [self.delete] * 2
+        return (self.choice(makers)() for _ in range(1300))
 
     def call(self) -> dict:
-        target = self.choice(self.clean["employees"])
+        target = self.choice(self.clean["employees"][1 : self.choice([12, None, None])])
         terms = make.contract(0, 0, self.choice(_TYPES))
         return make.request(
             self.choice(["appoint", "appoint", "dismiss", "count_hours", "promote", "bonus", "renew", "renew"]),
@@ -213,7 +221,7 @@ class _Tangle(random.Random):
         entity, key, column, value = self.hot(
             [
                 ("lots", lot, "weight", self.number(0, 90)),
-                ("staff", person, "job_role", self.choice([*words.ROLES[:-1], "LEGALE", "Cuoco"])),
+                ("staff", person, "job_role", self.choice([*words.ROLES, "LEGALE", "Cuoco"])),
                 ("staff", person, "office_id", f"O{self.randrange(15)}"),
                 ("vehicles", self.listed_plate(), "make", self.choice([*words.MAKES, "Tin"])),
                 ("vehicles", self.listed_plate(), self.hot(["purchase_cost", "max_load"]), self.number(1, 9)),
