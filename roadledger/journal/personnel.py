@@ -39,7 +39,9 @@ def serve_personnel(data: Dataset, policy: Policy) -> DataFrame:
     inputs = [entry, as_of, str(policy.fold_case), str(policy.renew_drivers)]
     outputs = "verdict string, roles map<string, string>, new_start bigint"
     served = fold(depots, _serve, inputs, outputs).where(f"NOT {IS_STORED}")
-    return materialize(define(served, status="coalesce(status, verdict)", start_ts=from_micros("new_start")))
+    return materialize(
+        define(served, status="coalesce(status, verdict)", start_ts=from_micros("new_start"))
+    )
 
 
 def role_changes(personnel: DataFrame) -> DataFrame:
@@ -52,7 +54,9 @@ def _opening(data: Dataset) -> DataFrame:
 
     Of the contracts that nobody asks to delete, those are a person's latest one of each type.
     """
-    people = data["employees"].selectExpr("seq", "'person' AS kind", *BY_CODE, _NAME, "staff.job_role")
+    people = data["employees"].selectExpr(
+        "seq", "'person' AS kind", *BY_CODE, _NAME, "staff.job_role"
+    )
     doomed = delete_requests(data, "contracts").select("contract_id").distinct()
     contracts = flag_matches(data["contracts"], doomed, ["contract_id"], "doomed")
     contracts = summarize(
@@ -101,7 +105,11 @@ class _Depot:
         self.new_start: int | None = None
 
     def person(self, entry: dict, _: None) -> None:
-        self.people[entry["tax_code"]] = {"name": entry["name"], "role": entry["job_role"], "contracts": {}}
+        self.people[entry["tax_code"]] = {
+            "name": entry["name"],
+            "role": entry["job_role"],
+            "contracts": {},
+        }
 
     def contract(self, entry: dict, person: dict | None) -> None:
         if person:

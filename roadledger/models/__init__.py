@@ -1 +1 @@
-"""Small models for planning. Each is fitted by aggregation, saved as a table and applied by a join."""
+"""Small models for planning: fitted by aggregation, saved as tables and applied by joins."""

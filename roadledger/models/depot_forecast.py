@@ -58,8 +58,12 @@ def plan_backtest(data: Dataset, days: int) -> Changes:
 
 def daily_trips(data: Entities) -> DataFrame:
     """``n_trips`` per ``depot_id`` and ``trip_date``, for the days that have any."""
-    trips = lookup(data["trips"], data["drivers"].select("tax_code", "depot_id"), ["tax_code"], "inner")
-    return summarize(trips, ["depot_id", "CAST(depart_ts AS DATE) AS trip_date"], n_trips="count(*)")
+    trips = lookup(
+        data["trips"], data["drivers"].select("tax_code", "depot_id"), ["tax_code"], "inner"
+    )
+    return summarize(
+        trips, ["depot_id", "CAST(depart_ts AS DATE) AS trip_date"], n_trips="count(*)"
+    )
 
 
 def forecast_trips(counts: DataFrame, first_day: date, days: int) -> DataFrame:
@@ -74,7 +78,9 @@ def forecast_trips(counts: DataFrame, first_day: date, days: int) -> DataFrame:
     weeks = f"(1 - pow({_WEEKLY_DECAY}, max(weeks_ago) + 1)) / (1 - {_WEEKLY_DECAY})"
     depots = summarize(history, ["depot_id"], total="sum(weighted)", weeks=weeks)
     own = summarize(history, ["depot_id", "weekday"], own="sum(weighted)")
-    shares = (f"try_divide(sum(IF(weekday = {day}, weighted, 0)), sum(weighted))" for day in range(7))
+    shares = (
+        f"try_divide(sum(IF(weekday = {day}, weighted, 0)), sum(weighted))" for day in range(7)
+    )
     profile = history.selectExpr(f"array({', '.join(shares)})").scalar()
 
     horizon = f"sequence(DATE '{first_day}', date_add(DATE '{first_day}', {days - 1}))"

@@ -30,7 +30,9 @@ def predict_lot_product(
 
 def plan_product_model(data: Dataset) -> Changes:
     """The three tables of ``predict_lot_product``."""
-    lots = supplied_lots(data).selectExpr("waybill_id", "supplier_vat", "lower(product_type) AS label")
+    lots = supplied_lots(data).selectExpr(
+        "waybill_id", "supplier_vat", "lower(product_type) AS label"
+    )
     lots = materialize(define(lots, held_out="label IS NOT NULL AND endswith(waybill_id, '0')"))
     training = lots.where("label IS NOT NULL AND NOT held_out")
     votes = materialize(summarize(training, ["supplier_vat", "label"], votes="double(count(*))"))
@@ -48,13 +50,17 @@ def plan_product_model(data: Dataset) -> Changes:
         "avg(int(label <=> predicted_type)) AS baseline_accuracy",
     )
     predictions = scored.select("waybill_id", "held_out", "predicted_type")
-    return Changes(replace={"predictions": predictions, "product_model": model, "evaluation": evaluation})
+    return Changes(
+        replace={"predictions": predictions, "product_model": model, "evaluation": evaluation}
+    )
 
 
 def supplied_lots(data: Entities) -> DataFrame:
     """The lots that lead through their shipment and trip to a ``supplier_vat``."""
     suppliers = carried_shipments(data).where("supplier_vat IS NOT NULL")
-    return lookup(data["lots"], suppliers.select("tracking_id", "supplier_vat"), ["tracking_id"], "inner")
+    return lookup(
+        data["lots"], suppliers.select("tracking_id", "supplier_vat"), ["tracking_id"], "inner"
+    )
 
 
 def predict_products(lots: DataFrame, model: DataFrame) -> DataFrame:

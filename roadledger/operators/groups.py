@@ -141,7 +141,7 @@ def _oversized(rows: DataFrame, tag: str, n_rows: int) -> tuple[list[int], int]:
     """The tags of the groups to slice, and the number of slices that they need together.
 
     With ``n`` shuffle partitions these are the ``n`` largest groups above the row limit. Any other
-    holds at most ``1 / n`` of the rows, an ordinary task's share. Sizes are estimated from a sample,
+    holds at most ``1 / n`` of the rows, an ordinary task's share. Sizes come from a sample,
     which decides only how the work is spread and never what it yields.
     """
     settings = rows.sparkSession.conf
@@ -150,7 +150,9 @@ def _oversized(rows: DataFrame, tag: str, n_rows: int) -> tuple[list[int], int]:
     if n_rows <= limit:
         return [], 0
     fraction = min(1.0, _SAMPLED_AT_LIMIT / limit)
-    sizes = summarize(rows.sample(fraction, seed=0), [f"{tag} AS tag"], size=f"count(*) / {fraction}D")
+    sizes = summarize(
+        rows.sample(fraction, seed=0), [f"{tag} AS tag"], size=f"count(*) / {fraction}D"
+    )
     largest = sizes.where(f"size > {limit}").orderBy(F.desc("size")).limit(tasks).collect()
     n_slices = min(tasks, math.ceil(sum(row.size for row in largest) / limit))
     return [row.tag for row in largest], n_slices

@@ -49,8 +49,9 @@ def count_overlapping(calendar: str, first_day: str, last_day: str) -> str:
 
     They are those that started by its last day, less those that ended before its first.
     """
-    change = f"IF(edge.day <= {last_day}, edge.starts, 0) - IF(edge.day < {first_day}, edge.ends, 0)"
-    return f"coalesce(aggregate({calendar}, 0L, (total, edge) -> total + {change}), 0L)"
+    started = f"IF(edge.day <= {last_day}, edge.starts, 0)"
+    ended = f"IF(edge.day < {first_day}, edge.ends, 0)"
+    return f"coalesce(aggregate({calendar}, 0L, (total, edge) -> total + {started} - {ended}), 0L)"
 
 
 def furthest_reach(ranges: DataFrame, key: Sequence[str], start: str, end: str) -> DataFrame:
@@ -78,8 +79,8 @@ def cells_covering(first_day: str, last_day: str) -> str:
 
     def inside(bits: int) -> tuple[str, str]:
         """The first cell of this size wholly in the range, and the one after the last."""
-        size = 1 << bits
-        return f"shiftright({first_day} + {size - 1}, {bits})", f"shiftright({last_day} + 1, {bits})"
+        first = f"shiftright({first_day} + {(1 << bits) - 1}, {bits})"
+        return first, f"shiftright({last_day} + 1, {bits})"
 
     def run(start: str, stop: str, bits: int) -> str:
         cells = f"sequence({_cell(start, bits)}, {_cell(f'{stop} - 1', bits)}, 16L)"

@@ -9,7 +9,14 @@ from roadledger.operators.keys import define, lookup, union_all
 from roadledger.policy import HOUSE_RULES, Policy
 from roadledger.quality.constraints import is_invalid
 from roadledger.rules.rulebook import NO_RULES, Rule, Rulebook, rulebooks
-from roadledger.rules.verdicts import IN_PLAY, IS_STORED, PENDING, accept_rest, refuse, refuse_repeats
+from roadledger.rules.verdicts import (
+    IN_PLAY,
+    IS_STORED,
+    PENDING,
+    accept_rest,
+    refuse,
+    refuse_repeats,
+)
 from roadledger.session import materialize
 from roadledger.sources.entities import Entities
 from roadledger.sources.schema import TABLES, key_of
@@ -53,12 +60,16 @@ class Admission:
         parents = {}
         for parent in TABLES[table].parents:
             facts, key = rules.facts.get(parent), key_of(parent)
-            parents[parent] = Parent(facts(data, policy) if facts else data[parent].select(key), key)
+            parents[parent] = Parent(
+                facts(data, policy) if facts else data[parent].select(key), key
+            )
         return cls(table, parents, rules, policy)
 
     def with_fixed_parents(self) -> "Admission":
         """The same admission with its parents computed once, for judging many batches."""
-        fixed = {name: Parent(materialize(item.rows), item.on) for name, item in self.parents.items()}
+        fixed = {
+            name: Parent(materialize(item.rows), item.on) for name, item in self.parents.items()
+        }
         return replace(self, parents=fixed)
 
     def judge(self, records: DataFrame, stored: DataFrame | None = None) -> DataFrame:
@@ -125,7 +136,9 @@ class Admission:
         for key in filter(None, [*self._keys, *self.rules.seats.values(), self.rules.rivals]):
             parts = {f"_key_{place}": sql for place, sql in enumerate(key)}
             wanted = define(screened.where(PENDING), **parts).select(*parts).distinct()
-            found.append(lookup(define(stored, **parts), wanted, list(parts), "left_semi").drop(*parts))
+            found.append(
+                lookup(define(stored, **parts), wanted, list(parts), "left_semi").drop(*parts)
+            )
         return define(union_all(found).dropDuplicates(["seq"]), status="'STORED'")
 
 

@@ -54,7 +54,7 @@ def admit_contracts(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def admit_payslips(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, policy: Policy = HOUSE_RULES
 ) -> DataFrame:
-    """Load payslips, refusing INVALID, ORPHAN, UNDERPAID and DUPLICATE; verdicts show the minimum."""
+    """Load payslips, refusing INVALID, ORPHAN, UNDERPAID and DUPLICATE."""
     return _admit(spark, data_dir, out_dir, "payslips", policy)
 
 
@@ -170,7 +170,11 @@ def record_columns(table: str) -> list[str]:
 
 
 def _admit(
-    spark: SparkSession, data_dir: str, out_dir: str | None, table: str, policy: Policy = HOUSE_RULES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None,
+    table: str,
+    policy: Policy = HOUSE_RULES,
 ) -> DataFrame:
     return publish(spark, data_dir, out_dir, _plan_admission, table, policy).read("verdicts")
 

@@ -3,7 +3,8 @@ WITH screened AS (
                          AND regexp_full_match(tax_code, '[A-Z]{6}\d\d[A-Z]\d\d[A-Z]\d{3}[A-Z]')
                          AND start_ts >= TIMESTAMP '1990-01-02'
                          AND if(duration_years IS NULL, lower(contract_type) = 'indeterminato',
-                                lower(contract_type) IN ('determinato', 'part-time', 'apprendistato'))
+                                lower(contract_type)
+                                IN ('determinato', 'part-time', 'apprendistato'))
                         ) IS NOT TRUE THEN 'INVALID'
                    WHEN tax_code NOT IN (SELECT tax_code FROM stored_employees) THEN 'ORPHAN'
               END AS fault

@@ -16,6 +16,7 @@ WITH screened AS (
     FROM keyed
 )
 SELECT seq, tax_code,
-       coalesce(refusal, if(row_number() OVER desks > capacity, 'OFFICE_FULL', 'ACCEPTED')) AS status
+       coalesce(refusal,
+                if(row_number() OVER desks > capacity, 'OFFICE_FULL', 'ACCEPTED')) AS status
 FROM seated
 WINDOW desks AS (PARTITION BY refusal, office_id ORDER BY seq)

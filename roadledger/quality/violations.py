@@ -23,7 +23,11 @@ _ROW_RULES = (
     "contract_terms",
     "date_floor",
 )
-_KEY_RULES = {"primary_keys": repeated_keys, "unique_keys": repeated_values, "foreign_keys": orphans}
+_KEY_RULES = {
+    "primary_keys": repeated_keys,
+    "unique_keys": repeated_values,
+    "foreign_keys": orphans,
+}
 _NOT_A_RULE = ("ACCEPTED", "INVALID", "ORPHAN", "DUPLICATE")
 
 
@@ -49,7 +53,9 @@ def plan_violation_report(data: Dataset, policy: Policy) -> Changes:
             found = _KEY_RULES[part](data)
             found = found.selectExpr("table_name", "seq", f"'check_{part}' AS rule_id")
             return materialize(found.distinct())
-        judged = judge_submitted(data, part, policy).where(f"NOT {is_one_of('status', _NOT_A_RULE)}")
+        judged = judge_submitted(data, part, policy).where(
+            f"NOT {is_one_of('status', _NOT_A_RULE)}"
+        )
         labels = f"'{file_of(part)}' AS table_name", "seq", "status AS rule_id"
         return materialize(judged.selectExpr(*labels))
 

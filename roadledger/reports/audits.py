@@ -30,7 +30,7 @@ _INTERVALS = {
 def audit_depot_limits(
     spark: SparkSession, data_dir: str, policy: Policy = HOUSE_RULES
 ) -> DataFrame:
-    """Audit each depot's workforce against the hiring ages, the headcount and the single director."""
+    """Audit each depot against the hiring ages, the headcount and the single director."""
     is_director = is_one_of("staff.job_role", [DIRECTOR], any_case=True)
     depots = summarize(
         Dataset(spark, data_dir)["employees"],
@@ -73,7 +73,9 @@ def audit_workshop_occupancy(
     Jobs are never paired. Each one occupies a few cells of the calendar and asks about the cells of
     its first day, and a running count per workshop and cell answers.
     """
-    jobs = Dataset(spark, data_dir)["maintenance"].where(all_present(["workshop_vat", "start_date"]))
+    jobs = Dataset(spark, data_dir)["maintenance"].where(
+        all_present(["workshop_vat", "start_date"])
+    )
     days = ["unix_date(start_date) AS first_day", "unix_date(end_date) AS last_day"]
     jobs = jobs.selectExpr("seq", "invoice_id", "workshop_vat", *days)
     occupied = jobs.where("first_day <= last_day").selectExpr(
@@ -154,7 +156,10 @@ def audit_attendance_on_leave(spark: SparkSession, data_dir: str) -> DataFrame:
     covering = "filter(leaves, off -> work_date BETWEEN off.start_date AND off.end_date)"
     found = define(days, starts=f"{covering}.start_date").where("size(starts) > 0")
     return found.selectExpr(
-        "tax_code", "work_date", "bigint(size(starts)) AS n_leaves", "array_min(starts) AS leave_start"
+        "tax_code",
+        "work_date",
+        "bigint(size(starts)) AS n_leaves",
+        "array_min(starts) AS leave_start",
     )
 
 

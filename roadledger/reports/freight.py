@@ -19,7 +19,9 @@ def lot_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     drivers = flag_matches(data["drivers"], data["vehicles"], ["plate"], "has_vehicle")
     drivers = drivers.selectExpr("tax_code", "depot_id", "IF(has_vehicle, plate, NULL) AS plate")
     trips = data["trips"].selectExpr(*TRIP_KEY, "supplier_vat", "true AS has_trip")
-    trips = _with_firm(lookup(trips, drivers, ["tax_code"]), data, "supplier", supplier_name="site_name")
+    trips = _with_firm(
+        lookup(trips, drivers, ["tax_code"]), data, "supplier", supplier_name="site_name"
+    )
     shipments = define(data["shipments"].drop("seq"), has_shipment="true")
     shipments = _with_firm(shipments, data, "consignee", consignee_name="site_name")
     broken_at = first_label(
@@ -62,7 +64,9 @@ def freight_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     trips = data["trips"].select(*TRIP_KEY, "supplier_vat")
     trips = _with_firm(trips, data, "supplier", from_city="lower(city)")
-    shipments = _with_firm(_with_cargo(data["shipments"], data), data, "consignee", to_city="lower(city)")
+    shipments = _with_firm(
+        _with_cargo(data["shipments"], data), data, "consignee", to_city="lower(city)"
+    )
     cities = ["from_city", "to_city"]
     return summarize(
         lookup(shipments, trips, TRIP_KEY, "inner").fillna("unknown", cities),
@@ -80,13 +84,19 @@ def top_consignees(spark: SparkSession, data_dir: str, places: int = 3) -> DataF
     cargo = shipment_cargo(data["lots"].where("weight > 0"))
     loaded = {"shipments": data["shipments"].join(cargo, "tracking_id"), "trips": data["trips"]}
     firms = ["supplier_vat", "consignee_vat"]
-    pairs = summarize(carried_shipments(loaded).where(all_present(firms)), firms, total_weight="sum(weight)")
+    pairs = summarize(
+        carried_shipments(loaded).where(all_present(firms)), firms, total_weight="sum(weight)"
+    )
     totals = summarize(pairs, ["supplier_vat"], supplied="sum(total_weight)")
+    ranking = "PARTITION BY supplier_vat ORDER BY total_weight DESC, consignee_vat"
     # Spark applies this limit within each task before the shuffle, too.
-    place = "row_number() OVER (PARTITION BY supplier_vat ORDER BY total_weight DESC, consignee_vat)"
-    leaders = define(pairs, place=place).where(f"place <= {places}")
+    leaders = define(pairs, place=f"row_number() OVER ({ranking})").where(f"place <= {places}")
     return leaders.join(totals, "supplier_vat").selectExpr(
-        "supplier_vat", "place", "consignee_vat", "total_weight", "total_weight / supplied AS weight_share"
+        "supplier_vat",
+        "place",
+        "consignee_vat",
+        "total_weight",
+        "total_weight / supplied AS weight_share",
     )
 
 

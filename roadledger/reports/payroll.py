@@ -58,14 +58,18 @@ def payslips_on_wrong_contract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_payslips(spark: SparkSession, data_dir: str, year: int = 2022) -> DataFrame:
-    """Find the months of ``year``, from a person's first contract on, without a payslip for them."""
+    """Find the months of ``year``, from a person's first contract on, without a payslip."""
     data = Dataset(spark, data_dir)
-    in_year = held_payslips(data).where(f"pay_date BETWEEN DATE '{year}-01-01' AND DATE '{year}-12-31'")
+    in_year = held_payslips(data).where(
+        f"pay_date BETWEEN DATE '{year}-01-01' AND DATE '{year}-12-31'"
+    )
     paid = summarize(in_year, ["tax_code"], paid_months="bit_or(shiftleft(1, month(pay_date)))")
     hired = summarize(data["contracts"], ["tax_code"], hired="CAST(min(start_ts) AS DATE)")
     people = data["employees"].join(hired, "tax_code").join(paid, "tax_code", "left")
     months = people.selectExpr("*", "explode(sequence(1, 12)) AS month")
-    due = define(months, pay_month=f"make_date({year}, month, 1)").where("hired <= last_day(pay_month)")
+    due = define(months, pay_month=f"make_date({year}, month, 1)").where(
+        "hired <= last_day(pay_month)"
+    )
     unpaid = due.where("getbit(coalesce(paid_months, 0), month) = 0")
     return unpaid.select("tax_code", "pay_month", "depot_id")
 
@@ -83,7 +87,9 @@ def payroll_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
                     WHEN driver IS NOT NULL THEN 'driver' ELSE 'other' END"""
     people = data["employees"].selectExpr("tax_code", "depot_id", f"{group} AS pay_group")
     levels = ["depot_id", "pay_month", "pay_group"]
-    totals = monthly.join(people, "tax_code").groupingSets([levels, levels[:2], levels[:1]], *levels)
+    totals = monthly.join(people, "tax_code").groupingSets(
+        [levels, levels[:2], levels[:1]], *levels
+    )
     return totals.agg(
         F.count_distinct("tax_code").alias("n_people"),
         F.sum("gross").alias("gross"),

@@ -16,7 +16,9 @@ def leave_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     leaves = Dataset(spark, data_dir)["leaves"].where(HAS_DAYS)
     leaves = furthest_reach(leaves, ["tax_code"], "start_date", "end_date")
     opener = "IF(datediff(start_date, reach) <= 1, NULL, start_date)"
-    leaves = define(leaves, spell_start=f"max({opener}) OVER (PARTITION BY tax_code ORDER BY start_date)")
+    leaves = define(
+        leaves, spell_start=f"max({opener}) OVER (PARTITION BY tax_code ORDER BY start_date)"
+    )
     return summarize(
         leaves,
         ["tax_code", "spell_start"],
@@ -74,11 +76,15 @@ def linked_employee_records(spark: SparkSession, data_dir: str) -> DataFrame:
     first holder of a value, so a value shared by many makes no more links than it has records.
     """
     records = Dataset(spark, data_dir).raw("employees")
-    values = records.selectExpr("seq", f"posexplode(array({', '.join(_IDENTIFIERS)})) AS (field, value)")
+    values = records.selectExpr(
+        "seq", f"posexplode(array({', '.join(_IDENTIFIERS)})) AS (field, value)"
+    )
     values, key = values.where("value IS NOT NULL"), ["field", "value"]
     shared = summarize(values, key, low="min(seq)", holders="count(*)").where("holders > 1")
     links = lookup(values, shared, key, "inner").where("seq > low").selectExpr("seq AS high", "low")
     members = connected_components(links).selectExpr("node AS seq", "root AS group_seq")
     members = members.join(records.select("seq", "tax_code"), "seq")
-    groups = summarize(members, ["group_seq"], group_size="count(*)", n_people="count(DISTINCT tax_code)")
+    groups = summarize(
+        members, ["group_seq"], group_size="count(*)", n_people="count(DISTINCT tax_code)"
+    )
     return lookup(members, groups, ["group_seq"]).select("seq", *groups.columns)

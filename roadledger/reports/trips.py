@@ -3,9 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from roadledger.functions.formulas import estimated_hours, estimated_stops, rested_at
-from roadledger.functions.times import DAY, HOUR, MINUTE, floor_div, from_micros, hours_later, micros
+from roadledger.functions.times import (
+    DAY,
+    HOUR,
+    MINUTE,
+    floor_div,
+    from_micros,
+    hours_later,
+    micros,
+)
 from roadledger.operators.groups import earlier, ordered_groups
-from roadledger.operators.intervals import calendars, cells_covering, cells_holding, count_overlapping
+from roadledger.operators.intervals import (
+    calendars,
+    cells_covering,
+    cells_holding,
+    count_overlapping,
+)
 from roadledger.operators.keys import define, lookup
 from roadledger.policy import HOUSE_RULES, Policy
 from roadledger.sources.dataset import Dataset
@@ -14,7 +27,9 @@ from roadledger.sources.schema import TRIP_KEY
 _HOURS_OR_ZERO = "greatest(duration_h, 0)"
 
 
-def trip_estimate_gap(spark: SparkSession, data_dir: str, policy: Policy = HOUSE_RULES) -> DataFrame:
+def trip_estimate_gap(
+    spark: SparkSession, data_dir: str, policy: Policy = HOUSE_RULES
+) -> DataFrame:
     """Apply the booking estimate to the logged trips, and show how far reality differs."""
     trips = Dataset(spark, data_dir)["trips"].where("km IS NOT NULL")
     trips = define(trips, est_stops=estimated_stops(policy), est_hours=estimated_hours(policy))
@@ -33,7 +48,7 @@ def driver_double_bookings(
 ) -> DataFrame:
     """Find the pairs of a driver's trips of which the later leaves during DRIVING or REST.
 
-    Trips meet only in the calendar cells that the earlier one keeps busy, not across a whole career.
+    Trips meet only in the calendar cells that the earlier one keeps busy.
     """
     trips = Dataset(spark, data_dir)["trips"].where("duration_h >= 0")
     trips = define(trips, start=micros("depart_ts"))
@@ -99,9 +114,13 @@ def reschedule_trips(spark: SparkSession, data_dir: str, policy: Policy = HOUSE_
     filled = f"try_multiply(try_cast(coalesce(hours_before, 0) AS BIGINT), {HOUR})"
     slack = f"try_subtract({micros('depart_ts')}, {filled})"
     careers = ordered_groups(trips, ["tax_code"], ["depart_ts"])
-    careers = careers.running(hours_before=earlier("sum", hours)).running(most=earlier("max", slack))
+    careers = careers.running(hours_before=earlier("sum", hours)).running(
+        most=earlier("max", slack)
+    )
     delayed = define(careers.rows, delay=f"try_subtract(greatest(most, {slack}), {slack})")
     new_start = f"try_add({micros('depart_ts')}, delay)"
     return delayed.selectExpr(
-        *TRIP_KEY, f"{from_micros(new_start)} AS new_depart_ts", f"delay DIV {MINUTE} AS delay_minutes"
+        *TRIP_KEY,
+        f"{from_micros(new_start)} AS new_depart_ts",
+        f"delay DIV {MINUTE} AS delay_minutes",
     )

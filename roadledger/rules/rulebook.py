@@ -43,7 +43,9 @@ def rulebooks(policy: Policy) -> dict[str, Rulebook]:
     """The rulebook of every table that has business rules."""
     colleagues = {"employees": workforce.office_colleagues}
     by_roster = Rulebook(facts=colleagues, alone=workforce.cover_by_roster)
-    by_overlap = Rulebook(facts=colleagues, capacity=workforce.cover_by_overlap, rivals=["office_id"])
+    by_overlap = Rulebook(
+        facts=colleagues, capacity=workforce.cover_by_overlap, rivals=["office_id"]
+    )
     return {
         "employees": Rulebook(
             alone=workforce.hiring_age, capacity=workforce.headcount_cap, rivals=["depot_id"]

@@ -16,4 +16,6 @@ def arrival_ranges(rows: DataFrame, count: int) -> list[tuple[int, int]]:
 
 def split_by_arrival(rows: DataFrame, count: int) -> list[DataFrame]:
     """All of ``rows``, as ``count`` deliveries in order of ``seq``."""
-    return [rows.where(f"seq BETWEEN {low} AND {high}") for low, high in arrival_ranges(rows, count)]
+    return [
+        rows.where(f"seq BETWEEN {low} AND {high}") for low, high in arrival_ranges(rows, count)
+    ]

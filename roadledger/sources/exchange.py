@@ -25,7 +25,9 @@ def plan_import(spark: SparkSession, path: str, table: str, file_format: str) ->
         **FORMAT_OPTIONS[file_format], mode="PERMISSIVE", columnNameOfCorruptRecord="line"
     )
     parsed = reader.load(path, format=file_format)
-    parsed = materialize(parsed.selectExpr("*", "IF(line IS NULL, NULL, _metadata.file_path) AS file"))
+    parsed = materialize(
+        parsed.selectExpr("*", "IF(line IS NULL, NULL, _metadata.file_path) AS file")
+    )
     return Changes(
         replace={
             table: blanks_to_null(parsed.where("line IS NULL"), table),

@@ -40,7 +40,7 @@ def archive_records(records: DataFrame, archive: str, table: str) -> None:
     """Add the first record of each key not yet in any month to ``<table>/data_month=<month>``.
 
     A load only ever adds files, and they appear when all its tasks have succeeded. So a month
-    without new rows is untouched, a failure leaves the archive as it was, and a repeat adds nothing.
+    without new rows is untouched, a failure changes nothing, and neither does a repeat.
     """
     key = list(TABLES[table].key)
     known = read_archive(records.sparkSession, archive, table).select(key)

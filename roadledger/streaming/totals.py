@@ -44,7 +44,7 @@ def stream_worked_hours(
 
 
 def current_contracts_job() -> StreamJob:
-    """Keeps ``current_contracts``: per person the contract that starts last, whenever it arrived."""
+    """Keeps ``current_contracts``: per person the contract that starts last."""
     terms = ["contract_id", "contract_type", "duration_years", "start_ts"]
 
     def keep_latest(rows: DataFrame) -> DataFrame:

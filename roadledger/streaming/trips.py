@@ -36,7 +36,9 @@ def vehicle_load_job(data: Entities, policy: Policy = HOUSE_RULES) -> StreamJob:
         lots = lots.where("weight IS NOT NULL").drop("product_type")
         lots = materialize(lookup(lots, limits, ["tracking_id"], "inner"))
         weeks = TouchedParts.of(output, lots, _WEEK)
-        before = weeks.read("trip_loads", ", ".join([_TRIP, *(f"{name} bigint" for name in totals)]))
+        before = weeks.read(
+            "trip_loads", ", ".join([_TRIP, *(f"{name} bigint" for name in totals)])
+        )
         # What a trip carries already stands at the head of its queue, as one stored lot.
         aboard = before.where("n_accepted > 0").selectExpr(
             *TRIP_KEY, "accepted_weight AS weight", "'STORED' AS status"
@@ -62,7 +64,7 @@ def stream_vehicle_load(
     policy: Policy = HOUSE_RULES,
     n_deliveries: int = DELIVERIES,
 ) -> DataFrame:
-    """Keep each trip's accepted load up to date as lots are scanned, refusing those that fill it."""
+    """Keep each trip's load up to date as lots are scanned, refusing those that would fill it."""
     data = Dataset(spark, data_dir)
     return vehicle_load_job(data, policy).backfill(data, out_dir, n_deliveries).read("trip_loads")
 
@@ -76,7 +78,9 @@ def shipment_warnings_job(policy: Policy = HOUSE_RULES) -> StreamJob:
         before = weeks.read("shipment_counts", f"{_TRIP}, n_shipments bigint")
         # A trip's count so far has no ``seq``, and so sorts ahead of its new shipments.
         entries = union_all([before, define(shipments, n_shipments="1L")])
-        trips = ordered_groups(entries, TRIP_KEY, ["seq"]).running(ahead=earlier("sum", "n_shipments"))
+        trips = ordered_groups(entries, TRIP_KEY, ["seq"]).running(
+            ahead=earlier("sum", "n_shipments")
+        )
         warnings = trips.rows.where("seq IS NOT NULL").selectExpr(
             "tracking_id", *TRIP_KEY, "coalesce(ahead, 0) + 1 AS trip_position"
         )
@@ -119,10 +123,14 @@ def trip_history_job() -> StreamJob:
         weeks = TouchedParts.of(output, records, _WEEK)
         trips = weeks.read("known_trips", f"{_TRIP}, supplier_vat string")
         trips = trips.unionByName(records.where("is_trip").select(trips.columns))
-        waiting = weeks.read("waiting_shipments", f"tracking_id string, {_TRIP}, consignee_vat string")
+        waiting = weeks.read(
+            "waiting_shipments", f"tracking_id string, {_TRIP}, consignee_vat string"
+        )
         waiting = waiting.unionByName(records.where("is_trip IS NULL").select(waiting.columns))
         joined = lookup(waiting, define(trips, matched="true"), TRIP_KEY)
-        matches = joined.where("matched").select("tracking_id", *TRIP_KEY, "supplier_vat", "consignee_vat")
+        matches = joined.where("matched").select(
+            "tracking_id", *TRIP_KEY, "supplier_vat", "consignee_vat"
+        )
         unmatched = joined.where("matched IS NULL").select(waiting.columns)
         return Changes(
             append={"trip_history": matches},

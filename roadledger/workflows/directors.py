@@ -99,7 +99,9 @@ def plan_dismissals(data: Dataset, policy: Policy) -> Changes:
     )
     counts = {f"n_{table}": f"count_if(source = '{table}')" for table in dependents}
     judged = accept_rest(refuse_repeats(requests, "CONFLICT", ["tax_code"]), "DISMISSED")
-    outcomes = judged.select("seq", "status").join(summarize(erased, ["seq"], **counts), "seq", "left")
+    outcomes = judged.select("seq", "status").join(
+        summarize(erased, ["seq"], **counts), "seq", "left"
+    )
     remaining = {table: survivors(rows) for table, rows in marked.items()}
     return Changes(replace={**remaining, OUTCOMES: outcomes.fillna(0, list(counts))})
 

@@ -23,7 +23,9 @@ def reassign_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     class_rank = position_in("upper(licence_class)", LICENCE_CLASSES)
     needs = driven_vehicles(data).where(f"{type_rank} > {class_rank}")
     needs = needs.selectExpr("false AS is_spare", f"{class_rank} AS rank", "plate", "tax_code")
-    spares = available_vehicles_view(data).selectExpr("true AS is_spare", f"{type_rank} AS rank", "plate")
+    spares = available_vehicles_view(data).selectExpr(
+        "true AS is_spare", f"{type_rank} AS rank", "plate"
+    )
     both = union_all([needs, spares]).where("rank IS NOT NULL")
     lines = ordered_groups(both, ["is_spare", "rank"], ["plate", "tax_code"])
     totals = summarize(lines.rows, ["is_spare", "rank"], n="count(*)").collect()
@@ -38,11 +40,15 @@ def reassign_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
         n_taken = min(n_taken + totals.get((False, rank), 0), n_spares)
 
     numbered = lines.running(number=earlier("count")).rows
-    spare_at, taken_at = (f"array({', '.join(map(str, row))})" for row in (first_spare, first_taken))
+    spare_at, taken_at = (
+        f"array({', '.join(map(str, row))})" for row in (first_spare, first_taken)
+    )
     offered = numbered.where("is_spare").selectExpr(
         f"{spare_at}[rank - 1] + number AS place", "plate AS new_plate"
     )
     needs = define(numbered.where("NOT is_spare"), place=f"{taken_at}[rank - 1] + number")
     return needs.join(offered, "place", "left").selectExpr(
-        "tax_code", "plate AS old_plate", f"IF(place < {taken_at}[rank], new_plate, NULL) AS new_plate"
+        "tax_code",
+        "plate AS old_plate",
+        f"IF(place < {taken_at}[rank], new_plate, NULL) AS new_plate",
     )

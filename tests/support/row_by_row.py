@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 
 from tests.support import rules
 from tests.support.compare import sql_rows
-from tests.support.rules import key, stored_tables
+from tests.support.rules import stored_tables
 from tests.support.serial import SerialTables
 from tests.support.tables import Record, read_records
 
@@ -43,7 +43,9 @@ def admit_lots(folder):
 def admit_maintenance(folder):
     tables, seen, accepted = stored_tables(folder), set(), defaultdict(list)
     for job in read_records(folder, "maintenance"):
-        status = rules.screen(tables, "maintenance", job) or (job.invoice_id in seen and "DUPLICATE")
+        status = rules.screen(tables, "maintenance", job) or (
+            job.invoice_id in seen and "DUPLICATE"
+        )
         if not status:
             seen.add(job.invoice_id)
             others = accepted[job.workshop_vat]
@@ -86,7 +88,10 @@ def violation_report(folder):
     checks = "required widths primary_keys unique_keys foreign_keys formats domains date_floor"
     for check in (f"check_{name}" for name in checks.split()):
         failures |= {(table, check, seq) for table, seq, *_ in sql_rows(check, folder)}
-    for table, check in [("vehicles", "check_vehicle_class"), ("contracts", "check_contract_terms")]:
+    for table, check in [
+        ("vehicles", "check_vehicle_class"),
+        ("contracts", "check_contract_terms"),
+    ]:
         failures |= {(table, check, row[0]) for row in sql_rows(check, folder)}
     for table in rules.KEYS:
         job = f"admit_{table}"
@@ -165,7 +170,9 @@ def dispatch_bookings(folder):
             until = rules.busy_until(trip.depart_ts, trip.duration_h)
             diaries[trip.tax_code].append((trip.depart_ts, until))
     lines = defaultdict(list)
-    for code in sorted(tables.drivers, key=lambda code: (min(diaries[code] or [[datetime.max]])[0], code)):
+    for code in sorted(
+        tables.drivers, key=lambda code: (min(diaries[code] or [[datetime.max]])[0], code)
+    ):
         lines[tables.drivers[code].depot_id].append(code)
 
     def assign(request):
@@ -198,4 +205,6 @@ def stream_vehicle_load(folder):
                 refused[trip] += 1
             else:
                 accepted[trip].append(lot.weight)
-    return [(*trip, len(weights), refused[trip], sum(weights)) for trip, weights in accepted.items()]
+    return [
+        (*trip, len(weights), refused[trip], sum(weights)) for trip, weights in accepted.items()
+    ]

@@ -35,12 +35,22 @@ _FIRM = {"site_id": 11, "site_name": 30, "street": 30, "city": 20, "postcode": 5
 _REQUIRED = {
     "employees": {"tax_code": _CODE, "first_name": 20, "last_name": 20, "birth_date": None},
     "staff": {"office_id": 11, "badge": 5, "job_role": ROLE},
-    "drivers": {"licence_class": "(?i)b1|c1|c|ce", "licence_no": r"[A-Z]{2}\d{7}[A-Z]", "plate": _PLATE},
+    "drivers": {
+        "licence_class": "(?i)b1|c1|c|ce",
+        "licence_no": r"[A-Z]{2}\d{7}[A-Z]",
+        "plate": _PLATE,
+    },
     "office": {"site_id": 11, "floor_no": None, "capacity": None},
     "workshop": _FIRM | {"site_name": 20},
     "supplier": _FIRM | {"product_type": 30},
     "consignee": _FIRM | {"email": r"(?!.{31})\w.*@\w.*"},
-    "vehicles": {"plate": _PLATE, "purchase_cost": None, "max_load": 3, "vehicle_type": 20, "make": MAKE},
+    "vehicles": {
+        "plate": _PLATE,
+        "purchase_cost": None,
+        "max_load": 3,
+        "vehicle_type": 20,
+        "make": MAKE,
+    },
     "contracts": {"contract_id": _CONTRACT, "tax_code": _CODE, "start_ts": None},
     "payslips": {"pay_date": None, "contract_id": _CONTRACT, "amount": 4, "deductions": 3},
     "leaves": {"start_date": None, "tax_code": 16, "end_date": None},
@@ -52,7 +62,9 @@ _REQUIRED = {
     "shipments": {"tracking_id": 10, "tax_code": 16, "consignee_vat": 11}
     | {"depart_ts": None, "deliver_ts": None},
     "lots": {"waybill_id": r"[A-Z]{4}\d{6}", "tracking_id": 10, "weight": None},
-    "bookings": dict.fromkeys(["depart_ts", "km", "supplier_vat", "consignee_vat", "deliver_ts", "weight"]),
+    "bookings": dict.fromkeys(
+        ["depart_ts", "km", "supplier_vat", "consignee_vat", "deliver_ts", "weight"]
+    ),
 }
 _CHECKS = {
     "vehicles": lambda row: LIMITS.get(row.vehicle_type.lower()) == row.max_load,
@@ -102,7 +114,8 @@ def is_valid(table: str, row: Record) -> bool:
 
 
 def terms_agree(row: Record) -> bool:
-    allowed = "indeterminato" if row.duration_years is None else "determinato|part-time|apprendistato"
+    temporary = "determinato|part-time|apprendistato"
+    allowed = "indeterminato" if row.duration_years is None else temporary
     return fits(row.contract_type, f"(?i){allowed}")
 
 
@@ -117,9 +130,15 @@ def parents(table: str, row: Record) -> list[tuple]:
         "attendance": [("staff", row.tax_code)],
         "maintenance": [("vehicles", row.plate), ("sites", ("workshop", row.workshop_vat))],
         "trips": [("drivers", row.tax_code), ("sites", ("supplier", row.supplier_vat))],
-        "shipments": [("trips", (row.depart_ts, row.tax_code)), ("sites", ("consignee", row.consignee_vat))],
+        "shipments": [
+            ("trips", (row.depart_ts, row.tax_code)),
+            ("sites", ("consignee", row.consignee_vat)),
+        ],
         "lots": [("shipments", row.tracking_id)],
-        "bookings": [("sites", ("supplier", row.supplier_vat)), ("sites", ("consignee", row.consignee_vat))],
+        "bookings": [
+            ("sites", ("supplier", row.supplier_vat)),
+            ("sites", ("consignee", row.consignee_vat)),
+        ],
     }.get(table, [])
 
 
@@ -184,7 +203,12 @@ def _read_day(text: str) -> date | None:
 READERS = {
     "trips": {"depart_ts": _read_time, "tax_code": str, "supplier_vat": str, "km": _read_int}
     | {"stops": read_number, "duration_h": read_number},
-    "payslips": {"pay_date": _read_day, "contract_id": str, "amount": _read_int, "deductions": _read_int},
+    "payslips": {
+        "pay_date": _read_day,
+        "contract_id": str,
+        "amount": _read_int,
+        "deductions": _read_int,
+    },
     "vehicles": {"plate": str, "purchase_cost": read_number, "max_load": _read_int}
     | {"vehicle_type": str, "make": str},
 }

@@ -42,7 +42,10 @@ class SerialTables:
         status = status or (with_rules and self._objection(table, row))
         if status:
             return status
-        claims = {key(table, row), *((name, row[name]) for name in _UNIQUE.get(row.kind or table, []))}
+        claims = {
+            key(table, row),
+            *((name, row[name]) for name in _UNIQUE.get(row.kind or table, [])),
+        }
         status = "DUPLICATE" if claims & held else with_rules and self._lack_of_room(table, row)
         is_kept = not status or status == "WARNED"
         if is_kept:
@@ -178,20 +181,29 @@ class SerialTables:
         if not rules.terms_agree(request):
             return "INVALID"
         start_ts = max(datetime(2023, 1, 1), latest.start_ts + timedelta(seconds=1))
-        renewed = Record(request, contract_id=self.new_id("contract_id", request), start_ts=start_ts)
+        renewed = Record(
+            request, contract_id=self.new_id("contract_id", request), start_ts=start_ts
+        )
         self.tables.contracts[renewed.contract_id] = renewed
         return "RENEWED"
 
     def _count_hours(self, request: Record) -> str:
-        days = [row for code in self._named(request) for row in self.rows("attendance", tax_code=code)]
+        days = [
+            row for code in self._named(request) for row in self.rows("attendance", tax_code=code)
+        ]
         stays = [row.clock_out - row.clock_in for row in days if row.clock_in and row.clock_out]
-        self.hours[request.seq] = sum(stay // timedelta(hours=1) - 1 for stay in stays) if stays else None
+        self.hours[request.seq] = sum(
+            stay // timedelta(hours=1) - 1 for stay in stays
+        ) if stays else None
         return "FOUND" if days else "NOT_FOUND"
 
     def _bonus(self, request: Record) -> str:
         holders, status = self._named(request), "NO_PAYSLIP"
         for row_key, row in self.tables.payslips.items():
-            is_due = f"{row.pay_date:%Y-%m}" in ("2022-06", "2022-12") and row_key not in self.raised
+            is_due = f"{row.pay_date:%Y-%m}" in (
+                "2022-06",
+                "2022-12",
+            ) and row_key not in self.raised
             if is_due and self.tables.contracts[row.contract_id].tax_code in holders:
                 self.raised.add(row_key)
                 amount = rules.whole(row.amount * Decimal("1.3"))

@@ -1,4 +1,4 @@
-"""Building and reading small data folders. All people, firms and codes are made up for the tests."""
+"""Small data folders. All people, firms and codes are made up for the tests."""
 
 from datetime import date, datetime
 from pathlib import Path
@@ -46,7 +46,11 @@ def waybill(number: int) -> str:
 
 def person(number: int, **columns) -> dict:
     names = {"first_name": "Ada", "last_name": f"Test{number}"}
-    return {"depot_id": 1, "tax_code": code(number), "birth_date": date(1980, 1, 1)} | names | columns
+    return {
+        "depot_id": 1,
+        "tax_code": code(number),
+        "birth_date": date(1980, 1, 1),
+    } | names | columns
 
 
 def clerk(number: int, role: str = "Analista", office: str = "O1", **columns) -> dict:
@@ -71,7 +75,11 @@ def office(site_id: str, capacity: int = 5) -> dict:
 def firm(kind: str, site_id: str, **columns) -> dict:
     address = {"street": "Via Prova 1", "city": "Prova", "postcode": "00100"}
     trade = {"product_type": "tiles", "email": f"{site_id}@firm.example"}
-    return {"kind": kind, "site_id": site_id, "site_name": f"Firm {site_id}"} | address | trade | columns
+    return {
+        "kind": kind,
+        "site_id": site_id,
+        "site_name": f"Firm {site_id}",
+    } | address | trade | columns
 
 
 def contract(number: int, holder: int, contract_type: str = "Indeterminato", **columns) -> dict:
@@ -84,7 +92,12 @@ def contract(number: int, holder: int, contract_type: str = "Indeterminato", **c
 
 
 def payslip(number: int, amount: int, pay_date: date = date(2022, 6, 27)) -> dict:
-    return {"pay_date": pay_date, "contract_id": contract_id(number), "amount": amount, "deductions": 9}
+    return {
+        "pay_date": pay_date,
+        "contract_id": contract_id(number),
+        "amount": amount,
+        "deductions": 9,
+    }
 
 
 def trip(driver: int, depart_ts: datetime = MORNING, **columns) -> dict:

@@ -13,6 +13,7 @@ from tests.support import tables as make
 _TYPES = (words.PERMANENT, *words.TEMPORARY_TYPES)
 _PRODUCTS = ("tiles", "Tiles", "oil", 'pipes, 12"', "a\\b\r\nc", " caffè ", None)
 _NUMBERS = ("{}", "{}", "{}", " {} ", "+00{}", "{}.5", "-{}.49", "{},5", "{}e1", "{}" + "0" * 20)
+_NEW_ROLES = (*words.ROLES[:-1], "LEGALE", "Cuoco") * 4 + (words.DIRECTOR,)
 _N_PEOPLE = 90
 # The first rows of each table stay sound, so that the dominant keys get through to every rule.
 _N_SOUND = 6
@@ -45,7 +46,9 @@ class _Tangle(random.Random):
         return self.sample(rows, len(rows))
 
     def spoil(self, row: dict) -> dict:
-        spoiled = {name: self.spoil(value) for name, value in row.items() if isinstance(value, dict)}
+        spoiled = {
+            name: self.spoil(value) for name, value in row.items() if isinstance(value, dict)
+        }
         for name, value in row.items():
             if name not in ("depot_id", "kind") and self.random() < 0.02:
                 spoiled[name] = self.garble(value) if isinstance(value, str) else None
@@ -70,16 +73,24 @@ class _Tangle(random.Random):
 
     def span(self) -> dict:
         start = self.day()
-        return {"start_date": start, "end_date": start + timedelta(self.choice([-2, 0, 1, 2, 5] * 9 + [3000]))}
+        return {
+            "start_date": start,
+            "end_date": start + timedelta(self.choice([-2, 0, 1, 2, 5] * 9 + [3000])),
+        }
 
     def name(self) -> dict:
-        return {"first_name": self.choice(["Ada", "Bo", "Cy"]), "last_name": self.choice("KLMNPQRS")}
+        return {
+            "first_name": self.choice(["Ada", "Bo", "Cy"]),
+            "last_name": self.choice("KLMNPQRS"),
+        }
 
     def number(self, low: int, high: int) -> str:
         return self.hot(_NUMBERS).format(self.randint(low, high))
 
     def typed_day(self, day: date) -> str:
-        return self.choice([f"{day:%Y-%m-%d}", f" {day.year}-{day.month}-{day.day}"] * 8 + ["2022-2-30"])
+        return self.choice(
+            [f"{day:%Y-%m-%d}", f" {day.year}-{day.month}-{day.day}"] * 8 + ["2022-2-30"]
+        )
 
     def workers(self, struct: str) -> list[int]:
         return [number for number, row in enumerate(self.clean["employees"]) if struct in row]
@@ -105,16 +116,22 @@ class _Tangle(random.Random):
             yield row
 
     def sites(self):
-        yield from (make.office(f"O{n}", self.randrange(6) if n else 30) for n in range(14) if n != 8)
+        yield from (
+            make.office(f"O{n}", self.randrange(6) if n else 30) for n in range(14) if n != 8
+        )
         for kind in ("workshop", "supplier", "consignee", "garage"):
             for number in range(9):
                 city = self.choice(["Prova", "PROVA", "Forlì"])
-                email = self.choice([f"é{number}@ß", f"m{number}@x.example"] * 5 + ["a@b", "a@@", ".a@b"])
+                email = self.choice(
+                    [f"é{number}@ß", f"m{number}@x.example"] * 5 + ["a@b", "a@@", ".a@b"]
+                )
                 yield make.firm(kind, f"F{number}", city=city, email=email if number else "a@b")
 
     def vehicles(self):
         for number in range(_N_PEOPLE - 4):
-            yield make.vehicle(number, *self.hot(list(words.LOAD_LIMITS.items()) * 6 + [("bilico", 4500)]))
+            yield make.vehicle(
+                number, *self.hot(list(words.LOAD_LIMITS.items()) * 6 + [("bilico", 4500)])
+            )
 
     def contracts(self):
         starts = [datetime(2020, 1, 1), datetime(2022, 6, 27, 9), datetime(2022, 3, 1)] * 5
@@ -125,8 +142,14 @@ class _Tangle(random.Random):
 
     def payslips(self):
         for _ in range(400):
-            day = date(self.choice([2022] * 9 + [2021]), self.choice([2, 6, 6, 10, 12]), self.randint(25, 28))
-            amount = self.choice([1005, 1199, 1200, 1300, 2300, 3000, 3000, 7691, 7692, -1005, -(2**31)])
+            day = date(
+                self.choice([2022] * 9 + [2021]),
+                self.choice([2, 6, 6, 10, 12]),
+                self.randint(25, 28),
+            )
+            amount = self.choice(
+                [1005, 1199, 1200, 1300, 2300, 3000, 3000, 7691, 7692, -1005, -(2**31)]
+            )
             yield make.payslip(self.hot(range(265)), amount, day)
 
     def leaves(self):
@@ -146,8 +169,14 @@ class _Tangle(random.Random):
 
     def maintenance(self):
         for number in range(240):
-            place = {"plate": make.plate(self.hot(range(90))), "workshop_vat": f"F{self.hot(range(10))}"}
-            yield {"invoice_id": f"I{number % 220}", "job_cost": self.randrange(10500)} | place | self.span()
+            place = {
+                "plate": make.plate(self.hot(range(90))),
+                "workshop_vat": f"F{self.hot(range(10))}",
+            }
+            yield {
+                "invoice_id": f"I{number % 220}",
+                "job_cost": self.randrange(10500),
+            } | place | self.span()
 
     def trips(self):
         yield make.trip(0, self.moment(), supplier_vat="F0")
@@ -176,14 +205,27 @@ class _Tangle(random.Random):
             yield make.lot(number % 740, tracking_id, weight, product_type=self.hot(_PRODUCTS))
 
     def requests(self):
-        makers = [self.call] * 8 + [self.book] * 5 + [self.insert] * 3 + [self.update] * 5 + [self.delete] * 2
+        makers = [self.call] * 8 + [self.book] * 5 + [self.insert] * 3 + [self.update] * 5 + [
+            self.delete
+        ] * 2
         return (self.choice(makers)() for _ in range(1300))
 
     def call(self) -> dict:
         target = self.choice(self.clean["employees"][1 : self.choice([12, None, None])])
         terms = make.contract(0, 0, self.choice(_TYPES))
         return make.request(
-            self.choice(["appoint", "appoint", "dismiss", "count_hours", "promote", "bonus", "renew", "renew"]),
+            self.choice(
+                [
+                    "appoint",
+                    "appoint",
+                    "dismiss",
+                    "count_hours",
+                    "promote",
+                    "bonus",
+                    "renew",
+                    "renew",
+                ]
+            ),
             depot_id=self.choice([target["depot_id"]] * 12 + [1, 9]),
             **{name: target[name] for name in ("tax_code", "first_name", "last_name")},
             **{name: terms[name] for name in ("contract_type", "duration_years")},
@@ -205,8 +247,14 @@ class _Tangle(random.Random):
         paid = self.typed_day(date(2022, self.choice([6, 7]), 27))
         entity, literals = self.choice(
             [
-                ("trips", [when, trip["tax_code"], trip["supplier_vat"], self.number(0, 999), "1", "2"]),
-                ("payslips", [paid, make.contract_id(self.hot(range(265))), self.number(900, 4000), "7"]),
+                (
+                    "trips",
+                    [when, trip["tax_code"], trip["supplier_vat"], self.number(0, 999), "1", "2"],
+                ),
+                (
+                    "payslips",
+                    [paid, make.contract_id(self.hot(range(265))), self.number(900, 4000), "7"],
+                ),
                 ("vehicles", [self.listed_plate(), self.number(1, 99999), "100", "Furgone", "DAF"]),
             ]
         )
@@ -217,17 +265,25 @@ class _Tangle(random.Random):
         return make.plate(self.hot(range(78, 92)))
 
     def update(self) -> dict:
-        person, lot = make.code(self.randrange(_N_PEOPLE)), make.waybill(self.hot(range(0, 760, 5)))
+        person = make.code(self.randrange(_N_SOUND, _N_PEOPLE))
+        lot = make.waybill(self.hot(range(0, 760, 5)))
         entity, key, column, value = self.hot(
             [
                 ("lots", lot, "weight", self.number(0, 90)),
-                ("staff", person, "job_role", self.choice([*words.ROLES, "LEGALE", "Cuoco"])),
+                ("staff", person, "job_role", self.choice(_NEW_ROLES)),
                 ("staff", person, "office_id", f"O{self.randrange(15)}"),
                 ("vehicles", self.listed_plate(), "make", self.choice([*words.MAKES, "Tin"])),
-                ("vehicles", self.listed_plate(), self.hot(["purchase_cost", "max_load"]), self.number(1, 9)),
+                (
+                    "vehicles",
+                    self.listed_plate(),
+                    self.hot(["purchase_cost", "max_load"]),
+                    self.number(1, 9),
+                ),
             ]
         )
-        return make.request("update", entity=entity, row_key=key, set_column=column, set_value=value)
+        return make.request(
+            "update", entity=entity, row_key=key, set_column=column, set_value=value
+        )
 
     def delete(self) -> dict:
         entity, key = self.choice(
@@ -235,7 +291,10 @@ class _Tangle(random.Random):
                 ("vehicles", self.choice([self.listed_plate(), make.plate(self.randrange(90))])),
                 ("offices", f"O{self.randrange(5, 15)}"),
                 ("offices", f"O{self.randrange(9, 15)}"),
-                (self.choice(["workshops", "suppliers", "consignees"]), f"F{self.randrange(1, 12)}"),
+                (
+                    self.choice(["workshops", "suppliers", "consignees"]),
+                    f"F{self.randrange(1, 12)}",
+                ),
                 ("contracts", make.contract_id(self.randrange(265))),
                 ("shipments", f"{self.randrange(390):010d}"),
             ]

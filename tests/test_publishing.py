@@ -21,10 +21,14 @@ from tests.support.faults import Stopped, file_times, stop_at_commit
 
 
 def test_tables_change_together_or_not_at_all(spark, out_dir):
-    Output(spark, out_dir).commit(Changes(replace={"a": spark.range(1), "b": spark.range(2)}), "first")
+    Output(spark, out_dir).commit(
+        Changes(replace={"a": spark.range(1), "b": spark.range(2)}), "first"
+    )
     failing = spark.range(9).where("assert_true(id < 5) IS NULL")
     with pytest.raises(PySparkException):
-        Output(spark, out_dir).commit(Changes(replace={"a": failing}, append={"b": spark.range(7)}), "next")
+        Output(spark, out_dir).commit(
+            Changes(replace={"a": failing}, append={"b": spark.range(7)}), "next"
+        )
     output = Output(spark, out_dir)
     assert [output.read(name).count() for name in "ab"] == [1, 2]
     assert output.has_finished("first") and not output.has_finished("next")
@@ -67,7 +71,9 @@ def test_a_stopped_load_resumes_and_leaves_no_orphan(spark, folders, out_dir):
     folder = folders["tangled"]
     with stop_at_commit(out_dir, 3), pytest.raises(Stopped):
         load_dataset(spark, folder, out_dir)
-    finished = {name: file_times(f"{out_dir}/{name}") for name in ("vehicles", "staff", "contracts")}
+    finished = {
+        name: file_times(f"{out_dir}/{name}") for name in ("vehicles", "staff", "contracts")
+    }
     assert all(finished.values()) and "trips" not in Output(spark, out_dir).tables
 
     summary = load_dataset(spark, folder, out_dir).collect()
@@ -75,14 +81,18 @@ def test_a_stopped_load_resumes_and_leaves_no_orphan(spark, folders, out_dir):
     assert {name: file_times(f"{out_dir}/{name}") for name in finished} == finished
     output = Output(spark, out_dir)
     written = [(entity, "ACCEPTED", output.read(entity).count()) for entity in ENTITIES]
-    refused = output.read("quarantine").where("entity != 'sites'").groupBy("entity", "status").count()
+    refused = output.read("quarantine").where("entity != 'sites'").groupBy(
+        "entity", "status"
+    ).count()
     assert_same_rows(written + refused.collect(), summary)
     assert check_foreign_keys(spark, out_dir).isEmpty()
 
 
 def test_each_audience_gets_its_own_reports_and_a_new_run_replaces_them(spark, dataset, out_dir):
     for n_vehicles in (2, 1):
-        publish_audience_extracts(spark, dataset(vehicles=[*map(make.vehicle, range(n_vehicles))]), out_dir)
+        publish_audience_extracts(
+            spark, dataset(vehicles=[*map(make.vehicle, range(n_vehicles))]), out_dir
+        )
         assert Output(spark, out_dir).read("manager/available_vehicles").count() == n_vehicles
     for audience, reports in AUDIENCES.items():
         assert {path.name for path in Path(out_dir, audience).iterdir()} == set(reports)
@@ -90,14 +100,20 @@ def test_each_audience_gets_its_own_reports_and_a_new_run_replaces_them(spark, d
 
 def test_entities_and_reports_can_be_queried_in_sql(spark, dataset):
     session = spark.newSession()
-    register_views(Dataset(session, dataset(employees=[make.clerk(1)], sites=[make.office("O1", 4)])))
-    free = session.sql("SELECT capacity - headcount FROM offices JOIN office_headcount USING (office_id)")
+    register_views(
+        Dataset(session, dataset(employees=[make.clerk(1)], sites=[make.office("O1", 4)]))
+    )
+    free = session.sql(
+        "SELECT capacity - headcount FROM offices JOIN office_headcount USING (office_id)"
+    )
     assert_same_rows(free, [(3,)])
 
 
 def test_a_later_load_touches_only_the_months_with_new_keys(spark, dataset, out_dir):
     arrivals = [("A", 1), ("B", 2), ("A", 3), ("C", 2), ("D", None)]
-    shipments = [make.shipment(name, 1, month and datetime(2022, month, 1)) for name, month in arrivals]
+    shipments = [
+        make.shipment(name, 1, month and datetime(2022, month, 1)) for name, month in arrivals
+    ]
     records = Dataset(spark, dataset(shipments=shipments)).raw("shipments")
     archive_records(records.where("seq <= 2"), out_dir, "shipments")
     first_load = file_times(out_dir)
@@ -117,10 +133,29 @@ def test_a_later_load_touches_only_the_months_with_new_keys(spark, dataset, out_
 
 def test_awkward_text_survives_csv(spark, dataset):
     # Deliberately awkward texts, made up for the test.
-    texts = ['"', '""', 'a"",b', "\\", '\\"', "\r", "\n", "a\r\nb", "\n\n", " ", " a\t", "#", "null", "007"]
+    texts = [
+        '"',
+        '""',
+        'a"",b',
+        "\\",
+        '\\"',
+        "\r",
+        "\n",
+        "a\r\nb",
+        "\n\n",
+        " ",
+        " a\t",
+        "#",
+        "null",
+        "007",
+    ]
     texts += ["﻿a", "\x00", "a\x00b", " ", "🚚é", 'x,"\n' * 50_000, "", None]
-    lots = [make.lot(number, text, -number, product_type=text) for number, text in enumerate(texts, 1)]
-    expected = [(n, make.waybill(n), text or None, -n, text or None) for n, text in enumerate(texts, 1)]
+    lots = [
+        make.lot(number, text, -number, product_type=text) for number, text in enumerate(texts, 1)
+    ]
+    expected = [
+        (n, make.waybill(n), text or None, -n, text or None) for n, text in enumerate(texts, 1)
+    ]
     assert_same_rows(import_lots_csv(spark, dataset(lots=lots)), expected)
 
 
@@ -128,8 +163,16 @@ def test_awkward_text_survives_csv(spark, dataset):
 @pytest.mark.parametrize(
     "file_format, good, bad",
     [
-        ("csv", "seq,waybill_id,tracking_id,weight,product_type\n1,W,01,5,", ["2,W,T,heavy,x", "3,W"]),
-        ("json", '{"seq":1,"waybill_id":"W","tracking_id":"01","weight":5}', ['{"seq":"two"}', '{"seq":3,']),
+        (
+            "csv",
+            "seq,waybill_id,tracking_id,weight,product_type\n1,W,01,5,",
+            ["2,W,T,heavy,x", "3,W"],
+        ),
+        (
+            "json",
+            '{"seq":1,"waybill_id":"W","tracking_id":"01","weight":5}',
+            ['{"seq":"two"}', '{"seq":3,'],
+        ),
     ],
 )
 def test_unreadable_lines_are_quarantined(spark, tmp_path, file_format, good, bad):

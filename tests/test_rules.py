@@ -54,7 +54,10 @@ def van_with(*weights: int) -> dict:
 
 
 def test_a_year_of_age_has_365_days(judge):
-    people = [make.person(n, birth_date=DAY - timedelta(age)) for n, age in enumerate([6569, 6570, 22264, 22265])]
+    people = [
+        make.person(n, birth_date=DAY - timedelta(age))
+        for n, age in enumerate([6569, 6570, 22264, 22265])
+    ]
     assert judge("employees", {"as_of": DAY}, employees=people) == ["AGE", OK, OK, "AGE"]
 
 
@@ -64,10 +67,16 @@ def test_a_depot_at_or_over_its_headcount_hires_nobody(judge, n_stored, expected
     assert judge("employees", n_stored=n_stored, employees=people) == expected
 
 
-@pytest.mark.parametrize("fold_case, rest", [(False, [OK, "OFFICE_FULL"]), (True, ["SECOND_DIRECTOR", OK])])
+@pytest.mark.parametrize(
+    "fold_case, rest", [(False, [OK, "OFFICE_FULL"]), (True, ["SECOND_DIRECTOR", OK])]
+)
 def test_one_director_per_depot_and_one_desk_each(judge, fold_case, rest):
-    staff = [make.clerk(*pair) for pair in enumerate(["Direttore", "Direttore", "direttore", "Legale"])]
-    found = judge("staff", {"fold_case": fold_case}, 1, employees=staff, sites=[make.office("O1", 2)])
+    staff = [
+        make.clerk(*pair) for pair in enumerate(["Direttore", "Direttore", "direttore", "Legale"])
+    ]
+    found = judge(
+        "staff", {"fold_case": fold_case}, 1, employees=staff, sites=[make.office("O1", 2)]
+    )
     assert found == ["SECOND_DIRECTOR", *rest]
 
 
@@ -88,7 +97,9 @@ def test_minimum_pay_goes_by_role(judge, fold_case, lower_case):
         {"fold_case": fold_case},
         employees=[make.clerk(1, "Manager"), make.clerk(2, "manager"), make.trucker(3)],
         contracts=[make.contract(number, number) for number in (1, 2, 3)],
-        payslips=[make.payslip(*pay) for pay in [(1, 1299), (1, 1300), (2, 1), (3, 1199), (3, 1200)]],
+        payslips=[
+            make.payslip(*pay) for pay in [(1, 1299), (1, 1300), (2, 1), (3, 1199), (3, 1200)]
+        ],
     )
     assert found == ["UNDERPAID", OK, lower_case, "UNDERPAID", OK]
 
@@ -101,7 +112,9 @@ def test_leave_needs_cover(judge, by_overlap, expected):
     people = [make.clerk(n, office="O1" if n < 4 else "O2") for n in range(7)] + [make.trucker(7)]
     spans = {0: (0, 2), 1: (5, 6), 2: (2, 5), 3: (3, 5), 4: (0, 9), 7: (0, 9)}
     leaves = [{"tax_code": make.code(n)} | days(*span) for n, span in spans.items()]
-    assert judge("leaves", {"leave_by_overlap": by_overlap}, employees=people, leaves=leaves) == expected
+    assert judge(
+        "leaves", {"leave_by_overlap": by_overlap}, employees=people, leaves=leaves
+    ) == expected
 
 
 @pytest.mark.parametrize("check_first, first", [(False, OK), (True, "ON_LEAVE")])
@@ -145,7 +158,9 @@ def test_a_refused_lot_takes_no_room_and_an_exact_fill_is_refused(judge):
     assert judge("lots", **van_with(60, 50, 40, 30)) == [OK, "OVERWEIGHT", "OVERWEIGHT", OK]
 
 
-@pytest.mark.parametrize("check_first, expected", [(False, [OK, "OVERWEIGHT"]), (True, ["OVERWEIGHT", OK])])
+@pytest.mark.parametrize(
+    "check_first, expected", [(False, [OK, "OVERWEIGHT"]), (True, ["OVERWEIGHT", OK])]
+)
 def test_the_first_lot_of_a_trip(judge, check_first, expected):
     assert judge("lots", {"check_first": check_first}, **van_with(500, 1)) == expected
 

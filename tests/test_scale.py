@@ -36,7 +36,9 @@ def plan_of(capsys):
 
 
 def test_a_lookup_splits_the_partition_of_a_dominant_key(large_spark, plan_of):
-    rows = large_spark.range(60_000, numPartitions=8).selectExpr("xxhash64(id) AS n", "IF(id % 3 = 0, 0, id) AS k")
+    rows = large_spark.range(60_000, numPartitions=8).selectExpr(
+        "xxhash64(id) AS n", "IF(id % 3 = 0, 0, id) AS k"
+    )
     table = first_per_key(large_spark.range(60_000).selectExpr("id AS seq", "id DIV 2 AS k"), ["k"])
     result = lookup(rows, table, ["k"]).selectExpr("count(*)", "max(n)", "max(seq)")
     assert result.collect()[0][0] == 60_000
@@ -53,7 +55,9 @@ def test_scans_read_only_the_columns_in_use(spark, folders, plan_of):
 
 def test_filters_reach_the_scan(large_spark, folders, plan_of):
     data = Dataset(large_spark, folders["sample"])
-    assert "EqualTo(kind,update), EqualTo(entity,lots)" in plan_of(data.requests("update", entity="lots"))
+    assert "EqualTo(kind,update), EqualTo(entity,lots)" in plan_of(
+        data.requests("update", entity="lots")
+    )
     assert "EqualTo(kind,office)" in plan_of(data["offices"])
     in_season = data["payslips"].where(in_bonus_season(HOUSE_RULES))
     assert "GreaterThanOrEqual(pay_date,2022-06-01)" in plan_of(in_season)

@@ -32,7 +32,9 @@ def test_a_crash_neither_loses_nor_doubles_a_record(spark, folders, out_dir, aft
 
 
 def test_shipments_wait_for_their_trip_across_restarts(spark, dataset, tmp_path, out_dir):
-    shipments = [make.shipment(*pair) for pair in [("early", 1), ("lost", 9), ("late", 2), ("early", 2)]]
+    shipments = [
+        make.shipment(*pair) for pair in [("early", 1), ("lost", 9), ("late", 2), ("early", 2)]
+    ]
     data = Dataset(spark, dataset(trips=[make.trip(2), make.trip(1)], shipments=shipments))
     for trips, arrived, matched, waiting in [
         ("seq = 1", "seq <= 2", [], ["early", "lost"]),
@@ -49,7 +51,9 @@ def test_shipments_wait_for_their_trip_across_restarts(spark, dataset, tmp_path,
 
 def test_a_late_record_rewrites_only_its_own_week(spark, dataset, tmp_path, out_dir):
     long_ago = MORNING - timedelta(400)
-    shipments = [make.shipment(name, 1, day) for name, day in zip("ABC", [long_ago, long_ago, MORNING])]
+    shipments = [
+        make.shipment(name, 1, day) for name, day in zip("ABC", [long_ago, long_ago, MORNING])
+    ]
     data = Dataset(spark, dataset(shipments=shipments))
     land(data, tmp_path, "shipments", "seq > 1")
     query = daily_deliveries_job().start(spark, str(tmp_path), out_dir, processingTime="0 seconds")
@@ -61,7 +65,9 @@ def test_a_late_record_rewrites_only_its_own_week(spark, dataset, tmp_path, out_
     finally:
         query.stop()
     days = Output(spark, out_dir).read("daily_deliveries")
-    assert_same_rows(days.select("deliver_date", "n_shipments"), [(long_ago.date(), 2), (MORNING.date(), 1)])
+    assert_same_rows(
+        days.select("deliver_date", "n_shipments"), [(long_ago.date(), 2), (MORNING.date(), 1)]
+    )
     assert len(before) == 2 and len(before & set(days.inputFiles())) == 1
 
 
@@ -73,4 +79,11 @@ def test_any_table_can_be_admitted_as_a_stream(spark, dataset, out_dir):
     )
     data = Dataset(spark, folder)
     verdicts = admission_job(data, "shipments").backfill(data, out_dir, 2).read("verdicts")
-    assert statuses(verdicts) == ["ACCEPTED", "ACCEPTED", "DUPLICATE", "ACCEPTED", "WARNED", "DUPLICATE"]
+    assert statuses(verdicts) == [
+        "ACCEPTED",
+        "ACCEPTED",
+        "DUPLICATE",
+        "ACCEPTED",
+        "WARNED",
+        "DUPLICATE",
+    ]

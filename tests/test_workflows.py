@@ -26,7 +26,9 @@ FIRMS = [make.firm("supplier", "S1"), make.firm("consignee", "C1")]
 
 def assert_published(run, table: str, expected) -> None:
     columns = TABLES[table].columns
-    assert_same_rows(run.output.read(table).select(columns), (map(row.get, columns) for row in expected))
+    assert_same_rows(
+        run.output.read(table).select(columns), (map(row.get, columns) for row in expected)
+    )
 
 
 def appended_rows(run, table: str) -> list:
@@ -34,19 +36,30 @@ def appended_rows(run, table: str) -> list:
     before = make.read_records(run.folder, table)
     after = run.output.read(table).where(f"seq > {before[-1].seq}").collect()
     stored = Dataset(run.output.spark, run.output.folder.uri)[table].select("seq")
-    assert_same_rows(stored, ([row.seq] for row in [*rules.stored_tables(run.folder)[table].values(), *after]))
+    assert_same_rows(
+        stored, ([row.seq] for row in [*rules.stored_tables(run.folder)[table].values(), *after])
+    )
     return after
 
 
 def test_hours_are_floored_per_day_for_requests_from_another_table(spark, dataset, tmp_path):
     stays = [MORNING + timedelta(minutes=minutes) for minutes in (540, 539, 30)] + [None]
     attendance = [
-        {"work_date": date(2022, 10, day), "tax_code": make.code(1), "clock_in": MORNING, "clock_out": out}
+        {
+            "work_date": date(2022, 10, day),
+            "tax_code": make.code(1),
+            "clock_in": MORNING,
+            "clock_out": out,
+        }
         for day, out in enumerate(stays, 1)
     ]
-    asked = [make.request("count_hours", first_name="Ada", last_name=name) for name in ("Test1", None)]
+    asked = [
+        make.request("count_hours", first_name="Ada", last_name=name) for name in ("Test1", None)
+    ]
     requests = f"{make.write_dataset(tmp_path / 'other', requests=asked)}/requests.parquet"
-    answers = worked_hours(spark, dataset(employees=[make.clerk(1)], attendance=attendance), requests=requests)
+    answers = worked_hours(
+        spark, dataset(employees=[make.clerk(1)], attendance=attendance), requests=requests
+    )
     assert_same_rows(answers, [(1, "FOUND", 4, 8 + 7 - 1), (2, "NOT_FOUND", 0, None)])
 
 
@@ -69,7 +82,10 @@ def test_a_bonus_is_never_granted_twice(spark, dataset, tmp_path):
     folder = dataset(
         employees=[make.person(1), make.person(2)],
         contracts=[make.contract(1, 1), make.contract(2, 2)],
-        payslips=[*(make.payslip(1, *pay) for pay in paid), make.payslip(2, 2000, date(2023, 12, 27))],
+        payslips=[
+            *(make.payslip(1, *pay) for pay in paid),
+            make.payslip(2, 2000, date(2023, 12, 27)),
+        ],
         requests=[make.request("bonus", first_name="Ada", last_name=f"Test{n}") for n in (1, 1, 3)],
     )
     policy = Policy(bonus_year=2023, bonus_factor=Decimal("1.5"))
@@ -96,14 +112,21 @@ def test_renewals_match_a_row_by_row_model(run):
         elif not old_type or not rules.terms_agree(request):
             status = "INVALID"
         else:
-            status = "RENEWED" if renewed.setdefault(request.tax_code, request) is request else "CONFLICT"
-        expected.append((request.seq, status, old_id, datetime(2023, 1, 1) if status == "RENEWED" else None))
+            status = "RENEWED" if renewed.setdefault(
+                request.tax_code, request
+            ) is request else "CONFLICT"
+        expected.append(
+            (request.seq, status, old_id, datetime(2023, 1, 1) if status == "RENEWED" else None)
+        )
     assert_same_rows([(*row[:3], row.start_ts) for row in run.rows], expected)
 
     ids = {row.seq: row.new_contract_id for row in run.rows if row.new_contract_id}
     assert len(set(ids.values()) - tables.contracts.keys()) == len(ids) == len(renewed) > 0
     assert all(re.fullmatch(r"[A-Z]{3}\d{7}", new_id) for new_id in ids.values())
-    terms = [(ids[row.seq], row.tax_code, row.duration_years, row.contract_type) for row in renewed.values()]
+    terms = [
+        (ids[row.seq], row.tax_code, row.duration_years, row.contract_type)
+        for row in renewed.values()
+    ]
     assert_same_rows([row[1:5] for row in appended_rows(run, "contracts")], terms)
 
 
@@ -113,7 +136,9 @@ def test_a_switch_lets_drivers_renew(spark, dataset):
         contracts=[make.contract(1, 1, "Part-time")],
         requests=[make.request("renew", tax_code=make.code(1), contract_type="Indeterminato")],
     )
-    renewal = renew_contracts(spark, folder, policy=Policy(renew_drivers=True, as_of=date(2024, 2, 29))).first()
+    renewal = renew_contracts(
+        spark, folder, policy=Policy(renew_drivers=True, as_of=date(2024, 2, 29))
+    ).first()
     assert (renewal.status, renewal.start_ts) == ("RENEWED", datetime(2024, 2, 29))
 
 
@@ -135,7 +160,11 @@ def test_dispatch_does_not_depend_on_the_size_of_crews_and_batches(spark, folder
     data = Dataset(spark, folders["tangled"])
     requests = screen_bookings(data, HOUSE_RULES).where("status IS NULL")
     served = assign_drivers(requests, data, HOUSE_RULES, crew_size=3, batch_size=35)
-    expected = [(seq, *slot) for seq, _, *slot in row_by_row.dispatch_bookings(folders["tangled"]) if slot[0]]
+    expected = [
+        (seq, *slot)
+        for seq, _, *slot in row_by_row.dispatch_bookings(folders["tangled"])
+        if slot[0]
+    ]
     assert_same_rows(served.drop("delay"), expected)
 
 
@@ -147,8 +176,20 @@ def test_a_booking_adds_one_trip_one_shipment_and_one_lot(run):
     assert len(served) == len(trips) == len(shipments) == len(lots) > 0
     for slot, trip, shipment, lot in zip(*map(sorted, (served, trips, shipments, lots))):
         booking, km = asked[slot.seq], asked[slot.seq].km
-        assert trip[1:] == (slot.slot_ts, slot.tax_code, booking.supplier_vat, km, km // 300, km // 90)
-        assert shipment[2:] == (slot.slot_ts, slot.tax_code, booking.deliver_ts, booking.consignee_vat)
+        assert trip[1:] == (
+            slot.slot_ts,
+            slot.tax_code,
+            booking.supplier_vat,
+            km,
+            km // 300,
+            km // 90,
+        )
+        assert shipment[2:] == (
+            slot.slot_ts,
+            slot.tax_code,
+            booking.deliver_ts,
+            booking.consignee_vat,
+        )
         assert lot[2:] == (shipment.tracking_id, booking.weight, booking.product_type)
         assert re.fullmatch(r"\d{10} [A-Z]{4}\d{6}", f"{lot.tracking_id} {lot.waybill_id}")
 
@@ -156,13 +197,19 @@ def test_a_booking_adds_one_trip_one_shipment_and_one_lot(run):
 @pytest.mark.runs("append_payslip_inserts", "append_trip_inserts")
 def test_inserts_are_appended_or_quarantined_as_typed(run):
     added = appended_rows(run, f"{run.job.split('_')[1]}s")
-    assert_same_rows([row[1:] for row in added], [row[1:-1] for row in run.rows if row.status == "APPENDED"])
+    assert_same_rows(
+        [row[1:] for row in added], [row[1:-1] for row in run.rows if row.status == "APPENDED"]
+    )
     typed = {row.seq: row.literals for row in make.read_records(run.folder, "requests")}
-    refused = [(row.seq, typed[row.seq], row.status) for row in run.rows if row.status != "APPENDED"]
+    refused = [
+        (row.seq, typed[row.seq], row.status) for row in run.rows if row.status != "APPENDED"
+    ]
     assert_same_rows(run.output.read("quarantine").drop("bad_columns"), refused)
 
 
-@pytest.mark.runs("appoint_directors", "promote_secretaries", "update_staff", "replay_director_changes")
+@pytest.mark.runs(
+    "appoint_directors", "promote_secretaries", "update_staff", "replay_director_changes"
+)
 def test_role_changes_reach_the_employees_table(run):
     people = rules.stored_tables(run.folder).employees
     asked = {row.seq: row for row in make.read_records(run.folder, "requests")}
@@ -208,7 +255,11 @@ def test_exactly_the_listed_rows_are_deleted(run):
         person["driver"] = None if ("drivers", person.seq) in removed else person.driver
     for name in rules.KEYS.keys() - {"staff", "drivers", "leaves", "attendance"}:
         rows = tables[name].values()
-        assert_published(run, name, [row for row in rows if (f"{row.kind}s" if row.kind else name, row.seq) not in removed])
+        assert_published(
+            run,
+            name,
+            [row for row in rows if (f"{row.kind}s" if row.kind else name, row.seq) not in removed],
+        )
 
 
 @pytest.mark.runs("delete_offices")
@@ -225,7 +276,12 @@ def test_spare_vehicles_are_matched_as_far_as_possible(run):
 
 
 def test_scarce_vehicles_go_to_the_licences_that_have_no_other_choice(spark, dataset):
-    licences, spares = ["C", "C", "B1", "c1", "B1", "B1"], ["furgone", "Bilico", "furgone", "autotreno"]
+    licences, spares = ["C", "C", "B1", "c1", "B1", "B1"], [
+        "furgone",
+        "Bilico",
+        "furgone",
+        "autotreno",
+    ]
     folder = dataset(
         employees=[make.trucker(*pair) for pair in enumerate(licences)],
         vehicles=[make.vehicle(*pair) for pair in enumerate(["autotreno"] * 6 + spares)],
@@ -237,9 +293,13 @@ def assert_largest_matching(folder: str, offers: list) -> None:
     """Check the offers, and compare their number with a matching grown along augmenting paths."""
     tables = rules.stored_tables(folder)
     ranks = {name: place % 4 for place, name in enumerate([*rules.LIMITS, "b1", "c1", "c", "ce"])}
-    weights = {plate: ranks.get((row.vehicle_type or "").lower()) for plate, row in tables.vehicles.items()}
+    weights = {
+        plate: ranks.get((row.vehicle_type or "").lower()) for plate, row in tables.vehicles.items()
+    }
     assigned = {row.plate for row in tables.drivers.values()}
-    spare = [plate for plate, weight in weights.items() if weight is not None and plate not in assigned]
+    spare = [
+        plate for plate, weight in weights.items() if weight is not None and plate not in assigned
+    ]
     allowed, holders = {}, {}
     for row in tables.drivers.values():
         rank = ranks.get((row.licence_class or "").lower(), 4)
