@@ -12,7 +12,7 @@ from roadledger.session import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Map each ``node`` of the edges (``high`` > ``low``) to the lowest ``root`` that it reaches."""
+    """Map each ``node`` of the edges (``high`` > ``low``) to its lowest relative, ``root``."""
     edges = materialize(edges)
     while not _is_settled(edges):
         edges = materialize(_small_star(materialize(_large_star(edges))))

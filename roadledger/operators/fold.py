@@ -30,6 +30,7 @@ from roadledger.session import materialize
 Step = Callable[..., tuple[object, tuple]]
 
 _START = "'null'"
+_SLICE = ["_group", "_slice"]
 
 
 def ship_with_tasks(function: Callable) -> None:
@@ -42,58 +43,60 @@ def fold(groups: OrderedGroups, step: Step, inputs: Sequence[str], outputs: str)
 
     ``inputs`` are SQL expressions. The outputs are null on the rows that belong to no group.
     """
-
-    def run(rows: DataFrame) -> DataFrame:
-        return _run_slices(rows, groups, step, inputs, outputs)
-
     rows = define(groups.whole, _entry="CAST(NULL AS STRING)")
     if groups.sliced is not None:
-        rows = rows.unionByName(_with_entries(groups, groups.sliced, _settle(groups, run)))
-    return run(rows).drop("_slice", "_exit")
-
-
-def _settle(groups: OrderedGroups, run: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Find the true ``_entry`` state of every slice of the oversized groups."""
-    on = ["_group", "_slice"]
-    rows = define(groups.sliced, _group=groups.group)
-    slices = summarize(rows, on, _head=f"min({_place(groups)})")
+        place = f"struct({', '.join([*groups.keys, *groups.order])})"
+        sliced = define(groups.sliced, _group=groups.group, _place=place)
+        entered = _with_entries(sliced, _settle(sliced, step, inputs))
+        rows = rows.unionByName(entered.select(rows.columns))
+    judged = _run_slices(rows, groups.keys, groups.order, step, inputs, StructType.fromDDL(outputs))
+    return judged.drop("_slice", "_exit")
+
+
+def _settle(sliced: DataFrame, step: Step, inputs: Sequence[str]) -> DataFrame:
+    """Find the true ``_entry`` state of every slice, and the ``_place`` of its first row."""
+    values = {f"_value_{index}": sql for index, sql in enumerate(inputs)}
+    rows = define(sliced, **values).select(*_SLICE, "_place", *values)
+    slices = summarize(rows, _SLICE, _place="min(_place)")
     slices = materialize(define(slices, _entry=_START, _known_exit=_START, _stale="true"))
     # A slice that left its state as it was would probably do so with the true state too.
     guess = f"""coalesce(last(nullif(_known_exit, _entry), true) OVER (
         PARTITION BY _group ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
     ), {_START})"""
     while not (stale := slices.where("_stale")).isEmpty():
-        again = rows.join(stale.select(on), on, "left_semi").drop("_group")
-        ends = run(_with_entries(groups, again, stale)).where("_exit IS NOT NULL")
-        slices = slices.join(define(ends, _group=groups.group).select(*on, "_exit"), on, "left")
+        # There are no more slices than twice the shuffle partitions.
+        again = rows.join(F.broadcast(stale.select(_SLICE)), _SLICE, "left_semi")
+        again = _with_entries(again, stale)
+        ends = _run_slices(again, ["_group"], ["_place"], step, list(values), StructType())
+        exits = ends.where("_exit IS NOT NULL").select(*_SLICE, "_exit")
+        slices = slices.join(exits, _SLICE, "left")
         slices = define(define(slices, _known_exit="coalesce(_exit, _known_exit)"), _guess=guess)
         slices = define(slices, _stale="_guess != _entry", _entry="_guess")
         slices = materialize(slices.drop("_exit", "_guess"))
     return slices
 
 
-def _place(groups: OrderedGroups) -> str:
-    return f"struct({', '.join([*groups.keys, *groups.order])})"
-
-
-def _with_entries(groups: OrderedGroups, rows: DataFrame, slices: DataFrame) -> DataFrame:
+def _with_entries(rows: DataFrame, slices: DataFrame) -> DataFrame:
     """Put each slice's ``_entry`` state on its first row only, as states can be large."""
-    heads = slices.select("_head", "_entry")
-    return define(rows, _head=_place(groups)).join(heads, "_head", "left").drop("_head")
+    return rows.join(slices.select("_place", "_entry"), "_place", "left")
 
 
 def _run_slices(
-    rows: DataFrame, groups: OrderedGroups, step: Step, inputs: Sequence[str], outputs: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    step: Step,
+    inputs: Sequence[str],
+    outputs: StructType,
 ) -> DataFrame:
     """Fold each slice from its ``_entry``. One that has an entry ends with its ``_exit`` state."""
-    kept = rows.drop("_entry").schema
-    added = StructType.fromDDL(f"{outputs}, _exit string")
-    arrow_fields = list(to_arrow_schema(added))
-    kept_names, no_outputs = kept.names, (None,) * len(added)
+    kept, added = rows.drop("_entry").schema, StructType([*outputs]).add("_exit", "string")
+    kept_names, n_outputs, added_fields = kept.names, len(outputs), list(to_arrow_schema(added))
+    window = f"OVER (PARTITION BY {', '.join(keys)}, _slice ORDER BY {', '.join(order)})"
     controls = {
         "_idle": "_slice < 0",
-        "_first": f"lag(false, 1, true) OVER ({groups.window()})",
-        "_last": f"lead(false, 1, true) OVER ({groups.window()})",
+        "_first": f"lag(false, 1, true) {window}",
+        "_last": f"lead(false, 1, true) {window}",
         "_entry": "_entry",
         **{f"_input_{index}": sql for index, sql in enumerate(inputs)},
     }
@@ -102,23 +105,30 @@ def _run_slices(
         state, reports_exit = None, False
         for batch in filter(len, batches):
             results = []
-            columns = (batch.column(name).to_pylist() for name in controls)
+            columns = (_python_values(batch.column(name)) for name in controls)
             for idle, first, last, entry, *values in zip(*columns):
                 if idle:
-                    results.append(no_outputs)
+                    results.append((None,) * (n_outputs + 1))
                     continue
                 if first:
                     reports_exit = entry is not None
                     state = json.loads(entry) if reports_exit else None
                 state, result = step(state, *values)
                 leaving = json.dumps(state, sort_keys=True) if last and reports_exit else None
-                results.append((*result, leaving))
+                results.append((*result[:n_outputs], leaving))
             judged = batch.select(kept_names)
-            for field, values in zip(arrow_fields, zip(*results)):
+            for field, values in zip(added_fields, zip(*results)):
                 judged = judged.append_column(field, pa.array(values, field.type))
             yield judged
 
     ship_with_tasks(step)
-    sort_keys = [*groups.keys, "_slice", *groups.order]
-    ordered = define(rows, **controls).sortWithinPartitions(*map(F.expr, sort_keys))
+    ship_with_tasks(judge)
+    ordered = define(rows, **controls).sortWithinPartitions(*map(F.expr, [*keys, "_slice", *order]))
     return ordered.mapInArrow(judge, StructType([*kept, *added]))
+
+
+def _python_values(column: pa.Array) -> list:
+    """A column as Python objects. The way through pandas is far faster, but only for flat types."""
+    if pa.types.is_nested(column.type):
+        return column.to_pylist()
+    return column.to_pandas(integer_object_nulls=True).tolist()

@@ -35,6 +35,17 @@ def first_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return summarize(rows.where(all_present(key)), key, **picks).selectExpr(*rows.columns)
 
 
+def later_records(rows: DataFrame, key: Sequence[str], **of_key: str) -> DataFrame:
+    """The rows whose key has a lower ``seq`` too, with ``first_seq`` and the aggregates ``of_key``.
+
+    Only the keys that repeat are joined back.
+    """
+    keyed = rows.where(all_present(key))
+    firsts = summarize(keyed, key, first_seq="min(seq)", last_seq="max(seq)", **of_key)
+    repeated = firsts.where("first_seq < last_seq").drop("last_seq")
+    return lookup(keyed, repeated, key, "inner").where("seq > first_seq")
+
+
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, in which one key may dominate, to a ``table`` with few rows per key.
 

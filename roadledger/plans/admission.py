@@ -5,15 +5,17 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
+from roadledger.functions.text import any_of
 from roadledger.operators.keys import define, lookup, union_all
 from roadledger.policy import HOUSE_RULES, Policy
-from roadledger.quality.constraints import is_invalid
+from roadledger.quality.constraints import is_invalid, unique_keys
 from roadledger.rules.rulebook import NO_RULES, Rule, Rulebook, rulebooks
 from roadledger.rules.verdicts import (
-    IN_PLAY,
     IS_STORED,
     PENDING,
+    Key,
     accept_rest,
+    flag_taken_keys,
     refuse,
     refuse_repeats,
 )
@@ -58,11 +60,9 @@ class Admission:
         """The admission to ``table`` that finds parents and other facts in ``data``."""
         rules = rulebooks(policy).get(table, NO_RULES) if with_rules else NO_RULES
         parents = {}
-        for parent in TABLES[table].parents:
-            facts, key = rules.facts.get(parent), key_of(parent)
-            parents[parent] = Parent(
-                facts(data, policy) if facts else data[parent].select(key), key
-            )
+        for name in TABLES[table].parents:
+            facts, key = rules.facts.get(name), key_of(name)
+            parents[name] = Parent(facts(data, policy) if facts else data[name].select(key), key)
         return cls(table, parents, rules, policy)
 
     def with_fixed_parents(self) -> "Admission":
@@ -72,61 +72,64 @@ class Admission:
         }
         return replace(self, parents=fixed)
 
+    def screen(self, records: DataFrame) -> DataFrame:
+        """Apply only the tests that need no other record of the table."""
+        rows = refuse(records, INVALID=is_invalid(self.table))
+        for parent in self.parents.values():
+            rows = refuse_orphans(rows, parent)
+        return self._apply(self.rules.alone, rows)
+
     def judge(self, records: DataFrame, stored: DataFrame | None = None) -> DataFrame:
         """Give ``records``, unique by ``seq``, a status, running each test over all of them.
 
         A record that got as far as its key keeps it, even if it is then refused for lack of room.
         ``stored`` are the rows already in the table, which hold their keys and take room first.
         """
-        rows = materialize(self._screen(records))
+        rows = materialize(self.screen(records))
         if stored is not None:
             rows = union_all([rows, materialize(self._rivals(stored, rows))])
-        rows = self._claim(self._apply(self.rules.before_keys, rows), IN_PLAY)
+        rows = refuse_repeats(self._apply(self.rules.before_keys, rows), "DUPLICATE", *self._keys)
+        for status, key in self.rules.seats.items():
+            rows = refuse_repeats(rows, status, key)
         return accept_rest(self._apply(self.rules.capacity, rows)).where(f"NOT {IS_STORED}")
 
     def judge_one_by_one(self, records: DataFrame) -> DataFrame:
         """Like ``judge``, with the outcome of inserting the records singly in order of ``seq``.
 
-        Here a refused record holds no key, so a later one may take it. Each pass lets only those
-        hold keys who were kept in the pass before. A verdict depends on earlier records alone, so
-        the passes settle on the serial outcome, after as many as there are knock-on effects.
+        Here a refused record holds no key, so a later one may take it. Who gets a key depends on
+        who fits, and vice versa, so both are worked out in turn until they agree. A verdict
+        depends on earlier records alone, which makes that the serial outcome. Records that lose a
+        key are tested for room too, so a key with any number of refused claimants costs one pass.
         The result is materialized.
         """
-        if self.rules.capacity is None and len(self._keys) + len(self.rules.seats) == 1:
+        claims = [*(("DUPLICATE", key) for key in self._keys), *self.rules.seats.items()]
+        if self.rules.capacity is None and len(claims) == 1:
             return materialize(self.judge(records))
-        rows = self._apply(self.rules.before_keys, materialize(self._screen(records)))
-        claimed = self._claim(define(rows, _screened="status", _holds=PENDING), "_holds")
+        taken = [f"_taken[{place}]" for place in range(len(claims))]
+        holders = [
+            (key, f"_fits AND NOT {any_of(other for other in taken if other != own)}")
+            for own, (_, key) in zip(taken, claims)
+        ]
+        rows = self._apply(self.rules.before_keys, materialize(self.screen(records)))
+        rows = define(rows, _screened="status")
+        rows = flag_taken_keys(rows, [(key, PENDING) for _, key in claims])
         while True:
-            claimed = define(claimed, _claimed="status")
-            judged = materialize(accept_rest(self._apply(self.rules.capacity, claimed)))
-            reopened = define(judged, _holds=KEPT, status="_screened").select(claimed.columns)
-            claimed = self._claim(reopened, "_holds")
-            if claimed.where("NOT status <=> _claimed").isEmpty():
-                return judged.drop("_screened", "_holds", "_claimed")
+            judged = materialize(accept_rest(self._apply(self.rules.capacity, rows)))
+            reopened = define(judged, _fits=KEPT, _assumed="_taken", status="_screened")
+            checked = flag_taken_keys(reopened, holders)
+            if checked.where("_taken != _assumed").isEmpty():
+                break
+            rows = checked.select(rows.columns)
+        lost = " ".join(f"WHEN {own} THEN '{status}'" for own, (status, _) in zip(taken, claims))
+        return define(judged, status=f"CASE {lost} ELSE status END").drop("_screened", "_taken")
 
     @property
-    def _keys(self) -> list[Sequence[str]]:
-        spec = TABLES[self.table]
-        unique = ([f"IF({item.applies}, {item.name}, NULL)"] for item in spec.fields if item.unique)
-        return [spec.key, *unique]
+    def _keys(self) -> list[Key]:
+        return [TABLES[self.table].key, *unique_keys(self.table)]
 
     def _apply(self, rule: Rule | None, rows: DataFrame) -> DataFrame:
         return rule(rows, self.policy) if rule else rows
 
-    def _screen(self, records: DataFrame) -> DataFrame:
-        """The tests that need no other record of the table."""
-        rows = refuse(records, INVALID=is_invalid(self.table))
-        for parent in self.parents.values():
-            rows = refuse_orphans(rows, parent)
-        return self._apply(self.rules.alone, rows)
-
-    def _claim(self, rows: DataFrame, holders: str) -> DataFrame:
-        """The tests on keys and seats, which only the ``holders`` can take from later rows."""
-        rows = refuse_repeats(rows, "DUPLICATE", *self._keys, holders=holders)
-        for status, key in self.rules.seats.items():
-            rows = refuse_repeats(rows, status, key, holders=holders)
-        return rows
-
     def _rivals(self, stored: DataFrame, screened: DataFrame) -> DataFrame:
         """Only the stored rows that share a key, seat or group with a new record."""
         if not set(self.rules.rivals) <= set(stored.columns):
@@ -136,9 +139,8 @@ class Admission:
         for key in filter(None, [*self._keys, *self.rules.seats.values(), self.rules.rivals]):
             parts = {f"_key_{place}": sql for place, sql in enumerate(key)}
             wanted = define(screened.where(PENDING), **parts).select(*parts).distinct()
-            found.append(
-                lookup(define(stored, **parts), wanted, list(parts), "left_semi").drop(*parts)
-            )
+            sharing = lookup(define(stored, **parts), wanted, list(parts), "left_semi")
+            found.append(sharing.drop(*parts))
         return define(union_all(found).dropDuplicates(["seq"]), status="'STORED'")
 
 

@@ -4,12 +4,10 @@ Unless said otherwise every submitted record is judged, also one that repeats a
 single row filter in the scan's own stage, so only the failures are shuffled to drop their copies.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from roadledger.functions.text import all_present, any_of, first_label
-from roadledger.operators.keys import lookup, summarize, union_all
+from roadledger.operators.keys import later_records, lookup, union_all
 from roadledger.quality.constraints import file_breaches
 from roadledger.sources.dataset import Dataset
 from roadledger.sources.entities import employee_part
@@ -104,7 +102,7 @@ def repeated_keys(data: Dataset) -> DataFrame:
         key = TABLES[table].key
         values = ", ".join(name for name in TABLES[table].columns[1:] if name not in key)
         rows = data.raw(table).selectExpr("seq", *key, f"struct({values}) AS content")
-        repeats = _after_first(rows, key, first_content="min_by(content, seq)")
+        repeats = later_records(rows, key, first_content="min_by(content, seq)")
         differs = "content != first_content AS differs"
         found.append(repeats.selectExpr(f"'{table}' AS table_name", "seq", "first_seq", differs))
     return union_all(found).distinct()
@@ -125,7 +123,7 @@ def repeated_values(data: Dataset) -> DataFrame:
         for field in TABLES[table].fields
         if field.unique
     )
-    repeats = _after_first(holdings, ["column_name", "shared_value"])
+    repeats = later_records(holdings, ["column_name", "shared_value"])
     return repeats.select(*holdings.columns, "first_seq")
 
 
@@ -157,14 +155,3 @@ def _column_failures(data: Dataset, rule: str) -> DataFrame:
         suspects = data.raw(table).where(any_of(breach.test for breach in breaches))
         found.append(suspects.selectExpr(f"'{table}' AS table_name", "seq", by_column))
     return union_all(found).where("fails").drop("fails").distinct()
-
-
-def _after_first(rows: DataFrame, key: Sequence[str], **of_first: str) -> DataFrame:
-    """The rows whose key has a lower ``seq`` too, with ``first_seq`` and further aggregates.
-
-    Only the keys that repeat are joined back.
-    """
-    keyed = rows.where(all_present(key))
-    firsts = summarize(keyed, key, first_seq="min(seq)", last_seq="max(seq)", **of_first)
-    repeated = firsts.where("first_seq < last_seq").drop("last_seq")
-    return lookup(keyed, repeated, key, "inner").where("seq > first_seq")

@@ -64,3 +64,9 @@ def is_invalid(table: str) -> str:
     """
     by_field = (f"{field.applies} AND {breaks_field(field)}" for field in TABLES[table].fields)
     return f"({any_of([*by_field, *TABLES[table].checks.values()])} IS TRUE)"
+
+
+def unique_keys(table: str) -> list[list[str]]:
+    """A key for each unique column, which is null on the rows that do not use the column."""
+    unique = (field for field in TABLES[table].fields if field.unique)
+    return [[f"IF({field.applies}, {field.name}, NULL)"] for field in unique]

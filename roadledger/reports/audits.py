@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from roadledger.functions.formulas import age, licence_too_low, min_pay
 from roadledger.functions.text import all_present, is_one_of
 from roadledger.operators.groups import earlier, ordered_groups
-from roadledger.operators.intervals import HAS_DAYS, cells_covering, cells_holding
+from roadledger.operators.intervals import HAS_DAYS, cells_covering, cells_holding, open_periods
 from roadledger.operators.keys import define, lookup, summarize, union_all
 from roadledger.policy import HOUSE_RULES, Policy
+from roadledger.reports.people import merge_leaves
 from roadledger.sources.chains import driven_vehicles, shipment_limits
 from roadledger.sources.dataset import Dataset
 from roadledger.sources.schema import TRIP_KEY
@@ -163,6 +164,33 @@ def audit_attendance_on_leave(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def audit_leave_cover(
+    spark: SparkSession, data_dir: str, policy: Policy = HOUSE_RULES
+) -> DataFrame:
+    """Show for each office with leave how long too many of its staff, or all, were away at once."""
+    data = Dataset(spark, data_dir)
+    spells = merge_leaves(data["leaves"]).join(data["staff"], "tax_code")
+    spells = spells.selectExpr("office_id", "spell_start AS start_date", "spell_end AS end_date")
+    headcounts = summarize(data["staff"], ["office_id"], headcount="count(*)")
+    return summarize(
+        open_periods(spells, "office_id").join(headcounts, "office_id"),
+        ["office_id", "headcount"],
+        peak_away="max(n_open)",
+        days_over_limit=f"sum(IF(n_open > {policy.max_away}, n_days, 0))",
+        days_deserted="sum(IF(n_open = headcount, n_days, 0))",
+    )
+
+
+def audit_shipments_per_trip(
+    spark: SparkSession, data_dir: str, policy: Policy = HOUSE_RULES
+) -> DataFrame:
+    """Find the trips that carry more shipments than they should, and how many more."""
+    data = Dataset(spark, data_dir)
+    loads = summarize(data["shipments"], TRIP_KEY, n_shipments="count(*)")
+    loads = define(loads, n_surplus=f"n_shipments - {policy.max_shipments}").where("n_surplus > 0")
+    return loads.join(data["trips"], list(TRIP_KEY), "left_semi")
+
+
 def reversed_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the leaves, repairs, stays and deliveries that end before they begin.
 

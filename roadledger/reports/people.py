@@ -13,8 +13,12 @@ _IDENTIFIERS = ("tax_code", "staff.badge", "driver.licence_no", "driver.plate")
 
 def leave_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each person's overlapping or adjoining leaves into spells, so no day counts twice."""
-    leaves = Dataset(spark, data_dir)["leaves"].where(HAS_DAYS)
-    leaves = furthest_reach(leaves, ["tax_code"], "start_date", "end_date")
+    return merge_leaves(Dataset(spark, data_dir)["leaves"])
+
+
+def merge_leaves(leaves: DataFrame) -> DataFrame:
+    """The spells of stored ``leaves``. A person's window holds one leave per start date."""
+    leaves = furthest_reach(leaves.where(HAS_DAYS), ["tax_code"], "start_date", "end_date")
     opener = "IF(datediff(start_date, reach) <= 1, NULL, start_date)"
     leaves = define(
         leaves, spell_start=f"max({opener}) OVER (PARTITION BY tax_code ORDER BY start_date)"

@@ -16,6 +16,7 @@ from roadledger.rules.verdicts import (
     TURN,
     queues,
     refuse,
+    takes_room,
     with_position,
 )
 from roadledger.sources.chains import shipment_limits
@@ -53,7 +54,8 @@ def workshop_occupancy(jobs: DataFrame, policy: Policy) -> DataFrame:
 
     # Stored jobs share one turn; among them the longest ones fill every day that the others would.
     rank = f"row_number() OVER (PARTITION BY {', '.join(day)} ORDER BY turn, end_date DESC)"
-    bids = jobs.where(f"{IN_PLAY} AND {HAS_DAYS}").selectExpr(*day, "end_date", f"{TURN} AS turn")
+    bids = jobs.where(f"{IN_PLAY} AND {HAS_DAYS} AND {takes_room(jobs)}")
+    bids = bids.selectExpr(*day, "end_date", f"{TURN} AS turn")
     contenders = define(bids, rank=rank).where(f"rank <= {limit}").drop("rank")
     questions = jobs.where(PENDING).select(day).distinct()
     agenda = union_all([contenders, questions])
@@ -84,13 +86,13 @@ def vehicle_load(lots: DataFrame, policy: Policy) -> DataFrame:
     """
     check_first = policy.check_first
 
-    def load_lot(load: int | None, stored: bool, weight: int, max_load: int | None):
+    def load_lot(load: int | None, stored: bool, boards: bool, weight: int, max_load: int | None):
         total = (load or 0) + weight
         tested = not stored and max_load is not None and (check_first or load is not None)
         overweight = tested and total >= max_load
-        return (load if overweight else total), (load, overweight)
+        return (total if boards and not overweight else load), (load, overweight)
 
     trips = queues(lots, TRIP_KEY, where="weight IS NOT NULL")
-    inputs = [IS_STORED, "weight", "max_load"]
+    inputs = [IS_STORED, takes_room(lots), "weight", "max_load"]
     weighed = fold(trips, load_lot, inputs, "load_before bigint, overweight boolean")
     return refuse(weighed, OVERWEIGHT="overweight").drop("overweight")

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from roadledger.functions.text import all_present, any_of, first_label, quote
+from roadledger.functions.text import all_present, first_label, quote
 from roadledger.operators.groups import OrderedGroups, earlier, ordered_groups
 from roadledger.operators.keys import define, lookup, summarize
 
@@ -19,6 +19,9 @@ IN_PLAY = f"({PENDING} OR {IS_STORED})"
 BEFORE_ALL = -(2**63)
 TURN = f"IF({IS_STORED}, {BEFORE_ALL}L, seq)"
 
+# SQL expressions whose values only one row may hold. A key with a null in it is held by nobody.
+Key = Sequence[str]
+
 
 def refuse(rows: DataFrame, **tests: str) -> DataFrame:
     """Give each pending row the name of the first of ``tests`` that is true for it as status."""
@@ -31,29 +34,36 @@ def accept_rest(rows: DataFrame, status: str = "ACCEPTED") -> DataFrame:
     return define(rows, status=f"coalesce(status, {quote(status)})")
 
 
-def refuse_repeats(
-    rows: DataFrame,
-    status: str,
-    *keys: Sequence[str],
-    holders: str = IN_PLAY,
-    only: str = "true",
-) -> DataFrame:
-    """Refuse the rows that share one of ``keys`` with an earlier row among the ``holders``.
+def refuse_repeats(rows: DataFrame, status: str, *keys: Key, only: str = "true") -> DataFrame:
+    """Refuse the rows that share one of ``keys`` with an earlier row in play, if ``only`` holds."""
+    flagged = flag_taken_keys(rows, [(key, IN_PLAY) for key in keys])
+    return refuse(flagged, **{status: f"({only}) AND array_contains(_taken, true)"}).drop("_taken")
+
 
-    A key is a list of SQL expressions, and one with a null in it is shared with nobody. Rows for
-    which ``only`` is not true are let through. The first holder is found by aggregation, and only
-    the contested keys are joined back, so no task ever sees all rows of a key.
+def flag_taken_keys(rows: DataFrame, claims: Sequence[tuple[Key, str]]) -> DataFrame:
+    """Set the array ``_taken``: for each claim, whether an earlier holder has the row's key.
+
+    A claim is a key and the SQL that tells its holders. The first holder is found by aggregation,
+    and only the contested keys are joined back, so no task ever sees all rows of a key.
     """
-    judged, repeats = rows, []
-    for number, key in enumerate(keys):
+    flagged, taken = rows, []
+    for number, (key, holds) in enumerate(claims):
         parts = {f"_key_{number}_{place}": sql for place, sql in enumerate(key)}
         first = f"_first_{number}"
-        claims = define(rows, **parts).where(f"({holders} OR {PENDING}) AND {all_present(parts)}")
-        spans = {first: f"min(IF({holders}, {TURN}, NULL))", "_last": f"max({TURN})"}
-        contested = summarize(claims, list(parts), **spans).where(f"{first} < _last").drop("_last")
-        judged = lookup(define(judged, **parts), contested, list(parts))
-        repeats.append(f"seq > {first}")
-    return refuse(judged, **{status: f"({only}) AND {any_of(repeats)}"}).selectExpr(*rows.columns)
+        claimants = define(rows, **parts).where(f"{IN_PLAY} AND {all_present(parts)}")
+        spans = {first: f"min(IF({holds}, {TURN}, NULL))", "_last": f"max({TURN})"}
+        contested = summarize(claimants, list(parts), **spans).where(f"{first} < _last")
+        flagged = lookup(define(flagged, **parts), contested.drop("_last"), list(parts))
+        taken.append(f"({PENDING} AND seq > {first}) IS TRUE")
+    return flagged.selectExpr(*rows.drop("_taken").columns, f"array({', '.join(taken)}) AS _taken")
+
+
+def takes_room(rows: DataFrame) -> str:
+    """SQL for whether a row uses up the room that it is found to fit in.
+
+    A row flagged as having lost a key is still tested, but leaves the room to those after it.
+    """
+    return "(NOT array_contains(_taken, true))" if "_taken" in rows.columns else "true"
 
 
 def queues(rows: DataFrame, keys: Sequence[str], where: str = "true") -> OrderedGroups:
@@ -63,5 +73,5 @@ def queues(rows: DataFrame, keys: Sequence[str], where: str = "true") -> Ordered
 
 def with_position(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Add ``name``: a row's place in its queue, counted from 1, and null if it is out of play."""
-    counted = queues(rows, keys).running(**{name: earlier("count")}).rows
-    return define(counted, **{name: f"{name} + 1"})
+    ahead = earlier("count", f"IF({takes_room(rows)}, 1, NULL)")
+    return define(queues(rows, keys).running(**{name: ahead}).rows, **{name: f"{name} + 1"})

@@ -13,6 +13,7 @@ from roadledger.rules.verdicts import (
     queues,
     refuse,
     refuse_repeats,
+    takes_room,
     with_position,
 )
 from roadledger.sources.entities import Entities
@@ -87,15 +88,16 @@ def cover_by_overlap(leaves: DataFrame, policy: Policy) -> DataFrame:
     """
     max_away = policy.max_away
 
-    def grant(granted: list | None, stored: bool, person: str, first: int, last: int):
+    def grant(granted: list | None, stored: bool, counts: bool, person: str, first: int, last: int):
         granted = granted or []
         away = {other for other, start, end in granted if start <= last and first <= end} - {person}
-        if stored or len(away) < max_away:
+        if stored or (counts and len(away) < max_away):
             granted.append([person, first, last])
         return granted, (len(away),)
 
     offices = queues(leaves, ["office_id"], where=f"office_id IS NOT NULL AND {HAS_DAYS}")
-    inputs = [IS_STORED, "tax_code", "unix_date(start_date)", "unix_date(end_date)"]
+    days = ["unix_date(start_date)", "unix_date(end_date)"]
+    inputs = [IS_STORED, takes_room(leaves), "tax_code", *days]
     counted = fold(offices, grant, inputs, "n_away bigint")
     counted = define(counted, n_away=f"IF({PENDING}, coalesce(n_away, 0), NULL)")
     return refuse(counted, NO_COVER=f"n_away >= {max_away}")

@@ -208,3 +208,24 @@ def stream_vehicle_load(folder):
     return [
         (*trip, len(weights), refused[trip], sum(weights)) for trip, weights in accepted.items()
     ]
+
+
+def corrected_tables(folder):
+    """The status of every later record of a key, and the tables with the sound ones applied."""
+    tables, verdicts = stored_tables(folder), {}
+    for table in "contracts payslips leaves attendance maintenance trips shipments".split():
+        applied = {}
+        for row in read_records(folder, table):
+            stored = tables[table].get(rules.key(table, row))
+            if stored and stored.seq < row.seq:
+                verdicts[table, row.seq] = rules.screen(tables, table, row) or "SUPERSEDED"
+                if verdicts[table, row.seq] == "SUPERSEDED":
+                    stored.update(row, seq=stored.seq)
+                    applied[stored.seq] = row.seq
+        verdicts.update({(table, seq): "UPDATED" for seq in applied.values()})
+    return verdicts, tables
+
+
+@model
+def apply_resubmissions(folder):
+    return [(*record, status) for record, status in corrected_tables(folder)[0].items()]

@@ -239,6 +239,13 @@ def test_accepted_weights_reach_the_lots_table(run):
     assert_published(run, "lots", lots.values())
 
 
+@pytest.mark.runs("apply_resubmissions")
+def test_corrections_replace_the_stored_rows(run):
+    _, tables = row_by_row.corrected_tables(run.folder)
+    for table in {row.table_name for row in run.rows}:
+        assert_published(run, table, tables[table].values())
+
+
 @pytest.mark.runs("dismiss_employees")
 def test_dismissals_erase_as_many_rows_as_they_report(run):
     tables = rules.stored_tables(run.folder)
