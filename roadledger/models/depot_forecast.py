@@ -1,13 +1,13 @@
-"""Forecasting each depot's daily trips as its recent level times a weekday profile.
+"""Forecasting each depot's daily trips.
 
-The profile blends the depot's own weeks with that of the whole group, because a small depot's
-weekdays are mostly noise.
+The whole group's trips of the last week are shared out by each depot's recent share, and over the
+days by a weekday profile. The profile blends the depot's own weeks with those of the group, because
+a small depot's weekdays are mostly noise.
 """
 
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from roadledger.operators.keys import define, lookup, summarize
 from roadledger.session import materialize
@@ -74,18 +74,18 @@ def forecast_trips(counts: DataFrame, first_day: date, days: int) -> DataFrame:
         f"(datediff(DATE '{first_day}', trip_date) - 1) DIV 7 AS weeks_ago",
     )
     history = define(history, weighted=f"n_trips * pow({_WEEKLY_DECAY}, weeks_ago)")
-    # The total weight of the weeks since a depot's first trip, those without trips included.
-    weeks = f"(1 - pow({_WEEKLY_DECAY}, max(weeks_ago) + 1)) / (1 - {_WEEKLY_DECAY})"
-    depots = summarize(history, ["depot_id"], total="sum(weighted)", weeks=weeks)
+    depots = summarize(history, ["depot_id"], total="sum(weighted)")
     own = summarize(history, ["depot_id", "weekday"], own="sum(weighted)")
-    shares = (
-        f"try_divide(sum(IF(weekday = {day}, weighted, 0)), sum(weighted))" for day in range(7)
-    )
-    profile = history.selectExpr(f"array({', '.join(shares)})").scalar()
+    by_weekday = ", ".join(f"sum(IF(weekday = {day}, weighted, 0))" for day in range(7))
+    whole = history.selectExpr(
+        f"""struct(sum(weighted) AS total, array({by_weekday}) AS by_weekday,
+                   sum(IF(weeks_ago = 0, n_trips, 0)) AS last_week)"""
+    ).scalar()
 
     horizon = f"sequence(DATE '{first_day}', date_add(DATE '{first_day}', {days - 1}))"
-    grid = depots.select("*", profile.alias("profile"), F.expr(f"explode({horizon}) AS trip_date"))
+    grid = define(depots.withColumn("whole", whole), trip_date=f"explode({horizon})")
     grid = define(grid, weekday="weekday(trip_date)").join(own, ["depot_id", "weekday"], "left")
-    blended = f"coalesce(own, 0) + {_GROUP_PROFILE_TRIPS} * coalesce(profile[weekday], 0)"
-    share = f"({blended}) / (total + {_GROUP_PROFILE_TRIPS})"
-    return grid.selectExpr("depot_id", "trip_date", f"total / weeks * {share} AS forecast")
+    prior = f"{_GROUP_PROFILE_TRIPS} * whole.by_weekday[weekday] / whole.total"
+    profile = f"(coalesce(own, 0) + {prior}) / (total + {_GROUP_PROFILE_TRIPS})"
+    forecast = f"IF(whole.last_week = 0, 0, whole.last_week * total / whole.total * {profile})"
+    return grid.selectExpr("depot_id", "trip_date", f"{forecast} AS forecast")

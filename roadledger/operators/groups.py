@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from roadledger.operators.keys import define, summarize
-from roadledger.session import materialize
+from roadledger.session import PARTITIONS_SETTING, materialize
 
 GROUP_ROWS_SETTING = "spark.roadledger.groupRows"
 _DEFAULT_GROUP_ROWS = 100_000
@@ -146,7 +146,7 @@ def _oversized(rows: DataFrame, tag: str, n_rows: int) -> tuple[list[int], int]:
     """
     settings = rows.sparkSession.conf
     limit = int(settings.get(GROUP_ROWS_SETTING, str(_DEFAULT_GROUP_ROWS)))
-    tasks = int(settings.get("spark.sql.shuffle.partitions"))
+    tasks = int(settings.get(PARTITIONS_SETTING))
     if n_rows <= limit:
         return [], 0
     fraction = min(1.0, _SAMPLED_AT_LIMIT / limit)

@@ -7,11 +7,15 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from roadledger.sources.files import Location
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 # Results never depend on these settings; they only make the jobs faster and tidier.
 RECOMMENDED_SETTINGS = {
@@ -39,7 +43,11 @@ RECOMMENDED_SETTINGS = {
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """Start or reuse a session with the recommended settings, overridden by ``settings``."""
     builder = SparkSession.builder.appName("roadledger")
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    context = spark.sparkContext
+    if context.master.startswith("local") and spark.conf.get(PARTITIONS_SETTING, None) is None:
+        spark.conf.set(PARTITIONS_SETTING, context.defaultParallelism)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -47,12 +55,14 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a local session may leave the setting unset; it then gets a temporary folder.
     """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if folder is None and not context.master.startswith("local"):
+    context, folder = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)
+    current = context.getCheckpointDir()
+    if folder and not (current and current.startswith(f"{Location(spark, folder).uri}/")):
+        context.setCheckpointDir(folder)
+    elif not current:
+        if not context.master.startswith("local"):
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="roadledger-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="roadledger-"))
     return context.getCheckpointDir()
 
 
@@ -62,9 +72,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty, so joins with it cost nothing."""
-    return spark.sql(f"SELECT inline(CAST(array() AS array<struct<{schema}>>)) LIMIT 0")
+    row = f"struct<{schema}>" if isinstance(schema, str) else schema.simpleString()
+    return spark.sql(f"SELECT inline(CAST(array() AS array<{row}>)) LIMIT 0")
 
 
 def concurrently(

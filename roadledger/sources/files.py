@@ -10,7 +10,7 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        given = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        given = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
         self._system = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._system.makeQualified(given)
         self.uri: str = self._path.toString()
@@ -49,5 +49,12 @@ class Location:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists() or not self._system.rename(draft._path, self._path):
-            raise FileExistsError(self.uri)
+        draft.move_to(self)
+
+    def move_to(self, target: "Location") -> None:
+        """Give this file or folder the new path ``target``. Fails if that exists."""
+        if target.exists():
+            raise FileExistsError(target.uri)
+        self._system.mkdirs(target._path.getParent())
+        if not self._system.rename(self._path, target._path):
+            raise OSError(f"could not move {self.uri} to {target.uri}")

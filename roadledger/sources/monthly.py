@@ -1,5 +1,7 @@
 """An archive of the dated tables in monthly folders, which late records join."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from roadledger.functions.times import month_label
@@ -39,7 +41,7 @@ def write_monthly_folders(
 def archive_records(records: DataFrame, archive: str, table: str) -> None:
     """Add the first record of each key not yet in any month to ``<table>/data_month=<month>``.
 
-    A load only ever adds files, and they appear when all its tasks have succeeded. So a month
+    A load only ever adds files, which it writes aside and moves in once all are done. So a month
     without new rows is untouched, a failure changes nothing, and neither does a repeat.
     """
     key = list(TABLES[table].key)
@@ -47,7 +49,12 @@ def archive_records(records: DataFrame, archive: str, table: str) -> None:
     fresh = first_per_key(records, key).join(known, key, "left_anti")
     month = f"coalesce({month_label(DATED_BY[table])}, 'unknown') AS data_month"
     dated = fresh.selectExpr(*TABLES[table].columns, month).hint("rebalance", "data_month")
-    dated.write.mode("append").partitionBy("data_month").parquet(f"{archive}/{table}")
+    folder = Location(records.sparkSession, archive)
+    staging = folder / f"_staging/{uuid.uuid4().hex}"
+    dated.write.partitionBy("data_month").parquet(staging.uri)
+    for label in (name for name in staging.names() if name.startswith("data_month=")):
+        for name in (staging / label).names():
+            (staging / f"{label}/{name}").move_to(folder / f"{table}/{label}/{name}")
 
 
 def read_archive(spark: SparkSession, archive: str, table: str) -> DataFrame:

@@ -11,10 +11,12 @@ from roadledger.sources.dataset import Dataset
 from roadledger.sources.entities import Entities
 from roadledger.sources.output import Changes, Output
 from roadledger.streaming.runner import DELIVERIES, StreamJob, on_first_arrivals
-from roadledger.streaming.tables import by_bucket, by_week, upsert
+from roadledger.streaming.tables import BUCKETS, by_bucket, by_week, upsert
 
 
-def worked_hours_job(data: Entities, policy: Policy = HOUSE_RULES) -> StreamJob:
+def worked_hours_job(
+    data: Entities, policy: Policy = HOUSE_RULES, n_buckets: int = BUCKETS
+) -> StreamJob:
     """Keeps ``worked_hours``: days, hours and last day of each staff member in ``data``."""
     staff = materialize(data["staff"].select("tax_code"))
 
@@ -26,7 +28,7 @@ def worked_hours_job(data: Entities, policy: Policy = HOUSE_RULES) -> StreamJob:
         days = lookup(attendance, staff, ["tax_code"], "left_semi").selectExpr(
             "tax_code", "1L AS n_days", f"{paid_hours(policy)} AS hours", "work_date AS last_day"
         )
-        return upsert(output, "worked_hours", days, by_bucket("tax_code"), add_up)
+        return upsert(output, "worked_hours", days, by_bucket("tax_code", n_buckets), add_up)
 
     return on_first_arrivals("worked_hours", "attendance", process)
 
@@ -43,7 +45,7 @@ def stream_worked_hours(
     return worked_hours_job(data, policy).backfill(data, out_dir, n_deliveries).read("worked_hours")
 
 
-def current_contracts_job() -> StreamJob:
+def current_contracts_job(n_buckets: int = BUCKETS) -> StreamJob:
     """Keeps ``current_contracts``: per person the contract that starts last."""
     terms = ["contract_id", "contract_type", "duration_years", "start_ts"]
 
@@ -53,7 +55,9 @@ def current_contracts_job() -> StreamJob:
 
     def process(contracts: DataFrame, output: Output) -> Changes:
         dated = contracts.where(all_present(["tax_code", "start_ts"])).select("tax_code", *terms)
-        return upsert(output, "current_contracts", dated, by_bucket("tax_code"), keep_latest)
+        return upsert(
+            output, "current_contracts", dated, by_bucket("tax_code", n_buckets), keep_latest
+        )
 
     return on_first_arrivals("current_contracts", "contracts", process)
 

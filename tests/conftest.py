@@ -14,6 +14,9 @@ from roadledger.operators.groups import GROUP_ROWS_SETTING
 from tests.support.tables import write_dataset
 from tests.support.tangled import write_tangled
 
+# On tiny tables the optimizing compiler costs more than it ever saves.
+_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @dataclass(frozen=True)
 class Run:
@@ -32,6 +35,8 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": _QUICK_JVM,
+            "spark.sql.ui.explainMode": "simple",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "Europe/Rome",
             "spark.buffer.pageSize": "1m",
