@@ -1,6 +1,6 @@
 WITH worked AS (
     SELECT tax_code, date_trunc('month', work_date)::DATE AS work_month, count(*) AS n_days,
-           sum(floor(epoch(clock_out - clock_in) / 3600) - 1)::BIGINT AS hours
+           sum(paid_hours)::BIGINT AS hours
     FROM stored_attendance GROUP BY ALL
 ), paid AS (
     SELECT tax_code, date_trunc('month', pay_date)::DATE AS work_month, sum(amount)::BIGINT AS gross

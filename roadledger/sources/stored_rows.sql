@@ -80,7 +80,9 @@ WITH employees_records AS (
     SELECT * FROM leaves_records WHERE start_date IS NOT NULL AND tax_code IS NOT NULL
     QUALIFY seq = min(seq) OVER (PARTITION BY start_date, tax_code)
 ), stored_attendance AS (
-    SELECT * FROM attendance_records WHERE work_date IS NOT NULL AND tax_code IS NOT NULL
+    SELECT *, date_sub('hour', clock_in, clock_out) AS whole_hours,
+           whole_hours - (clock_out < clock_in + to_hours(whole_hours))::INTEGER - 1 AS paid_hours
+    FROM attendance_records WHERE work_date IS NOT NULL AND tax_code IS NOT NULL
     QUALIFY seq = min(seq) OVER (PARTITION BY work_date, tax_code)
 ), stored_maintenance AS (
     SELECT * FROM maintenance_records WHERE invoice_id IS NOT NULL

@@ -1,5 +1,5 @@
 SELECT tax_code, count(*) AS n_days,
-       sum(floor(epoch(clock_out - clock_in) / 3600) - 1)::BIGINT AS hours,
+       sum(paid_hours)::BIGINT AS hours,
        max(work_date) AS last_day
 FROM stored_attendance SEMI JOIN staff USING (tax_code)
 GROUP BY ALL

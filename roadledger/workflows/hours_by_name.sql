@@ -1,4 +1,4 @@
 SELECT depot_id, first_name, last_name, count(*) AS n_days,
-       sum(floor(epoch(clock_out - clock_in) / 3600) - 1)::BIGINT AS hours
+       sum(paid_hours)::BIGINT AS hours
 FROM staff JOIN stored_attendance USING (tax_code)
 GROUP BY ALL

@@ -1,5 +1,5 @@
 SELECT r.seq, if(count(work_date) = 0, 'NOT_FOUND', 'FOUND') AS status, count(work_date) AS n_days,
-       sum(floor(epoch(clock_out - clock_in) / 3600) - 1)::BIGINT AS hours
+       sum(paid_hours)::BIGINT AS hours
 FROM requests_records r
 LEFT JOIN staff s USING (depot_id, first_name, last_name)
 LEFT JOIN stored_attendance a ON a.tax_code = s.tax_code
