@@ -173,7 +173,9 @@ class _Depot:
         if not entry["sound"]:
             return "INVALID"
         self.new_start = max(self.as_of, start + _SECOND)
-        self.contract({**entry, "start": self.new_start}, person)
+        # A renewal takes the place of the one before it, which can never matter again.
+        terms = [self.new_start, entry["contract_id"], entry["contract_type"]]
+        person["contracts"]["renewal"] = terms
         return "RENEWED"
 
     def _is(self, value: str | None, *terms: str) -> bool:

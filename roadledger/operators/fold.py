@@ -6,7 +6,7 @@ rows through a small Python step in Arrow batches, holding nothing but the step'
 The slices of an oversized group run in parallel on a guess of the state that they start from.
 Slices whose guess proves wrong run again, until each starts where the one before it ended. The
 result is exact. Every pass settles at least one more slice, and usually all of them within three,
-because a full vehicle or office stays full whatever the guess was.
+because a full vehicle stays full whatever the guess was.
 """
 
 import json
@@ -31,6 +31,9 @@ Step = Callable[..., tuple[object, tuple]]
 
 _START = "'null'"
 _SLICE = ["_group", "_slice"]
+_EARLIER_SLICES = """OVER (
+    PARTITION BY _group ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+)"""
 
 
 def ship_with_tasks(function: Callable) -> None:
@@ -38,31 +41,34 @@ def ship_with_tasks(function: Callable) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[function.__module__])
 
 
-def fold(groups: OrderedGroups, step: Step, inputs: Sequence[str], outputs: str) -> DataFrame:
+def fold(
+    groups: OrderedGroups, step: Step, inputs: Sequence[str], outputs: str, gain: str = "NULL"
+) -> DataFrame:
     """Add the columns ``outputs`` (DDL) by calling ``step(state, *inputs)`` on each row in order.
 
     ``inputs`` are SQL expressions. The outputs are null on the rows that belong to no group.
+    If the state is a plain total, ``gain`` is what a row is sure to add to it. It only sharpens the
+    first guesses.
     """
     rows = define(groups.whole, _entry="CAST(NULL AS STRING)")
     if groups.sliced is not None:
         place = f"struct({', '.join([*groups.keys, *groups.order])})"
         sliced = define(groups.sliced, _group=groups.group, _place=place)
-        entered = _with_entries(sliced, _settle(sliced, step, inputs))
+        entered = _with_entries(sliced, _settle(sliced, step, inputs, gain))
         rows = rows.unionByName(entered.select(rows.columns))
     judged = _run_slices(rows, groups.keys, groups.order, step, inputs, StructType.fromDDL(outputs))
     return judged.drop("_slice", "_exit")
 
 
-def _settle(sliced: DataFrame, step: Step, inputs: Sequence[str]) -> DataFrame:
+def _settle(sliced: DataFrame, step: Step, inputs: Sequence[str], gain: str) -> DataFrame:
     """Find the true ``_entry`` state of every slice, and the ``_place`` of its first row."""
     values = {f"_value_{index}": sql for index, sql in enumerate(inputs)}
     rows = define(sliced, **values).select(*_SLICE, "_place", *values)
-    slices = summarize(rows, _SLICE, _place="min(_place)")
-    slices = materialize(define(slices, _entry=_START, _known_exit=_START, _stale="true"))
+    slices = summarize(sliced, _SLICE, _place="min(_place)", _gain=f"sum(bigint({gain}))")
+    first_guess = f"coalesce(string(sum(_gain) {_EARLIER_SLICES}), {_START})"
+    slices = materialize(define(slices, _entry=first_guess, _known_exit=_START, _stale="true"))
     # A slice that left its state as it was would probably do so with the true state too.
-    guess = f"""coalesce(last(nullif(_known_exit, _entry), true) OVER (
-        PARTITION BY _group ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
-    ), {_START})"""
+    guess = f"coalesce(last(nullif(_known_exit, _entry), true) {_EARLIER_SLICES}, {_START})"
     while not (stale := slices.where("_stale")).isEmpty():
         # There are no more slices than twice the shuffle partitions.
         again = rows.join(F.broadcast(stale.select(_SLICE)), _SLICE, "left_semi")

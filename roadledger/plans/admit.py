@@ -16,7 +16,7 @@ from roadledger.rules.verdicts import accept_rest, refuse
 from roadledger.rules.workforce import cover_by_overlap
 from roadledger.session import materialize
 from roadledger.sources.dataset import Dataset, publish
-from roadledger.sources.entities import sites_of_kind
+from roadledger.sources.entities import sites_of_kind, with_employee_part
 from roadledger.sources.output import Changes
 from roadledger.sources.schema import EMPLOYEE_PARTS, SITE_KINDS, TABLES, TRIP_KEY
 
@@ -180,7 +180,10 @@ def _admit(
 
 
 def _plan_admission(data: Dataset, table: str, policy: Policy) -> Changes:
-    return Changes(replace=sort_out(judge_submitted(data, table, policy), table))
+    tables = sort_out(judge_submitted(data, table, policy), table)
+    if table in EMPLOYEE_PARTS:
+        tables["employees"] = with_employee_part(data["employees"], table, tables[table])
+    return Changes(replace=tables)
 
 
 def _plan_leaves_by_overlap(data: Dataset, policy: Policy) -> Changes:

@@ -19,9 +19,8 @@ def lot_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     drivers = flag_matches(data["drivers"], data["vehicles"], ["plate"], "has_vehicle")
     drivers = drivers.selectExpr("tax_code", "depot_id", "IF(has_vehicle, plate, NULL) AS plate")
     trips = data["trips"].selectExpr(*TRIP_KEY, "supplier_vat", "true AS has_trip")
-    trips = _with_firm(
-        lookup(trips, drivers, ["tax_code"]), data, "supplier", supplier_name="site_name"
-    )
+    trips = lookup(trips, drivers, ["tax_code"])
+    trips = _with_firm(trips, data, "supplier", supplier_name="site_name")
     shipments = define(data["shipments"].drop("seq"), has_shipment="true")
     shipments = _with_firm(shipments, data, "consignee", consignee_name="site_name")
     broken_at = first_label(
@@ -43,7 +42,10 @@ def lot_trace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build one loading manifest per trip, with its deliveries in order and their weights."""
+    """Build one loading manifest per trip, with its deliveries in order and their weights.
+
+    Lots are added up per shipment first, so a manifest grows with its shipments only.
+    """
     data = Dataset(spark, data_dir)
     delivery = "struct(tracking_id, consignee_vat, deliver_ts, n_lots, weight) AS delivery"
     ordered = f"struct(deliver_ts IS NULL AS undated, deliver_ts, {delivery})"
@@ -64,17 +66,21 @@ def freight_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     trips = data["trips"].select(*TRIP_KEY, "supplier_vat")
     trips = _with_firm(trips, data, "supplier", from_city="lower(city)")
-    shipments = _with_firm(
-        _with_cargo(data["shipments"], data), data, "consignee", to_city="lower(city)"
+    shipments = _with_cargo(data["shipments"], data)
+    shipments = _with_firm(shipments, data, "consignee", to_city="lower(city)")
+    cargo = {"n_lots": "sum(n_lots)", "total_weight": "sum(total_weight)"}
+    stops = summarize(
+        shipments.withColumnRenamed("weight", "total_weight"),
+        [*TRIP_KEY, "coalesce(to_city, 'unknown') AS to_city"],
+        n_shipments="count(*)",
+        **cargo,
     )
-    cities = ["from_city", "to_city"]
     return summarize(
-        lookup(shipments, trips, TRIP_KEY, "inner").fillna("unknown", cities),
-        cities,
-        n_trips=f"count(DISTINCT {', '.join(TRIP_KEY)})",
-        n_shipments="count(*)",
-        n_lots="sum(n_lots)",
-        total_weight="sum(weight)",
+        lookup(stops, trips, TRIP_KEY, "inner"),
+        ["coalesce(from_city, 'unknown') AS from_city", "to_city"],
+        n_trips="count(*)",
+        n_shipments="sum(n_shipments)",
+        **cargo,
     )
 
 

@@ -94,5 +94,6 @@ def vehicle_load(lots: DataFrame, policy: Policy) -> DataFrame:
 
     trips = queues(lots, TRIP_KEY, where="weight IS NOT NULL")
     inputs = [IS_STORED, takes_room(lots), "weight", "max_load"]
-    weighed = fold(trips, load_lot, inputs, "load_before bigint, overweight boolean")
+    unlimited = "IF(max_load IS NULL, weight, NULL)"
+    weighed = fold(trips, load_lot, inputs, "load_before bigint, overweight boolean", unlimited)
     return refuse(weighed, OVERWEIGHT="overweight").drop("overweight")

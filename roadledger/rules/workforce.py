@@ -4,18 +4,21 @@ from pyspark.sql import DataFrame
 
 from roadledger.functions.formulas import age, min_pay
 from roadledger.operators.fold import fold
+from roadledger.operators.groups import bounded_groups
 from roadledger.operators.intervals import HAS_DAYS, calendars, count_overlapping
-from roadledger.operators.keys import define, lookup, summarize
+from roadledger.operators.keys import define, lookup, summarize, union_all
 from roadledger.policy import Policy
 from roadledger.rules.verdicts import (
-    IS_STORED,
+    BEFORE_ALL,
+    IN_PLAY,
     PENDING,
-    queues,
+    TURN,
     refuse,
     refuse_repeats,
     takes_room,
     with_position,
 )
+from roadledger.session import materialize
 from roadledger.sources.entities import Entities
 from roadledger.vocabulary import DIRECTOR
 
@@ -84,23 +87,44 @@ def cover_by_roster(leaves: DataFrame, policy: Policy) -> DataFrame:
 def cover_by_overlap(leaves: DataFrame, policy: Policy) -> DataFrame:
     """Add ``n_away``, the colleagues granted an overlapping leave, and refuse NO_COVER by it.
 
-    No day is ever granted to more than ``max_away`` people, so the calendar bounds the state.
+    The fold finds the leaves that are granted. No day goes to more than ``max_away`` people, so the
+    calendar bounds an office's list of them, against which all leaves are then judged in parallel.
     """
-    max_away = policy.max_away
+    leaves = materialize(leaves)
+    terms = "collect_list(struct(turn, tax_code, start_date, end_date))"
+    granted = summarize(_granted_leaves(leaves, policy.max_away), ["office_id"], granted=terms)
+    away = """filter(granted, other -> other.turn < seq AND other.tax_code != tax_code
+        AND greatest(other.start_date, start_date) <= least(other.end_date, end_date)).tax_code"""
+    n_away = f"IF({PENDING}, IF(granted IS NULL, 0L, size(array_distinct({away}))), NULL)"
+    counted = define(lookup(leaves, granted, ["office_id"]), n_away=n_away).drop("granted")
+    return refuse(counted, NO_COVER=f"n_away >= {policy.max_away}")
 
-    def grant(granted: list | None, stored: bool, counts: bool, person: str, first: int, last: int):
+
+def _granted_leaves(leaves: DataFrame, max_away: int) -> DataFrame:
+    """The leaves that take days in an office, with their ``turn``.
+
+    Once a period has been asked for ``max_away`` times, only people who are away already can get
+    it. So only those who were among the first to ask for some period need to enter the fold.
+    """
+
+    def grant(granted: list | None, stored: bool, person: str, first: int, last: int):
         granted = granted or []
         away = {other for other, start, end in granted if start <= last and first <= end} - {person}
-        if stored or (counts and len(away) < max_away):
-            granted.append([person, first, last])
-        return granted, (len(away),)
-
-    offices = queues(leaves, ["office_id"], where=f"office_id IS NOT NULL AND {HAS_DAYS}")
-    days = ["unix_date(start_date)", "unix_date(end_date)"]
-    inputs = [IS_STORED, takes_room(leaves), "tax_code", *days]
-    counted = fold(offices, grant, inputs, "n_away bigint")
-    counted = define(counted, n_away=f"IF({PENDING}, coalesce(n_away, 0), NULL)")
-    return refuse(counted, NO_COVER=f"n_away >= {max_away}")
+        is_granted = stored or len(away) < max_away
+        if is_granted:
+            granted.append((person, first, last))
+        return granted, (is_granted,)
+
+    period = ["office_id", "start_date", "end_date"]
+    bids = leaves.where(f"{IN_PLAY} AND {takes_room(leaves)} AND {HAS_DAYS}")
+    bids = bids.where("office_id IS NOT NULL").selectExpr(*period, "tax_code", f"{TURN} AS turn")
+    is_stored = f"turn = {BEFORE_ALL}L"
+    rank = f"row_number() OVER (PARTITION BY {', '.join(period)} ORDER BY turn)"
+    early = union_all([define(bids, rank=rank).where(f"rank <= {max_away}"), bids.where(is_stored)])
+    contenders = bids.join(early, "tax_code", "left_semi")
+    offices = bounded_groups(contenders, ["office_id"], ["turn"])
+    inputs = [is_stored, "tax_code", "unix_date(start_date)", "unix_date(end_date)"]
+    return fold(offices, grant, inputs, "is_granted boolean").where("is_granted")
 
 
 def staff_leaves(data: Entities, policy: Policy) -> DataFrame:

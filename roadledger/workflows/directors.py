@@ -121,14 +121,16 @@ def plan_director_replay(data: Dataset, policy: Policy) -> Changes:
     """The tables of ``replay_director_changes``.
 
     Swapping director and manager changes neither the number of directors nor who is eligible, so
-    joins settle both beforehand. The fold only tracks who directs and who has left.
+    joins settle both beforehand. The fold only tracks who directs.
     """
     requests = data.requests("appoint", "dismiss").select("seq", "kind", *BY_CODE)
-    mentions = summarize(requests, BY_CODE, last_mention="max(seq)")
+    notice = "min(IF(kind = 'dismiss', seq, NULL))"
+    mentions = summarize(requests, BY_CODE, first_notice=notice, last_mention="max(seq)")
     people = with_eligibility(data, policy).join(mentions, list(BY_CODE))
     requests = lookup(lookup(requests, directors(data, policy), ["depot_id"]), people, BY_CODE)
     depots = ordered_groups(refuse(requests, **LEADERLESS), ["depot_id"], ["seq"], where=PENDING)
-    inputs = ["director", "kind = 'appoint'", "tax_code", "eligible", "seq < last_mention"]
+    inputs = ["director", "kind = 'appoint'", "tax_code", "eligible"]
+    inputs += ["seq > first_notice", "seq < last_mention"]
     judged = fold(depots, _serve, inputs, "verdict string, before string, after string")
     judged = materialize(define(judged, status="coalesce(status, verdict)"))
 
@@ -149,16 +151,20 @@ def _serve(
     appoints: bool,
     person: str | None,
     eligible: bool | None,
+    had_notice: bool | None,
     is_named_again: bool | None,
 ):
     """Serve one request. ``eligible`` is None for strangers to the depot.
 
-    Someone who has left is remembered only until the last request that names them.
+    Whoever had notice before has left, unless they were director then. Only those few are
+    remembered as spared, and only until the last request that names them.
     """
-    before, gone = state or (first_director, {})
-    after, has_left = before, gone.pop(person, False)
+    before, spared = state or (first_director, {})
+    is_spared = spared.pop(person, False)
+    after, has_left = before, had_notice and not is_spared
     if person == before:
         status = "ALREADY_DIRECTOR" if appoints else "IS_DIRECTOR"
+        is_spared = is_spared or not appoints
     elif appoints and eligible and not has_left:
         status, after = "APPOINTED", person
     elif appoints:
@@ -166,7 +172,7 @@ def _serve(
     elif eligible is None or has_left:
         status = "NOT_FOUND"
     else:
-        status, has_left = "DISMISSED", True
-    if has_left and is_named_again:
-        gone[person] = True
-    return [after, gone], (status, before, after)
+        status, is_spared = "DISMISSED", False
+    if is_spared and is_named_again:
+        spared[person] = True
+    return [after, spared], (status, before, after)

@@ -117,6 +117,18 @@ def test_leave_needs_cover(judge, by_overlap, expected):
     ) == expected
 
 
+def test_a_full_period_is_still_granted_to_someone_who_is_away_already(judge):
+    asked = [(0, 0, 3), (1, 2, 4), (2, 2, 4), (3, 2, 4), (0, 2, 4), (3, 4, 6), (3, 5, 6)]
+    found = judge(
+        "leaves",
+        {"leave_by_overlap": True},
+        n_stored=1,
+        employees=[make.clerk(number) for number in range(4)],
+        leaves=[{"tax_code": make.code(number)} | days(*span) for number, *span in asked],
+    )
+    assert found == [OK, "NO_COVER", "NO_COVER", OK, "NO_COVER", OK]
+
+
 @pytest.mark.parametrize("check_first, first", [(False, OK), (True, "ON_LEAVE")])
 def test_no_attendance_on_leave(judge, check_first, first):
     person = {"tax_code": make.code(1)}

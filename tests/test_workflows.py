@@ -12,7 +12,7 @@ from roadledger.policy import HOUSE_RULES
 from roadledger.sources.schema import TABLES
 from roadledger.workflows.booking import book_trips, screen_bookings
 from roadledger.workflows.careers import promote_secretaries, renew_contracts
-from roadledger.workflows.directors import appoint_directors
+from roadledger.workflows.directors import appoint_directors, replay_director_changes
 from roadledger.workflows.dispatch import assign_drivers, dispatch_bookings
 from roadledger.workflows.pay import seasonal_bonus, worked_hours
 from roadledger.workflows.reassign import reassign_vehicles
@@ -77,6 +77,18 @@ def test_a_promoted_secretary_can_be_appointed_by_the_next_job(spark, dataset, o
     assert statuses(appoint_directors(spark, out_dir)) == ["APPOINTED"]
 
 
+def test_a_director_who_outlived_a_dismissal_can_return_and_go(spark, dataset):
+    calls = [("dismiss", 1), ("appoint", 2), ("appoint", 1), ("appoint", 2)]
+    calls += [("dismiss", 1), ("dismiss", 1), ("appoint", 1)]
+    folder = dataset(
+        employees=[make.clerk(1, "Direttore"), make.clerk(2)],
+        contracts=[make.contract(1, 1), make.contract(2, 2)],
+        requests=[make.request(kind, tax_code=make.code(number)) for kind, number in calls],
+    )
+    expected = ["IS_DIRECTOR", *["APPOINTED"] * 3, "DISMISSED", "NOT_FOUND", "INELIGIBLE"]
+    assert statuses(replay_director_changes(spark, folder)) == expected
+
+
 def test_a_bonus_is_never_granted_twice(spark, dataset, tmp_path):
     paid = [(1005, date(2023, 6, 1)), (6667, date(2023, 12, 31)), (1000, date(2022, 6, 27))]
     folder = dataset(
