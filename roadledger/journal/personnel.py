@@ -7,13 +7,22 @@ depot is one fold over its people and then its requests.
 from pyspark.sql import DataFrame
 
 from roadledger.functions.times import from_micros, micros
+from roadledger.journal.lifetimes import Marked, last_value, remaining
 from roadledger.operators.fold import fold
 from roadledger.operators.groups import ordered_groups
-from roadledger.operators.keys import define, flag_matches, lookup, summarize, union_all
+from roadledger.operators.keys import (
+    define,
+    flag_matches,
+    lookup,
+    overwrite_values,
+    summarize,
+    union_all,
+)
 from roadledger.policy import Policy
 from roadledger.rules.verdicts import IN_PLAY, IS_STORED, PENDING, refuse
 from roadledger.session import materialize
 from roadledger.sources.dataset import Dataset
+from roadledger.sources.entities import with_employee_part
 from roadledger.sources.schema import WRONG_TERMS
 from roadledger.vocabulary import DIRECTOR, FIXED_TERM, MANAGER, PERMANENT, SECRETARY
 from roadledger.workflows.careers import PROMOTED_ROLE, new_contract_ids
@@ -25,7 +34,7 @@ _NAME = "array(first_name, last_name) AS name"
 _SECOND = 1_000_000
 
 
-def serve_personnel(data: Dataset, policy: Policy) -> DataFrame:
+def judge_personnel(data: Dataset, policy: Policy) -> DataFrame:
     """The personnel requests with their ``status`` and effects.
 
     ``roles`` lists the tax codes and roles that a request sets. A renewal has all columns of its
@@ -39,9 +48,29 @@ def serve_personnel(data: Dataset, policy: Policy) -> DataFrame:
     inputs = [entry, as_of, str(policy.fold_case), str(policy.renew_drivers)]
     outputs = "verdict string, roles map<string, string>, new_start bigint"
     served = fold(depots, _serve, inputs, outputs).where(f"NOT {IS_STORED}")
-    return materialize(
-        define(served, status="coalesce(status, verdict)", start_ts=from_micros("new_start"))
+    judged = define(
+        served,
+        status="coalesce(status, verdict)",
+        start_ts=from_micros("new_start"),
+        detail="IF(verdict = 'RENEWED', contract_id, NULL)",
     )
+    return materialize(judged)
+
+
+def personnel_tables(
+    data: Dataset, marked: Marked, personnel: DataFrame, moves: DataFrame
+) -> dict[str, DataFrame]:
+    """``employees`` and ``contracts`` after the requests and the ``moves`` between offices."""
+    staff = remaining(data, marked, "staff")
+    for column, changes in {"job_role": role_changes(personnel), "office_id": moves}.items():
+        staff = overwrite_values(staff, last_value(changes, "tax_code", column), ["tax_code"])
+    employees = with_employee_part(remaining(data, marked, "employees"), "staff", staff)
+    dismissals = marked["employees"].select("tax_code", "removed_by")
+    renewals = lookup(personnel.where("status = 'RENEWED'"), dismissals, ["tax_code"])
+    return {
+        "employees": with_employee_part(employees, "drivers", remaining(data, marked, "drivers")),
+        "contracts": remaining(data, marked, "contracts", renewals),
+    }
 
 
 def role_changes(personnel: DataFrame) -> DataFrame:

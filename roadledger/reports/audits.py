@@ -131,7 +131,7 @@ def audit_salary_floor(
 
 
 def audit_licences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the drivers whose licence does not allow their vehicle, and how far they drove."""
+    """Find each driver whose licence does not allow their vehicle, and how far they drove."""
     data = Dataset(spark, data_dir)
     offenders = driven_vehicles(data).where(licence_too_low(Policy(fold_case=True)))
     driven = summarize(data["trips"], ["tax_code"], n_trips="count(*)", total_km="sum(km)")

@@ -36,7 +36,8 @@ class Dataset:
         self.files = _published_files(published) if published else _plain_files(self.folder)
         if requests:
             self.files.pop(_SERVED, None)
-            self.files["requests"] = _entry("requests", {"given": Location(spark, requests).uri})
+            given = {"given": Location(spark, requests).uri}
+            self.files["requests"] = submitted_table("requests", given)
         self._stored: dict[str, DataFrame] = {}
         self._arrived = "true"
 
@@ -59,7 +60,7 @@ class Dataset:
     def records(self, table: str) -> DataFrame:
         """One row per ``seq``: what was submitted, without the copies that a feed redelivers."""
         rows = self.raw(table)
-        return rows.distinct() if TABLES[table].redelivers else rows
+        return rows.distinct() if TABLES[table].redelivers and self._is_submitted(table) else rows
 
     def __getitem__(self, name: str) -> DataFrame:
         """The stored rows: for each complete key the first record, whether valid or not."""
@@ -67,10 +68,10 @@ class Dataset:
             if name in EMPLOYEE_PARTS:
                 rows = employee_part(self["employees"], name)
             elif name in SITE_KINDS:
-                sites = self.raw("sites", f"kind = '{SITE_KINDS[name].kind}'")
-                rows = sites_of_kind(first_per_key(sites, TABLES["sites"].key), name)
+                sites = self._one_per_key("sites", f"kind = '{SITE_KINDS[name].kind}'")
+                rows = sites_of_kind(sites, name)
             else:
-                rows = first_per_key(self.raw(name), TABLES[name].key)
+                rows = self._one_per_key(name)
             self._stored[name] = rows
         return self._stored[name]
 
@@ -82,9 +83,8 @@ class Dataset:
         requests = self.raw("requests", " AND ".join(tests))
         if _SERVED not in self.files:
             return requests
-        served = self.spark.read.schema("seq bigint").parquet(
-            *self.files[_SERVED]["paths"].values()
-        )
+        logs = self.files[_SERVED]["paths"].values()
+        served = self.spark.read.schema("seq bigint").parquet(*logs)
         return requests.join(served, "seq", "left_anti")
 
     def as_new_rows(self, table: str, rows: DataFrame) -> DataFrame:
@@ -106,6 +106,14 @@ class Dataset:
             raise ValueError("the output folder must differ from the data folder")
         return output
 
+    def _is_submitted(self, table: str) -> bool:
+        return self.files[table].get("submitted", False)
+
+    def _one_per_key(self, table: str, where: str = "true") -> DataFrame:
+        """A table that a job wrote has one row per key already, which saves the shuffle."""
+        rows = self.raw(table, where)
+        return first_per_key(rows, TABLES[table].key) if self._is_submitted(table) else rows
+
 
 def publish(
     spark: SparkSession,
@@ -128,8 +136,9 @@ def publish(
     return output
 
 
-def _entry(table: str, paths: dict[str, str]) -> dict:
-    return {"schema": TABLES[table].ddl, "paths": paths}
+def submitted_table(table: str, paths: dict[str, str]) -> dict:
+    """How a commit lists a table of unchecked records, in which keys may be missing or repeat."""
+    return {"schema": TABLES[table].ddl, "paths": paths, "submitted": True}
 
 
 def _plain_files(folder: Location) -> dict[str, dict]:
@@ -138,7 +147,7 @@ def _plain_files(folder: Location) -> dict[str, dict]:
     for table in (*DATA_TABLES, "requests"):
         names = sorted(present & {f"{table}.{suffix}" for suffix in FORMAT_OPTIONS})
         if names:
-            files[table] = _entry(table, {name: f"{folder.uri}/{name}" for name in names})
+            files[table] = submitted_table(table, {name: f"{folder.uri}/{name}" for name in names})
     return files
 
 

@@ -4,20 +4,27 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadledger.operators.keys import define
 from roadledger.session import materialize
-from roadledger.sources.dataset import Dataset
+from roadledger.sources.dataset import Dataset, submitted_table
 from roadledger.sources.formats import FORMAT_OPTIONS, blanks_to_null
 from roadledger.sources.output import Changes
 from roadledger.sources.schema import TABLES
 
 
 def export_table(rows: DataFrame, path: str, file_format: str) -> None:
-    """Write ``rows`` to the new folder ``path`` as UTF-8 text, with times free of any zone."""
-    rows.write.options(**FORMAT_OPTIONS[file_format]).save(path, format=file_format)
+    """Write ``rows`` to the new folder ``path`` as UTF-8 text, with times free of any zone.
+
+    A CSV file with line breaks in its values cannot be split, so the files are kept moderate.
+    """
+    writer = rows.write.options(**FORMAT_OPTIONS[file_format], maxRecordsPerFile=2_000_000)
+    writer.save(path, format=file_format)
 
 
-def plan_import(spark: SparkSession, path: str, table: str, file_format: str) -> Changes:
-    """The typed rows of the text files at ``path``, and a ``quarantine`` of unreadable lines.
+def import_table(
+    spark: SparkSession, path: str, table: str, file_format: str
+) -> tuple[DataFrame, DataFrame]:
+    """The typed rows of the text files at ``path``, and the unreadable lines with their file.
 
     The declared schema applies, never an inferred one. No constraint is checked.
     """
@@ -25,26 +32,27 @@ def plan_import(spark: SparkSession, path: str, table: str, file_format: str) ->
         **FORMAT_OPTIONS[file_format], mode="PERMISSIVE", columnNameOfCorruptRecord="line"
     )
     parsed = reader.load(path, format=file_format)
-    parsed = materialize(
-        parsed.selectExpr("*", "IF(line IS NULL, NULL, _metadata.file_path) AS file")
-    )
-    return Changes(
-        replace={
-            table: blanks_to_null(parsed.where("line IS NULL"), table),
-            "quarantine": parsed.where("line IS NOT NULL").select("file", "line"),
-        }
-    )
+    # Spark finds faults only in the columns that a query reads, so all are parsed once up front.
+    parsed = materialize(define(parsed, file="IF(line IS NULL, NULL, _metadata.file_path)"))
+    unreadable = parsed.where("line IS NOT NULL").select("file", "line")
+    return blanks_to_null(parsed.where("line IS NULL"), table), unreadable
 
 
 def import_lots_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Export every row of the lots as CSV, import the files again, and return the typed rows."""
+    """Export every row of the lots as CSV, import the files again, and return the typed rows.
+
+    Publishes ``lots``, and a ``quarantine`` of unreadable lines.
+    """
     return _export_and_import(spark, data_dir, out_dir, "lots", "csv")
 
 
 def import_shipments_json(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Export every row of the shipments as JSON lines, import them again, and return the rows."""
+    """Export every row of the shipments as JSON lines, import them again, and return the rows.
+
+    Publishes ``shipments``, and a ``quarantine`` of unreadable lines.
+    """
     return _export_and_import(spark, data_dir, out_dir, "shipments", "json")
 
 
@@ -56,5 +64,7 @@ def _export_and_import(
     if not output.has_finished(run):
         folder = output.folder / f"export/{uuid.uuid4().hex[:8]}/{table}.{file_format}"
         export_table(data.raw(table), folder.uri, file_format)
-        output.commit(plan_import(spark, folder.uri, table, file_format), run, base=data.files)
+        rows, unreadable = import_table(spark, folder.uri, table, file_format)
+        changes = Changes(append={table: rows}, replace={"quarantine": unreadable})
+        output.commit(changes, run, base={**data.files, table: submitted_table(table, {})})
     return output.read(table)

@@ -81,8 +81,9 @@ class Output:
                 return _write_parts(changes.replace_parts[name], target, earlier)
             rows = changes.append[name] if name in changes.append else changes.replace[name]
             rows.write.parquet(target.uri)
-            kept = earlier if name in changes.append else {}
-            return {"schema": rows.schema.toDDL(), "paths": {**kept, attempt: target.uri}}
+            if name in changes.append and name in tables:
+                return {**tables[name], "paths": {**earlier, attempt: target.uri}}
+            return {"schema": rows.schema.toDDL(), "paths": {attempt: target.uri}}
 
         names = [*changes.replace, *changes.append, *changes.replace_parts]
         tables.update(concurrently(self.spark, write, names))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roadledger.operators.fold import fold
 from roadledger.operators.groups import ordered_groups
 from roadledger.operators.keys import define, flag_matches, lookup, summarize, union_all
-from roadledger.plans.cascade import REMOVED, mark_removals, survivors
+from roadledger.plans.cascade import find_removals, survivors
 from roadledger.policy import HOUSE_RULES, Policy
 from roadledger.rules.verdicts import PENDING, accept_rest, refuse, refuse_repeats
 from roadledger.session import materialize
@@ -90,19 +90,18 @@ def plan_dismissals(data: Dataset, policy: Policy) -> Changes:
         NOT_FOUND="NOT is_employed",
     )
     requests = materialize(requests)
-    marked = mark_removals(data, {"employees": requests.where(PENDING)}, _PERSONAL_CASCADES)
+    removed = find_removals(data, {"employees": requests.where(PENDING)}, _PERSONAL_CASCADES)
 
     dependents = [table for table in _PERSONAL_CASCADES if table != "employees"]
     erased = union_all(
-        marked[table].where(REMOVED).selectExpr("removed_by AS seq", f"'{table}' AS source")
+        removed[table].selectExpr("removed_by AS seq", f"'{table}' AS source")
         for table in dependents
     )
     counts = {f"n_{table}": f"count_if(source = '{table}')" for table in dependents}
     judged = accept_rest(refuse_repeats(requests, "CONFLICT", ["tax_code"]), "DISMISSED")
-    outcomes = judged.select("seq", "status").join(
-        summarize(erased, ["seq"], **counts), "seq", "left"
-    )
-    remaining = {table: survivors(rows) for table, rows in marked.items()}
+    erased = summarize(erased, ["seq"], **counts)
+    outcomes = judged.select("seq", "status").join(erased, "seq", "left")
+    remaining = {table: survivors(data, removed, table) for table in removed}
     return Changes(replace={**remaining, OUTCOMES: outcomes.fillna(0, list(counts))})
 
 

@@ -1,4 +1,4 @@
-"""Finding the drivers who are really free, and assigning requests without double booking.
+"""Finding out who is really free, and assigning requests without double booking.
 
 All intervals include both ends and take in the rest after the trip.
 """
@@ -40,23 +40,19 @@ def driver_availability(
     crews and batches that are compared in separate tasks.
     """
     data = Dataset(spark, data_dir)
-    requests = data.requests("book").selectExpr(
-        "seq", "depot_id", "booking.depart_ts", "booking.km"
-    )
+    requests = data.requests("book").select("seq", "depot_id", "booking.depart_ts", "booking.km")
     requests = requests.where(f"km >= 0 AND NOT {breaks_field(TABLES['bookings']['km'])}")
     requests = define(requests.where("depart_ts IS NOT NULL"), start=micros("depart_ts"))
     requests = define(requests, until=rested_at("start", estimated_hours(policy), policy))
-    diaries = summarize(
-        busy_spells(data, policy), ["tax_code"], diary="collect_list(struct(start, until))"
-    )
+    spells = busy_spells(data, policy)
+    diaries = summarize(spells, ["tax_code"], diary="collect_list(struct(start, until))")
     drivers = data["drivers"].select("depot_id", "tax_code")
 
     crews = summarize(drivers, ["depot_id"], n_crews=f"ceil(count(*) / {CREW_SIZE})")
     batches = summarize(requests, ["depot_id"], n_batches=f"ceil(count(*) / {BATCH_SIZE})")
     grid = crews.join(batches, "depot_id")
-    drivers = lookup(
-        drivers.join(diaries, "tax_code", "left"), grid, ["depot_id"], "inner"
-    ).selectExpr(
+    drivers = drivers.join(diaries, "tax_code", "left")
+    drivers = lookup(drivers, grid, ["depot_id"], "inner").selectExpr(
         "*", "pmod(hash(tax_code), n_crews) AS crew", "explode(sequence(0, n_batches - 1)) AS batch"
     )
     requests = lookup(requests, grid, ["depot_id"], "inner").selectExpr(
@@ -76,9 +72,8 @@ def busy_spells(data: Entities, policy: Policy) -> DataFrame:
     """
     period = f"{floor_div('start', max(policy.rest_hours * HOUR, 1))} AS period"
     trips = busy_times(data["trips"], policy)
-    return summarize(
-        trips, ["tax_code", period], start="min(start)", until="max(until)"
-    ).drop("period")
+    spells = summarize(trips, ["tax_code", period], start="min(start)", until="max(until)")
+    return spells.drop("period")
 
 
 def dispatch_bookings(
@@ -186,9 +181,8 @@ def _offer_free_seats(bids: pa.Table, diaries: pa.Table) -> pa.Table:
         own = owners == seat
         reach = np.maximum.accumulate(np.append(np.iinfo(np.int64).min, ends[own]))
         free[:, column] = reach[np.searchsorted(begins[own], until, side="right")] < start
-    return bids.append_column(
-        "seats", pa.array([seats[row].tobytes() for row in free], pa.binary())
-    )
+    offered = pa.array([seats[row].tobytes() for row in free], pa.binary())
+    return bids.append_column("seats", offered)
 
 
 def _take_seat(state: tuple | None, seq: int, crew: int, start: int, until: int, seats: bytes):

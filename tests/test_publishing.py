@@ -11,7 +11,7 @@ from roadledger.plans.admit import admit_vehicles
 from roadledger.plans.load import load_dataset
 from roadledger.quality.checks import check_foreign_keys
 from roadledger.reports.views import AUDIENCES, publish_audience_extracts, register_views
-from roadledger.sources.exchange import export_table, import_lots_csv, plan_import
+from roadledger.sources.exchange import export_table, import_lots_csv, import_table
 from roadledger.sources.monthly import archive_records, read_archive
 from roadledger.sources.schema import ENTITIES, RECORD_TABLES
 from tests.support import row_by_row
@@ -178,9 +178,9 @@ def test_awkward_text_survives_csv(spark, dataset):
 def test_unreadable_lines_are_quarantined(spark, tmp_path, file_format, good, bad):
     path = tmp_path / f"lots.{file_format}"
     path.write_text("\n".join([good, *bad]) + "\n")
-    tables = plan_import(spark, str(path), "lots", file_format).replace
-    assert_same_rows(tables["lots"], [(1, "W", "01", 5, None)])
-    assert_same_rows(tables["quarantine"].select("line"), zip(bad))
+    rows, unreadable = import_table(spark, str(path), "lots", file_format)
+    assert_same_rows(rows, [(1, "W", "01", 5, None)])
+    assert_same_rows(unreadable.select("line"), zip(bad))
 
 
 @pytest.mark.parametrize("table, file_format", [("contracts", "csv"), ("requests", "json")])
