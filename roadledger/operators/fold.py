@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from roadledger.operators.groups import OrderedGroups
 from roadledger.operators.keys import define, summarize
-from roadledger.session import materialize
+from roadledger.session import PARTITIONS_SETTING, materialize
 
 # Takes the state (None at the start of a group) and a row's inputs. Returns the next state and the
 # row's outputs. Where groups may be sliced, JSON must be able to hold the state, and the step must
@@ -52,29 +52,26 @@ def fold(
     """
     rows = define(groups.whole, _entry="CAST(NULL AS STRING)")
     if groups.sliced is not None:
-        place = f"struct({', '.join([*groups.keys, *groups.order])})"
-        sliced = define(groups.sliced, _group=groups.group, _place=place)
-        entered = _with_entries(sliced, _settle(sliced, step, inputs, gain))
-        rows = rows.unionByName(entered.select(rows.columns))
-    judged = _run_slices(rows, groups.keys, groups.order, step, inputs, StructType.fromDDL(outputs))
-    return judged.drop("_slice", "_exit")
+        slices = _settle(groups, step, inputs, gain)
+        rows = rows.unionByName(_with_entries(groups, groups.sliced, slices))
+    judged = _run_slices(groups, rows, step, inputs, groups.rows.columns, outputs)
+    return judged.drop("_exit")
 
 
-def _settle(sliced: DataFrame, step: Step, inputs: Sequence[str], gain: str) -> DataFrame:
+def _settle(groups: OrderedGroups, step: Step, inputs: Sequence[str], gain: str) -> DataFrame:
     """Find the true ``_entry`` state of every slice, and the ``_place`` of its first row."""
-    values = {f"_value_{index}": sql for index, sql in enumerate(inputs)}
-    rows = define(sliced, **values).select(*_SLICE, "_place", *values)
-    slices = summarize(sliced, _SLICE, _place="min(_place)", _gain=f"sum(bigint({gain}))")
+    rows = define(groups.sliced, _group=groups.group)
+    slices = summarize(rows, _SLICE, _place=f"min({groups.place})", _gain=f"sum(bigint({gain}))")
     first_guess = f"coalesce(string(sum(_gain) {_EARLIER_SLICES}), {_START})"
     slices = materialize(define(slices, _entry=first_guess, _known_exit=_START, _stale="true"))
+    n_tasks = int(rows.sparkSession.conf.get(PARTITIONS_SETTING))
     # A slice that left its state as it was would probably do so with the true state too.
     guess = f"coalesce(last(nullif(_known_exit, _entry), true) {_EARLIER_SLICES}, {_START})"
     while not (stale := slices.where("_stale")).isEmpty():
         # There are no more slices than twice the shuffle partitions.
         again = rows.join(F.broadcast(stale.select(_SLICE)), _SLICE, "left_semi")
-        again = _with_entries(again, stale)
-        ends = _run_slices(again, ["_group"], ["_place"], step, list(values), StructType())
-        exits = ends.where("_exit IS NOT NULL").select(*_SLICE, "_exit")
+        again = _with_entries(groups, again, stale).repartitionById(n_tasks, "_slice")
+        exits = _run_slices(groups, again, step, inputs, _SLICE).where("_exit IS NOT NULL")
         slices = slices.join(exits, _SLICE, "left")
         slices = define(define(slices, _known_exit="coalesce(_exit, _known_exit)"), _guess=guess)
         slices = define(slices, _stale="_guess != _entry", _entry="_guess")
@@ -82,27 +79,30 @@ def _settle(sliced: DataFrame, step: Step, inputs: Sequence[str], gain: str) ->
     return slices
 
 
-def _with_entries(rows: DataFrame, slices: DataFrame) -> DataFrame:
+def _with_entries(groups: OrderedGroups, rows: DataFrame, slices: DataFrame) -> DataFrame:
     """Put each slice's ``_entry`` state on its first row only, as states can be large."""
-    return rows.join(slices.select("_place", "_entry"), "_place", "left")
+    entries = slices.select("_place", "_entry")
+    return define(rows, _place=groups.place).join(entries, "_place", "left").drop("_place")
 
 
 def _run_slices(
+    groups: OrderedGroups,
     rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
     step: Step,
     inputs: Sequence[str],
-    outputs: StructType,
+    kept: list[str],
+    outputs: str | None = None,
 ) -> DataFrame:
-    """Fold each slice from its ``_entry``. One that has an entry ends with its ``_exit`` state."""
-    kept, added = rows.drop("_entry").schema, StructType([*outputs]).add("_exit", "string")
-    kept_names, n_outputs, added_fields = kept.names, len(outputs), list(to_arrow_schema(added))
-    window = f"OVER (PARTITION BY {', '.join(keys)}, _slice ORDER BY {', '.join(order)})"
+    """Fold each slice from its ``_entry``, and return the columns ``kept`` and any ``outputs``.
+
+    A slice that has an entry also gives its ``_exit`` state, on its last row.
+    """
+    added = (StructType.fromDDL(outputs) if outputs else StructType()).add("_exit", "string")
+    n_outputs, added_fields = len(added) - 1, list(to_arrow_schema(added))
     controls = {
         "_idle": "_slice < 0",
-        "_first": f"lag(false, 1, true) {window}",
-        "_last": f"lead(false, 1, true) {window}",
+        "_first": f"lag(false, 1, true) OVER ({groups.window()})",
+        "_last": f"lead(false, 1, true) OVER ({groups.window()})",
         "_entry": "_entry",
         **{f"_input_{index}": sql for index, sql in enumerate(inputs)},
     }
@@ -122,15 +122,16 @@ def _run_slices(
                 state, result = step(state, *values)
                 leaving = json.dumps(state, sort_keys=True) if last and reports_exit else None
                 results.append((*result[:n_outputs], leaving))
-            judged = batch.select(kept_names)
+            judged = batch.select(kept)
             for field, values in zip(added_fields, zip(*results)):
                 judged = judged.append_column(field, pa.array(values, field.type))
             yield judged
 
     ship_with_tasks(step)
     ship_with_tasks(judge)
-    ordered = define(rows, **controls).sortWithinPartitions(*map(F.expr, [*keys, "_slice", *order]))
-    return ordered.mapInArrow(judge, StructType([*kept, *added]))
+    order = map(F.expr, [*groups.keys, "_slice", *groups.order])
+    ordered = define(rows, **controls).sortWithinPartitions(*order).select(*kept, *controls)
+    return ordered.mapInArrow(judge, StructType([*rows.select(kept).schema, *added]))
 
 
 def _python_values(column: pa.Array) -> list:

@@ -9,7 +9,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.operators.keys import define, summarize
@@ -74,6 +74,11 @@ class OrderedGroups:
         """SQL for one value that identifies a row's group, also where a key is null."""
         return f"struct({', '.join(self.keys)})"
 
+    @property
+    def place(self) -> str:
+        """SQL for one value that identifies a row and sorts like it."""
+        return f"struct({', '.join([*self.keys, *self.order])})"
+
     def window(self, direction: str = "ASC") -> str:
         """The window specification of one slice of one group."""
         order = ", ".join(f"{column} {direction}" for column in self.order)
@@ -117,11 +122,10 @@ def ordered_groups(
     ``order`` must tell the rows of a group apart. The other rows are kept but take no part.
     ``rows`` is materialized here, so select the columns that are needed first.
     """
-    counted = Observation()
     whole = define(rows, _slice=f"IF({where}, 0, -1 - (hash({', '.join(order)}) & 2147483647))")
-    whole = materialize(whole.observe(counted, F.expr("count_if(_slice = 0) AS n_rows")))
+    whole = materialize(whole)
     tag = f"xxhash64({', '.join(keys)})"
-    tags, n_slices = _oversized(whole.where("_slice = 0"), tag, counted.get["n_rows"])
+    tags, n_slices = _oversized(whole.where("_slice = 0"), tag)
     if not tags:
         return OrderedGroups(keys, order, whole, None)
 
@@ -137,7 +141,7 @@ def bounded_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return OrderedGroups(keys, order, define(rows, _slice="0"), None)
 
 
-def _oversized(rows: DataFrame, tag: str, n_rows: int) -> tuple[list[int], int]:
+def _oversized(rows: DataFrame, tag: str) -> tuple[list[int], int]:
     """The tags of the groups to slice, and the number of slices that they need together.
 
     With ``n`` shuffle partitions these are the ``n`` largest groups above the row limit. Any other
@@ -147,8 +151,6 @@ def _oversized(rows: DataFrame, tag: str, n_rows: int) -> tuple[list[int], int]:
     settings = rows.sparkSession.conf
     limit = int(settings.get(GROUP_ROWS_SETTING, str(_DEFAULT_GROUP_ROWS)))
     tasks = int(settings.get(PARTITIONS_SETTING))
-    if n_rows <= limit:
-        return [], 0
     fraction = min(1.0, _SAMPLED_AT_LIMIT / limit)
     sizes = summarize(
         rows.sample(fraction, seed=0), [f"{tag} AS tag"], size=f"count(*) / {fraction}D"

@@ -1,5 +1,7 @@
 """Estimates from mergeable sketches of a fixed size, which a dominant key cannot inflate."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ _HLL_BITS = 14
 _QUANTILE_ACCURACY = 2000
 # With this many counters a frequency is off by less than 0.1% of the rows.
 _FREQUENCY_COUNTERS = 4000
+_DOMINANT_SHARE = 0.0075
 
 _WATCHED_KEYS = {
     "lots": "tracking_id",
@@ -67,14 +70,23 @@ def approx_dominant_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Dataset(spark, data_dir)
     sketches = union_all(
-        data.raw(table)
-        .where(f"{column} IS NOT NULL")
-        .selectExpr(
-            f"'{table}' AS table_name",
-            "count(*) AS total",
-            f"approx_top_k({column}, 200, {_FREQUENCY_COUNTERS}) AS leaders",
-        )
-        for table, column in _WATCHED_KEYS.items()
+        _most_frequent(data, table, column) for table, column in _WATCHED_KEYS.items()
     )
     leaders = sketches.selectExpr("table_name", "total", "inline(leaders) AS (key_value, n_rows)")
-    return leaders.where("n_rows >= 0.0075 * total").drop("total")
+    return leaders.where(f"n_rows >= {_DOMINANT_SHARE} * total").drop("total")
+
+
+def _most_frequent(data: Dataset, table: str, column: str) -> DataFrame:
+    """One row with the ``total`` of non-null values and the ``leaders`` among them.
+
+    The tasks' sketches are merged in two steps, so that no task receives them all.
+    """
+    shards = summarize(
+        data.raw(table).where(f"{column} IS NOT NULL"),
+        ["spark_partition_id() DIV 512"],
+        total="count(*)",
+        sketch=f"approx_top_k_accumulate({column}, {_FREQUENCY_COUNTERS})",
+    )
+    merged = f"approx_top_k_combine(sketch, {_FREQUENCY_COUNTERS})"
+    leaders = f"approx_top_k_estimate({merged}, {math.ceil(1 / _DOMINANT_SHARE)})"
+    return summarize(shards, [f"'{table}' AS table_name"], total="sum(total)", leaders=leaders)

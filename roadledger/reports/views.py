@@ -102,10 +102,12 @@ def publish_audience_extracts(
     data = Dataset(spark, data_dir)
     output, run = data.open_output(out_dir), data.run_key("extracts", AUDIENCES)
     grants = [(audience, name) for audience, names in AUDIENCES.items() for name in names]
-    if not output.has_finished(run):
+
+    def plan() -> Changes:
         reports = concurrently(spark, lambda name: materialize(VIEWS[name](data)), VIEWS)
-        extracts = {f"{audience}/{name}": reports[name] for audience, name in grants}
-        output.commit(Changes(replace=extracts), run, base={})
+        return Changes(replace={f"{audience}/{name}": reports[name] for audience, name in grants})
+
+    output.commit_once(plan, run, base={})
     return union_all(
         output.read(f"{audience}/{name}").selectExpr(
             f"'{audience}' AS audience", f"'{name}' AS report", "count(*) AS n_rows"

@@ -1,13 +1,15 @@
 """Session settings, shared scratch space and concurrent actions."""
 
 import tempfile
-from collections.abc import Callable, Iterable
+import uuid
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from roadledger.sources.files import Location
 
@@ -31,7 +33,6 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Jobs run many similar stages, which can then share their generated code.
     "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.sql.codegen.useIdInClassName": "false",
@@ -39,6 +40,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_scratch: ContextVar[str | None] = ContextVar("scratch", default=None)
+
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """Start or reuse a session with the recommended settings, overridden by ``settings``."""
@@ -66,16 +69,32 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Keep what is materialized inside the block in a new folder, and remove that at its end."""
+    with Location(spark, shared_folder(spark)).temporary_folder() as folder:
+        token = _scratch.set(folder.uri)
+        try:
+            yield
+        finally:
+            _scratch.reset(token)
+
+
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Write ``rows`` as a table in the shared folder, where they outlive any executor.
+
+    This cuts their lineage like a checkpoint, and lets each later step read only its own columns.
+    The table is read back in the session ``spark``, by default that of the rows.
+    """
+    spark = spark or rows.sparkSession
+    path = f"{_scratch.get() or shared_folder(spark)}/{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
-def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty, so joins with it cost nothing."""
-    row = f"struct<{schema}>" if isinstance(schema, str) else schema.simpleString()
-    return spark.sql(f"SELECT inline(CAST(array() AS array<{row}>)) LIMIT 0")
+    return spark.sql(f"SELECT inline(CAST(array() AS array<struct<{schema}>>)) LIMIT 0")
 
 
 def concurrently(
@@ -84,5 +103,8 @@ def concurrently(
     """Run an independent Spark action per item side by side, so small ones leave no core idle."""
     items = list(items)
     with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        pending = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
         return {item: future.result() for item, future in zip(items, pending)}

@@ -131,8 +131,7 @@ def publish(
     data = Dataset(spark, data_dir, requests)
     output = data.open_output(out_dir)
     run = data.run_key(plan.__module__, plan.__qualname__, *parameters)
-    if not output.has_finished(run):
-        output.commit(plan(data, *parameters), run, base=data.files)
+    output.commit_once(lambda: plan(data, *parameters), run, base=data.files)
     return output
 
 

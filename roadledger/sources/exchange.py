@@ -61,10 +61,12 @@ def _export_and_import(
 ) -> DataFrame:
     data = Dataset(spark, data_dir)
     output, run = data.open_output(out_dir), data.run_key("exchange", table, file_format)
-    if not output.has_finished(run):
+
+    def plan() -> Changes:
         folder = output.folder / f"export/{uuid.uuid4().hex[:8]}/{table}.{file_format}"
         export_table(data.raw(table), folder.uri, file_format)
         rows, unreadable = import_table(spark, folder.uri, table, file_format)
-        changes = Changes(append={table: rows}, replace={"quarantine": unreadable})
-        output.commit(changes, run, base={**data.files, table: submitted_table(table, {})})
+        return Changes(append={table: rows}, replace={"quarantine": unreadable})
+
+    output.commit_once(plan, run, base={**data.files, table: submitted_table(table, {})})
     return output.read(table)

@@ -1,12 +1,14 @@
 """The few file operations that jobs need, on any file system that Hadoop can reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 
 class Location:
-    """A file or folder, given as a local path or a URI. It offers no way to delete."""
+    """A file or folder, given as a local path or a URI."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
@@ -33,6 +35,15 @@ class Location:
         changed = self._system.getFileStatus(self._path).getModificationTime()
         return self.uri, summary.getLength(), summary.getFileCount(), changed
 
+    @contextmanager
+    def temporary_folder(self) -> Iterator["Location"]:
+        """A new folder inside this one for the length of a block. Nothing else is ever deleted."""
+        folder = self / f"scratch-{uuid.uuid4().hex}"
+        try:
+            yield folder
+        finally:
+            self._system.delete(folder._path, True)
+
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:

@@ -7,12 +7,12 @@ so they never see a failed attempt, and nothing is ever overwritten or deleted.
 
 import json
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadledger.session import concurrently, no_rows, shared_folder
+from roadledger.session import concurrently, no_rows, scratch_space, shared_folder
 from roadledger.sources.files import Location
 
 PART = "part"
@@ -66,6 +66,18 @@ class Output:
             return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*chosen)
 
+    def commit_once(
+        self,
+        plan: Callable[[], Changes],
+        run: str,
+        step: int = 0,
+        base: Mapping[str, dict] | None = None,
+    ) -> None:
+        """Work out and commit the changes of a step of a run, unless that was done before."""
+        if not self.has_finished(run, step):
+            with scratch_space(self.spark):
+                self.commit(plan(), run, step, base)
+
     def commit(
         self, changes: Changes, run: str, step: int = 0, base: Mapping[str, dict] | None = None
     ) -> None:

@@ -4,7 +4,14 @@ from unittest.mock import Mock
 
 import pytest
 
-from roadledger.session import CHECKPOINT_SETTING, shared_folder
+from roadledger.session import (
+    CHECKPOINT_SETTING,
+    concurrently,
+    materialize,
+    scratch_space,
+    shared_folder,
+)
+from roadledger.sources.files import Location
 
 
 def session_on(spark, master: str, setting: str | None = None, current: str | None = None) -> Mock:
@@ -25,3 +32,13 @@ def test_the_setting_of_the_session_decides(spark, current, moves):
     shared_folder(session)
     calls = session.sparkContext.setCheckpointDir.call_args_list
     assert [call.args for call in calls] == [("/shared/",)] * moves
+
+
+def test_only_what_was_materialized_in_a_scratch_space_goes_with_it(spark):
+    kept = materialize(spark.range(3))
+    with scratch_space(spark):
+        made = concurrently(spark, lambda size: materialize(spark.range(size)), [1, 2])
+        files = [Location(spark, path) for rows in made.values() for path in rows.inputFiles()]
+        assert all(file.exists() and file.uri.startswith(shared_folder(spark)) for file in files)
+    assert files and not any(file.exists() for file in files)
+    assert kept.count() == 3
