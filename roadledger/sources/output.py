@@ -7,7 +7,7 @@ so they never see a failed attempt, and nothing is ever overwritten or deleted.
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,10 +20,13 @@ PART = "part"
 
 @dataclass(frozen=True)
 class Parts:
-    """New content for the parts of a table named in ``labels``; column ``part`` holds the label."""
+    """Rows for a table that is cut into parts by their column ``part``.
+
+    They join the rows that their parts have, except in the parts that they are ``replacing``.
+    """
 
     rows: DataFrame
-    labels: list[str]
+    replacing: Collection[str] = ()
 
 
 @dataclass(frozen=True)
@@ -32,7 +35,7 @@ class Changes:
 
     replace: Mapping[str, DataFrame] = field(default_factory=dict)
     append: Mapping[str, DataFrame] = field(default_factory=dict)
-    replace_parts: Mapping[str, Parts] = field(default_factory=dict)
+    parts: Mapping[str, Parts] = field(default_factory=dict)
 
 
 class Output:
@@ -58,10 +61,10 @@ class Output:
         """Whether the published tables already include this step of this run."""
         return self._latest["run"] == run and self._latest["step"] >= step
 
-    def read(self, table: str, parts: Iterable[str] | None = None) -> DataFrame:
-        """A published table, or only the parts of it with the given labels."""
+    def read(self, table: str, parts: Collection[str] | None = None) -> DataFrame:
+        """A published table, or only the given parts of it."""
         schema, paths = self.tables[table]["schema"], self.tables[table]["paths"]
-        chosen = [paths[label] for label in (paths if parts is None else parts) if label in paths]
+        chosen = [path for label, path in paths.items() if parts is None or _part(label) in parts]
         if not chosen:
             return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*chosen)
@@ -89,25 +92,29 @@ class Output:
         def write(name: str) -> dict:
             earlier = tables.get(name, {}).get("paths", {})
             target = self.folder / f"{name}/{attempt}"
-            if name in changes.replace_parts:
-                return _write_parts(changes.replace_parts[name], target, earlier)
+            if name in changes.parts:
+                return _write_parts(changes.parts[name], target, attempt, earlier)
             rows = changes.append[name] if name in changes.append else changes.replace[name]
             rows.write.parquet(target.uri)
             if name in changes.append and name in tables:
                 return {**tables[name], "paths": {**earlier, attempt: target.uri}}
             return {"schema": rows.schema.toDDL(), "paths": {attempt: target.uri}}
 
-        names = [*changes.replace, *changes.append, *changes.replace_parts]
+        names = [*changes.replace, *changes.append, *changes.parts]
         tables.update(concurrently(self.spark, write, names))
         latest = {"number": number, "run": run, "step": step, "tables": tables}
         (self.folder / f"_commits/{number:08d}.json").create_text(json.dumps(latest, indent=1))
         self._latest = latest
 
 
-def _write_parts(parts: Parts, target: Location, earlier: dict[str, str]) -> dict:
+def _part(label: str) -> str:
+    return label.rpartition(f"{PART}=")[2]
+
+
+def _write_parts(parts: Parts, target: Location, attempt: str, earlier: dict[str, str]) -> dict:
     parts.rows.hint("rebalance", PART).write.partitionBy(PART).parquet(target.uri)
-    paths = {label: path for label, path in earlier.items() if label not in parts.labels}
+    paths = {label: path for label, path in earlier.items() if _part(label) not in parts.replacing}
     for name in target.names():
         if name.startswith(f"{PART}="):
-            paths[name.removeprefix(f"{PART}=")] = f"{target.uri}/{name}"
+            paths[f"{attempt}/{name}"] = f"{target.uri}/{name}"
     return {"schema": parts.rows.drop(PART).schema.toDDL(), "paths": paths}

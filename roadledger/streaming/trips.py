@@ -22,6 +22,8 @@ from roadledger.streaming.tables import TouchedParts, by_week
 
 _WEEK = by_week("depart_ts")
 _TRIP = "depart_ts timestamp_ntz, tax_code string"
+_LOADS = f"{_TRIP}, n_accepted bigint, n_refused bigint, accepted_weight bigint"
+_WAITING = f"tracking_id string, {_TRIP}, consignee_vat string"
 
 
 def vehicle_load_job(data: Entities, policy: Policy = HOUSE_RULES) -> StreamJob:
@@ -36,11 +38,10 @@ def vehicle_load_job(data: Entities, policy: Policy = HOUSE_RULES) -> StreamJob:
         lots = lots.where("weight IS NOT NULL").drop("product_type")
         lots = materialize(lookup(lots, limits, ["tracking_id"], "inner"))
         weeks = TouchedParts.of(output, lots, _WEEK)
-        before = weeks.read(
-            "trip_loads", ", ".join([_TRIP, *(f"{name} bigint" for name in totals)])
-        )
+        before = weeks.read("trip_loads", _LOADS)
         # What a trip carries already stands at the head of its queue, as one stored lot.
-        aboard = before.where("n_accepted > 0").selectExpr(
+        aboard = before.join(lots.select(*TRIP_KEY).distinct(), list(TRIP_KEY), "left_semi")
+        aboard = aboard.where("n_accepted > 0").selectExpr(
             *TRIP_KEY, "accepted_weight AS weight", "'STORED' AS status"
         )
         judged = accept_rest(vehicle_load(union_all([lots, aboard]), policy))
@@ -52,7 +53,7 @@ def vehicle_load_job(data: Entities, policy: Policy = HOUSE_RULES) -> StreamJob:
             "IF(status = 'ACCEPTED', weight, 0) AS accepted_weight",
         )
         loads = weeks.replace_with(summarize(before.unionByName(added), TRIP_KEY, **totals))
-        return Changes(append={"verdicts": verdicts}, replace_parts={"trip_loads": loads})
+        return Changes(append={"verdicts": verdicts}, parts={"trip_loads": loads})
 
     return on_first_arrivals("vehicle_load", "lots", process)
 
@@ -78,16 +79,15 @@ def shipment_warnings_job(policy: Policy = HOUSE_RULES) -> StreamJob:
         before = weeks.read("shipment_counts", f"{_TRIP}, n_shipments bigint")
         # A trip's count so far has no ``seq``, and so sorts ahead of its new shipments.
         entries = union_all([before, define(shipments, n_shipments="1L")])
-        trips = ordered_groups(entries, TRIP_KEY, ["seq"]).running(
-            ahead=earlier("sum", "n_shipments")
-        )
-        warnings = trips.rows.where("seq IS NOT NULL").selectExpr(
+        trips = ordered_groups(entries, TRIP_KEY, ["seq"])
+        counted = trips.running(ahead=earlier("sum", "n_shipments")).rows
+        warnings = counted.where("seq IS NOT NULL").selectExpr(
             "tracking_id", *TRIP_KEY, "coalesce(ahead, 0) + 1 AS trip_position"
         )
         counts = summarize(entries, TRIP_KEY, n_shipments="sum(n_shipments)")
         return Changes(
             append={"warnings": warnings.where(f"trip_position > {policy.max_shipments}")},
-            replace_parts={"shipment_counts": weeks.replace_with(counts)},
+            parts={"shipment_counts": weeks.replace_with(counts)},
         )
 
     return on_first_arrivals("shipment_warnings", "shipments", process)
@@ -121,21 +121,19 @@ def trip_history_job() -> StreamJob:
 
     def process(records: DataFrame, output: Output) -> Changes:
         weeks = TouchedParts.of(output, records, _WEEK)
-        trips = weeks.read("known_trips", f"{_TRIP}, supplier_vat string")
-        trips = trips.unionByName(records.where("is_trip").select(trips.columns))
-        waiting = weeks.read(
-            "waiting_shipments", f"tracking_id string, {_TRIP}, consignee_vat string"
-        )
-        waiting = waiting.unionByName(records.where("is_trip IS NULL").select(waiting.columns))
-        joined = lookup(waiting, define(trips, matched="true"), TRIP_KEY)
+        known = weeks.read("known_trips", f"{_TRIP}, supplier_vat string")
+        trips = records.where("is_trip").select(known.columns)
+        waiting = weeks.read("waiting_shipments", _WAITING)
+        waiting = waiting.union(records.where("is_trip IS NULL").select(waiting.columns))
+        joined = lookup(waiting, define(known.union(trips), matched="true"), TRIP_KEY)
         matches = joined.where("matched").select(
             "tracking_id", *TRIP_KEY, "supplier_vat", "consignee_vat"
         )
         unmatched = joined.where("matched IS NULL").select(waiting.columns)
         return Changes(
             append={"trip_history": matches},
-            replace_parts={
-                "known_trips": weeks.replace_with(trips),
+            parts={
+                "known_trips": weeks.add(trips),
                 "waiting_shipments": weeks.replace_with(unmatched),
             },
         )
