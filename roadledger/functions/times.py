@@ -1,6 +1,7 @@
 """Wall-clock arithmetic in whole microseconds, untouched by the session's time zone."""
 
-MINUTE = 60_000_000
+SECOND = 1_000_000
+MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 

@@ -1,8 +1,8 @@
 """Serving requests of all kinds with the outcome of running them one by one in order of arrival.
 
-Nothing loops over requests. The kinds depend on each other in one direction only: personnel and
-fleet decide who and what is removed, removals decide which payslips and trips can be added, and
-trips decide which lots can be corrected. So the kinds are judged in that order, each in bulk, and
-every row carries the ``seq`` of the requests that added and removed it. A request sees a row if
-``added_by < seq < removed_by``.
+The kinds depend on each other in one direction only. Contracts decide who qualifies for a role,
+roles and deletes decide who and what is removed, removals decide which payslips and trips can be
+added, and trips decide which lots can be corrected. So the kinds are judged in that order, each in
+bulk, and every row carries the ``seq`` of the requests that added and removed it. A request sees a
+row if ``added_by < seq < removed_by``.
 """
