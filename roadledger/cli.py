@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from datetime import date
@@ -46,6 +47,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     except (ValueError, ArithmeticError) as error:
         parser.error(f"--set: {error}")
 
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("roadledger").setLevel(logging.INFO)
     spark = build_session()
     result = job(spark, given.data_dir, *([given.out_dir] if publishes else []), **options)
     if given.out_dir and not publishes:

@@ -10,6 +10,7 @@ because a full vehicle stays full whatever the guess was.
 """
 
 import json
+import logging
 import sys
 from collections.abc import Callable, Iterator, Sequence
 
@@ -35,6 +36,8 @@ _EARLIER_SLICES = """OVER (
     PARTITION BY _group ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
 )"""
 
+_log = logging.getLogger(__name__)
+
 
 def ship_with_tasks(function: Callable) -> None:
     """Send the module of ``function`` along with tasks, so executors need not have it installed."""
@@ -67,7 +70,8 @@ def _settle(groups: OrderedGroups, step: Step, inputs: Sequence[str], gain: str)
     n_tasks = int(rows.sparkSession.conf.get(PARTITIONS_SETTING))
     # A slice that left its state as it was would probably do so with the true state too.
     guess = f"coalesce(last(nullif(_known_exit, _entry), true) {_EARLIER_SLICES}, {_START})"
-    while not (stale := slices.where("_stale")).isEmpty():
+    while n_stale := (stale := slices.where("_stale")).count():
+        _log.info("folding %d slices whose starting state is not confirmed", n_stale)
         # There are no more slices than twice the shuffle partitions.
         again = rows.join(F.broadcast(stale.select(_SLICE)), _SLICE, "left_semi")
         again = _with_entries(groups, again, stale).repartitionById(n_tasks, "_slice")

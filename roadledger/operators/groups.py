@@ -5,6 +5,7 @@ for that, and range partitioning cuts them into consecutive slices. Each slice h
 its own, and a small table of slice totals carries the values from one slice to the next.
 """
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
@@ -26,6 +27,8 @@ _MERGE = {
     "max": "greatest({0}, {1})",
 }
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Measure:
@@ -129,6 +132,7 @@ def ordered_groups(
     if not tags:
         return OrderedGroups(keys, order, whole, None)
 
+    _log.info("cutting %d oversized groups by %s into %d slices", len(tags), keys, n_slices)
     is_oversized = f"_slice = 0 AND {tag} IN ({', '.join(f'{value}L' for value in tags)})"
     ranges = whole.where(is_oversized).repartitionByRange(n_slices, *map(F.expr, [*keys, *order]))
     # Range bounds come from a sample, so the slice numbers must be fixed before anyone reads them.

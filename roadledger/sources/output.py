@@ -6,6 +6,7 @@ so they never see a failed attempt, and nothing is ever overwritten or deleted.
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
@@ -17,6 +18,8 @@ from roadledger.sources.files import Location
 
 PART = "part"
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Parts:
@@ -77,9 +80,11 @@ class Output:
         base: Mapping[str, dict] | None = None,
     ) -> None:
         """Work out and commit the changes of a step of a run, unless that was done before."""
-        if not self.has_finished(run, step):
-            with scratch_space(self.spark):
-                self.commit(plan(), run, step, base)
+        if self.has_finished(run, step):
+            _log.info("%s already holds step %d of this run", self.folder.uri, step)
+            return
+        with scratch_space(self.spark):
+            self.commit(plan(), run, step, base)
 
     def commit(
         self, changes: Changes, run: str, step: int = 0, base: Mapping[str, dict] | None = None
@@ -105,6 +110,7 @@ class Output:
         latest = {"number": number, "run": run, "step": step, "tables": tables}
         (self.folder / f"_commits/{number:08d}.json").create_text(json.dumps(latest, indent=1))
         self._latest = latest
+        _log.info("commit %d in %s: %s", number, self.folder.uri, ", ".join(names))
 
 
 def _part(label: str) -> str:

@@ -28,6 +28,9 @@ from roadledger.workflows.booking import booked_rows, busy_times, screen_booking
 CREW_SIZE = 256
 BATCH_SIZE = 10_000
 
+# A depot with fewer crews than this is dispatched in batches that are larger in proportion.
+_FULL_LOAD_CREWS = 16
+
 _CREW = ["depot_id", "crew"]
 
 
@@ -117,14 +120,15 @@ def assign_drivers(
     diaries = seats.join(spells, "tax_code", "left").drop("tax_code")
 
     queue = ordered_groups(requests, ["depot_id"], ["seq"]).running(ahead=earlier("count")).rows
+    quota = f"greatest({batch_size}, {batch_size * _FULL_LOAD_CREWS} DIV (last_crew + 1)) AS quota"
     queue = lookup(queue, crews, ["depot_id"], "inner").selectExpr(
-        "seq", "depot_id", "start", "duration_h", "last_crew", "ahead"
+        "seq", "depot_id", "start", "duration_h", "last_crew", "ahead", quota
     )
     queue, served = materialize(queue), []
     while True:
-        choices = _serve_batch(queue.where(f"ahead < {batch_size}"), diaries, policy)
+        choices = _serve_batch(queue.where("ahead < quota"), diaries, policy)
         served.append(materialize(choices.join(seats, [*_CREW, "seat"])))
-        queue = define(queue.where(f"ahead >= {batch_size}"), ahead=f"ahead - {batch_size}")
+        queue = define(queue.where("ahead >= quota"), ahead="ahead - quota")
         if queue.isEmpty():
             break
         queue = materialize(queue)

@@ -5,7 +5,7 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from roadledger import Dataset, Output
+from roadledger import Changes, Dataset, Output
 from roadledger.streaming.admission import admission_job
 from roadledger.streaming.totals import daily_deliveries_job
 from roadledger.streaming.trips import stream_vehicle_load, trip_history_job
@@ -31,6 +31,13 @@ def test_a_crash_neither_loses_nor_doubles_a_record(spark, folders, out_dir, aft
     assert Output(spark, out_dir).read("verdicts").count() == n_judged
 
 
+def test_lost_progress_fails_instead_of_skipping_records(spark, dataset, out_dir):
+    job = daily_deliveries_job()
+    Output(spark, out_dir).commit(Changes(), job.name, step=7)
+    with pytest.raises(StreamingQueryException, match="behind its tables"):
+        job.backfill(Dataset(spark, dataset(shipments=[make.shipment("A", 1)])), out_dir, 1)
+
+
 def test_shipments_wait_for_their_trip_across_restarts(spark, dataset, tmp_path, out_dir):
     shipments = [
         make.shipment(*pair) for pair in [("early", 1), ("lost", 9), ("late", 2), ("early", 2)]

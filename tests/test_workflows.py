@@ -4,10 +4,12 @@ import re
 from collections import Counter
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from unittest.mock import patch
 
 import pytest
 
 from roadledger import Dataset, Output, Policy
+from roadledger.operators.fold import fold
 from roadledger.policy import HOUSE_RULES
 from roadledger.sources.schema import TABLES
 from roadledger.workflows.booking import book_trips, screen_bookings
@@ -171,7 +173,9 @@ def test_dispatch_moves_a_request_by_one_day_at_most(spark, dataset):
 def test_dispatch_does_not_depend_on_the_size_of_crews_and_batches(spark, folders):
     data = Dataset(spark, folders["tangled"])
     requests = screen_bookings(data, HOUSE_RULES).where("status IS NULL")
-    served = assign_drivers(requests, data, HOUSE_RULES, crew_size=3, batch_size=35)
+    with patch("roadledger.workflows.dispatch.fold", wraps=fold) as batches:
+        served = assign_drivers(requests, data, HOUSE_RULES, crew_size=3, batch_size=12)
+    assert batches.call_count >= 3
     expected = [
         (seq, *slot)
         for seq, _, *slot in row_by_row.dispatch_bookings(folders["tangled"])
