@@ -60,6 +60,12 @@ class Policy:
     rest_hours: int = 8
     max_deferral_days: int = 1
 
+    def __post_init__(self):
+        for name, value in vars(self).items():
+            least = 1 if name.startswith("km_per_") else 0
+            if isinstance(value, int) and value < least:
+                raise ValueError(f"{name} must be at least {least}")
+
     def matches(self, column: str, *terms: str) -> str:
         """SQL that is true where ``column`` is one of ``terms``, honouring ``fold_case``."""
         return is_one_of(column, terms, any_case=self.fold_case)

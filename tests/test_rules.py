@@ -1,10 +1,12 @@
 """The edge of every business rule, and the switches that move it."""
 
 from datetime import date, timedelta
+from unittest.mock import patch
 
 import pytest
 
 from roadledger import Dataset, Policy
+from roadledger.operators.fold import fold
 from roadledger.plans.admission import Admission
 from roadledger.plans.admit import judge_submitted
 from roadledger.vocabulary import LICENCE_CLASSES, LOAD_LIMITS
@@ -117,6 +119,17 @@ def test_leave_needs_cover(judge, by_overlap, expected):
     ) == expected
 
 
+def test_the_pay_scale_is_a_parameter(judge):
+    found = judge(
+        "payslips",
+        {"role_min_pay": {"Capo d'ufficio": 500}, "base_min_pay": 100},
+        employees=[make.clerk(1, "Capo d'ufficio"), make.clerk(2, "Direttore")],
+        contracts=[make.contract(number, number) for number in (1, 2, 3)],
+        payslips=[make.payslip(*pay) for pay in [(1, 499), (2, 1), (3, 99), (3, 100)]],
+    )
+    assert found == ["UNDERPAID", OK, "UNDERPAID", OK]
+
+
 def test_a_full_period_is_still_granted_to_someone_who_is_away_already(judge):
     asked = [(0, 0, 3), (1, 2, 4), (2, 2, 4), (3, 2, 4), (0, 2, 4), (3, 4, 6), (3, 5, 6)]
     found = judge(
@@ -177,5 +190,15 @@ def test_the_first_lot_of_a_trip(judge, check_first, expected):
     assert judge("lots", {"check_first": check_first}, **van_with(500, 1)) == expected
 
 
+def test_one_by_one_a_key_passes_over_all_refused_claimants_at_once(spark, dataset):
+    tables = van_with(60)
+    tables["lots"] += [make.lot(1, "T1", weight) for weight in [*[50] * 30, 30, 5]]
+    data = Dataset(spark, dataset(**tables))
+    with patch("roadledger.rules.fleet.fold", wraps=fold) as passes:
+        judged = Admission.against(data, "lots").judge_one_by_one(data.records("lots"))
+    assert statuses(judged) == [OK, *["OVERWEIGHT"] * 30, OK, "DUPLICATE"]
+    assert passes.call_count == 2
+
+
 def test_stored_lots_count_even_if_they_overload(judge):
     assert judge("lots", n_stored=2, **van_with(60, 50, 30, -11)) == ["OVERWEIGHT", OK]

@@ -170,6 +170,12 @@ def test_dispatch_moves_a_request_by_one_day_at_most(spark, dataset):
     assert statuses(dispatch_bookings(spark, folder)) == ["ASSIGNED", "DEFERRED", "UNASSIGNED"]
 
 
+def test_a_longer_rest_needs_a_longer_deferral(spark, dataset):
+    folder = dataset(employees=[make.trucker(1)], sites=FIRMS, requests=[make.booking()] * 2)
+    slots = dispatch_bookings(spark, folder, policy=Policy(rest_hours=23, max_deferral_days=2))
+    assert_same_rows(slots.select("seq", "slot_ts"), [(1, MORNING), (2, MORNING + timedelta(2))])
+
+
 def test_dispatch_does_not_depend_on_the_size_of_crews_and_batches(spark, folders):
     data = Dataset(spark, folders["tangled"])
     requests = screen_bookings(data, HOUSE_RULES).where("status IS NULL")
