@@ -3,10 +3,10 @@
 No window can express a rule under which a refused row takes no room. A fold streams the sorted
 rows through a small Python step in Arrow batches, holding nothing but the step's state.
 
-The slices of an oversized group run in parallel on a guess of the state that they start from.
-Slices whose guess proves wrong run again, until each starts where the one before it ended. The
-result is exact. Every pass settles at least one more slice, and usually all of them within three,
-because a full vehicle stays full whatever the guess was.
+In an oversized group the first slice runs alone. The others then run in parallel, on the guess that
+they start from its final state. Those whose guess proves wrong run again, until each starts where
+the one before it ended, so the result is exact. Every pass settles at least one more slice, and
+a few passes usually settle all, because a vehicle ends up full whatever the guess was.
 """
 
 import json
@@ -66,7 +66,9 @@ def _settle(groups: OrderedGroups, step: Step, inputs: Sequence[str], gain: str)
     rows = define(groups.sliced, _group=groups.group)
     slices = summarize(rows, _SLICE, _place=f"min({groups.place})", _gain=f"sum(bigint({gain}))")
     first_guess = f"coalesce(string(sum(_gain) {_EARLIER_SLICES}), {_START})"
-    slices = materialize(define(slices, _entry=first_guess, _known_exit=_START, _stale="true"))
+    slices = define(slices, _entry=first_guess, _known_exit="CAST(NULL AS STRING)")
+    can_start = f"count(1) {_EARLIER_SLICES} = 0 OR _entry != {_START}"
+    slices = materialize(define(slices, _stale=can_start))
     n_tasks = int(rows.sparkSession.conf.get(PARTITIONS_SETTING))
     # A slice that left its state as it was would probably do so with the true state too.
     guess = f"coalesce(last(nullif(_known_exit, _entry), true) {_EARLIER_SLICES}, {_START})"
@@ -78,7 +80,7 @@ def _settle(groups: OrderedGroups, step: Step, inputs: Sequence[str], gain: str)
         exits = _run_slices(groups, again, step, inputs, _SLICE).where("_exit IS NOT NULL")
         slices = slices.join(exits, _SLICE, "left")
         slices = define(define(slices, _known_exit="coalesce(_exit, _known_exit)"), _guess=guess)
-        slices = define(slices, _stale="_guess != _entry", _entry="_guess")
+        slices = define(slices, _stale="_guess != _entry OR _known_exit IS NULL", _entry="_guess")
         slices = materialize(slices.drop("_exit", "_guess"))
     return slices
 
