@@ -42,7 +42,7 @@ def annotate(
 
     # Unmarked, the kernel would run again for every filter on its result.
     once = F.arrow_udf(run, fields).asNondeterministic()
-    name = spare_name()
+    name = spare_name(rows)
     packed = rows.withColumn(name, once(F.struct(*inputs)))
     return packed.withColumns({field: F.col(name)[field] for field in fields.names}).drop(name)
 

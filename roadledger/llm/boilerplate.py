@@ -19,7 +19,7 @@ SKETCH_BITS = 12
 
 # Two hashes make 96 bits, so that no two lines of even a very large corpus are mixed up.
 _LINE = ["line_hash", "line_check"]
-_BLANKS = " \t\r\f\v "
+_BLANKS = " \t\r\f\v\N{NO-BREAK SPACE}"
 _STANDARD_ERRORS = 6
 
 

@@ -1,6 +1,5 @@
 """DataFrame idioms that the operators share. None of them runs Python on an executor."""
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -8,11 +7,12 @@ from pyspark.sql import functions as F
 
 BROADCAST_ROWS_SETTING = "spark.roadledger.broadcastRows"
 _BROADCAST_ROWS = 1_000_000
+_WHOLE_ROW = "whole_row"
 
 
-def spare_name() -> str:
-    """A name for a working column that no input column has."""
-    return f"_{uuid.uuid4().hex.translate(str.maketrans('0123456789', 'ghijklmnop'))}"
+def spare_name(rows: DataFrame) -> str:
+    """A name for a working column, longer than any that ``rows`` has."""
+    return "work".ljust(max(map(len, rows.columns)) + 1, "_")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -44,8 +44,19 @@ def apply_findings(
 
     ``findings`` has at most one row per ``doc_id`` and ``version`` (see `text_version`).
     """
-    name = spare_name()
+    name = spare_name(docs)
     finding = F.col(name)
     same = F.col("doc_id").eqNullSafe(finding["doc_id"]) & (text_version() == finding["version"])
     joined = docs.join(findings.select(F.struct("*").alias(name)), same, "left")
     return joined.withColumns(columns(finding)).drop(name)
+
+
+def set_columns_aside(docs: DataFrame, *needed: str) -> DataFrame:
+    """Just ``text`` and the ``needed`` columns, with the whole row kept where no name clashes."""
+    return docs.select(F.struct("*").alias(_WHOLE_ROW), "text", *needed)
+
+
+def restore_columns(rows: DataFrame) -> DataFrame:
+    """The rows as they were before `set_columns_aside`, but with their present ``text``."""
+    whole = F.col(_WHOLE_ROW).withField("text", F.col("text"))
+    return rows.select(whole.alias(_WHOLE_ROW)).select(f"{_WHOLE_ROW}.*")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from roadledger.llm.batches import annotate, each_text, utf8
 from roadledger.llm.buckets import unsettled, with_component
-from roadledger.llm.frames import broadcast_if_small
+from roadledger.llm.frames import broadcast_if_small, restore_columns, set_columns_aside
 from roadledger.llm.inputs import read_table
 from roadledger.llm.minhash import Resemblance, fold_parity, sketch_documents, table_keys
 from roadledger.operators.components import connected_components
@@ -75,10 +75,11 @@ def drop_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance
     groups = group_near_duplicates(docs, resemblance).where("doc_id IS NOT NULL")
     by_id = summarize(groups, ["doc_id"], kept="any(kept)", n_rows="count(*)")
     affected = materialize(by_id.where("NOT kept OR n_rows > 1"))
-    others = docs.join(broadcast_if_small(affected.select("doc_id")), "doc_id", "left_anti")
+    rows = set_columns_aside(docs, "doc_id")
+    others = rows.join(broadcast_if_small(affected.select("doc_id")), "doc_id", "left_anti")
     repeated_ids = broadcast_if_small(affected.where("kept").select("doc_id"))
-    repeated = docs.join(repeated_ids, "doc_id", "left_semi")
-    return others.union(repeated.dropDuplicates(["doc_id", "text"]))
+    repeated = rows.join(repeated_ids, "doc_id", "left_semi")
+    return restore_columns(others.union(repeated.dropDuplicates(["doc_id", "text"])))
 
 
 def _link_nodes(
