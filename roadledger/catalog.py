@@ -3,20 +3,24 @@
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 
-import roadledger
+JOB_PACKAGES = tuple(
+    f"roadledger.{name}"
+    for name in "journal models plans quality reports sources streaming workflows".split()
+)
 
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of the package that needs just ``spark`` and ``data_dir``."""
+def find_jobs(packages: Iterable[str] = JOB_PACKAGES) -> dict[str, Callable[..., DataFrame]]:
+    """Every public function of the ``packages`` that needs just ``spark`` and ``data_dir``."""
     jobs = {}
-    for found in pkgutil.walk_packages(roadledger.__path__, "roadledger."):
-        for name, function in vars(importlib.import_module(found.name)).items():
-            if inspect.isfunction(function) and not name.startswith("_") and _is_job(function):
-                jobs[name] = function
+    for package in packages:
+        for found in pkgutil.iter_modules(importlib.import_module(package).__path__, f"{package}."):
+            for name, function in vars(importlib.import_module(found.name)).items():
+                if inspect.isfunction(function) and not name.startswith("_") and _is_job(function):
+                    jobs[name] = function
     return dict(sorted(jobs.items()))
 
 

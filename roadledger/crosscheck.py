@@ -6,15 +6,17 @@ share nothing with the Spark code. ``sources/stored_rows.sql`` defines the table
 
 from pathlib import Path
 
+from roadledger.catalog import find_jobs
+
 _PACKAGE = Path(__file__).parent
 _STORED_ROWS = _PACKAGE / "sources" / "stored_rows.sql"
 
 
 def crosscheck_queries() -> dict[str, str]:
     """By job name, a complete query over views that bear the names of the raw tables."""
-    tables = _STORED_ROWS.read_text()
+    tables, jobs = _STORED_ROWS.read_text(), find_jobs()
     return {
         path.stem: f"{tables}SELECT * FROM (\n{path.read_text()})"
         for path in sorted(_PACKAGE.rglob("*.sql"))
-        if path != _STORED_ROWS
+        if path.stem in jobs
     }
