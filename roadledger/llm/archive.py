@@ -74,9 +74,8 @@ def list_pages(spark: SparkSession, path: str) -> DataFrame:
     Sizes and digests are computed from the payloads as read, for a revisit from its response's.
     """
     page_id = F.col("headers")[PAGE_ID_FIELD.lower()].try_cast("long").alias("page_id")
-    responses = read_warc(spark, path).where("record_type = 'response'")
     responses = materialize(
-        responses.select(
+        read_warc(spark, path, "record_type = 'response'").select(
             "record_id",
             page_id,
             F.length("payload").cast("long").alias("payload_bytes"),
@@ -84,7 +83,7 @@ def list_pages(spark: SparkSession, path: str) -> DataFrame:
             "record_type",
         )
     )
-    revisits = read_warc(spark, path, payloads=False).where("record_type = 'revisit'")
+    revisits = read_warc(spark, path, "record_type = 'revisit'", payloads=False)
     revisits = revisits.select(F.col("refers_to").alias("record_id"), page_id, "record_type")
     originals = responses.drop("record_type").withColumnRenamed("page_id", "refers_to").distinct()
     resolved = lookup(revisits, originals, ["record_id"])

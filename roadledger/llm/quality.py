@@ -116,12 +116,14 @@ def score_quality(docs: DataFrame, model: QualityModel, cutoff: float = CUTOFF)
     """Add ``score``, from 0 to 1, and ``predicted``: 1 from a score of ``cutoff`` on, else 0.
 
     The score depends on the whole text and on nothing else, so repeated rows and equal texts tie.
-    A null text is scored as the empty one. No rows give no rows; other columns pass through unless
+    A null, empty or blank text scores 0. No rows give no rows; other columns pass through unless
     they bear an added name.
     """
 
     def kernel(texts):
-        scores = model.scores(np.array([text_statistics(text) for text in each_text(texts)]))
+        texts = each_text(texts)
+        scores = model.scores(np.array([text_statistics(text) for text in texts]))
+        scores[[not text.strip() for text in texts]] = 0
         return [(score, int(score >= cutoff)) for score in scores.tolist()]
 
     return annotate(docs, kernel, "score double, predicted int", utf8())

@@ -12,7 +12,7 @@ from itertools import chain
 
 import pyarrow as pa
 import pyarrow.fs as arrow_fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import datasource as ds
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -45,9 +45,12 @@ _COMPARISONS = {
 }
 
 
-def read_warc(spark: SparkSession, path: str, payloads: bool = True, **options) -> DataFrame:
-    """A row per record of the archive ``path``, or of the archives in and below that folder.
+def read_warc(
+    spark: SparkSession, path: str, where: Column | str = "true", payloads: bool = True, **options
+) -> DataFrame:
+    """The records of the archive ``path``, or of those in and below that folder, ``where`` true.
 
+    Tests of header columns in ``where`` are pushed into the reader, which skips the other blocks.
     ``headers`` holds all fields under lower-case names. The block of an HTTP record is split into
     ``http_head`` and ``payload``, as transferred; without ``payloads`` no block is decoded. An
     empty folder gives no rows, and a damaged file an error that names it.
@@ -55,7 +58,10 @@ def read_warc(spark: SparkSession, path: str, payloads: bool = True, **options)
     The option ``partition_bytes`` says how much one task reads, in whole files.
     """
     reader = _with_source(spark).read.format("warc").schema(SCHEMA if payloads else HEADER_SCHEMA)
-    return reader.options(**options).load(Location(spark, path).uri)
+    records = reader.options(**options).load(Location(spark, path).uri).where(where)
+    # Spark 4.1 shares one reader among all queries on a loaded source, pushed filters included.
+    # No later filter moves below a non-deterministic one, so none can leak into another query.
+    return records.where("spark_partition_id() >= 0")
 
 
 def write_warc(records: DataFrame, path: str, **options) -> None:
