@@ -109,20 +109,24 @@ def table_keys(nodes: DataFrame, resemblance: Resemblance) -> DataFrame:
     A half that one node alone has can collide with nothing, and halves that the same nodes have
     are interchangeable. Dropping the first and merging the second loses no candidate and spares
     most of the keys.
+
+    ``rank`` numbers a node's keys in order. ``earlier`` holds its halves that precede the key's
+    two, so the first key that two nodes share is the only one where these have nothing in common.
     """
     halves = nodes.selectExpr("node", "posexplode(halves) AS (place, half)")
     holders = summarize(halves, ["half"], n="count(*)", holders="bit_xor(xxhash64(node))")
     shared = lookup(halves, holders.where("n > 1").drop("n"), ["half"], "inner")
+    is_left = f"place < {resemblance.collection_size}"
     sides = summarize(
         shared,
         ["node"],
-        lefts=f"collect_set(holders) FILTER (WHERE place < {resemblance.collection_size})",
-        rights=f"collect_set(holders) FILTER (WHERE place >= {resemblance.collection_size})",
-    )
-    keys = F.transform(
-        "lefts", lambda left: F.transform("rights", lambda right: F.xxhash64(left, right))
+        lefts=f"sort_array(collect_set(holders) FILTER (WHERE {is_left}))",
+        rights=f"sort_array(collect_set(~holders) FILTER (WHERE NOT {is_left}))",
     )
-    return sides.select("node", F.explode(F.flatten(keys)).alias("bucket"))
+    keys = """flatten(transform(lefts, (one, i) -> transform(rights, (other, j) -> struct(
+        xxhash64(one, other) AS bucket, slice(lefts, 1, i) || slice(rights, 1, j) AS earlier))))"""
+    ranked = sides.selectExpr("node", f"posexplode(sort_array({keys})) AS (rank, key)")
+    return ranked.select("node", "rank", "key.*")
 
 
 def fold_parity(bitmap: bytes, n_bytes: int) -> np.ndarray:

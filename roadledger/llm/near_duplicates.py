@@ -9,6 +9,7 @@ end when every node has proposed all the partners that its parity bitmap does no
 import math
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,8 @@ from roadledger.session import materialize, no_rows
 
 BLOCK_ROWS = 256
 
-_QUOTA_GROWTH = 16
+_OPENING_KEYS = 4
+_QUOTA_GROWTH = 64
 _LINKS_PER_TASK = 1_000_000
 _PROPOSAL = pa.struct({"high": pa.int64(), "low": pa.int64(), "has_more": pa.bool_()})
 
@@ -91,11 +93,14 @@ def _link_nodes(
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), utf8().alias("text"))
     texts = materialize(texts.join(candidates, "node", "left_semi"))
     bitmaps = nodes.select("node", "n_shingles", "parity").join(candidates, "node", "left_semi")
+    # Copies agree on their lowest keys, so those few suffice for the first, partial round.
+    opening = define(members.where(f"rank < {_OPENING_KEYS}"), earlier="slice(earlier, 1, 0)")
 
     roots, quota, finished = no_rows(docs.sparkSession, "node long, root long"), 1, False
     while not finished:
         is_opening = quota == 1
-        contested = lookup(unsettled(with_component(members, roots)), bitmaps, ["node"], "inner")
+        entrants = with_component(opening if is_opening else members, roots)
+        contested = lookup(unsettled(entrants), bitmaps, ["node"], "inner")
         tiles = _tiles(contested, block_rows, diagonal_only=is_opening)
         proposals = materialize(_propose(tiles, resemblance.threshold, quota))
         known = roots.where("node > root").toDF("high", "low")
@@ -125,7 +130,7 @@ def _tiles(members: DataFrame, block_rows: int, diagonal_only: bool) -> DataFram
         cells = f"array({cell('own_row', 'own_column')})"
     else:
         cells = f"concat({as_target}, IF(is_outsider, {as_seeker}, array()))"
-    member = "struct(node, component, n_shingles, parity)"
+    member = "struct(node, component, n_shingles, parity, earlier)"
     spread = placed.selectExpr("*", f"posexplode({cells}) AS (place, tile)")
     spread = spread.where(f"place < {rows} OR tile.tile_column != own_column")
     tiles = summarize(
@@ -154,7 +159,10 @@ def _propose(tiles: DataFrame, threshold: float, quota: int) -> DataFrame:
 def _closest_partners(
     seekers: list[dict], targets: list[dict], threshold: float, quota: int
 ) -> Iterator[tuple[int, int, bool]]:
-    """For each seeker, the closest targets of other components that might be alike enough."""
+    """For each seeker, the closest targets of other components that might be alike enough.
+
+    A pair that shares an ``earlier`` table is left to that one.
+    """
     # Alike sets differ in at most this share of their summed sizes; the excess absorbs rounding.
     tolerance = (1 - threshold) / (1 + threshold) + 1e-9
     by_width = defaultdict(list)
@@ -176,9 +184,12 @@ def _closest_partners(
             size, node = seeker["n_shingles"], seeker["node"]
             distance = np.maximum(flipped, abs(sizes - size)) / (sizes + size)
             possible = np.flatnonzero((distance <= tolerance) & (components != seeker["component"]))
-            closest = possible[np.lexsort((nodes[possible], distance[possible]))[:quota]]
-            for partner in nodes[closest].tolist():
-                yield max(node, partner), min(node, partner), len(possible) > quota
+            ranked = possible[np.lexsort((nodes[possible], distance[possible]))].tolist()
+            is_new = set(seeker["earlier"]).isdisjoint
+            partners = (in_range[at]["node"] for at in ranked if is_new(in_range[at]["earlier"]))
+            closest = list(islice(partners, quota + 1))
+            for partner in closest[:quota]:
+                yield max(node, partner), min(node, partner), len(closest) > quota
 
 
 def _confirm(pairs: DataFrame, texts: DataFrame, resemblance: Resemblance) -> DataFrame:
