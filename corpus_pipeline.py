@@ -16,7 +16,10 @@ from roadledger.llm.inputs import read_table
 from roadledger.llm.near_duplicates import drop_near_duplicates
 from roadledger.llm.pieces import encode_pieces, load_model
 from roadledger.llm.quality import fit_quality, score_quality
-from roadledger.session import materialize
+from roadledger.sources.files import Location
+from roadledger.sources.output import Changes, Output
+
+_TABLES = ("documents", "labels", "benchmark")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,11 +59,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the folder's documents through all stages, each saved as Parquet in the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Take the folder's documents through all stages, and return what the last one gives.
+
+    Each stage is published as a Parquet table in ``out_dir``, by default a new folder in the shared
+    one, and its scratch tables are then cleared. A stopped run goes on after its last stage.
+    """
+    output, docs = Output(spark, out_dir), read_table(spark, sf_dir, "documents")
+    inputs = str([Location(spark, f"{sf_dir}/{name}.parquet").signature() for name in _TABLES])
+    for step, (name, stage) in enumerate(STAGES):
+        output.commit_once(lambda: Changes({name: stage(spark, docs, sf_dir)}), inputs, step)
+        docs = output.read(name)
     return docs
 
 
