@@ -52,4 +52,4 @@ def estimated_hours(policy: Policy) -> str:
 
 def rested_at(departure: str, hours: str, policy: Policy) -> str:
     """When the rest after a trip ends. Both it and ``departure`` are in microseconds."""
-    return f"({hours_later(departure, hours)} + {policy.rest_hours * HOUR})"
+    return hours_later(f"{departure} + {policy.rest_hours * HOUR}", hours)

@@ -5,8 +5,8 @@ MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
-# Over 11,000 years: a longer span compares with every real date just as this one does.
-_LONGEST_HOURS = 100_000_000
+# Later than every moment. It stands for times past the last timestamp, and is only for comparing.
+NEVER = f"{2**63 - 1}L"
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _MICROSECOND = "INTERVAL '0.000001' SECOND"
@@ -28,8 +28,9 @@ def from_micros(count: str) -> str:
 
 
 def hours_later(start: str, hours: str) -> str:
-    """``start`` in microseconds plus non-negative ``hours``; absurd spans do not overflow."""
-    return f"({start} + least({hours}, {_LONGEST_HOURS}) * {HOUR})"
+    """``start`` in microseconds plus non-negative ``hours``, or ``NEVER`` if no long holds that."""
+    exact = f"try_add({start}, try_multiply({hours}, {HOUR}))"
+    return f"coalesce({exact}, IF(({start}) IS NOT NULL AND {hours} > 0, {NEVER}, NULL))"
 
 
 def floor_div(number: str, divisor: int) -> str:
