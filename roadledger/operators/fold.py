@@ -5,14 +5,16 @@ rows through a small Python step in Arrow batches, holding nothing but the step'
 
 In an oversized group the first slice runs alone. The others then run in parallel, on the guess that
 they start from its final state. Those whose guess proves wrong run again, until each starts where
-the one before it ended, so the result is exact. Every pass settles at least one more slice, and
-a few passes usually settle all, because a vehicle ends up full whatever the guess was.
+the one before it ended, so the result is exact. A few passes usually settle all, because a vehicle
+ends up full whatever the guess was. Where the state never forgets, guessing cannot help: it stops
+after a fixed effort, and the unsettled slices are streamed through in one go.
 """
 
 import json
 import logging
 import sys
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import replace
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -30,6 +32,9 @@ from roadledger.session import PARTITIONS_SETTING, materialize
 # not fail on a state that was only guessed.
 Step = Callable[..., tuple[object, tuple]]
 
+MAX_PASSES = 8
+_RUNS_PER_SLICE = 3
+
 _START = "'null'"
 _SLICE = ["_group", "_slice"]
 _EARLIER_SLICES = """OVER (
@@ -45,34 +50,41 @@ def ship_with_tasks(function: Callable) -> None:
 
 
 def fold(
-    groups: OrderedGroups, step: Step, inputs: Sequence[str], outputs: str, gain: str = "NULL"
+    groups: OrderedGroups, step: Step, inputs: Sequence[str], outputs: str, only: str | None = None
 ) -> DataFrame:
-    """Add the columns ``outputs`` (DDL) by calling ``step(state, *inputs)`` on each row in order.
+    """Set the columns ``outputs`` (DDL) by calling ``step(state, *inputs)`` on each row in order.
 
-    ``inputs`` are SQL expressions. The outputs are null on the rows that belong to no group.
-    If the state is a plain total, ``gain`` is what a row is sure to add to it. It only sharpens the
-    first guesses.
+    ``inputs`` are SQL expressions. Rows that belong to no group, or fail the test ``only``, never
+    leave the JVM. They keep the outputs that they have, or get nulls.
     """
+    takes_part = f"_slice >= 0 AND ({only or 'true'}) IS TRUE"
+    bystanders = groups.transform(lambda rows: rows.where(f"NOT ({takes_part})")).rows
+    names = StructType.fromDDL(outputs).names
+    groups = groups.transform(lambda rows: rows.where(takes_part).drop(*names))
+
     rows = define(groups.whole, _entry="CAST(NULL AS STRING)")
     if groups.sliced is not None:
-        slices = _settle(groups, step, inputs, gain)
-        rows = rows.unionByName(_with_entries(groups, groups.sliced, slices))
-    judged = _run_slices(groups, rows, step, inputs, groups.rows.columns, outputs)
-    return judged.drop("_exit")
+        groups = replace(groups, sliced=materialize(groups.sliced)) if only else groups
+        rows = rows.unionByName(_start_slices(groups, _settle(groups, step, inputs)))
+    judged = _run_slices(groups, rows, step, inputs, groups.rows.columns, outputs).drop("_exit")
+    return judged.unionByName(bystanders, allowMissingColumns=True)
 
 
-def _settle(groups: OrderedGroups, step: Step, inputs: Sequence[str], gain: str) -> DataFrame:
-    """Find the true ``_entry`` state of every slice, and the ``_place`` of its first row."""
+def _settle(groups: OrderedGroups, step: Step, inputs: Sequence[str]) -> DataFrame:
+    """Each slice's ``_entry`` state and first ``_place``; true up to the first ``_stale`` one."""
     rows = define(groups.sliced, _group=groups.group)
-    slices = summarize(rows, _SLICE, _place=f"min({groups.place})", _gain=f"sum(bigint({gain}))")
-    first_guess = f"coalesce(string(sum(_gain) {_EARLIER_SLICES}), {_START})"
-    slices = define(slices, _entry=first_guess, _known_exit="CAST(NULL AS STRING)")
-    can_start = f"count(1) {_EARLIER_SLICES} = 0 OR _entry != {_START}"
-    slices = materialize(define(slices, _stale=can_start))
+    slices = summarize(rows, _SLICE, _place=f"min({groups.place})")
+    slices = define(slices, _entry=_START, _known_exit="CAST(NULL AS STRING)")
+    slices = materialize(define(slices, _stale=f"count(1) {_EARLIER_SLICES} = 0"))
     n_tasks = int(rows.sparkSession.conf.get(PARTITIONS_SETTING))
     # A slice that left its state as it was would probably do so with the true state too.
     guess = f"coalesce(last(nullif(_known_exit, _entry), true) {_EARLIER_SLICES}, {_START})"
-    while n_stale := (stale := slices.where("_stale")).count():
+    runs_left = _RUNS_PER_SLICE * slices.count()
+    for _ in range(MAX_PASSES):
+        n_stale = (stale := slices.where("_stale")).count()
+        if not 0 < n_stale <= runs_left:
+            break
+        runs_left -= n_stale
         _log.info("folding %d slices whose starting state is not confirmed", n_stale)
         # There are no more slices than twice the shuffle partitions.
         again = rows.join(F.broadcast(stale.select(_SLICE)), _SLICE, "left_semi")
@@ -85,6 +97,15 @@ def _settle(groups: OrderedGroups, step: Step, inputs: Sequence[str], gain: str)
     return slices
 
 
+def _start_slices(groups: OrderedGroups, slices: DataFrame) -> DataFrame:
+    """The sliced rows with true entry states. A group's first stale slice takes in all after it."""
+    tails = F.broadcast(summarize(slices.where("_stale"), ["_group"], _tail="min(_slice)"))
+    settled = slices.join(tails, "_group", "left").where("_slice = least(_slice, _tail)")
+    rows = define(groups.sliced, _group=groups.group).join(tails, "_group", "left")
+    rows = define(rows, _slice="least(_slice, _tail)").drop("_group", "_tail")
+    return _with_entries(groups, rows, settled)
+
+
 def _with_entries(groups: OrderedGroups, rows: DataFrame, slices: DataFrame) -> DataFrame:
     """Put each slice's ``_entry`` state on its first row only, as states can be large."""
     entries = slices.select("_place", "_entry")
@@ -106,7 +127,6 @@ def _run_slices(
     added = (StructType.fromDDL(outputs) if outputs else StructType()).add("_exit", "string")
     n_outputs, added_fields = len(added) - 1, list(to_arrow_schema(added))
     controls = {
-        "_idle": "_slice < 0",
         "_first": f"lag(false, 1, true) OVER ({groups.window()})",
         "_last": f"lead(false, 1, true) OVER ({groups.window()})",
         "_entry": "_entry",
@@ -118,10 +138,7 @@ def _run_slices(
         for batch in filter(len, batches):
             results = []
             columns = (_python_values(batch.column(name)) for name in controls)
-            for idle, first, last, entry, *values in zip(*columns):
-                if idle:
-                    results.append((None,) * (n_outputs + 1))
-                    continue
+            for first, last, entry, *values in zip(*columns):
                 if first:
                     reports_exit = entry is not None
                     state = json.loads(entry) if reports_exit else None

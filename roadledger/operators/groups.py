@@ -7,7 +7,7 @@ its own, and a small table of slice totals carries the values from one slice to
 
 import logging
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -87,6 +87,11 @@ class OrderedGroups:
         order = ", ".join(f"{column} {direction}" for column in self.order)
         return f"PARTITION BY {', '.join(self.keys)}, _slice ORDER BY {order}"
 
+    def transform(self, step: Callable[[DataFrame], DataFrame]) -> "OrderedGroups":
+        """Apply a ``step`` that filters rows or sets columns. The slices stay as they are."""
+        sliced = None if self.sliced is None else step(self.sliced)
+        return replace(self, whole=step(self.whole), sliced=sliced)
+
     def running(self, **measures: Measure) -> "OrderedGroups":
         """Add a column per measure. It is null on the rows that belong to no group."""
         local = {

@@ -1,17 +1,18 @@
 """Rules on licences, workshops, shipments and loads."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from roadledger.functions.formulas import licence_too_low
 from roadledger.operators.fold import fold
-from roadledger.operators.groups import bounded_groups
+from roadledger.operators.groups import bounded_groups, earlier
 from roadledger.operators.intervals import HAS_DAYS
 from roadledger.operators.keys import define, lookup, union_all
 from roadledger.policy import Policy
 from roadledger.rules.verdicts import (
     BEFORE_ALL,
     IN_PLAY,
-    IS_STORED,
     PENDING,
     TURN,
     queues,
@@ -83,17 +84,29 @@ def vehicle_load(lots: DataFrame, policy: Policy) -> DataFrame:
 
     Adds ``load_before``, the weight accepted so far. It is null for a trip's first lot, which the
     house rule therefore lets through. A refused lot takes no room, so a later one may still fit.
+
+    A running sum is exact up to and including a trip's first refusal. Only the lots after that are
+    folded, starting from the load at that point.
     """
-    check_first = policy.check_first
+    check_first, boards = policy.check_first, takes_room(lots)
 
-    def load_lot(load: int | None, stored: bool, boards: bool, weight: int, max_load: int | None):
+    def load_lot(state: list | None, opening: int | None, boards: bool, weight: int, max_load: int):
+        (load,) = state or [opening]
         total = (load or 0) + weight
-        tested = not stored and max_load is not None and (check_first or load is not None)
-        overweight = tested and total >= max_load
-        return (total if boards and not overweight else load), (load, overweight)
+        overweight = (check_first or load is not None) and total >= max_load
+        return [total if boards and not overweight else load], (load, overweight)
 
     trips = queues(lots, TRIP_KEY, where="weight IS NOT NULL")
-    inputs = [IS_STORED, takes_room(lots), "weight", "max_load"]
-    unlimited = "IF(max_load IS NULL, weight, NULL)"
-    weighed = fold(trips, load_lot, inputs, "load_before bigint, overweight boolean", unlimited)
-    return refuse(weighed, OVERWEIGHT="overweight").drop("overweight")
+    # Refused lots are in the sum too, and may weigh anything.
+    trips = trips.running(_load=earlier("sum", f"IF({boards}, CAST(weight AS DECIMAL(19)), NULL)"))
+    too_heavy = f"{'coalesce(_load, 0)' if check_first else '_load'} + weight >= max_load"
+    verdict = {
+        "load_before": "try_cast(_load AS BIGINT)",
+        "overweight": f"{PENDING} AND {too_heavy}",
+    }
+    refusal = f"IF(overweight AND {boards}, struct(seq, load_before), NULL)"
+    trips = trips.transform(partial(define, **verdict)).running(_refusal=earlier("min", refusal))
+    inputs = ["_refusal.load_before", boards, "weight", "max_load"]
+    outputs = "load_before bigint, overweight boolean"
+    weighed = fold(trips, load_lot, inputs, outputs, only="_refusal IS NOT NULL")
+    return refuse(weighed, OVERWEIGHT="overweight").drop("overweight", "_load", "_refusal")

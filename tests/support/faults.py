@@ -1,9 +1,10 @@
-"""Stopping jobs half-way, and seeing which files they touched."""
+"""Stopping jobs half-way, and seeing which files and rows they touched."""
 
 from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import patch
 
+from roadledger.operators import fold as folding
 from roadledger.sources.files import Location
 
 
@@ -30,3 +31,16 @@ def stop_at_commit(out_dir: str, number: int, after: bool = False):
 def file_times(folder: str) -> dict[Path, int]:
     """When each data file under ``folder`` was last written."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}
+
+
+@contextmanager
+def python_passes():
+    """The rows that each pass of any fold hands to Python."""
+    passes, run_slices = [], folding._run_slices
+
+    def recording(groups, rows, *others):
+        passes.append(rows)
+        return run_slices(groups, rows, *others)
+
+    with patch.object(folding, "_run_slices", recording):
+        yield passes
