@@ -54,11 +54,21 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     of the key as well gives both sides a shuffle of their own. The table is broadcast only if
     Spark finds it to be under the session's size limit.
     """
-    digest = F.expr(f"hash({', '.join(on)})")
+    keys = [F.col(name) for name in on]
+    if any(rows.schema[name].dataType != table.schema[name].dataType for name in on):
+        # Equal values hash alike only within one type.
+        widened = rows.select(keys).union(table.select(keys)).schema
+        keys = [F.col(field.name).cast(field.dataType) for field in widened]
+    digest = F.hash(*keys)
     left, right = rows.withColumn("_digest", digest), table.withColumn("_digest", digest)
     return left.join(right, ["_digest", *on], how).drop("_digest")
 
 
+def matching(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The part of ``table`` that ``rows`` refer to. A table bucketed ``on`` them is not shuffled."""
+    return table.join(rows.select(*on).distinct(), list(on), "left_semi")
+
+
 def flag_matches(rows: DataFrame, table: DataFrame, on: Sequence[str], name: str) -> DataFrame:
     """Add the boolean column ``name``: whether ``table``, unique by ``on``, has the row's key."""
     found = lookup(rows, table.selectExpr(*on, f"true AS {name}"), on)

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
@@ -80,18 +80,37 @@ def scratch_space(spark: SparkSession) -> Iterator[None]:
             _scratch.reset(token)
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, spark: SparkSession | None = None, partition_by: str | None = None
+) -> DataFrame:
     """Write ``rows`` as a table in the shared folder, where they outlive any executor.
 
-    This cuts their lineage like a checkpoint, and lets each later step read only its own columns.
-    The table is read back in the session ``spark``, by default that of the rows.
+    This cuts their lineage like a checkpoint, and lets each later step read only its own columns,
+    and only its own values of ``partition_by``. The table is read back in the session ``spark``,
+    by default that of the rows.
     """
     spark = spark or rows.sparkSession
-    path = f"{_scratch.get() or shared_folder(spark)}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    path = _new_scratch_path(spark)
+    rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_by_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Like ``materialize``, in buckets that later joins on ``key`` read without a shuffle."""
+    spark, name = rows.sparkSession, f"roadledger_{uuid.uuid4().hex}"
+    n_buckets = int(spark.conf.get(PARTITIONS_SETTING))
+    writer = rows.repartition(n_buckets, *key).write.bucketBy(n_buckets, *key).sortBy(*key)
+    writer.saveAsTable(name, "parquet", path=_new_scratch_path(spark))
+    # Only the catalog can declare buckets. The DataFrame remembers them, and the files stay.
+    table = spark.table(name).select("*")
+    spark.sql(f"DROP TABLE {name}")
+    return table
+
+
+def _new_scratch_path(spark: SparkSession) -> str:
+    return f"{_scratch.get() or shared_folder(spark)}/{uuid.uuid4().hex}"
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty, so joins with it cost nothing."""
     return spark.sql(f"SELECT inline(CAST(array() AS array<struct<{schema}>>)) LIMIT 0")

@@ -6,9 +6,10 @@ import pytest
 
 from roadledger import Dataset
 from roadledger.catalog import find_jobs
-from roadledger.operators.keys import first_per_key, lookup
+from roadledger.operators.keys import first_per_key, lookup, matching
 from roadledger.policy import HOUSE_RULES
 from roadledger.reports.views import trip_history
+from roadledger.session import materialize_by_key
 from roadledger.workflows.pay import in_bonus_season
 
 REPORTS = {name: job for name, job in find_jobs().items() if "out_dir" not in job.__annotations__}
@@ -45,6 +46,12 @@ def test_a_lookup_splits_the_partition_of_a_dominant_key(large_spark, plan_of):
     assert "skew=true" in plan_of(result)
 
 
+def test_a_batch_does_not_shuffle_the_table_that_it_looks_up(large_spark, plan_of):
+    table = materialize_by_key(large_spark.range(100).selectExpr("id", "-id AS fact"), ["id"])
+    found = matching(table, large_spark.range(9).selectExpr("id % 3 AS id"), ["id"])
+    assert plan_of(found).count("Exchange") == 1 and found.count() == 3
+
+
 def test_scans_read_only_the_columns_in_use(spark, folders, plan_of):
     scans = re.findall(r"ReadSchema: (\S+)", plan_of(trip_history(spark, folders["sample"])))
     assert {frozenset(re.findall(r"(\w+):", scan)) for scan in scans} == {
