@@ -9,8 +9,8 @@ from roadledger.operators.intervals import HAS_DAYS, calendars, count_overlappin
 from roadledger.operators.keys import define, lookup, summarize, union_all
 from roadledger.policy import Policy
 from roadledger.rules.verdicts import (
-    BEFORE_ALL,
     IN_PLAY,
+    IS_STORED,
     PENDING,
     TURN,
     refuse,
@@ -22,6 +22,9 @@ from roadledger.session import materialize
 from roadledger.sources.entities import Entities
 from roadledger.vocabulary import DIRECTOR
 
+# Spark picks up to this many rows per group before the shuffle.
+LEAVES_PER_PASS = 1000
+
 
 def hiring_age(employees: DataFrame, policy: Policy) -> DataFrame:
     """Add ``age``, and refuse people outside the hiring ages as AGE."""
@@ -91,20 +94,25 @@ def cover_by_overlap(leaves: DataFrame, policy: Policy) -> DataFrame:
     calendar bounds an office's list of them, against which all leaves are then judged in parallel.
     """
     leaves = materialize(leaves)
+    counted = _n_away(leaves, _granted_leaves(leaves, policy.max_away), "seq")
+    counted = define(counted, n_away=f"IF({PENDING}, n_away, NULL)")
+    return refuse(counted, NO_COVER=f"n_away >= {policy.max_away}")
+
+
+def _n_away(rows: DataFrame, granted: DataFrame, turn: str) -> DataFrame:
+    """Add ``n_away``: the colleagues ``granted`` a leave before ``turn`` that overlaps the row's."""
     terms = "collect_list(struct(turn, tax_code, start_date, end_date))"
-    granted = summarize(_granted_leaves(leaves, policy.max_away), ["office_id"], granted=terms)
-    away = """filter(granted, other -> other.turn < seq AND other.tax_code != tax_code
+    away = f"""filter(granted, other -> other.turn < {turn} AND other.tax_code != tax_code
         AND greatest(other.start_date, start_date) <= least(other.end_date, end_date)).tax_code"""
-    n_away = f"IF({PENDING}, IF(granted IS NULL, 0L, size(array_distinct({away}))), NULL)"
-    counted = define(lookup(leaves, granted, ["office_id"]), n_away=n_away).drop("granted")
-    return refuse(counted, NO_COVER=f"n_away >= {policy.max_away}")
+    rows = lookup(rows, summarize(granted, ["office_id"], granted=terms), ["office_id"])
+    return define(rows, n_away=f"nvl(array_size(array_distinct({away})), 0L)").drop("granted")
 
 
 def _granted_leaves(leaves: DataFrame, max_away: int) -> DataFrame:
     """The leaves that take days in an office, with their ``turn``.
 
-    Once a period has been asked for ``max_away`` times, only people who are away already can get
-    it. So only those who were among the first to ask for some period need to enter the fold.
+    Each pass folds an office's next few bids. A refusal never turns into a grant, so the bids that
+    the grants so far refuse are then dropped in parallel, which soon leaves none.
     """
 
     def grant(granted: list | None, stored: bool, person: str, first: int, last: int):
@@ -115,16 +123,23 @@ def _granted_leaves(leaves: DataFrame, max_away: int) -> DataFrame:
             granted.append((person, first, last))
         return granted, (is_granted,)
 
-    period = ["office_id", "start_date", "end_date"]
+    columns = ["office_id", "tax_code", "start_date", "end_date", "turn"]
     bids = leaves.where(f"{IN_PLAY} AND {takes_room(leaves)} AND {HAS_DAYS}")
-    bids = bids.where("office_id IS NOT NULL").selectExpr(*period, "tax_code", f"{TURN} AS turn")
-    is_stored = f"turn = {BEFORE_ALL}L"
-    rank = f"row_number() OVER (PARTITION BY {', '.join(period)} ORDER BY turn)"
-    early = union_all([define(bids, rank=rank).where(f"rank <= {max_away}"), bids.where(is_stored)])
-    contenders = bids.join(early, "tax_code", "left_semi")
-    offices = bounded_groups(contenders, ["office_id"], ["turn"])
-    inputs = [is_stored, "tax_code", "unix_date(start_date)", "unix_date(end_date)"]
-    return fold(offices, grant, inputs, "is_granted boolean").where("is_granted")
+    bids = define(bids.where("office_id IS NOT NULL"), turn=TURN)
+    granted, bids = (bids.where(test).select(columns) for test in (IS_STORED, PENDING))
+    inputs = ["is_settled", "tax_code", "unix_date(start_date)", "unix_date(end_date)"]
+    rank = "row_number() OVER (PARTITION BY office_id ORDER BY turn)"
+    while not bids.isEmpty():
+        next_up = define(bids, rank=rank).where(f"rank <= {LEAVES_PER_PASS}").select(columns)
+        agenda = union_all([define(granted, is_settled="true"), next_up])
+        offices = bounded_groups(agenda, ["office_id"], ["turn"])
+        judged = materialize(fold(offices, grant, inputs, "is_granted boolean"))
+        granted = judged.where("is_granted").select(columns)
+        progress = summarize(judged, ["office_id"], reached="max(turn)")
+        waiting = lookup(bids, progress, ["office_id"]).where("turn > reached")
+        hopeful = _n_away(waiting, granted, "turn").where(f"n_away < {max_away}")
+        bids = materialize(hopeful.select(columns))
+    return granted
 
 
 def staff_leaves(data: Entities, policy: Policy) -> DataFrame:

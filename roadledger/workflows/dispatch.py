@@ -35,14 +35,14 @@ _CREW = ["depot_id", "crew"]
 
 
 def driver_availability(
-    spark: SparkSession, data_dir: str, policy: Policy = HOUSE_RULES
+    spark: SparkSession, data_dir: str, policy: Policy = HOUSE_RULES, requests: str | None = None
 ) -> DataFrame:
     """List, for each transport request alone, the depot's drivers with no trip in its way.
 
     The answer itself grows with requests times drivers, so a large depot is cut into a grid of
     crews and batches that are compared in separate tasks.
     """
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, data_dir, requests)
     requests = data.requests("book").select("seq", "depot_id", "booking.depart_ts", "booking.km")
     requests = requests.where(f"km >= 0 AND NOT {breaks_field(TABLES['bookings']['km'])}")
     requests = define(requests.where("depart_ts IS NOT NULL"), start=micros("depart_ts"))
@@ -80,13 +80,18 @@ def busy_spells(data: Entities, policy: Policy) -> DataFrame:
 
 
 def dispatch_bookings(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, policy: Policy = HOUSE_RULES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    policy: Policy = HOUSE_RULES,
+    requests: str | None = None,
 ) -> DataFrame:
     """Give the transport requests to free drivers in order of arrival, and book them.
 
     A request is INVALID, ASSIGNED, DEFERRED by a day because nobody was free, or UNASSIGNED.
     """
-    return publish(spark, data_dir, out_dir, plan_dispatch, policy).read(OUTCOMES)
+    output = publish(spark, data_dir, out_dir, plan_dispatch, policy, requests=requests)
+    return output.read(OUTCOMES)
 
 
 def plan_dispatch(data: Dataset, policy: Policy) -> Changes:
@@ -113,32 +118,47 @@ def assign_drivers(
     Each takes the most senior free driver of its depot: the one whose first trip is the oldest.
     Every choice narrows the next, so a depot's requests are served batch after batch, with all
     depots side by side. The costly part, testing requests against diaries, is spread over crews.
+    The queue and the diaries are written once; a batch reads its own part and adds what it assigns.
     """
     spells = materialize(busy_spells(data, policy))
     seats = materialize(_seat_by_seniority(data["drivers"], spells, crew_size))
     crews = summarize(seats, ["depot_id"], last_crew="max(crew)")
-    diaries = seats.join(spells, "tax_code", "left").drop("tax_code")
+    diaries = seats.join(spells, "tax_code").drop("tax_code")
 
     queue = ordered_groups(requests, ["depot_id"], ["seq"]).running(ahead=earlier("count")).rows
-    quota = f"greatest({batch_size}, {batch_size * _FULL_LOAD_CREWS} DIV (last_crew + 1)) AS quota"
+    quota = f"greatest({batch_size}, {batch_size * _FULL_LOAD_CREWS} DIV (last_crew + 1))"
+    places = f"ahead DIV {quota} AS batch", f"ahead % {quota} AS ahead"
     queue = lookup(queue, crews, ["depot_id"], "inner").selectExpr(
-        "seq", "depot_id", "start", "duration_h", "last_crew", "ahead", quota
+        "seq", "depot_id", "start", "duration_h", "last_crew", *places
     )
-    queue, served = materialize(queue), []
-    while True:
-        choices = _serve_batch(queue.where("ahead < quota"), diaries, policy)
-        served.append(materialize(choices.join(seats, [*_CREW, "seat"])))
-        queue = define(queue.where("ahead >= quota"), ahead="ahead - quota")
-        if queue.isEmpty():
-            break
-        queue = materialize(queue)
-        diaries = diaries.unionByName(served[-1].select(diaries.columns))
-        waiting = queue.select("depot_id").distinct()
-        diaries = materialize(lookup(diaries, waiting, ["depot_id"], "left_semi"))
+    queue = materialize(queue, partition_by="batch")
+    n_batches = queue.selectExpr("coalesce(max(batch), 0) + 1").first()[0]
+
+    served: list[DataFrame] = []
+    for number in range(n_batches):
+        batch = queue.where(f"batch = {number}")
+        if number == 1:
+            diaries = materialize(lookup(diaries, _spans(batch, policy), ["depot_id"], "left_semi"))
+        entries = union_all([seats.drop("tax_code"), diaries, *served]).select(diaries.columns)
+        nearby = lookup(entries, _spans(batch, policy), ["depot_id"], "inner").where(
+            "start IS NULL OR start <= span_until AND span_start <= until"
+        )
+        choices = _serve_batch(batch, nearby.select(diaries.columns), policy)
+        assigned = choices.join(seats, [*_CREW, "seat"])
+        # Merging like the carries of a counter keeps the tables few and seldom rewrites a row.
+        while len(served) >= (number + 1).bit_count():
+            assigned = assigned.union(served.pop())
+        served.append(materialize(assigned))
     departure = f"{from_micros('start')} AS depart_ts"
     return union_all(served).selectExpr("seq", "tax_code", departure, "delay")
 
 
+def _spans(requests: DataFrame, policy: Policy) -> DataFrame:
+    """Per depot, the time from ``span_start`` to ``span_until`` that ``requests`` can occupy."""
+    latest = rested_at(f"start + {policy.max_deferral_days * DAY}", "duration_h", policy)
+    return summarize(requests, ["depot_id"], span_start="min(start)", span_until=f"max({latest})")
+
+
 def _seat_by_seniority(drivers: DataFrame, spells: DataFrame, crew_size: int) -> DataFrame:
     """Line up each depot's drivers, those without trips last, and cut the line into crews."""
     debuts = summarize(spells, ["tax_code"], debut="min(start)")
