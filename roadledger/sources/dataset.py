@@ -10,11 +10,19 @@ from pyspark.sql import functions as F
 
 from roadledger.functions.text import is_one_of, quote
 from roadledger.operators.keys import first_per_key, union_all
+from roadledger.session import no_rows
 from roadledger.sources.entities import employee_part, sites_of_kind
 from roadledger.sources.files import Location
 from roadledger.sources.formats import FORMAT_OPTIONS, format_of, read_table
-from roadledger.sources.output import Changes, Output
-from roadledger.sources.schema import DATA_TABLES, EMPLOYEE_PARTS, SITE_KINDS, TABLES
+from roadledger.sources.output import Changes, Output, Parts, part_of
+from roadledger.sources.schema import (
+    DATA_TABLES,
+    DATED_BY,
+    EMPLOYEE_PARTS,
+    SITE_KINDS,
+    TABLES,
+    month_of,
+)
 
 # A job that serves requests publishes a table of this name, with their ``seq`` and ``status``.
 OUTCOMES = "outcomes"
@@ -52,6 +60,8 @@ class Dataset:
         if table not in self.files:
             raise FileNotFoundError(f"{self.folder.uri} holds no table {table}")
         paths = sorted(self.files[table]["paths"].values(), key=format_of)
+        if not paths:
+            return no_rows(self.spark, TABLES[table].ddl)
         return union_all(
             read_table(self.spark, list(group), table, file_format, where)
             for file_format, group in groupby(paths, format_of)
@@ -93,6 +103,27 @@ class Dataset:
         first = rows.selectExpr("min(seq)").scalar()
         return rows.select(TABLES[table].columns).withColumn("seq", F.col("seq") - first + last + 1)
 
+    def revise(
+        self, table: str, rows: DataFrame, touched: DataFrame, added: DataFrame | None = None
+    ) -> Changes:
+        """The least to write for ``table`` to consist of ``rows`` and the ``added`` ones.
+
+        ``rows`` are the stored rows, except that the ``touched`` ones have changed or gone. Only
+        the months of those are written, and nothing if there are none. Submitted records are
+        always replaced as a whole, since they hold more than the stored rows.
+        """
+        added = [] if added is None or added.isEmpty() else [added]
+        if not self._is_submitted(table):
+            if table in DATED_BY and all(map(part_of, self.files[table]["paths"])):
+                month = month_of(table)
+                months = [label for (label,) in touched.selectExpr(month).distinct().collect()]
+                written = union_all([rows.where(F.expr(month).isin(months)), *added])
+                parts = {table: Parts(written, month, months)}
+                return Changes(parts=parts if months or added else {})
+            if touched.isEmpty():
+                return Changes(append={table: added[0]} if added else {})
+        return Changes(replace={table: union_all([rows, *added])})
+
     def run_key(self, *parameters: object) -> str:
         """A digest that stays the same as long as the files and the ``parameters`` do."""
         paths = sorted(path for entry in self.files.values() for path in entry["paths"].values())

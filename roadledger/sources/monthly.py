@@ -4,21 +4,12 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadledger.functions.times import month_label
 from roadledger.operators.keys import define, first_per_key, summarize, union_all
 from roadledger.session import concurrently, no_rows
 from roadledger.sources.dataset import Dataset
 from roadledger.sources.deliveries import split_by_arrival
 from roadledger.sources.files import Location
-from roadledger.sources.schema import TABLES
-
-# The column that decides the month of each archived table.
-DATED_BY = {
-    "payslips": "pay_date",
-    "attendance": "work_date",
-    "trips": "depart_ts",
-    "shipments": "depart_ts",
-}
+from roadledger.sources.schema import DATED_BY, TABLES, month_of
 
 
 def write_monthly_folders(
@@ -41,20 +32,28 @@ def write_monthly_folders(
 def archive_records(records: DataFrame, archive: str, table: str) -> None:
     """Add the first record of each key not yet in any month to ``<table>/data_month=<month>``.
 
-    A load only ever adds files, which it writes aside and moves in once all are done. So a month
-    without new rows is untouched, a failure changes nothing, and neither does a repeat.
+    A load is written aside, and then moved in as one ``load=<id>`` folder per month. So a month
+    without new rows is untouched, and a repeat changes nothing. Neither does a failure while
+    writing. A stop between the moves shows only some of the new months until the next call, which
+    first moves in the rest.
     """
-    key = list(TABLES[table].key)
-    known = read_archive(records.sparkSession, archive, table).select(key)
+    spark, key = records.sparkSession, list(TABLES[table].key)
+    folder = Location(spark, archive)
+    _move_in_finished_loads(folder, table)
+    known = read_archive(spark, archive, table).select(key)
     fresh = first_per_key(records, key).join(known, key, "left_anti")
-    month = f"coalesce({month_label(DATED_BY[table])}, 'unknown') AS data_month"
-    dated = fresh.selectExpr(*TABLES[table].columns, month).hint("rebalance", "data_month")
-    folder = Location(records.sparkSession, archive)
-    staging = folder / f"_staging/{uuid.uuid4().hex}"
-    dated.write.partitionBy("data_month").parquet(staging.uri)
-    for label in (name for name in staging.names() if name.startswith("data_month=")):
-        for name in (staging / label).names():
-            (staging / f"{label}/{name}").move_to(folder / f"{table}/{label}/{name}")
+    dated = fresh.selectExpr(*TABLES[table].columns, f"{month_of(table)} AS data_month")
+    staging = folder / f"_staging/{table}/{uuid.uuid4().hex}"
+    dated.hint("rebalance", "data_month").write.parquet(staging.uri, partitionBy="data_month")
+    _move_in_finished_loads(folder, table)
+
+
+def _move_in_finished_loads(archive: Location, table: str) -> None:
+    staging = archive / f"_staging/{table}"
+    for load in staging.names():
+        if "_SUCCESS" in (names := (staging / load).names()):
+            for month in (name for name in names if name.startswith("data_month=")):
+                (staging / f"{load}/{month}").move_to(archive / f"{table}/{month}/load={load}")
 
 
 def read_archive(spark: SparkSession, archive: str, table: str) -> DataFrame:
@@ -63,4 +62,4 @@ def read_archive(spark: SparkSession, archive: str, table: str) -> DataFrame:
     folder = Location(spark, f"{archive}/{table}")
     if not folder.exists():
         return no_rows(spark, schema)
-    return spark.read.schema(schema).parquet(folder.uri)
+    return spark.read.schema(f"{schema}, load string").parquet(folder.uri).drop("load")

@@ -2,19 +2,21 @@
 
 Each table is written as Parquet to a fresh folder ``<output>/<table>/<attempt>``. One small file
 under ``_commits`` then lists the folders that make up every table. Readers follow the newest list,
-so they never see a failed attempt, and nothing is ever overwritten or deleted.
+so they never see a failed attempt, and nothing is ever overwritten or deleted. Dated tables get a
+folder per month, so that a later job can replace just the months that it changes.
 """
 
 import json
 import logging
 import uuid
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from roadledger.session import concurrently, no_rows, scratch_space, shared_folder
 from roadledger.sources.files import Location
+from roadledger.sources.schema import DATED_BY, month_of
 
 PART = "part"
 
@@ -23,22 +25,35 @@ _log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Parts:
-    """Rows for a table that is cut into parts by their column ``part``.
+    """Rows for a table that is cut into parts ``by`` an SQL expression.
 
     They join the rows that their parts have, except in the parts that they are ``replacing``.
     """
 
     rows: DataFrame
+    by: str
     replacing: Collection[str] = ()
 
 
 @dataclass(frozen=True)
 class Changes:
-    """What a job wants published: whole tables, rows to add to tables, and parts of tables."""
+    """What a job wants published: whole tables, rows to add to tables, and parts of tables.
+
+    ``absorbed`` names, by table, the labels of earlier folders whose rows the new ones include.
+    """
 
     replace: Mapping[str, DataFrame] = field(default_factory=dict)
     append: Mapping[str, DataFrame] = field(default_factory=dict)
     parts: Mapping[str, Parts] = field(default_factory=dict)
+    absorbed: Mapping[str, Collection[str]] = field(default_factory=dict)
+
+    def plus(self, others: Iterable["Changes"]) -> "Changes":
+        """These changes together with ``others``, which concern other tables."""
+        merged = {kind: dict(tables) for kind, tables in vars(self).items()}
+        for other in others:
+            for kind, tables in vars(other).items():
+                merged[kind].update(tables)
+        return Changes(**merged)
 
 
 class Output:
@@ -60,17 +75,32 @@ class Output:
         """The ``schema`` and the labelled ``paths`` of every published table."""
         return self._latest["tables"]
 
+    @property
+    def n_commits(self) -> int:
+        """How often changes have been published here."""
+        return self._latest["number"]
+
     def has_finished(self, run: str, step: int = 0) -> bool:
         """Whether the published tables already include this step of this run."""
         return self._latest["run"] == run and self._latest["step"] >= step
 
     def read(self, table: str, parts: Collection[str] | None = None) -> DataFrame:
         """A published table, or only the given parts of it."""
+        labels = self.tables[table]["paths"]
+        wanted = [label for label in labels if parts is None or part_of(label) in parts]
+        return self.read_folders(table, wanted)
+
+    def read_folders(self, table: str, labels: Collection[str]) -> DataFrame:
+        """The rows in the labelled folders of a published table."""
         schema, paths = self.tables[table]["schema"], self.tables[table]["paths"]
-        chosen = [path for label, path in paths.items() if parts is None or _part(label) in parts]
-        if not chosen:
+        if not labels:
             return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*chosen)
+        return self.spark.read.schema(schema).parquet(*(paths[label] for label in labels))
+
+    def folders_since(self, table: str, commit: int) -> list[str]:
+        """The labels of the folders that this output has given ``table`` after that commit."""
+        labels = self.tables.get(table, {}).get("paths", {})
+        return [label for label in labels if int(label.partition("-")[0]) > commit]
 
     def commit_once(
         self,
@@ -90,20 +120,13 @@ class Output:
         self, changes: Changes, run: str, step: int = 0, base: Mapping[str, dict] | None = None
     ) -> None:
         """Write ``changes`` and publish them at once, on top of ``base`` or the current tables."""
-        number = self._latest["number"] + 1
+        number = self.n_commits + 1
         attempt = f"{number:08d}-{uuid.uuid4().hex[:8]}"
         tables = dict(self.tables if base is None else base)
 
         def write(name: str) -> dict:
-            earlier = tables.get(name, {}).get("paths", {})
-            target = self.folder / f"{name}/{attempt}"
-            if name in changes.parts:
-                return _write_parts(changes.parts[name], target, attempt, earlier)
-            rows = changes.append[name] if name in changes.append else changes.replace[name]
-            rows.write.parquet(target.uri)
-            if name in changes.append and name in tables:
-                return {**tables[name], "paths": {**earlier, attempt: target.uri}}
-            return {"schema": rows.schema.toDDL(), "paths": {attempt: target.uri}}
+            earlier = {} if name in changes.replace else tables.get(name, {})
+            return _write(changes, name, earlier, self.folder / f"{name}/{attempt}", attempt)
 
         names = [*changes.replace, *changes.append, *changes.parts]
         tables.update(concurrently(self.spark, write, names))
@@ -113,14 +136,29 @@ class Output:
         _log.info("commit %d in %s: %s", number, self.folder.uri, ", ".join(names))
 
 
-def _part(label: str) -> str:
-    return label.rpartition(f"{PART}=")[2]
-
-
-def _write_parts(parts: Parts, target: Location, attempt: str, earlier: dict[str, str]) -> dict:
-    parts.rows.hint("rebalance", PART).write.partitionBy(PART).parquet(target.uri)
-    paths = {label: path for label, path in earlier.items() if _part(label) not in parts.replacing}
-    for name in target.names():
-        if name.startswith(f"{PART}="):
-            paths[f"{attempt}/{name}"] = f"{target.uri}/{name}"
-    return {"schema": parts.rows.drop(PART).schema.toDDL(), "paths": paths}
+def part_of(label: str) -> str:
+    """The part of a table that the labelled folder holds; empty if the table is not cut."""
+    return label.partition(f"/{PART}=")[2]
+
+
+def _write(changes: Changes, name: str, earlier: dict, target: Location, attempt: str) -> dict:
+    """Write the new rows of one table, and return the table's entry for the commit."""
+    if name in changes.parts:
+        rows, by, replacing = vars(changes.parts[name]).values()
+    else:
+        rows = changes.append[name] if name in changes.append else changes.replace[name]
+        by, replacing = month_of(name) if name in DATED_BY else None, ()
+    paths = {
+        label: path
+        for label, path in earlier.get("paths", {}).items()
+        if part_of(label) not in replacing and label not in changes.absorbed.get(name, ())
+    }
+    if by is None:
+        rows.write.parquet(target.uri)
+        paths[attempt] = target.uri
+    else:
+        cut = rows.selectExpr("*", f"{by} AS {PART}").hint("rebalance", PART)
+        cut.write.parquet(target.uri, partitionBy=PART)
+        folders = (folder for folder in target.names() if folder.startswith(f"{PART}="))
+        paths |= {f"{attempt}/{folder}": f"{target.uri}/{folder}" for folder in folders}
+    return {"schema": rows.schema.toDDL(), **earlier, "paths": paths}

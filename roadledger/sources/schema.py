@@ -10,6 +10,7 @@ from dataclasses import dataclass, field, replace
 
 from roadledger import vocabulary as words
 from roadledger.functions.text import EMAIL_PATTERN, any_of, is_one_of, mask_pattern
+from roadledger.functions.times import month_label
 
 
 @dataclass(frozen=True)
@@ -312,6 +313,14 @@ EMPLOYEE_PARTS = {entity: column for column, entity in TABLES["employees"].neste
 RECORD_TABLES = tuple(name for name in TABLES if name not in ("bookings", "requests"))
 DATA_TABLES = tuple(name for name in RECORD_TABLES if name not in EMPLOYEE_PARTS)
 
+# The column that decides the month of each table that is kept by month.
+DATED_BY = {
+    "payslips": "pay_date",
+    "attendance": "work_date",
+    "trips": "depart_ts",
+    "shipments": "depart_ts",
+}
+
 # The sixteen entities, parents first.
 ENTITIES = (*SITE_KINDS, *(name for name in RECORD_TABLES if name != "sites"))
 
@@ -326,6 +335,11 @@ def parents_of(entity: str) -> tuple[str, ...]:
     return () if entity in SITE_KINDS else TABLES[entity].parents
 
 
+def month_of(table: str) -> str:
+    """SQL for the month under which a row of a dated table is kept."""
+    return f"coalesce({month_label(DATED_BY[table])}, 'unknown')"
+
+
 def file_of(name: str) -> str:
     """The table whose files hold the records of a table or entity."""
     return "employees" if name in EMPLOYEE_PARTS else "sites" if name in SITE_KINDS else name
