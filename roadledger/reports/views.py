@@ -1,13 +1,14 @@
 """The five standard reports, and their publication to the audiences that may read them."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from roadledger.operators.keys import lookup, summarize, union_all
-from roadledger.session import concurrently, materialize
+from roadledger.session import concurrently, materialize, scratch_space
 from roadledger.sources.chains import carried_shipments, driven_vehicles
 from roadledger.sources.dataset import Dataset
 from roadledger.sources.entities import Entities
-from roadledger.sources.output import Changes
 from roadledger.sources.schema import ENTITIES, TRIP_KEY
 
 
@@ -96,21 +97,27 @@ def publish_audience_extracts(
 ) -> DataFrame:
     """Write each audience's reports to ``<audience>/<report>``, and return their row counts.
 
-    An audience's folder holds nothing else, so access can be granted per folder. A run on changed
-    data supersedes all earlier extracts at once. Each report is computed once.
+    An extract is a plain Parquet folder. An audience's folder holds nothing else, so access can be
+    granted per folder. Each report is computed once, and all extracts are written aside before
+    each audience's folder is swapped as a whole. The earlier ones move to ``_superseded``.
     """
     data = Dataset(spark, data_dir)
-    output, run = data.open_output(out_dir), data.run_key("extracts", AUDIENCES)
+    folder, run = data.open_output(out_dir).folder, uuid.uuid4().hex
     grants = [(audience, name) for audience, names in AUDIENCES.items() for name in names]
-
-    def plan() -> Changes:
+    with scratch_space(spark), (folder / "_staging").temporary_folder() as staging:
         reports = concurrently(spark, lambda name: materialize(VIEWS[name](data)), VIEWS)
-        return Changes(replace={f"{audience}/{name}": reports[name] for audience, name in grants})
 
-    output.commit_once(plan, run, base={})
+        def stage(grant: tuple[str, str]) -> None:
+            reports[grant[1]].write.parquet((staging / "/".join(grant)).uri)
+
+        concurrently(spark, stage, grants)
+        for audience in AUDIENCES:
+            if (folder / audience).exists():
+                (folder / audience).move_to(folder / f"_superseded/{run}/{audience}")
+            (staging / audience).move_to(folder / audience)
     return union_all(
-        output.read(f"{audience}/{name}").selectExpr(
-            f"'{audience}' AS audience", f"'{name}' AS report", "count(*) AS n_rows"
-        )
+        spark.read.schema(reports[name].schema)
+        .parquet((folder / f"{audience}/{name}").uri)
+        .selectExpr(f"'{audience}' AS audience", f"'{name}' AS report", "count(*) AS n_rows")
         for audience, name in grants
     )

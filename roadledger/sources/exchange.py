@@ -9,6 +9,7 @@ from roadledger.session import materialize
 from roadledger.sources.dataset import Dataset, submitted_table
 from roadledger.sources.formats import FORMAT_OPTIONS, blanks_to_null
 from roadledger.sources.output import Changes
+from roadledger.sources.quoting import reread_damaged_files
 from roadledger.sources.schema import TABLES
 
 
@@ -26,14 +27,16 @@ def import_table(
 ) -> tuple[DataFrame, DataFrame]:
     """The typed rows of the text files at ``path``, and the unreadable lines with their file.
 
-    The declared schema applies, never an inferred one. No constraint is checked.
+    The declared schema applies, never an inferred one. No constraint is checked. A CSV line with a
+    quote that is never closed is unreadable by itself, and the lines after it are read as usual.
     """
-    reader = spark.read.schema(f"{TABLES[table].ddl}, line string").options(
-        **FORMAT_OPTIONS[file_format], mode="PERMISSIVE", columnNameOfCorruptRecord="line"
-    )
-    parsed = reader.load(path, format=file_format)
+    schema = f"{TABLES[table].ddl}, line string"
+    options = FORMAT_OPTIONS[file_format] | {"columnNameOfCorruptRecord": "line"}
+    parsed = spark.read.schema(schema).options(**options).load(path, format=file_format)
     # Spark finds faults only in the columns that a query reads, so all are parsed once up front.
-    parsed = materialize(define(parsed, file="IF(line IS NULL, NULL, _metadata.file_path)"))
+    parsed = materialize(define(parsed, file="_metadata.file_path"))
+    if file_format == "csv":
+        parsed = reread_damaged_files(parsed, path, schema, options)
     unreadable = parsed.where("line IS NOT NULL").select("file", "line")
     return blanks_to_null(parsed.where("line IS NULL"), table), unreadable
 

@@ -1,7 +1,9 @@
 """What jobs write, and what a rerun, a failure or a restart does to it."""
 
 from datetime import datetime
+from itertools import product
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import PySparkException
@@ -12,6 +14,7 @@ from roadledger.plans.load import load_dataset
 from roadledger.quality.checks import check_foreign_keys
 from roadledger.reports.views import AUDIENCES, publish_audience_extracts, register_views
 from roadledger.sources.exchange import export_table, import_lots_csv, import_table
+from roadledger.sources.files import Location
 from roadledger.sources.monthly import archive_records, read_archive
 from roadledger.sources.schema import ENTITIES, RECORD_TABLES
 from tests.support import row_by_row
@@ -93,7 +96,7 @@ def test_each_audience_gets_its_own_reports_and_a_new_run_replaces_them(spark, d
         publish_audience_extracts(
             spark, dataset(vehicles=[*map(make.vehicle, range(n_vehicles))]), out_dir
         )
-        assert Output(spark, out_dir).read("manager/available_vehicles").count() == n_vehicles
+        assert spark.read.parquet(f"{out_dir}/manager/available_vehicles").count() == n_vehicles
     for audience, reports in AUDIENCES.items():
         assert {path.name for path in Path(out_dir, audience).iterdir()} == set(reports)
 
@@ -123,7 +126,7 @@ def test_a_later_load_touches_only_the_months_with_new_keys(spark, dataset, out_
 
     archive_records(records.where("seq > 2"), out_dir, "shipments")
     second_load = file_times(out_dir)
-    touched = {path.parent.name for path, _ in second_load.items() ^ first_load.items()}
+    touched = {path.parents[1].name for path, _ in second_load.items() ^ first_load.items()}
     assert touched == {"data_month=2022-02", "data_month=unknown"}
     archive_records(records, out_dir, "shipments")
     assert file_times(out_dir) == second_load
@@ -131,6 +134,36 @@ def test_a_later_load_touches_only_the_months_with_new_keys(spark, dataset, out_
     assert_same_rows(archived, [(1, "2022-01"), (2, "2022-02"), (4, "2022-02"), (5, "unknown")])
 
 
+def test_a_load_stopped_between_its_moves_is_completed_before_the_next(spark, dataset, out_dir):
+    arrivals = [("A", 1), ("B", 2), ("B", 3)]
+    shipments = [make.shipment(name, 1, datetime(2022, month, 1)) for name, month in arrivals]
+    records, move_to = Dataset(spark, dataset(shipments=shipments)).raw("shipments"), Location.move_to
+
+    def move_january_only(source: Location, target: Location) -> None:
+        if not source.uri.endswith("data_month=2022-01"):
+            raise Stopped
+        move_to(source, target)
+
+    with patch.object(Location, "move_to", move_january_only), pytest.raises(Stopped):
+        archive_records(records.where("seq <= 2"), out_dir, "shipments")
+    assert read_archive(spark, out_dir, "shipments").count() == 1
+    archive_records(records.where("seq > 2"), out_dir, "shipments")
+    assert_same_rows(read_archive(spark, out_dir, "shipments").select("seq"), [(1,), (2,)])
+
+
+def test_an_unclosed_quote_costs_only_its_own_line(spark, tmp_path):
+    # Deliberately corrupted lines, made up for the test.
+    faults = [['2,W,T,5,"open'], ['2,"open,T,5,x'], ['2,W,T,5,"one', '2,W,T,5,"two'], []]
+    endings = [["3,W,T,5,c"], ['"3","W","T","5","c"', '4,W,T,5,"a', "", '9,W,T,5,""b"""']]
+    for number, (bad, rest) in enumerate(product(faults, endings)):
+        lines = ["seq,waybill_id,tracking_id,weight,product_type", "1,W,T,5,a", *bad, *rest]
+        (tmp_path / f"{number}.csv").write_text("\n".join(lines) + "\n")
+    rows, unreadable = import_table(spark, str(tmp_path), "lots", "csv")
+    expected = [(1, "a"), (3, "c")] * 8 + [(4, 'a\n\n9,W,T,5,"b"')] * 4
+    assert_same_rows(rows.select("seq", "product_type"), expected)
+    assert_same_rows(unreadable.select("line"), zip(sum(faults, []) * 2))
+
+
 def test_awkward_text_survives_csv(spark, dataset):
     # Deliberately awkward texts, made up for the test.
     texts = [
