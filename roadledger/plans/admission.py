@@ -1,16 +1,17 @@
 """The order in which the records of any table are judged."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
 from roadledger.functions.text import any_of
-from roadledger.operators.keys import define, lookup, union_all
+from roadledger.operators.keys import define, lookup, matching, union_all
 from roadledger.policy import HOUSE_RULES, Policy
 from roadledger.quality.constraints import is_invalid, unique_keys
 from roadledger.rules.rulebook import NO_RULES, Rule, Rulebook, rulebooks
 from roadledger.rules.verdicts import (
+    IN_PLAY,
     IS_STORED,
     PENDING,
     Key,
@@ -19,7 +20,7 @@ from roadledger.rules.verdicts import (
     refuse,
     refuse_repeats,
 )
-from roadledger.session import materialize
+from roadledger.session import materialize, materialize_by_key
 from roadledger.sources.entities import Entities
 from roadledger.sources.schema import TABLES, key_of
 
@@ -67,10 +68,11 @@ class Admission:
 
     def with_fixed_parents(self) -> "Admission":
         """The same admission with its parents computed once, for judging many batches."""
-        fixed = {
-            name: Parent(materialize(item.rows), item.on) for name, item in self.parents.items()
-        }
-        return replace(self, parents=fixed)
+        return self._with_parents(materialize_by_key)
+
+    def narrowed_to(self, records: DataFrame) -> "Admission":
+        """The same admission with only the parents that a batch of ``records`` refers to."""
+        return self._with_parents(lambda rows, on: matching(rows, records, on))
 
     def screen(self, records: DataFrame) -> DataFrame:
         """Apply only the tests that need no other record of the table."""
@@ -85,15 +87,12 @@ class Admission:
         A record that got as far as its key keeps it, even if it is then refused for lack of room.
         ``stored`` are the rows already in the table, which hold their keys and take room first.
         """
-        rows = materialize(self.screen(records))
-        if stored is not None:
-            rows = union_all([rows, materialize(self._rivals(stored, rows))])
-        rows = refuse_repeats(self._apply(self.rules.before_keys, rows), "DUPLICATE", *self._keys)
+        rows = refuse_repeats(self._contestants(records, stored), "DUPLICATE", *self._keys)
         for status, key in self.rules.seats.items():
             rows = refuse_repeats(rows, status, key)
         return accept_rest(self._apply(self.rules.capacity, rows)).where(f"NOT {IS_STORED}")
 
-    def judge_one_by_one(self, records: DataFrame) -> DataFrame:
+    def judge_one_by_one(self, records: DataFrame, stored: DataFrame | None = None) -> DataFrame:
         """Like ``judge``, with the outcome of inserting the records singly in order of ``seq``.
 
         Here a refused record holds no key, so a later one may take it. Who gets a key depends on
@@ -104,15 +103,14 @@ class Admission:
         """
         claims = [*(("DUPLICATE", key) for key in self._keys), *self.rules.seats.items()]
         if self.rules.capacity is None and len(claims) == 1:
-            return materialize(self.judge(records))
+            return materialize(self.judge(records, stored))
         taken = [f"_taken[{place}]" for place in range(len(claims))]
         holders = [
-            (key, f"_fits AND NOT {any_of(other for other in taken if other != own)}")
+            (key, f"{IS_STORED} OR _fits AND NOT {any_of(rest for rest in taken if rest != own)}")
             for own, (_, key) in zip(taken, claims)
         ]
-        rows = self._apply(self.rules.before_keys, materialize(self.screen(records)))
-        rows = define(rows, _screened="status")
-        rows = flag_taken_keys(rows, [(key, PENDING) for _, key in claims])
+        rows = define(self._contestants(records, stored), _screened="status")
+        rows = flag_taken_keys(rows, [(key, IN_PLAY) for _, key in claims])
         while True:
             judged = materialize(accept_rest(self._apply(self.rules.capacity, rows)))
             reopened = define(judged, _fits=KEPT, _assumed="_taken", status="_screened")
@@ -121,7 +119,19 @@ class Admission:
                 break
             rows = checked.select(rows.columns)
         lost = " ".join(f"WHEN {own} THEN '{status}'" for own, (status, _) in zip(taken, claims))
-        return define(judged, status=f"CASE {lost} ELSE status END").drop("_screened", "_taken")
+        judged = define(judged.where(f"NOT {IS_STORED}"), status=f"CASE {lost} ELSE status END")
+        return judged.drop("_screened", "_taken")
+
+    def _with_parents(self, change: Callable[[DataFrame, Sequence[str]], DataFrame]) -> "Admission":
+        parents = {name: Parent(change(p.rows, p.on), p.on) for name, p in self.parents.items()}
+        return replace(self, parents=parents)
+
+    def _contestants(self, records: DataFrame, stored: DataFrame | None) -> DataFrame:
+        """The screened ``records`` and their ``stored`` rivals, after the rules before the keys."""
+        rows = materialize(self.screen(records))
+        if stored is not None:
+            rows = union_all([rows, materialize(self._rivals(stored, rows))])
+        return self._apply(self.rules.before_keys, rows)
 
     @property
     def _keys(self) -> list[Key]:

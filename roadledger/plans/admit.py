@@ -135,11 +135,16 @@ def judge_submitted(data: Dataset, table: str, policy: Policy) -> DataFrame:
         return admission.judge(data.records(table))
     records = data[table]
     if table == "drivers":
-        records = refuse(records, INVALID=breaks_field(TABLES["employees"]["tax_code"]))
+        records = refuse_bad_tax_codes(records)
     others = {name: parent for name, parent in admission.parents.items() if name != "employees"}
     return replace(admission, parents=others).judge(records)
 
 
+def refuse_bad_tax_codes(records: DataFrame) -> DataFrame:
+    """Refuse as INVALID the staff or driver records of people with a malformed tax code."""
+    return refuse(records, INVALID=breaks_field(TABLES["employees"]["tax_code"]))
+
+
 def sort_out(judged: DataFrame, table: str) -> dict[str, DataFrame]:
     """The accepted tables, the ``quarantine`` and the ``verdicts`` of judged records."""
     evidence = [name for name in _EVIDENCE if name in judged.columns]

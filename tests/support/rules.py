@@ -25,15 +25,15 @@ MIN_PAY = {"Segretario": 1200, "Manager": 1300, "Analista": 1950, "Legale": 2300
 LIMITS = {"furgone": 100, "motrice": 200, "bilico": 450, "autotreno": 700}
 ROLE = "(?i)" + "|".join(MIN_PAY)
 MAKE = "(?i)mercedes|iveco|scania|daf"
+CODE = r"[A-Z]{6}\d\d[A-Z]\d\d[A-Z]\d{3}[A-Z]"
 
-_CODE = r"[A-Z]{6}\d\d[A-Z]\d\d[A-Z]\d{3}[A-Z]"
 _PLATE = r"[A-Z]{2}\d{3}[A-Z]{2}"
 _CONTRACT = r"[A-Z]{3}\d{7}"
 _FIRM = {"site_id": 11, "site_name": 30, "street": 30, "city": 20, "postcode": 5}
 
 # The required columns: a pattern, a most number of characters or digits, or None for any value.
 _REQUIRED = {
-    "employees": {"tax_code": _CODE, "first_name": 20, "last_name": 20, "birth_date": None},
+    "employees": {"tax_code": CODE, "first_name": 20, "last_name": 20, "birth_date": None},
     "staff": {"office_id": 11, "badge": 5, "job_role": ROLE},
     "drivers": {
         "licence_class": "(?i)b1|c1|c|ce",
@@ -51,13 +51,13 @@ _REQUIRED = {
         "vehicle_type": 20,
         "make": MAKE,
     },
-    "contracts": {"contract_id": _CONTRACT, "tax_code": _CODE, "start_ts": None},
+    "contracts": {"contract_id": _CONTRACT, "tax_code": CODE, "start_ts": None},
     "payslips": {"pay_date": None, "contract_id": _CONTRACT, "amount": 4, "deductions": 3},
     "leaves": {"start_date": None, "tax_code": 16, "end_date": None},
-    "attendance": {"work_date": None, "tax_code": _CODE},
+    "attendance": {"work_date": None, "tax_code": CODE},
     "maintenance": {"invoice_id": 6, "plate": _PLATE, "workshop_vat": 11, "job_cost": 4}
     | {"start_date": None, "end_date": None},
-    "trips": {"depart_ts": None, "tax_code": _CODE, "supplier_vat": 11, "km": 4}
+    "trips": {"depart_ts": None, "tax_code": CODE, "supplier_vat": 11, "km": 4}
     | {"stops": None, "duration_h": None},
     "shipments": {"tracking_id": 10, "tax_code": 16, "consignee_vat": 11}
     | {"depart_ts": None, "deliver_ts": None},

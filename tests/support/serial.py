@@ -13,6 +13,14 @@ _UNIQUE = {"staff": ["badge"], "drivers": ["licence_no", "plate"], "consignee":
 _SITE_KINDS = ("office", "workshop", "supplier", "consignee")
 
 
+def _claims(table: str, row: Record) -> set:
+    return {key(table, row), *((name, row[name]) for name in _UNIQUE.get(row.kind or table, []))}
+
+
+def _covers(period: Record, day: date) -> bool:
+    return bool(period.start_date and period.end_date) and period.start_date <= day <= period.end_date
+
+
 class SerialTables:
     """``new_id(column, request)`` supplies the identifiers that a request draws."""
 
@@ -24,28 +32,35 @@ class SerialTables:
 
     def load(self, folder: str, with_rules: bool) -> Counter:
         """Insert all records, parents first, and count them by entity and status."""
-        counts = Counter()
+        return Counter((entity, status) for entity, _, status in self.insert(folder, with_rules))
+
+    def insert(self, folder: str, with_rules: bool = True) -> list[tuple]:
+        """Insert all records after the rows already there; the entity, seq and status of each."""
+        verdicts, veterans = [], set(self.tables.employees)
         for table in _LOAD_ORDER:
             nested = table in ("staff", "drivers")
             rows = read_records(folder, "employees" if nested else table)
-            held = set()
+            held = {claim for row in self.rows(table) for claim in _claims(table, row)}
             for row in rules.unnest(rows, table) if nested else rows:
-                status = self._load_row(table, row, held, with_rules)
+                status = self._load_row(table, row, held, veterans, with_rules)
                 if table != "sites" or row.kind in _SITE_KINDS:
-                    counts[f"{row.kind}s" if table == "sites" else table, status] += 1
-        return counts
+                    entity = f"{row.kind}s" if table == "sites" else table
+                    verdicts.append((entity, row.seq, status))
+        return verdicts
 
-    def _load_row(self, table: str, row: Record, held: set, with_rules: bool) -> str:
+    def _load_row(self, table: str, row: Record, held: set, veterans: set, with_rules: bool) -> str:
         status = rules.screen(self.tables, table, row)
+        if table in ("staff", "drivers") and not rules.fits(row.tax_code, rules.CODE):
+            status = "INVALID"
         if not status and table in ("staff", "drivers"):
-            status = None if self.tables.employees[row.tax_code].seq == row.seq else "ORPHAN"
+            is_own = self.tables.employees[row.tax_code].seq == row.seq
+            status = None if is_own and row.tax_code not in veterans else "ORPHAN"
+        if not status and table == "lots" and not rules.carrier(self.tables, row):
+            status = "ORPHAN"
         status = status or (with_rules and self._objection(table, row))
         if status:
             return status
-        claims = {
-            key(table, row),
-            *((name, row[name]) for name in _UNIQUE.get(row.kind or table, [])),
-        }
+        claims = _claims(table, row)
         status = "DUPLICATE" if claims & held else with_rules and self._lack_of_room(table, row)
         is_kept = not status or status == "WARNED"
         if is_kept:
@@ -74,7 +89,7 @@ class SerialTables:
             return len(self.rows("staff", office_id=person.office_id)) > 3 and "NO_COVER"
         if table == "attendance":
             leaves = self.rows("leaves", tax_code=row.tax_code)
-            is_off = any(leave.start_date <= row.work_date <= leave.end_date for leave in leaves)
+            is_off = any(_covers(leave, row.work_date) for leave in leaves)
             return is_off and bool(self.rows("attendance", tax_code=row.tax_code)) and "ON_LEAVE"
         return False
 
@@ -85,10 +100,11 @@ class SerialTables:
             if row.job_role == "Direttore" and self.directors(row.depot_id):
                 return "SECOND_DIRECTOR"
             desks = self.tables.sites["office", row.office_id].capacity
-            return len(self.rows(table, office_id=row.office_id)) >= desks and "OFFICE_FULL"
+            n_seated = len(self.rows(table, office_id=row.office_id))
+            return desks is not None and n_seated >= desks and "OFFICE_FULL"
         if table == "maintenance":
             jobs = self.rows(table, workshop_vat=row.workshop_vat)
-            n_open = sum(job.start_date <= row.start_date <= job.end_date for job in jobs)
+            n_open = sum(_covers(job, row.start_date) for job in jobs)
             return n_open >= 3 and "WORKSHOP_FULL"
         if table == "shipments":
             aboard = self.rows(table, tax_code=row.tax_code, depart_ts=row.depart_ts)
@@ -200,11 +216,11 @@ class SerialTables:
     def _bonus(self, request: Record) -> str:
         holders, status = self._named(request), "NO_PAYSLIP"
         for row_key, row in self.tables.payslips.items():
-            is_due = f"{row.pay_date:%Y-%m}" in (
-                "2022-06",
-                "2022-12",
-            ) and row_key not in self.raised
+            is_due = f"{row.pay_date:%Y-%m}" in ("2022-06", "2022-12")
             if is_due and self.tables.contracts[row.contract_id].tax_code in holders:
+                if row_key in self.raised:
+                    status = "ALREADY_RAISED" if status == "NO_PAYSLIP" else status
+                    continue
                 self.raised.add(row_key)
                 amount = rules.whole(row.amount * Decimal("1.3"))
                 if abs(amount) <= 9999:
