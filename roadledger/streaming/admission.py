@@ -8,7 +8,9 @@ from roadledger.policy import HOUSE_RULES, Policy
 from roadledger.sources.dataset import Dataset
 from roadledger.sources.entities import Entities
 from roadledger.sources.output import Changes, Output
-from roadledger.streaming.runner import DELIVERIES, StreamJob, first_arrivals
+from roadledger.sources.schema import month_of
+from roadledger.streaming.runner import DELIVERIES, StreamJob
+from roadledger.streaming.tables import TouchedParts
 
 
 def admission_job(data: Entities, table: str, policy: Policy = HOUSE_RULES) -> StreamJob:
@@ -22,12 +24,12 @@ def admission_job(data: Entities, table: str, policy: Policy = HOUSE_RULES) -> S
     def process(records: DataFrame, output: Output) -> Changes:
         stored = output.read(table) if table in output.tables else None
         if stored is not None and table == "payslips":
-            # Only payslips of the same day can clash, so the scan may skip all other days.
-            days = [row.pay_date for row in records.select("pay_date").distinct().collect()]
-            stored = stored.where(stored.pay_date.isin([day for day in days if day]))
-        return Changes(append=sort_out(admission.judge(records, stored), table))
+            # Only payslips of the same day can clash, so the other months stay unopened.
+            stored = output.read(table, TouchedParts.of(output, records, month_of(table)).labels)
+        judged = admission.narrowed_to(records).judge(records, stored)
+        return Changes(append=sort_out(judged, table))
 
-    return StreamJob(f"admit_{table}", [table], lambda feed: first_arrivals(feed, ["seq"]), process)
+    return StreamJob(f"admit_{table}", [table], ["seq"], process)
 
 
 def stream_admit_payslips(

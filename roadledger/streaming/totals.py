@@ -4,31 +4,42 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadledger.functions.formulas import paid_hours
 from roadledger.functions.text import all_present
-from roadledger.operators.keys import lookup, summarize
+from roadledger.operators.keys import lookup, matching, summarize
 from roadledger.policy import HOUSE_RULES, Policy
-from roadledger.session import materialize
+from roadledger.session import materialize_by_key
 from roadledger.sources.dataset import Dataset
 from roadledger.sources.entities import Entities
 from roadledger.sources.output import Changes, Output
 from roadledger.streaming.runner import DELIVERIES, StreamJob, on_first_arrivals
-from roadledger.streaming.tables import BUCKETS, by_bucket, by_week, upsert
+from roadledger.streaming.tables import DeltaTable, by_week, upsert
 
+_TERMS = ("contract_id", "contract_type", "duration_years", "start_ts")
 
-def worked_hours_job(
-    data: Entities, policy: Policy = HOUSE_RULES, n_buckets: int = BUCKETS
-) -> StreamJob:
-    """Keeps ``worked_hours``: days, hours and last day of each staff member in ``data``."""
-    staff = materialize(data["staff"].select("tax_code"))
 
-    def add_up(rows: DataFrame) -> DataFrame:
-        totals = {"n_days": "sum(n_days)", "hours": "sum(hours)", "last_day": "max(last_day)"}
-        return summarize(rows, ["tax_code"], **totals)
+def _add_up_hours(rows: DataFrame) -> DataFrame:
+    totals = {"n_days": "sum(n_days)", "hours": "sum(hours)", "last_day": "max(last_day)"}
+    return summarize(rows, ["tax_code"], **totals)
+
+
+def _keep_latest(rows: DataFrame) -> DataFrame:
+    latest = f"max_by(struct({', '.join(_TERMS)}), struct(start_ts, contract_id))"
+    return summarize(rows, ["tax_code"], latest=latest).select("tax_code", "latest.*")
+
+
+WORKED_HOURS = DeltaTable("worked_hours", _add_up_hours)
+CURRENT_CONTRACTS = DeltaTable("current_contracts", _keep_latest)
+
+
+def worked_hours_job(data: Entities, policy: Policy = HOUSE_RULES) -> StreamJob:
+    """Keeps ``WORKED_HOURS``: days, hours and last day of each staff member in ``data``."""
+    staff = materialize_by_key(data["staff"].select("tax_code"), ["tax_code"])
 
     def process(attendance: DataFrame, output: Output) -> Changes:
-        days = lookup(attendance, staff, ["tax_code"], "left_semi").selectExpr(
+        present = matching(staff, attendance, ["tax_code"])
+        days = lookup(attendance, present, ["tax_code"], "left_semi").selectExpr(
             "tax_code", "1L AS n_days", f"{paid_hours(policy)} AS hours", "work_date AS last_day"
         )
-        return upsert(output, "worked_hours", days, by_bucket("tax_code", n_buckets), add_up)
+        return WORKED_HOURS.upsert(output, days)
 
     return on_first_arrivals("worked_hours", "attendance", process)
 
@@ -42,22 +53,15 @@ def stream_worked_hours(
 ) -> DataFrame:
     """Keep every staff member's total of worked hours up to date as clock records arrive."""
     data = Dataset(spark, data_dir)
-    return worked_hours_job(data, policy).backfill(data, out_dir, n_deliveries).read("worked_hours")
+    return WORKED_HOURS.read(worked_hours_job(data, policy).backfill(data, out_dir, n_deliveries))
 
 
-def current_contracts_job(n_buckets: int = BUCKETS) -> StreamJob:
-    """Keeps ``current_contracts``: per person the contract that starts last."""
-    terms = ["contract_id", "contract_type", "duration_years", "start_ts"]
-
-    def keep_latest(rows: DataFrame) -> DataFrame:
-        latest = f"max_by(struct({', '.join(terms)}), struct(start_ts, contract_id))"
-        return summarize(rows, ["tax_code"], latest=latest).select("tax_code", "latest.*")
+def current_contracts_job() -> StreamJob:
+    """Keeps ``CURRENT_CONTRACTS``: per person the contract that starts last."""
 
     def process(contracts: DataFrame, output: Output) -> Changes:
-        dated = contracts.where(all_present(["tax_code", "start_ts"])).select("tax_code", *terms)
-        return upsert(
-            output, "current_contracts", dated, by_bucket("tax_code", n_buckets), keep_latest
-        )
+        dated = contracts.where(all_present(["tax_code", "start_ts"]))
+        return CURRENT_CONTRACTS.upsert(output, dated.select("tax_code", *_TERMS))
 
     return on_first_arrivals("current_contracts", "contracts", process)
 
@@ -67,7 +71,7 @@ def stream_current_contracts(
 ) -> DataFrame:
     """Keep everyone's current contract up to date as contracts arrive, also out of date order."""
     output = current_contracts_job().backfill(Dataset(spark, data_dir), out_dir, n_deliveries)
-    return output.read("current_contracts")
+    return CURRENT_CONTRACTS.read(output)
 
 
 def daily_deliveries_job() -> StreamJob:

@@ -7,17 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadledger.functions.text import all_present
 from roadledger.operators.groups import earlier, ordered_groups
-from roadledger.operators.keys import define, lookup, summarize, union_all
+from roadledger.operators.keys import define, lookup, matching, summarize, union_all
 from roadledger.policy import HOUSE_RULES, Policy
 from roadledger.rules.fleet import vehicle_load
 from roadledger.rules.verdicts import IS_STORED, accept_rest
-from roadledger.session import materialize
+from roadledger.session import materialize, materialize_by_key
 from roadledger.sources.chains import shipment_limits
 from roadledger.sources.dataset import Dataset
 from roadledger.sources.entities import Entities
 from roadledger.sources.output import Changes, Output
 from roadledger.sources.schema import TRIP_KEY
-from roadledger.streaming.runner import DELIVERIES, StreamJob, first_arrivals, on_first_arrivals
+from roadledger.streaming.runner import DELIVERIES, StreamJob, on_first_arrivals
 from roadledger.streaming.tables import TouchedParts, by_week
 
 _WEEK = by_week("depart_ts")
@@ -31,12 +31,13 @@ def vehicle_load_job(data: Entities, policy: Policy = HOUSE_RULES) -> StreamJob:
 
     Lots without a weight, or without a chain to a vehicle in ``data``, are skipped.
     """
-    limits = materialize(shipment_limits(data))
+    limits = materialize_by_key(shipment_limits(data), ["tracking_id"])
     totals = {name: f"sum({name})" for name in ("n_accepted", "n_refused", "accepted_weight")}
 
     def process(lots: DataFrame, output: Output) -> Changes:
         lots = lots.where("weight IS NOT NULL").drop("product_type")
-        lots = materialize(lookup(lots, limits, ["tracking_id"], "inner"))
+        carriers = matching(limits, lots, ["tracking_id"])
+        lots = materialize(lookup(lots, carriers, ["tracking_id"], "inner"))
         weeks = TouchedParts.of(output, lots, _WEEK)
         before = weeks.read("trip_loads", _LOADS)
         # What a trip carries already stands at the head of its queue, as one stored lot.
@@ -116,10 +117,10 @@ def trip_history_job() -> StreamJob:
         trips = trips.selectExpr("seq", *TRIP_KEY, "supplier_vat", "true AS is_trip")
         shipments = shipments.where("tracking_id IS NOT NULL").drop("deliver_ts")
         identity = "struct(tracking_id, IF(is_trip, struct(depart_ts, tax_code), NULL) AS trip)"
-        records = define(union_all([trips, shipments]), identity=identity)
-        return first_arrivals(records, ["identity"]).where(all_present(TRIP_KEY)).drop("identity")
+        return define(union_all([trips, shipments]), identity=identity)
 
     def process(records: DataFrame, output: Output) -> Changes:
+        records = records.where(all_present(TRIP_KEY))
         weeks = TouchedParts.of(output, records, _WEEK)
         known = weeks.read("known_trips", f"{_TRIP}, supplier_vat string")
         trips = records.where("is_trip").select(known.columns)
@@ -138,7 +139,7 @@ def trip_history_job() -> StreamJob:
             },
         )
 
-    return StreamJob("trip_history", ["trips", "shipments"], select, process)
+    return StreamJob("trip_history", ["trips", "shipments"], ["identity"], process, select)
 
 
 def stream_trip_history(

@@ -6,7 +6,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from roadledger import Changes, Dataset, Output
+from roadledger.operators.keys import summarize
 from roadledger.streaming.admission import admission_job
+from roadledger.streaming.runner import read_feed, with_tallies
+from roadledger.streaming.tables import DeltaTable, compact
 from roadledger.streaming.totals import daily_deliveries_job
 from roadledger.streaming.trips import stream_vehicle_load, trip_history_job
 from tests.support import row_by_row
@@ -94,3 +97,25 @@ def test_any_table_can_be_admitted_as_a_stream(spark, dataset, out_dir):
         "WARNED",
         "DUPLICATE",
     ]
+
+
+def test_small_batches_rewrite_little_and_leave_few_folders(spark, out_dir, monkeypatch):
+    monkeypatch.setattr("roadledger.streaming.tables.FAN_IN", 3)
+    output, n_written = Output(spark, out_dir), []
+    totals = DeltaTable("totals", lambda rows: summarize(rows, ["id"], n="sum(n)"))
+    for step, size in enumerate([1000, *[2] * 9]):
+        batch = spark.range(size, numPartitions=1).selectExpr("id", "1L AS n")
+        changes = totals.upsert(output, batch).plus([Changes(append={"log": batch})])
+        output.commit(compact(output, changes), "stream", step)
+        n_written.append(output.read_folders("totals", output.folders_since("totals", step)).count())
+    assert n_written == [1000, 2, 1000, 2, 2, 2, 2, 2, 1000, 2]
+    assert [len(entry["paths"]) for entry in output.tables.values()] == [2, 2]
+    assert_same_rows(totals.read(output).where("n > 1"), [(0, 10), (1, 10)])
+    assert output.read("log").count() == 1018
+
+
+def test_deduplication_keeps_only_a_count_per_key_and_reads_no_clock(spark, tmp_path):
+    stream = with_tallies(read_feed(spark, str(tmp_path), "lots"), ["waybill_id"])
+    plan = stream._jdf.queryExecution().analyzed().toString()
+    (aggregate,) = (line for line in plan.splitlines() if "Aggregate" in line)
+    assert "weight" not in aggregate and "current_timestamp" not in plan
