@@ -13,17 +13,25 @@ JOB_PACKAGES = tuple(
 )
 
 
-def find_jobs(packages: Iterable[str] = JOB_PACKAGES) -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of the ``packages`` that needs just ``spark`` and ``data_dir``."""
+def find_jobs(
+    packages: Iterable[str] = JOB_PACKAGES, with_inputs: bool = False
+) -> dict[str, Callable[..., DataFrame]]:
+    """Every public function of the ``packages`` that needs just ``spark`` and ``data_dir``.
+
+    ``with_inputs`` adds those that also need a further input by keyword, such as a second folder.
+    """
     jobs = {}
     for package in packages:
         for found in pkgutil.iter_modules(importlib.import_module(package).__path__, f"{package}."):
-            for name, function in vars(importlib.import_module(found.name)).items():
-                if inspect.isfunction(function) and not name.startswith("_") and _is_job(function):
-                    jobs[name] = function
+            members = inspect.getmembers(importlib.import_module(found.name), inspect.isfunction)
+            jobs |= {name: job for name, job in members if _is_job(job, with_inputs)}
     return dict(sorted(jobs.items()))
 
 
-def _is_job(function: Callable) -> bool:
-    parameters = inspect.signature(function).parameters.values()
-    return [item.name for item in parameters if item.default is item.empty] == ["spark", "data_dir"]
+def _is_job(function: Callable, with_inputs: bool) -> bool:
+    needed = [
+        item.name
+        for item in inspect.signature(function).parameters.values()
+        if item.default is item.empty and not (with_inputs and item.kind is item.KEYWORD_ONLY)
+    ]
+    return needed == ["spark", "data_dir"] and not function.__name__.startswith("_")

@@ -8,16 +8,16 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from datetime import date
 
-from roadledger.catalog import find_jobs
+from roadledger.catalog import JOB_PACKAGES, find_jobs
 from roadledger.policy import HOUSE_RULES
 from roadledger.session import build_session
 from roadledger.sources.dataset import Dataset
 from roadledger.sources.output import Changes
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, packages: Sequence[str] = JOB_PACKAGES) -> None:
     """Run the job that the arguments name, and show the first rows of its result."""
-    jobs = find_jobs()
+    jobs = find_jobs(packages, with_inputs=True)
     parser = argparse.ArgumentParser(prog="roadledger", description=__doc__)
     parser.add_argument("job", nargs="?", choices=jobs, metavar="job", help="see --list")
     parser.add_argument("data_dir", nargs="?", help="the tables, or the output of an earlier job")
@@ -69,6 +69,9 @@ def parse_options(job: Callable, assignments: Sequence[str]) -> dict[str, object
             changes[name] = _read_like(getattr(HOUSE_RULES, name), text)
         else:
             raise ValueError(f"{job.__name__} has no parameter {name}")
+    for name, item in parameters.items():
+        if item.kind is item.KEYWORD_ONLY and item.default is item.empty and name not in options:
+            raise ValueError(f"{job.__name__} needs the parameter {name}")
     return {**options, "policy": replace(HOUSE_RULES, **changes)} if changes else options
 
 
@@ -77,4 +80,4 @@ def _read_like(default: object, text: str) -> object:
         return date.fromisoformat(text)
     if isinstance(default, (bool, tuple, Mapping)):
         return type(default)(json.loads(text))
-    return text if default is None else type(default)(text)
+    return text if default in (None, inspect.Parameter.empty) else type(default)(text)

@@ -1,18 +1,24 @@
 """Replacing stored rows by key, under the constraints."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from roadledger.operators.keys import define, later_records, lookup, summarize, union_all
 from roadledger.plans.admission import Admission
-from roadledger.rules.verdicts import PENDING, accept_rest, refuse
+from roadledger.quality.constraints import unique_keys
+from roadledger.rules.verdicts import PENDING, accept_rest, refuse, refuse_repeats
 from roadledger.session import concurrently, materialize
 from roadledger.sources.dataset import Dataset, publish
-from roadledger.sources.entities import Entities
+from roadledger.sources.entities import Entities, with_employee_part
+from roadledger.sources.files import Location
 from roadledger.sources.output import Changes
-from roadledger.sources.schema import TABLES, key_of
+from roadledger.sources.schema import EMPLOYEE_PARTS, TABLES, key_of
 
-# Tables that only constraints guard on an update. Staff, vehicles and lots have jobs of their own.
+# Tables in which a repeated key is taken to be a correction.
 CORRECTABLE = ("contracts", "payslips", "leaves", "attendance", "maintenance", "trips", "shipments")
+# Tables that only constraints guard on an update. Lots are under the load rule too.
+UPDATABLE = (*CORRECTABLE, "employees", "staff", "drivers", "sites", "vehicles")
 
 
 def apply_resubmissions(
@@ -42,20 +48,64 @@ def plan_resubmissions(data: Dataset) -> Changes:
     return Changes(replace={**tables, "corrections": corrections})
 
 
+def update_by_key(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, table: str, changes: str
+) -> DataFrame:
+    """Set columns of the rows of any table but ``lots`` by key, rechecking the constraints.
+
+    ``changes`` is a Parquet table of ``seq``, the key, and the columns to set. Returns each one's
+    status: NOT_FOUND, INVALID, ORPHAN, SUPERSEDED by a later one, DUPLICATE, or UPDATED.
+    """
+    data, signature = Dataset(spark, data_dir), Location(spark, changes).signature()
+    output, run = data.open_output(out_dir), data.run_key("update", table, signature)
+    plan = partial(plan_update, data, table, spark.read.parquet(changes))
+    output.commit_once(plan, run, base=data.files)
+    return output.read("corrections")
+
+
+def plan_update(data: Dataset, table: str, changes: DataFrame) -> Changes:
+    """``table`` after the ``changes``, and ``corrections``: their ``seq``, key and ``status``."""
+    key = key_of(table)
+    if unknown := set(changes.columns) - set(_own_columns(table)):
+        raise ValueError(f"{table} has no columns {sorted(unknown)} to set")
+    types = dict(data[table].dtypes)
+    typed = (
+        f"nullif({name}, '') AS {name}" if types[name] == "string" else name
+        for name in changes.columns
+    )
+    changes = changes.to(data[table].select(changes.columns).schema).selectExpr(*typed)
+    untouched = data[table].drop(*(name for name in changes.columns if name not in key))
+    rows, judged = update_rows(data, table, lookup(changes, untouched, key))
+    tables = {table: rows, "corrections": judged.select("seq", *key, "status")}
+    if table in EMPLOYEE_PARTS:
+        tables["employees"] = with_employee_part(data["employees"], table, rows)
+    return Changes(replace=tables)
+
+
 def update_rows(data: Entities, table: str, versions: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Put the last sound one of ``versions`` in place of the stored row with its key.
 
     Returns the new table, in which a row keeps its ``seq``, and the versions with their status.
     Constraints and parents are checked again; the business rules are for new records and are not.
+    A version is a DUPLICATE if another stored row, or an earlier version, has a unique value of it.
     """
-    if table not in CORRECTABLE:
+    if table not in UPDATABLE:
         raise ValueError(f"rows of {table} cannot be replaced as a whole")
-    key, columns = key_of(table), TABLES[table].columns
+    key, columns = key_of(table), data[table].columns
     targets = data[table].selectExpr(*key, "seq AS stored_seq")
     versions = refuse(lookup(versions, targets, key), NOT_FOUND="stored_seq IS NULL")
     versions = materialize(Admission.against(data, table, with_rules=False).screen(versions))
     winners = summarize(versions.where(PENDING), key, last_seq="max(seq)")
     judged = refuse(lookup(versions, winners, key), SUPERSEDED="seq < last_seq")
+    for (value,) in unique_keys(table):
+        holders = summarize(data[table], [f"{value} AS held"], low="min(seq)", high="max(seq)")
+        claims = lookup(define(judged, held=value), holders, ["held"])
+        claims = refuse(claims, DUPLICATE="low != stored_seq OR high != stored_seq")
+        judged = materialize(refuse_repeats(claims.select(judged.columns), "DUPLICATE", [value]))
     replacements = define(judged.where(PENDING), seq="stored_seq").select(columns)
-    unchanged = data[table].join(winners, key, "left_anti").select(columns)
+    unchanged = data[table].join(replacements, key, "left_anti").select(columns)
     return unchanged.union(replacements), accept_rest(judged, "UPDATED").select(*columns, "status")
+
+
+def _own_columns(table: str) -> list[str]:
+    return ["seq", *key_of(table), *(field.name for field in TABLES[table].fields)]

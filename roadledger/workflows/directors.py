@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roadledger.operators.fold import fold
 from roadledger.operators.groups import ordered_groups
 from roadledger.operators.keys import define, flag_matches, lookup, summarize, union_all
-from roadledger.plans.cascade import find_removals, survivors
+from roadledger.plans.cascade import find_removals, without_removed
 from roadledger.policy import HOUSE_RULES, Policy
 from roadledger.rules.verdicts import PENDING, accept_rest, refuse, refuse_repeats
 from roadledger.session import materialize
@@ -34,14 +34,19 @@ _PERSONAL_CASCADES = {
 
 
 def appoint_directors(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, policy: Policy = HOUSE_RULES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    policy: Policy = HOUSE_RULES,
+    requests: str | None = None,
 ) -> DataFrame:
     """Appoint at most one new director per depot, and make the sitting one a manager.
 
     All requests are judged against the tables as they stand: NO_DIRECTOR, AMBIGUOUS,
     ALREADY_DIRECTOR, INELIGIBLE, CONFLICT with an earlier request, or APPOINTED.
     """
-    return publish(spark, data_dir, out_dir, plan_appointments, policy).read(OUTCOMES)
+    output = publish(spark, data_dir, out_dir, plan_appointments, policy, requests=requests)
+    return output.read(OUTCOMES)
 
 
 def plan_appointments(data: Dataset, policy: Policy) -> Changes:
@@ -69,14 +74,19 @@ def plan_appointments(data: Dataset, policy: Policy) -> Changes:
 
 
 def dismiss_employees(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, policy: Policy = HOUSE_RULES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    policy: Policy = HOUSE_RULES,
+    requests: str | None = None,
 ) -> DataFrame:
     """Dismiss anyone but a director, and erase everything that depends on them.
 
     All requests are judged against the tables as they stand: NO_DIRECTOR, AMBIGUOUS, IS_DIRECTOR,
     NOT_FOUND, CONFLICT with an earlier request, or DISMISSED with the rows erased per table.
     """
-    return publish(spark, data_dir, out_dir, plan_dismissals, policy).read(OUTCOMES)
+    output = publish(spark, data_dir, out_dir, plan_dismissals, policy, requests=requests)
+    return output.read(OUTCOMES)
 
 
 def plan_dismissals(data: Dataset, policy: Policy) -> Changes:
@@ -101,19 +111,25 @@ def plan_dismissals(data: Dataset, policy: Policy) -> Changes:
     judged = accept_rest(refuse_repeats(requests, "CONFLICT", ["tax_code"]), "DISMISSED")
     erased = summarize(erased, ["seq"], **counts)
     outcomes = judged.select("seq", "status").join(erased, "seq", "left")
-    remaining = {table: survivors(data, removed, table) for table in removed}
-    return Changes(replace={**remaining, OUTCOMES: outcomes.fillna(0, list(counts))})
+    return Changes(replace={OUTCOMES: outcomes.fillna(0, list(counts))}).plus(
+        without_removed(data, removed)
+    )
 
 
 def replay_director_changes(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, policy: Policy = HOUSE_RULES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    policy: Policy = HOUSE_RULES,
+    requests: str | None = None,
 ) -> DataFrame:
     """Replay each depot's appointments and dismissals in order, so each sees the earlier ones.
 
     Returns every request's status and the depot's director after it, and publishes ``employees``
     and ``staff`` as they stand after the last request.
     """
-    return publish(spark, data_dir, out_dir, plan_director_replay, policy).read(OUTCOMES)
+    output = publish(spark, data_dir, out_dir, plan_director_replay, policy, requests=requests)
+    return output.read(OUTCOMES)
 
 
 def plan_director_replay(data: Dataset, policy: Policy) -> Changes:

@@ -5,9 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from roadledger.functions.text import position_in
 from roadledger.operators.groups import earlier, ordered_groups
 from roadledger.operators.keys import define, summarize, union_all
+from roadledger.plans.corrections import plan_update
 from roadledger.reports.views import available_vehicles_view
 from roadledger.sources.chains import driven_vehicles
-from roadledger.sources.dataset import Dataset
+from roadledger.sources.dataset import Dataset, publish
+from roadledger.sources.output import Changes
 from roadledger.vocabulary import LICENCE_CLASSES, VEHICLE_TYPES
 
 
@@ -18,7 +20,25 @@ def reassign_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     lightest vehicles gives a largest matching. Both sides are numbered and joined on that number;
     only the eight totals per class and type are collected.
     """
-    data = Dataset(spark, data_dir)
+    return propose_reassignments(Dataset(spark, data_dir))
+
+
+def apply_reassignments(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Give drivers the vehicles that ``reassign_vehicles`` proposes, if their record stays valid."""
+    return publish(spark, data_dir, out_dir, plan_reassignments).read("corrections")
+
+
+def plan_reassignments(data: Dataset) -> Changes:
+    """``employees``, ``drivers`` and ``corrections``, whose ``seq`` is the employee's."""
+    offers = propose_reassignments(data).where("new_plate IS NOT NULL")
+    offers = offers.join(data["drivers"].select("seq", "tax_code"), "tax_code")
+    return plan_update(data, "drivers", offers.selectExpr("seq", "tax_code", "new_plate AS plate"))
+
+
+def propose_reassignments(data: Dataset) -> DataFrame:
+    """``tax_code``, ``old_plate`` and ``new_plate``, which is null if no vehicle is left."""
     type_rank = position_in("lower(vehicle_type)", VEHICLE_TYPES)
     class_rank = position_in("upper(licence_class)", LICENCE_CLASSES)
     needs = driven_vehicles(data).where(f"{type_rank} > {class_rank}")

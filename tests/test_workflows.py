@@ -11,6 +11,7 @@ import pytest
 from roadledger import Dataset, Output, Policy
 from roadledger.operators.fold import fold
 from roadledger.policy import HOUSE_RULES
+from roadledger.sources.deliveries import split_by_arrival
 from roadledger.sources.schema import TABLES
 from roadledger.workflows.booking import book_trips, screen_bookings
 from roadledger.workflows.careers import promote_secretaries, renew_contracts
@@ -18,6 +19,7 @@ from roadledger.workflows.directors import appoint_directors, replay_director_ch
 from roadledger.workflows.dispatch import assign_drivers, dispatch_bookings
 from roadledger.workflows.pay import seasonal_bonus, worked_hours
 from roadledger.workflows.reassign import reassign_vehicles
+from roadledger.workflows.vehicles import merge_vehicle_changes
 from tests.support import row_by_row, rules
 from tests.support import tables as make
 from tests.support.compare import assert_same_rows, statuses
@@ -348,3 +350,31 @@ def assert_largest_matching(folder: str, offers: list) -> None:
     assert all(offer.new_plate in allowed[offer[:2]] for offer in served)
     assert len({offer.new_plate for offer in served}) == len(served)
     assert len(served) == sum(place(need, set()) for need in allowed)
+
+
+def test_a_slot_follows_the_exact_end_of_a_very_long_trip(spark, dataset):
+    hours = {1: 200_000_000, 2: 2**62}
+    folder = dataset(
+        employees=[make.trucker(number, depot_id=number) for number in hours],
+        sites=FIRMS,
+        trips=[
+            *(make.trip(number, duration_h=hours[number]) for number in hours),
+            *(make.trip(number, MORNING + timedelta(1)) for number in hours),
+        ],
+        requests=[make.booking(MORNING + timedelta(9), depot_id) for depot_id in hours],
+    )
+    wait = f"(slot_ts - TIMESTAMP_NTZ '{MORNING}') DIV INTERVAL 1 HOUR"
+    assert_same_rows(
+        book_trips(spark, folder).selectExpr("status", wait),
+        [("BOOKED", 200_000_008), ("NO_CANDIDATE", None)],
+    )
+
+
+@pytest.mark.runs("merge_vehicle_changes")
+def test_a_vehicle_log_gives_the_same_register_in_three_batches(spark, run, tmp_path):
+    folder = run.folder
+    for number, batch in enumerate(split_by_arrival(Dataset(spark, folder).requests(), 3)):
+        requests, out_dir = str(tmp_path / f"log-{number}"), str(tmp_path / f"out-{number}")
+        batch.write.parquet(requests)
+        register, folder = merge_vehicle_changes(spark, folder, out_dir, requests), out_dir
+    assert_same_rows(register, run.rows)
