@@ -32,7 +32,9 @@ def archive_pages(
     return list_pages(spark, folder)
 
 
-def page_records(pages: DataFrame, min_bytes: int = 0, fetched: datetime | None = None) -> DataFrame:
+def page_records(
+    pages: DataFrame, min_bytes: int = 0, fetched: datetime | None = None
+) -> DataFrame:
     """A record for `write_warc` per row of ``page_id``, ``url`` and ``html``, dated ``fetched``.
 
     Among equal payloads of ``min_bytes`` or more, the page with the largest id is the response and
@@ -93,7 +95,8 @@ def list_pages(spark: SparkSession, path: str) -> DataFrame:
 def _record_id(page_id: str) -> Column:
     """A name-based UUID of page and payload, so that every attempt at a task agrees on it."""
     name = F.md5(F.concat_ws(":", page_id, "sha1"))
-    return F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    groups = "(.{8})(.{4}).(.{3}).(.{3})(.{12})"
+    return F.regexp_replace(name, groups, "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
 
 def _base32(sha1: Column) -> Column:

@@ -169,4 +169,5 @@ def _cut(text: bytes, normal: bytes, spans: list[tuple[int, int]]) -> str:
     places = [word.span() for word in re.finditer(rb"[^ ]+", normal)]
     resumes = [0, *(places[stop - 1][1] for _, stop in spans)]
     pauses = [*(places[start][0] for start, _ in spans), len(text)]
-    return b"".join(text[start:stop] for start, stop in zip(resumes, pauses)).decode(errors="replace")
+    kept = (text[start:stop] for start, stop in zip(resumes, pauses))
+    return b"".join(kept).decode(errors="replace")

@@ -12,7 +12,6 @@ from functools import cached_property
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from roadledger.llm.batches import annotate, each_text, utf8

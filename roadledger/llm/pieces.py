@@ -11,8 +11,12 @@ from roadledger.llm.unigram import UnigramModel
 
 VOCABULARY = "piece_bpe_32k.model"
 
+_ENCODED = "token_ids array<int>, n_tokens long, round_trips boolean"
 
-def tokenize_documents(spark: SparkSession, data_dir: str, vocabulary: str = VOCABULARY) -> DataFrame:
+
+def tokenize_documents(
+    spark: SparkSession, data_dir: str, vocabulary: str = VOCABULARY
+) -> DataFrame:
     """Encode every document as piece ids, and confirm that they decode to its text."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return encode_pieces(docs, load_model(vocabulary)).drop("text")
@@ -41,7 +45,7 @@ def encode_pieces(docs: DataFrame, model: UnigramModel) -> DataFrame:
         }
         return pa.StructArray.from_arrays(list(columns.values()), list(columns))
 
-    return annotate(docs, kernel, "token_ids array<int>, n_tokens long, round_trips boolean", utf8())
+    return annotate(docs, kernel, _ENCODED, utf8())
 
 
 def decode_pieces(rows: DataFrame, model: UnigramModel) -> DataFrame:

@@ -33,7 +33,7 @@ _CHARACTER_CLASSES = {
     "line_breaks": "\n",
 }
 _CLASS_OF_BYTE = np.array(
-    [[chr(byte) in members for byte in range(256)] for members in _CHARACTER_CLASSES.values()], float
+    [[chr(byte) in group for byte in range(256)] for group in _CHARACTER_CLASSES.values()], float
 )
 STATISTICS = (
     *_CHARACTER_CLASSES,
@@ -100,7 +100,8 @@ def fit_quality(
     if not (0 <= pooling <= 1 and 0 < shrinkage <= 1):
         raise ValueError("pooling must lie in [0, 1] and shrinkage in (0, 1]")
     marks = labels.where("quality IN (0, 1)").select("doc_id", "quality").distinct()
-    moments = _class_moments(docs.select("doc_id", "text").join(broadcast_if_small(marks), "doc_id"))
+    examples = docs.select("doc_id", "text").join(broadcast_if_small(marks), "doc_id")
+    moments = _class_moments(examples)
     total = sum(count for count, _, _ in moments.values())
     pooled = sum(count / total * covariance for count, _, covariance in moments.values())
 

@@ -80,7 +80,9 @@ def chunk_documents(docs: DataFrame, max_chunk: int = MAX_CHUNK) -> DataFrame:
                 yield _chunk_batch(batch[part], max_chunk)
 
     inputs = docs.select(F.col("doc_id").cast("long"), text_version(), utf8())
-    return inputs.toDF("doc_id", "version", "text").mapInArrow(run, _CHUNKS)
+    # A fixed order gives a retried task the same batches, and so the same chunks ``seen``.
+    ordered = inputs.toDF("doc_id", "version", "text").sortWithinPartitions("doc_id", "version")
+    return ordered.mapInArrow(run, _CHUNKS)
 
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:

@@ -61,7 +61,8 @@ class OffsetEncoder:
 
     def spans(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """The half-open character spans of the tokens. Tokens that split a character share it."""
-        parts = [self.encoding.encode_to_numpy(part, disallowed_special=()) for part in _parts(text)]
+        encode = self.encoding.encode_to_numpy
+        parts = [encode(part, disallowed_special=()) for part in _parts(text)]
         sizes = self._token_bytes[np.concatenate(parts)]
         stops = np.cumsum(sizes)
         characters_so_far = np.cumsum(starts_character(np.frombuffer(text.encode(), np.uint8)))
@@ -127,7 +128,8 @@ def allocate(
     heads = np.cumsum(fan_out) - fan_out
     token = np.repeat(np.arange(len(first)), fan_out)
     section = np.arange(len(token)) - heads[token] + first[token]
-    overlap = np.minimum(stops[token], edges[section + 1]) - np.maximum(starts[token], edges[section])
+    begin, end = edges[section], edges[section + 1]
+    overlap = np.minimum(stops[token], end) - np.maximum(starts[token], begin)
 
     if rule == "proportional":
         np.add.at(inside, section, overlap / (stops - starts)[token])

@@ -106,7 +106,7 @@ class WarcReader(ds.DataSourceReader):
         return [item for item in filters if not _header_test(item)]
 
     def partitions(self) -> list[ds.InputPartition]:
-        """Whole files, largest first, packed into tasks. A gzipped file cannot be entered midway."""
+        """Whole files, as gzip cannot be entered midway, packed into tasks from the largest on."""
         packs, load = [[]], 0
         for file in sorted(_archives(self._uri), key=lambda file: (-file.size, file.path)):
             if packs[-1] and load + file.size > self._partition_bytes:
@@ -169,9 +169,10 @@ class WarcWriter(ds.DataSourceArrowWriter):
     def _encode(self, row: dict) -> bytes:
         fields = {field: row.get(column) for column, field in HEADER_FIELDS.items()}
         settled = {"content-length", *map(str.lower, fields)}
-        fields |= {name: text for name, text in row.get("headers") or () if name.lower() not in settled}
-        head = b"" if row.get("http_head") is None else f"{row['http_head']}\r\n\r\n".encode("latin-1")
-        record = format_record(fields, head + (row.get("payload") or b""))
+        further = row.get("headers") or ()
+        fields |= {name: text for name, text in further if name.lower() not in settled}
+        head = "" if row.get("http_head") is None else f"{row['http_head']}\r\n\r\n"
+        record = format_record(fields, head.encode("latin-1") + (row.get("payload") or b""))
         return gzip_member(record, self._level) if self._level else record
 
 
@@ -212,8 +213,9 @@ def _header_test(item: ds.Filter) -> Callable[[dict], bool | None] | None:
         return None
     if isinstance(item, (ds.IsNull, ds.IsNotNull)):
         return lambda row: (row[column] is None) == isinstance(item, ds.IsNull)
-    compare = _COMPARISONS.get(type(item))
-    return compare and (lambda row: None if row[column] is None else compare(row[column], item.value))
+    if (compare := _COMPARISONS.get(type(item))) is None:
+        return None
+    return lambda row: None if row[column] is None else compare(row[column], item.value)
 
 
 def _runs(items: Iterable, limit: int, size: Callable) -> Iterator[Iterator]:

@@ -43,7 +43,7 @@ def window_by_window(text: str, items: list[tuple], limits: Limits) -> tuple:
 def test_the_automaton_knows_the_longest_match(items, text):
     automaton = SuffixAutomaton(items)
     expected = [
-        max(n for n in range(stop + 1) if any(text[stop - n : stop] in item for item in ["", *items]))
+        max(n for n in range(stop + 1) if text[stop - n : stop] in "|".join(items))
         for stop in range(1, len(text) + 1)
     ]
     assert [length for _, length in automaton.stream(text)] == expected
@@ -75,7 +75,8 @@ def test_removal_and_odd_rows(spark):
     item, other, clean = "one two three four", "Alpha beta, gamma delta", prose(1, 40)
     long = prose(2, 300_000)
     rows = [(1, None), (2, ""), (None, clean), (4, f"{clean} ({item})"), (4, f"{clean} ({item})")]
-    rows += [(5, f"{item} five"), (6, f"{clean} one two {other} three four"), (7, f"{long} {other}")]
+    rows += [(5, f"{item} five"), (6, f"{clean} one two {other} three four")]
+    rows += [(7, f"{long} {other}")]
     docs = with_clashes(frame(spark, rows), "n_hit", "cleaned_text", "old_text")
     kept = remove_leaks(docs, frame(spark, [(1, item), (1, item), (2, other)], ITEMS))
     assert kept.columns == docs.columns

@@ -45,7 +45,7 @@ def test_groups_equal_brute_force_in_small_tiles_without_broadcasts(spark):
     session.conf.set(BROADCAST_ROWS_SETTING, "0")
     texts = [edited(prose(n % 3, 120), n % 7, seed=n) for n in range(120)]
     texts += [numbered(5 * step, 5 * step + 100) for step in range(12)]
-    texts += [numbered(1000, 1022), numbered(1000, 1019), numbered(2000, 2021), numbered(2000, 2018)]
+    texts += [numbered(500, 522), numbered(500, 519), numbered(600, 621), numbered(600, 618)]
     texts += ["Two WORDS", "two\t\vwords\n", "É", "é", "two words more"]
     sets = {number: shingles(text, 3) for number, text in enumerate(texts)}
     expected = lowest_reachable(sets, Fraction(85, 100))
@@ -92,8 +92,8 @@ def test_parity_bitmaps_never_overstate_a_difference(n_bytes):
 
 def test_odd_rows(spark):
     text, long = prose(4, 80), prose(5, 150_000)
-    rows = [(1, None), (2, None), (3, ""), (4, " \n"), (None, text), (6, text), (6, text), (7, text)]
-    rows += [(8, long), (9, edited(long, 100, 1))]
+    rows = [(1, None), (2, None), (3, ""), (4, " \n"), (None, text), (6, text), (6, text)]
+    rows += [(7, text), (8, long), (9, edited(long, 100, 1))]
     docs = with_clashes(frame(spark, rows), "kept", "node", "n_shingles")
     groups = group_near_duplicates(docs).collect()
     assert Counter((row.doc_id, row.component_id, row.kept) for row in groups) == Counter(

@@ -41,9 +41,9 @@ def as_unigram_file(library, scores) -> bytes:
     def field(tag: bytes, content: bytes) -> bytes:
         return tag + bytes([len(content)]) + content
 
-    pieces = []
+    pieces, kinds = [], {2: library.is_unknown, 3: library.is_control, 6: library.is_byte}
     for piece, score in enumerate(scores):
-        kind = 1 + library.is_unknown(piece) + 2 * library.is_control(piece) + 5 * library.is_byte(piece)
+        kind = next((code for code, is_kind in kinds.items() if is_kind(piece)), 1)
         name = field(b"\x0a", library.id_to_piece(piece).encode())
         pieces.append(field(b"\x0a", name + struct.pack("<BfBB", 0x15, score, 0x18, kind)))
     return b"".join([*pieces, field(b"\x12", b"\x18\x01\x98\x02\x01"), field(b"\x1a", b"\x20\x00")])

@@ -66,7 +66,9 @@ def test_odd_rows(spark, model):
     assert score_quality(frame(spark, []), model).collect() == []
 
 
-@pytest.mark.parametrize("labels, score", [([], 1.0), ([(0, 1)], 1.0), ([(0, 0)], 0.0), ([(0, 0), (0, 1)], 0.5)])
+@pytest.mark.parametrize(
+    "labels, score", [([], 1.0), ([(0, 1)], 1.0), ([(0, 0)], 0.0), ([(0, 0), (0, 1)], 0.5)]
+)
 def test_degenerate_labels(spark, labels, score):
     docs = frame(spark, [(0, GOOD[0])])
     model = fit_quality(docs, frame(spark, labels, LABELS))

@@ -20,7 +20,9 @@ def test_removing_a_shard_moves_few_other_slots():
     assert sum(old not in (new, 17) for old, new in zip(before, after)) < 0.01 * len(before)
 
 
-@pytest.mark.parametrize("shards, size", [(4, 100), (0, 101), (200, 101), ({1: 0}, 101), (2, 10**9 + 7)])
+@pytest.mark.parametrize(
+    "shards, size", [(4, 100), (0, 101), (200, 101), ({1: 0}, 101), (2, 10**9 + 7)]
+)
 def test_impossible_tables_are_refused(shards, size):
     with pytest.raises(ValueError):
         fill_table(shards, size)

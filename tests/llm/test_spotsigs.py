@@ -27,7 +27,8 @@ def spots(text: str | None, method: SpotSigs) -> set:
 
 
 @pytest.mark.parametrize(
-    "method", [SpotSigs(), SpotSigs(frozenset({"the", "a", "is"}), frozenset({"of", "to"}), 2, 3, 0.5)]
+    "method",
+    [SpotSigs(), SpotSigs(frozenset({"the", "a", "is"}), frozenset({"of", "to"}), 2, 3, 0.5)],
 )
 def test_signatures_and_likeness_equal_brute_force(spark, method):
     pairs = [(prose(n, 90), edited(prose(n, 90), n, n)) for n in range(25)]

@@ -82,7 +82,8 @@ def test_a_shared_passage_stays_only_in_its_first_document(spark):
 
 def test_odd_rows(spark):
     text, other, long = prose(4, 100), prose(5, 100), prose(6, 400_000)
-    rows = [(None, text), (1, None), (2, ""), (3, text), (3, text), (3, other), (4, long), (5, long)]
+    rows = [(None, text), (1, None), (2, ""), (3, text), (3, text), (3, other)]
+    rows += [(4, long), (5, long)]
     docs = with_clashes(frame(spark, rows), "version", "spans", "removed_bytes")
     found = remove_repeated_passages(docs).collect()
     expected = [(None, ""), *rows[1:-1], (5, "")]

@@ -72,8 +72,8 @@ def test_files_are_packed_into_partitions_and_header_filters_taken(spark, archiv
     for limit, sizes in [(1, [1, 1, 1, 1]), (10**6, [4])]:
         reader = WarcReader({"path": str(archives), "partition_bytes": limit}, schema)
         assert [len(partition.value) for partition in reader.partitions()] == sizes
-    on_payload = ds.IsNotNull(("payload",))
-    assert reader.pushFilters([ds.EqualTo(("record_type",), "resource"), on_payload]) == [on_payload]
+    on_header, on_payload = ds.EqualTo(("record_type",), "resource"), ds.IsNotNull(("payload",))
+    assert reader.pushFilters([on_header, on_payload]) == [on_payload]
     assert sum(map(len, reader.read(reader.partitions()[0]))) == 4
 
 
@@ -116,7 +116,8 @@ def test_odd_pages_round_trip(spark, tmp_path, min_bytes, level):
     for page_id, _, html in rows:
         payload, original = (html or "").encode(), {1: None if min_bytes else 2, 3: 9}.get(page_id)
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
-        expected[page_id, len(payload), digest, "revisit" if original else "response", original] += 1
+        kind = "revisit" if original else "response"
+        expected[page_id, len(payload), digest, kind, original] += 1
     assert Counter(map(tuple, list_pages(session, folder).collect())) == expected
 
 
