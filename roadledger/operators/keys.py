@@ -65,7 +65,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
 
 
 def matching(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The part of ``table`` that ``rows`` refer to. A table bucketed ``on`` them is not shuffled."""
+    """The part of ``table`` that ``rows`` refer to. A table in buckets is not shuffled for it."""
     return table.join(rows.select(*on).distinct(), list(on), "left_semi")
 
 

@@ -100,7 +100,7 @@ def cover_by_overlap(leaves: DataFrame, policy: Policy) -> DataFrame:
 
 
 def _n_away(rows: DataFrame, granted: DataFrame, turn: str) -> DataFrame:
-    """Add ``n_away``: the colleagues ``granted`` a leave before ``turn`` that overlaps the row's."""
+    """Add ``n_away``: the colleagues ``granted`` an overlapping leave before ``turn``."""
     terms = "collect_list(struct(turn, tax_code, start_date, end_date))"
     away = f"""filter(granted, other -> other.turn < {turn} AND other.tax_code != tax_code
         AND greatest(other.start_date, start_date) <= least(other.end_date, end_date)).tax_code"""

@@ -44,9 +44,10 @@ def reread_damaged_files(parsed: DataFrame, path: str, schema: str, options: dic
     records = files.sortWithinPartitions("file", "place").mapInArrow(
         _frame_files, "file string, text string, is_whole boolean"
     )
-    rows = records.select("*", F.from_csv("text", schema, options).alias("row")).select("row.*", "*")
-    reread = define(rows, line="IF(is_whole, line, text)").select(parsed.columns)
-    return materialize(reread).unionByName(lookup(parsed, damaged, ["file"], "left_anti"))
+    rows = records.select("*", F.from_csv("text", schema, options).alias("row"))
+    reread = define(rows.select("row.*", "*"), line="IF(is_whole, line, text)")
+    sound = lookup(parsed, damaged, ["file"], "left_anti")
+    return materialize(reread.select(parsed.columns)).unionByName(sound)
 
 
 def frame_records(lines: Iterator[str]) -> Iterator[tuple[str, bool]]:

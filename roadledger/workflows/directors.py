@@ -111,9 +111,8 @@ def plan_dismissals(data: Dataset, policy: Policy) -> Changes:
     judged = accept_rest(refuse_repeats(requests, "CONFLICT", ["tax_code"]), "DISMISSED")
     erased = summarize(erased, ["seq"], **counts)
     outcomes = judged.select("seq", "status").join(erased, "seq", "left")
-    return Changes(replace={OUTCOMES: outcomes.fillna(0, list(counts))}).plus(
-        without_removed(data, removed)
-    )
+    log = Changes(replace={OUTCOMES: outcomes.fillna(0, list(counts))})
+    return log.plus(without_removed(data, removed))
 
 
 def replay_director_changes(

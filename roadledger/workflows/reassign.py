@@ -26,7 +26,7 @@ def reassign_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_reassignments(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Give drivers the vehicles that ``reassign_vehicles`` proposes, if their record stays valid."""
+    """Give under-licensed drivers the vehicles proposed for them, if their records are valid."""
     return publish(spark, data_dir, out_dir, plan_reassignments).read("corrections")
 
 

@@ -59,6 +59,8 @@ def slicing_spark(spark) -> SparkSession:
 @pytest.fixture(scope="session")
 def folders(tmp_path_factory) -> dict[str, str]:
     """The data sets by name: the sample tables, a hostile one, and one without any row."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", returncode=4)
     made = tmp_path_factory.mktemp("data")
     return {
         "sample": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"),

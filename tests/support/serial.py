@@ -18,7 +18,8 @@ def _claims(table: str, row: Record) -> set:
 
 
 def _covers(period: Record, day: date) -> bool:
-    return bool(period.start_date and period.end_date) and period.start_date <= day <= period.end_date
+    first, last = period.start_date, period.end_date
+    return bool(first and last) and first <= day <= last
 
 
 class SerialTables:

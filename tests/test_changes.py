@@ -103,7 +103,9 @@ def test_changed_columns_are_named_exactly(spark, tmp_path):
 
 
 def test_a_keyed_update_rechecks_parents_and_unique_values(spark, dataset, tmp_path, out_dir):
-    folder = dataset(employees=[*map(make.trucker, range(5))], vehicles=[*map(make.vehicle, range(7))])
+    folder = dataset(
+        employees=[*map(make.trucker, range(5))], vehicles=[*map(make.vehicle, range(7))]
+    )
     story = [
         (9, make.plate(5), "NOT_FOUND"),
         (0, "", "INVALID"),

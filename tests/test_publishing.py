@@ -137,7 +137,8 @@ def test_a_later_load_touches_only_the_months_with_new_keys(spark, dataset, out_
 def test_a_load_stopped_between_its_moves_is_completed_before_the_next(spark, dataset, out_dir):
     arrivals = [("A", 1), ("B", 2), ("B", 3)]
     shipments = [make.shipment(name, 1, datetime(2022, month, 1)) for name, month in arrivals]
-    records, move_to = Dataset(spark, dataset(shipments=shipments)).raw("shipments"), Location.move_to
+    records = Dataset(spark, dataset(shipments=shipments)).raw("shipments")
+    move_to = Location.move_to
 
     def move_january_only(source: Location, target: Location) -> None:
         if not source.uri.endswith("data_month=2022-01"):

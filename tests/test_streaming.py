@@ -107,7 +107,8 @@ def test_small_batches_rewrite_little_and_leave_few_folders(spark, out_dir, monk
         batch = spark.range(size, numPartitions=1).selectExpr("id", "1L AS n")
         changes = totals.upsert(output, batch).plus([Changes(append={"log": batch})])
         output.commit(compact(output, changes), "stream", step)
-        n_written.append(output.read_folders("totals", output.folders_since("totals", step)).count())
+        newest = output.folders_since("totals", step)
+        n_written.append(output.read_folders("totals", newest).count())
     assert n_written == [1000, 2, 1000, 2, 2, 2, 2, 2, 1000, 2]
     assert [len(entry["paths"]) for entry in output.tables.values()] == [2, 2]
     assert_same_rows(totals.read(output).where("n > 1"), [(0, 10), (1, 10)])
