@@ -57,7 +57,8 @@ def fold(
     ``inputs`` are SQL expressions. Rows that belong to no group, or fail the test ``only``, never
     leave the JVM. They keep the outputs that they have, or get nulls.
     """
-    takes_part = f"_slice >= 0 AND ({only or 'true'}) IS TRUE"
+    # Half of an AND would be pushed down, and the two branches could not share their shuffle.
+    takes_part = f"least(_slice >= 0, ({only or 'true'}) IS TRUE)"
     bystanders = groups.transform(lambda rows: rows.where(f"NOT ({takes_part})")).rows
     names = StructType.fromDDL(outputs).names
     groups = groups.transform(lambda rows: rows.where(takes_part).drop(*names))

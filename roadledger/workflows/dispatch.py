@@ -31,6 +31,9 @@ BATCH_SIZE = 10_000
 # A depot with fewer crews than this is dispatched in batches that are larger in proportion.
 _FULL_LOAD_CREWS = 16
 
+# So many crews are asked at first, and so many times more whenever they do not suffice.
+_CREWS_ASKED = 4
+
 _CREW = ["depot_id", "crew"]
 
 
@@ -119,6 +122,7 @@ def assign_drivers(
     Every choice narrows the next, so a depot's requests are served batch after batch, with all
     depots side by side. The costly part, testing requests against diaries, is spread over crews.
     The queue and the diaries are written once; a batch reads its own part and adds what it assigns.
+    Junior crews are asked only once the senior ones have left a request unserved.
     """
     spells = materialize(busy_spells(data, policy))
     seats = materialize(_seat_by_seniority(data["drivers"], spells, crew_size))
@@ -132,9 +136,10 @@ def assign_drivers(
         "seq", "depot_id", "start", "duration_h", "last_crew", *places
     )
     queue = materialize(queue, partition_by="batch")
-    n_batches = queue.selectExpr("coalesce(max(batch), 0) + 1").first()[0]
+    counts = (f"coalesce(max({column}), 0) + 1" for column in ("batch", "last_crew"))
+    n_batches, n_crews = queue.selectExpr(*counts).first()
 
-    served: list[DataFrame] = []
+    served, n_asked = [], _CREWS_ASKED
     for number in range(n_batches):
         batch = queue.where(f"batch = {number}")
         if number == 1:
@@ -143,12 +148,17 @@ def assign_drivers(
         nearby = lookup(entries, _spans(batch, policy), ["depot_id"], "inner").where(
             "start IS NULL OR start <= span_until AND span_start <= until"
         )
-        choices = _serve_batch(batch, nearby.select(diaries.columns), policy)
-        assigned = choices.join(seats, [*_CREW, "seat"])
+        while True:
+            choices = _serve_batch(batch, nearby.select(diaries.columns), n_asked, policy)
+            assigned = materialize(choices.join(seats, [*_CREW, "seat"]))
+            unserved = batch.join(assigned.where("delay = 0"), "seq", "left_anti")
+            if n_asked >= n_crews or unserved.where(f"last_crew >= {n_asked}").isEmpty():
+                break
+            n_asked *= _CREWS_ASKED
         # Merging like the carries of a counter keeps the tables few and seldom rewrites a row.
-        while len(served) >= (number + 1).bit_count():
-            assigned = assigned.union(served.pop())
-        served.append(materialize(assigned))
+        served.append(assigned)
+        if len(served) > (n_tables := (number + 1).bit_count()):
+            served[n_tables - 1 :] = [materialize(union_all(served[n_tables - 1 :]))]
     departure = f"{from_micros('start')} AS depart_ts"
     return union_all(served).selectExpr("seq", "tax_code", departure, "delay")
 
@@ -169,8 +179,10 @@ def _seat_by_seniority(drivers: DataFrame, spells: DataFrame, crew_size: int) ->
     )
 
 
-def _serve_batch(requests: DataFrame, diaries: DataFrame, policy: Policy) -> DataFrame:
-    """Choose a ``delay``, ``crew`` and ``seat`` for the requests that find one."""
+def _serve_batch(
+    requests: DataFrame, diaries: DataFrame, n_crews: int, policy: Policy
+) -> DataFrame:
+    """Choose a ``delay``, ``crew`` and ``seat`` for the requests that the first crews can serve."""
     bids = requests.selectExpr("*", f"explode(sequence(0, {policy.max_deferral_days})) AS delay")
     bids = define(bids, start=f"start + delay * {DAY}").selectExpr(
         "seq",
@@ -179,10 +191,10 @@ def _serve_batch(requests: DataFrame, diaries: DataFrame, policy: Policy) -> Dat
         "delay",
         "start",
         f"{rested_at('start', 'duration_h', policy)} AS until",
-        "explode(sequence(0, last_crew)) AS crew",
+        f"explode(sequence(0, least(last_crew, {n_crews - 1}))) AS crew",
     )
     ship_with_tasks(_offer_free_seats)
-    by_crew = bids.groupBy(*_CREW).cogroup(diaries.groupBy(*_CREW))
+    by_crew = bids.groupBy(*_CREW).cogroup(diaries.where(f"crew < {n_crews}").groupBy(*_CREW))
     offers = by_crew.applyInArrow(_offer_free_seats, f"{bids.schema.toDDL()}, seats binary")
 
     # The requests ahead take one seat each, so a request never looks past that many free seats.
