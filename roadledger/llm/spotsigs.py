@@ -6,6 +6,7 @@ a page rather than its frame.
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadledger.llm.buckets import unsettled, with_component
-from roadledger.llm.frames import let
+from roadledger.llm.frames import let, spare_name
 from roadledger.llm.inputs import read_table
 from roadledger.llm.stopwords import STOPWORDS
 from roadledger.operators.components import connected_components
@@ -119,6 +120,34 @@ def likeness(left: Column, right: Column) -> Column:
     return F.when(total == 0, 1.0).otherwise(jaccard)
 
 
+def compare_texts(
+    rows: DataFrame, others: Sequence[str], method: SpotSigs = SpotSigs()
+) -> DataFrame:
+    """Fingerprint ``text``, and compare it with each of the text columns ``others`` of its row.
+
+    Adds ``fingerprint``, ``n_signatures`` and ``length_partition``, and for each other column
+    ``<other>_fingerprint``, the likeness ``near_<other>``, and ``matches_<other>``.
+
+    Each row is compared on its own and whole. Null texts and those without words all have the same
+    fingerprint, are wholly like each other and unlike any other. No rows give no rows; other
+    columns pass through unless they bear an added name.
+    """
+    sets = {name: f"{spare_name(rows)}{place}" for place, name in enumerate(["text", *others])}
+    signed = rows.withColumns({sets[name]: method.signatures(F.col(name)) for name in sets})
+    own = F.col(sets["text"])
+    columns = {
+        "fingerprint": fingerprint(own),
+        "n_signatures": F.size(own),
+        "length_partition": method.partition(F.size(own)),
+    }
+    for name in others:
+        theirs = F.col(sets[name])
+        columns[f"{name}_fingerprint"] = fingerprint(theirs)
+        columns[f"near_{name}"] = likeness(own, theirs)
+        columns[f"matches_{name}"] = method.match(own, theirs)
+    return signed.withColumns(columns).drop(*sets.values())
+
+
 def fingerprint_groups(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
     """Fingerprint every document, and group those whose spot signatures match."""
     docs = read_table(spark, data_dir, "documents")

@@ -7,8 +7,16 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from roadledger.llm.spotsigs import SpotSigs, fingerprint, group_by_signatures, likeness
-from tests.llm.support import edited, frame, lowest_reachable, plan_of, prose, with_clashes
+from roadledger.llm.spotsigs import SpotSigs, compare_texts, fingerprint, group_by_signatures
+from tests.llm.support import (
+    edited,
+    frame,
+    kept_clashes,
+    lowest_reachable,
+    plan_of,
+    prose,
+    with_clashes,
+)
 
 
 def spots(text: str | None, method: SpotSigs) -> set:
@@ -33,17 +41,14 @@ def spots(text: str | None, method: SpotSigs) -> set:
 def test_signatures_and_likeness_equal_brute_force(spark, method):
     pairs = [(prose(n, 90), edited(prose(n, 90), n, n)) for n in range(25)]
     pairs += [(None, ""), ("?!", "word"), ("the of", "The, OF"), ("x y z", "x y w"), ("x the", "x")]
-    left, right = (method.signatures(F.col(side)) for side in ("left", "right"))
-    found = frame(spark, pairs, "left string, right string").select(
-        F.size(left),
-        likeness(left, right),
-        method.match(left, right),
-        fingerprint(left) == fingerprint(right),
-    )
-    for texts, row in zip(pairs, found.collect(), strict=True):
+    rows = with_clashes(frame(spark, pairs, "text string, other string"), "fingerprint", "own")
+    for texts, row in zip(pairs, compare_texts(rows, ["other"], method).collect(), strict=True):
         ours, theirs = (spots(text, method) for text in texts)
         jaccard = len(ours & theirs) / len(ours | theirs) if ours | theirs else 1.0
-        assert tuple(row) == (len(ours), jaccard, jaccard >= method.threshold, ours == theirs)
+        assert (row.n_signatures, row.near_other) == (len(ours), jaccard)
+        assert row.matches_other == (jaccard >= method.threshold)
+        assert (row.fingerprint == row.other_fingerprint) == (ours == theirs)
+        assert kept_clashes(row, "own")
 
 
 def test_a_frame_of_menus_leaves_the_fingerprint_alone(spark):
@@ -89,3 +94,4 @@ def test_odd_rows(spark):
 
 def test_no_rows(spark):
     assert group_by_signatures(frame(spark, [])).collect() == []
+    assert compare_texts(frame(spark, []), []).collect() == []
