@@ -102,29 +102,36 @@ def sketch_documents(docs: DataFrame, resemblance: Resemblance) -> DataFrame:
     return annotate(docs.select("doc_id", "text"), kernel, _SKETCH, utf8()).drop("text")
 
 
-def table_keys(nodes: DataFrame, resemblance: Resemblance) -> DataFrame:
-    """Pair up the ``halves`` of each ``node`` into its keys (``bucket``) in all tables.
+def table_keys(nodes: DataFrame, resemblance: Resemblance, crowd: int) -> DataFrame:
+    """Pair up the ``halves`` of each ``node`` into its keys in all tables.
+
+    A row stands for the keys of one left half with each of its ``rights``, and nodes with a key in
+    common meet in a ``bucket``. The keys of a left half travel in one row, unless over ``crowd``
+    nodes have that half: then every key is a bucket of its own.
 
     A half that one node alone has can collide with nothing, and halves that the same nodes have
-    are interchangeable. Dropping the first and merging the second loses no candidate and spares
-    most of the keys.
+    are interchangeable. Dropping the first and merging the second loses no candidate.
 
-    ``rank`` numbers a node's keys in order. ``earlier`` holds its halves that precede the key's
-    two, so the first key that two nodes share is the only one where these have nothing in common.
+    ``rank`` numbers a node's buckets in order. ``earlier`` holds its halves that precede the row's,
+    so the first bucket that two nodes share is the only one where these have nothing in common.
     """
     halves = nodes.selectExpr("node", "posexplode(halves) AS (place, half)")
     holders = summarize(halves, ["half"], n="count(*)", holders="bit_xor(xxhash64(node))")
-    shared = lookup(halves, holders.where("n > 1").drop("n"), ["half"], "inner")
-    is_left = f"place < {resemblance.collection_size}"
+    is_left, left = f"place < {resemblance.collection_size}", f"holders, n > {crowd} AS is_crowded"
     sides = summarize(
-        shared,
+        lookup(halves, holders.where("n > 1"), ["half"], "inner"),
         ["node"],
-        lefts=f"sort_array(collect_set(holders) FILTER (WHERE {is_left}))",
+        lefts=f"sort_array(collect_set(struct({left})) FILTER (WHERE {is_left}))",
         rights=f"sort_array(collect_set(~holders) FILTER (WHERE NOT {is_left}))",
     )
-    keys = """flatten(transform(lefts, (one, i) -> transform(rights, (other, j) -> struct(
-        xxhash64(one, other) AS bucket, slice(lefts, 1, i) || slice(rights, 1, j) AS earlier))))"""
-    ranked = sides.selectExpr("node", f"posexplode(sort_array({keys})) AS (rank, key)")
+    before = "slice(lefts.holders, 1, i)"
+    together = f"array(struct(one.holders AS bucket, rights, {before} AS earlier))"
+    apart = f"""transform(rights, (other, j) -> struct(xxhash64(one.holders, other) AS bucket,
+        array(other) AS rights, {before} || slice(rights, 1, j) AS earlier))"""
+    keys = f"flatten(transform(lefts, (one, i) -> IF(one.is_crowded, {apart}, {together})))"
+    ranked = sides.where("size(rights) > 0").selectExpr(
+        "node", f"posexplode(sort_array({keys})) AS (rank, key)"
+    )
     return ranked.select("node", "rank", "key.*")
 
 

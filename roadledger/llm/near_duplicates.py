@@ -27,7 +27,7 @@ from roadledger.session import materialize, no_rows
 
 BLOCK_ROWS = 256
 
-_OPENING_KEYS = 4
+_OPENING_BUCKETS = 4
 _QUOTA_GROWTH = 64
 _LINKS_PER_TASK = 1_000_000
 _PROPOSAL = pa.struct({"high": pa.int64(), "low": pa.int64(), "has_more": pa.bool_()})
@@ -88,13 +88,15 @@ def _link_nodes(
     docs: DataFrame, nodes: DataFrame, resemblance: Resemblance, block_rows: int
 ) -> DataFrame:
     """The ``root`` of each ``node`` that is linked to another."""
-    members = materialize(table_keys(nodes, resemblance))
+    # Up to this size, a bucket's tiles copy a member less often than splitting it by key could.
+    crowd = block_rows * resemblance.collection_size
+    members = materialize(table_keys(nodes, resemblance, crowd))
     candidates = broadcast_if_small(materialize(members.select("node").distinct()))
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), utf8().alias("text"))
     texts = materialize(texts.join(candidates, "node", "left_semi"))
     bitmaps = nodes.select("node", "n_shingles", "parity").join(candidates, "node", "left_semi")
-    # Copies agree on their lowest keys, so those few suffice for the first, partial round.
-    opening = define(members.where(f"rank < {_OPENING_KEYS}"), earlier="slice(earlier, 1, 0)")
+    # Copies agree on their lowest buckets, so those few suffice for the first, partial round.
+    opening = define(members.where(f"rank < {_OPENING_BUCKETS}"), earlier="slice(earlier, 1, 0)")
 
     roots, quota, finished = no_rows(docs.sparkSession, "node long, root long"), 1, False
     while not finished:
@@ -130,7 +132,7 @@ def _tiles(members: DataFrame, block_rows: int, diagonal_only: bool) -> DataFram
         cells = f"array({cell('own_row', 'own_column')})"
     else:
         cells = f"concat({as_target}, IF(is_outsider, {as_seeker}, array()))"
-    member = "struct(node, component, n_shingles, parity, earlier)"
+    member = "struct(node, component, n_shingles, parity, rights, earlier)"
     spread = placed.selectExpr("*", f"posexplode({cells}) AS (place, tile)")
     spread = spread.where(f"place < {rows} OR tile.tile_column != own_column")
     tiles = summarize(
@@ -161,7 +163,7 @@ def _closest_partners(
 ) -> Iterator[tuple[int, int, bool]]:
     """For each seeker, the closest targets of other components that might be alike enough.
 
-    A pair that shares an ``earlier`` table is left to that one.
+    The two must share a table key here, and are left to an ``earlier`` bucket if they met there.
     """
     # Alike sets differ in at most this share of their summed sizes; the excess absorbs rounding.
     tolerance = (1 - threshold) / (1 + threshold) + 1e-9
@@ -185,8 +187,12 @@ def _closest_partners(
             distance = np.maximum(flipped, abs(sizes - size)) / (sizes + size)
             possible = np.flatnonzero((distance <= tolerance) & (components != seeker["component"]))
             ranked = possible[np.lexsort((nodes[possible], distance[possible]))].tolist()
-            is_new = set(seeker["earlier"]).isdisjoint
-            partners = (in_range[at]["node"] for at in ranked if is_new(in_range[at]["earlier"]))
+            earlier, rights = set(seeker["earlier"]), set(seeker["rights"])
+            partners = (
+                target["node"]
+                for target in map(in_range.__getitem__, ranked)
+                if earlier.isdisjoint(target["earlier"]) and not rights.isdisjoint(target["rights"])
+            )
             closest = list(islice(partners, quota + 1))
             for partner in closest[:quota]:
                 yield max(node, partner), min(node, partner), len(closest) > quota

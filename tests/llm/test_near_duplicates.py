@@ -51,7 +51,7 @@ def test_groups_equal_brute_force_in_small_tiles_without_broadcasts(spark):
     expected = lowest_reachable(sets, Fraction(85, 100))
     assert (expected[133], expected[135]) == (132, 135)
 
-    found = group_near_duplicates(frame(session, enumerate(texts)), Resemblance(3, 0.85), 4)
+    found = group_near_duplicates(frame(session, enumerate(texts)), Resemblance(3, 0.85), 2)
     assert sorted(map(tuple, found.collect())) == [
         (number, len(sets[number]), root, number == root) for number, root in expected.items()
     ]
