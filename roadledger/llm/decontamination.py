@@ -31,6 +31,7 @@ _FINDINGS = {
     "hit_spans": "array<struct<start: int, stop: int>>",
     "item_ids": "array<string>",
     "cleaned_text": "string",
+    "still_leaks": "boolean",
 }
 _FINDINGS_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in _FINDINGS.items())
 
@@ -78,8 +79,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, limits: Limits = Limits())
     """Match each whole text against the items (``item_id``, ``text``) of ``benchmark``.
 
     Adds ``n_words``, ``n_hit``, ``longest_match`` (in words, hit or not), ``hit_spans`` (half-open
-    word ranges), the distinct ``item_ids`` with a window in the text, sorted as strings, and
-    ``cleaned_text``: the text without the hit spans, or null if there are none.
+    word ranges), the distinct ``item_ids`` with a window in the text, sorted as strings,
+    ``cleaned_text`` (without the hit spans, or null if there are none), and ``still_leaks``:
+    whether the cuts bring the halves of another window together.
 
     Every row is judged by its text alone, and null has no words. Items without words match
     nothing; those with a null id hit but are not listed. No documents give no rows, and no items
@@ -90,12 +92,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, limits: Limits = Limits())
     n_passes = (items.agg(F.sum(size)).first()[0] or 0) // limits.automaton_bytes + 1
     turn = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_passes))
 
+    # The cuts are final only with the last automaton, so the others then look at them again.
     earlier = []
-    for number in range(n_passes):
-        index = _ItemIndex(items.where(size.isNotNull() & (turn == number)).collect(), limits)
-        if number:
+    for step in range(2 * n_passes - 1):
+        part = items.where(size.isNotNull() & (turn == step % n_passes))
+        index = _ItemIndex(part.collect(), limits)
+        if step:
             docs = materialize(docs)
             earlier = [F.col(name) for name in ("longest_match", "hit_spans", "item_ids")]
+            earlier.append(F.col("still_leaks") & F.lit(step >= n_passes))
         docs = annotate(docs, index.scan_batch, _FINDINGS_SCHEMA, utf8(), *earlier)
     return docs
 
@@ -103,14 +108,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, limits: Limits = Limits())
 def remove_leaks(docs: DataFrame, benchmark: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """The documents, with the same columns, and without the spans that `find_leaks` finds.
 
-    A document goes altogether if it is beyond repair, or if the cuts bring the halves of another
-    window together. Documents without a hit, null and empty ones too, stay as they are.
+    A document goes altogether if it is beyond repair or still leaks. Documents without a hit, null
+    and empty ones too, stay as they are.
     """
     found = find_leaks(set_columns_aside(docs), benchmark, limits)
-    repaired = found.where(F.col("n_hit") <= F.col("n_words") * limits.document_coverage)
-    changes = repaired.withColumns({"old_text": F.col("text"), "text": F.col("cleaned_text")})
-    checked = find_leaks(changes, benchmark, limits).where("n_hit = 0")
-    return restore_columns(checked.withColumn("text", F.coalesce("text", "old_text")))
+    is_repairable = F.col("n_hit") <= F.col("n_words") * limits.document_coverage
+    repaired = found.where(is_repairable & ~F.col("still_leaks"))
+    return restore_columns(repaired.withColumn("text", F.coalesce("cleaned_text", "text")))
 
 
 class _ItemIndex:
@@ -137,10 +141,23 @@ class _ItemIndex:
     def scan_batch(self, texts, *earlier) -> list[tuple]:
         return list(map(self._scan, each_text(texts), *(column.to_pylist() for column in earlier)))
 
-    def _scan(self, text: bytes, longest: int = 0, known_spans=(), known_ids=()) -> tuple:
+    def _scan(self, text: bytes, known_longest=0, known_spans=(), known_ids=(), leaks=False):
         normal = text.translate(_NORMAL_FORM)
-        words, shortest = normal.split(), self._shortest
-        hits, names = [(span["start"], span["stop"]) for span in known_spans], set(known_ids)
+        words = normal.split()
+        longest, hits, names = self._match(words)
+        spans = _merge(hits + [(span["start"], span["stop"]) for span in known_spans])
+        n_hit = sum(stop - start for start, stop in spans)
+        cleaned = None
+        if spans:
+            rest = _cut(text, normal, spans)
+            _, new_hits, _ = self._match(rest.translate(_NORMAL_FORM).split())
+            cleaned, leaks = rest.decode(errors="replace"), leaks or bool(new_hits)
+        item_ids = sorted(names.union(known_ids) - {None})
+        return len(words), n_hit, max(longest, known_longest), spans, item_ids, cleaned, leaks
+
+    def _match(self, words: list[bytes]) -> tuple[int, list[tuple[int, int]], set]:
+        """The length of the longest match, the ranges of all windows, and their items."""
+        longest, hits, names, shortest = 0, [], set(), self._shortest
         for stop, (state, length) in enumerate(self._automaton.stream(words), 1):
             if length > longest:
                 longest = length
@@ -149,10 +166,7 @@ class _ItemIndex:
                     if window <= length:
                         hits.append((stop - window, stop))
                         names |= owners
-        spans = _merge(hits)
-        n_hit = sum(stop - start for start, stop in spans)
-        cleaned = _cut(text, normal, spans) if spans else None
-        return len(words), n_hit, longest, spans, sorted(names - {None}), cleaned
+        return longest, hits, names
 
 
 def _merge(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -165,9 +179,8 @@ def _merge(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return merged
 
 
-def _cut(text: bytes, normal: bytes, spans: list[tuple[int, int]]) -> str:
+def _cut(text: bytes, normal: bytes, spans: list[tuple[int, int]]) -> bytes:
     places = [word.span() for word in re.finditer(rb"[^ ]+", normal)]
     resumes = [0, *(places[stop - 1][1] for _, stop in spans)]
     pauses = [*(places[start][0] for start, _ in spans), len(text)]
-    kept = (text[start:stop] for start, stop in zip(resumes, pauses))
-    return b"".join(kept).decode(errors="replace")
+    return b"".join(text[start:stop] for start, stop in zip(resumes, pauses))

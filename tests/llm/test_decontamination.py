@@ -69,6 +69,7 @@ def test_findings_equal_brute_force(spark, limits):
         row = found[number]
         rest = words_of(text if row.cleaned_text is None else row.cleaned_text)
         assert (row.n_words, row.n_hit, row.item_ids, rest) == window_by_window(text, items, limits)
+        assert row.still_leaks == (window_by_window(row.cleaned_text, items, limits)[1] > 0)
 
 
 def test_removal_and_odd_rows(spark):
@@ -77,7 +78,7 @@ def test_removal_and_odd_rows(spark):
     rows = [(1, None), (2, ""), (None, clean), (4, f"{clean} ({item})"), (4, f"{clean} ({item})")]
     rows += [(5, f"{item} five"), (6, f"{clean} one two {other} three four")]
     rows += [(7, f"{long} {other}")]
-    docs = with_clashes(frame(spark, rows), "n_hit", "cleaned_text", "old_text")
+    docs = with_clashes(frame(spark, rows), "n_hit", "cleaned_text")
     kept = remove_leaks(docs, frame(spark, [(1, item), (1, item), (2, other)], ITEMS))
     assert kept.columns == docs.columns
     kept = kept.collect()
@@ -87,7 +88,7 @@ def test_removal_and_odd_rows(spark):
         (4, f"{clean} ()"),
         (7, f"{long} "),
     ]
-    assert all(kept_clashes(row, "n_hit", "cleaned_text", "old_text") for row in kept)
+    assert all(kept_clashes(row, "n_hit", "cleaned_text") for row in kept)
 
 
 def test_empty_tables(spark):
