@@ -7,10 +7,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadledger.llm.frames import broadcast_if_small, let
-from roadledger.llm.inputs import read_table
+from roadledger.llm.inputs import read_table, tables_signature
 from roadledger.llm.warc_source import read_warc, write_warc
 from roadledger.operators.keys import lookup, summarize
-from roadledger.session import materialize, shared_folder
+from roadledger.session import materialize
+from roadledger.sources.output import Changes, Output
 
 PAGE_ID_FIELD = "Page-ID"
 
@@ -26,10 +27,21 @@ _HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nConte
 def archive_pages(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, min_bytes: int = 0
 ) -> DataFrame:
-    """Write all pages to WARC files without repeating a payload, and list what reads back."""
-    folder = out_dir or f"{shared_folder(spark)}/archive-{uuid.uuid4().hex}"
-    write_warc(page_records(read_table(spark, data_dir, "pages"), min_bytes), folder)
-    return list_pages(spark, folder)
+    """Write all pages to WARC files without repeating a payload, and list what reads back.
+
+    The files go to a new folder under ``<out_dir>/warc``. The list is published as
+    ``archived_pages``, where it also names that ``folder``. A rerun on the same pages writes nothing.
+    """
+    output = Output(spark, out_dir)
+
+    def plan() -> Changes:
+        folder = (output.folder / f"warc/{uuid.uuid4().hex}").uri
+        write_warc(page_records(read_table(spark, data_dir, "pages"), min_bytes), folder)
+        listed = list_pages(spark, folder).withColumn("folder", F.lit(folder))
+        return Changes(replace={"archived_pages": listed})
+
+    output.commit_once(plan, f"{tables_signature(spark, data_dir, 'pages')} from {min_bytes} bytes")
+    return output.read("archived_pages").drop("folder")
 
 
 def page_records(

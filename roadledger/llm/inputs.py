@@ -4,6 +4,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadledger.sources.files import Location
+
 VOCABULARY_FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 
@@ -12,6 +14,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def tables_signature(spark: SparkSession, data_dir: str, *names: str) -> str:
+    """A text that stays the same as long as the files of these tables do."""
+    return str([Location(spark, f"{data_dir}/{name}.parquet").signature() for name in names])
+
+
 def vocabulary_path(name: str) -> str:
     """Where the vocabulary file ``name`` is. A relative path starts at ``$TOKENIZER_DIR``."""
     return os.path.join(os.environ.get(VOCABULARY_FOLDER_VARIABLE, ""), name)

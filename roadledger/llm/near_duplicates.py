@@ -1,8 +1,8 @@
 """Grouping near-duplicate documents: candidates by tensored MinHash, links by full sets.
 
-Documents with equal sets become one node first. The other copies are linked in rounds, so that a
-bucket is never expanded into all its pairs. In a round, each node proposes a few partners from
-other components, the proposals are confirmed on the texts, and the components merge. The rounds
+Documents with equal sets become one node first. The other copies are linked in passes, so that a
+bucket is never expanded into all its pairs. In a pass, each node proposes a few partners from
+other components, the proposals are confirmed on the texts, and the components merge. The passes
 end when every node has proposed all the partners that its parity bitmap does not rule out.
 """
 
@@ -95,7 +95,7 @@ def _link_nodes(
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), utf8().alias("text"))
     texts = materialize(texts.join(candidates, "node", "left_semi"))
     bitmaps = nodes.select("node", "n_shingles", "parity").join(candidates, "node", "left_semi")
-    # Copies agree on their lowest buckets, so those few suffice for the first, partial round.
+    # Copies agree on their lowest buckets, so those few suffice for the first, partial pass.
     opening = define(members.where(f"rank < {_OPENING_BUCKETS}"), earlier="slice(earlier, 1, 0)")
 
     roots, quota, finished = no_rows(docs.sparkSession, "node long, root long"), 1, False
