@@ -12,15 +12,12 @@ from pyspark.sql import functions as F
 from roadledger.llm.boilerplate import remove_boilerplate
 from roadledger.llm.decontamination import remove_leaks
 from roadledger.llm.frames import restore_columns, set_columns_aside
-from roadledger.llm.inputs import read_table
+from roadledger.llm.inputs import read_table, tables_signature
 from roadledger.llm.near_duplicates import drop_near_duplicates
 from roadledger.llm.pieces import encode_pieces, load_model
 from roadledger.llm.quality import fit_quality, score_quality
-from roadledger.sources.files import Location
 from roadledger.sources.output import Changes, Output
 
-_TABLES = ("documents", "labels", "benchmark")
-
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the classifier rejects, once it has learnt the folder's labelled documents."""
@@ -66,7 +63,7 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     one, and its scratch tables are then cleared. A stopped run goes on after its last stage.
     """
     output, docs = Output(spark, out_dir), read_table(spark, sf_dir, "documents")
-    inputs = str([Location(spark, f"{sf_dir}/{name}.parquet").signature() for name in _TABLES])
+    inputs = tables_signature(spark, sf_dir, "documents", "labels", "benchmark")
     for step, (name, stage) in enumerate(STAGES):
         output.commit_once(lambda: Changes({name: stage(spark, docs, sf_dir)}), inputs, step)
         docs = output.read(name)
