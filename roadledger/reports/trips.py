@@ -1,6 +1,7 @@
 """Reports on the timing of logged trips."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadledger.functions.formulas import estimated_hours, estimated_stops, rested_at
 from roadledger.functions.times import (
@@ -50,14 +51,16 @@ def driver_double_bookings(
 
     Trips meet only in the calendar cells that the earlier one keeps busy.
     """
-    trips = Dataset(spark, data_dir)["trips"].where("duration_h >= 0")
-    trips = define(trips, start=micros("depart_ts"))
+    data = Dataset(spark, data_dir)
+    trips = define(data["trips"].where("duration_h >= 0"), start=micros("depart_ts"))
     trips = define(
         trips,
         first_day=floor_div("start", DAY),
         last_day=floor_div(rested_at("start", "duration_h", policy), DAY),
     )
-    busy = trips.selectExpr(
+    # No trip needs cells beyond the last departure, however long it lasts.
+    final_day = data.raw("trips").selectExpr(floor_div(micros("max(depart_ts)"), DAY)).scalar()
+    busy = trips.withColumn("last_day", F.least("last_day", final_day)).selectExpr(
         "tax_code",
         "depart_ts AS first_ts",
         "start",

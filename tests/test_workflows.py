@@ -11,6 +11,7 @@ import pytest
 from roadledger import Dataset, Output, Policy
 from roadledger.operators.fold import fold
 from roadledger.policy import HOUSE_RULES
+from roadledger.reports.trips import driver_double_bookings, trips_while_unavailable
 from roadledger.sources.deliveries import split_by_arrival
 from roadledger.sources.schema import TABLES
 from roadledger.workflows.booking import book_trips, screen_bookings
@@ -361,6 +362,7 @@ def test_a_slot_follows_the_exact_end_of_a_very_long_trip(spark, dataset):
             *(make.trip(number, duration_h=hours[number]) for number in hours),
             *(make.trip(number, MORNING + timedelta(1)) for number in hours),
         ],
+        leaves=[{"tax_code": make.code(2), "start_date": date.max, "end_date": date.max}],
         requests=[make.booking(MORNING + timedelta(9), depot_id) for depot_id in hours],
     )
     wait = f"(slot_ts - TIMESTAMP_NTZ '{MORNING}') DIV INTERVAL 1 HOUR"
@@ -368,6 +370,8 @@ def test_a_slot_follows_the_exact_end_of_a_very_long_trip(spark, dataset):
         book_trips(spark, folder).selectExpr("status", wait),
         [("BOOKED", 200_000_008), ("NO_CANDIDATE", None)],
     )
+    assert [row.clash for row in driver_double_bookings(spark, folder).collect()] == ["DRIVING"] * 2
+    assert trips_while_unavailable(spark, folder).count() == 1
 
 
 @pytest.mark.runs("merge_vehicle_changes")
