@@ -40,8 +40,8 @@ def remove_repeated_passages(
 
     Adds ``removed_spans`` (half-open byte ranges of the old text) and ``removed_bytes``. Chunks
     are ordered by ``doc_id``, null last, and then by position; the first of a digest always stays.
-    Every repeat of ``min_repeat + 2 * max_chunk + GEAR_WINDOW`` bytes is found, except where it
-    is one short phrase over and over.
+    Every repeat of ``min_repeat + 2 * max_chunk + GEAR_WINDOW`` bytes is found, not counting a
+    start that is one short phrase over and over.
 
     Null and empty texts stay as they are, and long ones are chunked whole. Repeated rows are one
     document, and each gets its result. Different texts under one id are ordered by their hash.
@@ -130,13 +130,21 @@ def _chunk_starts(data: np.ndarray, begins: np.ndarray, ends: np.ndarray, width:
     lowest = _sliding(np.minimum, cost, width)
     best_window = _sliding(np.maximum, np.pad(lowest, width - 1, constant_values=-1), width)
     cuts = np.flatnonzero((best_window == cost) & (cost >= 0))
-    # Periodic text ties at every period; it becomes one chunk instead of countless tiny ones.
-    cuts = cuts[(np.diff(cost[cuts], prepend=-1) != 0) | (np.diff(cuts, prepend=0) >= width)]
+    cuts = _thin_ties(cuts, cost[cuts], width)
     starts = np.zeros(len(data), bool)
     starts[cuts] = starts[begins[begins < ends]] = True
     return np.flatnonzero(starts)
 
 
+def _thin_ties(cuts: np.ndarray, costs: np.ndarray, width: int) -> np.ndarray:
+    """Periodic text ties at every period. Keep as few of those cuts as ``width`` allows."""
+    periods, places = np.diff(cuts, prepend=0), np.arange(len(cuts))
+    is_tied = (np.diff(costs, prepend=-1) == 0) & (periods < width)
+    since_first = places - np.maximum.accumulate(np.where(is_tied, 0, places))
+    is_inner = is_tied & np.roll(is_tied, -1)
+    return cuts[~is_inner | (since_first % np.maximum(width // periods, 1) == 0)]
+
+
 def _sliding(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     """The minimum or maximum of every ``width`` consecutive values."""
     covered = 1

@@ -41,10 +41,10 @@ def test_chunks_tile_the_text_and_resist_an_insertion(spark):
     texts = [text, f"{text[:900]} inserted {text[900:]}", unspaced, "ab " * 500]
     before, after, dense, periodic = chunked = chunks_of(spark, texts)
     assert ["".join(chunk.decode() for chunk in chunks) for chunks in chunked] == texts
-    assert max(map(len, before + dense)) <= MAX_CHUNK
+    assert max(map(len, before + dense + periodic)) <= MAX_CHUNK
     assert len(set(map(len, before))) > 10
     assert len(set(before) - set(after)) <= 4
-    assert len(periodic) < 10
+    assert len(periodic) < 40 and len(set(periodic)) < 10
 
 
 def test_removal_equals_a_serial_pass_over_the_chunks(spark):
@@ -95,3 +95,8 @@ def test_odd_rows(spark):
 def test_tables_without_text(spark, rows):
     found = remove_repeated_passages(frame(spark, rows)).collect()
     assert [tuple(row) for row in found] == [(*row, [], 0) for row in rows]
+
+
+def test_one_word_over_and_over_is_a_repeat_too(spark):
+    found = by_id(remove_repeated_passages(frame(spark, [(1, "buy " * 900), (2, "buy " * 60)])))
+    assert all(0 < row.removed_bytes and len(row.text) < 3 * MAX_CHUNK for row in found.values())
