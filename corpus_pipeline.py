@@ -18,6 +18,9 @@ from roadledger.llm.pieces import encode_pieces, load_model
 from roadledger.llm.quality import fit_quality, score_quality
 from roadledger.sources.output import Changes, Output
 
+# A document that is more than half made of widespread lines is taken for a copy.
+FRAME_SHARE = 0.5
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the classifier rejects, once it has learnt the folder's labelled documents."""
@@ -26,8 +29,12 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that many sources share, and the documents that had nothing else."""
-    stripped = remove_boilerplate(set_columns_aside(docs, "doc_id", "source"))
+    """Remove the lines that frame the content of many sources, and documents with nothing else.
+
+    An article that many sources copy frames nothing. It stays, for the next stage to keep one copy.
+    """
+    rows = set_columns_aside(docs, "doc_id", "source")
+    stripped = remove_boilerplate(rows, frame_share=FRAME_SHARE)
     has_content = (F.col("n_removed") == 0) | F.col("text").rlike(r"\S")
     return _recount(restore_columns(stripped.where(has_content)))
 

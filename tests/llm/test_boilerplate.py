@@ -30,6 +30,27 @@ def test_coarse_sketches_still_decide_exactly(spark, broadcast_rows):
     assert remaining == {f"on {n} sites": n for n in spreads if n < 200}
 
 
+def test_copied_articles_keep_their_body_and_lose_their_frame(spark):
+    article = "The first line of an article.\nIts second line."
+    cases = [
+        (1, "menu\nown", "a", "own"),
+        (1, "menu\nown", "a", "own"),
+        (None, "menu\nother words", "b", "other words"),
+        (3, "menu", "c", ""),
+        (4, article, "a", article),
+        (5, f"menu\n{article}", "b", article),
+        (6, f"{article}\nA remark.", "c", f"{article}\nA remark."),
+        (7, None, None, None),
+        (8, "", "a", ""),
+    ]
+    docs = with_clashes(frame(spark, [case[:3] for case in cases], SOURCED), "text_bytes")
+    found = remove_boilerplate(docs, 2, frame_share=0.5).collect()
+    assert Counter((row.doc_id, row.text) for row in found) == Counter(
+        (case[0], case[3]) for case in cases
+    )
+    assert all(kept_clashes(row, "text_bytes") for row in found)
+
+
 def test_odd_rows(spark):
     cases = [
         (1, None, "a", None, 0, 0),

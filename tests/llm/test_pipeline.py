@@ -38,6 +38,14 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert all(row.round_trips and row.n_chars == len(row.text) for row in found.values())
 
 
+def test_one_copy_of_an_article_on_many_sites_stays(spark):
+    article = f"{prose(100, 150)}\n{prose(101, 150)}"
+    bodies = {key: prose(key, 300) for key in range(12)} | dict.fromkeys(range(12, 30), article)
+    rows = [(key, f"{BANNER}\n{body}", "en", f"site{key}", 0) for key, body in bodies.items()]
+    found = by_id(decode_pieces(through_stages(spark, frame(spark, rows, COLUMNS)), load_model()))
+    assert {key: row.text for key, row in found.items()} == {key: bodies[key] for key in range(13)}
+
+
 def test_odd_rows(spark):
     text, long = prose(1, 200), prose(2, 20_000)
     rows = [(1, None, None, None, None), (2, "", "en", "a", 0), (None, prose(3, 200), "en", "a", 1)]
