@@ -1,6 +1,9 @@
 """Finding the candidate buckets in which something is left to compare."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from roadledger.operators.keys import define, lookup, summarize
 
@@ -17,13 +20,29 @@ def unsettled(members: DataFrame) -> DataFrame:
     largest component. Only a pair with an outsider can join two components, so the members of a
     large group of copies, once linked, are never compared with each other.
     """
+    found = lookup(members, bucket_sizes(members).where("n_outsiders > 0"), ["bucket"], "inner")
+    return define(found, is_outsider="component != largest").drop("largest")
+
+
+def bucket_sizes(members: DataFrame) -> DataFrame:
+    """Per ``bucket``: ``n_members``, its ``largest`` component, and ``n_outsiders`` beyond that."""
     parts = summarize(members, ["bucket", "component"], n="count(*)")
-    buckets = summarize(
+    return summarize(
         parts,
         ["bucket"],
         n_members="sum(n)",
         n_outsiders="sum(n) - max(n)",
         largest="max(struct(n, component)).component",
     )
-    found = lookup(members, buckets.where("n_outsiders > 0"), ["bucket"], "inner")
-    return define(found, is_outsider="component != largest").drop("largest")
+
+
+def rank_by_rarity(elements: DataFrame, set_key: Sequence[str]) -> DataFrame:
+    """Of a row per set and ``element``, those whose element is in several sets.
+
+    Adds ``unseen``: how many elements are left, this one included, when the set is read from its
+    rarest element on. It bounds what two sets have in common if this is the first that they share.
+    """
+    shared = summarize(elements, ["element"], n_sets="count(*)").where("n_sets > 1")
+    commonest_first = Window.partitionBy(*set_key).orderBy(F.desc("n_sets"), "element")
+    found = lookup(elements, shared, ["element"], "inner")
+    return found.withColumn("unseen", F.row_number().over(commonest_first)).drop("n_sets")

@@ -59,7 +59,7 @@ class Resemblance:
 
     def sketch(self, text: bytes) -> tuple:
         """The columns that `sketch_documents` describes, for one text."""
-        hashes = self._shingle_hashes(text)
+        hashes = self.shingle_hashes(text)
         if not len(hashes):
             return 0, None, None, None
         blocks = np.split(hashes, range(_SHINGLES_AT_ONCE, len(hashes), _SHINGLES_AT_ONCE))
@@ -67,6 +67,14 @@ class Resemblance:
         halves = _combine(minhashes.reshape(self.hashes_per_half, -1)).view(np.int64)
         return len(hashes), xxh3_128_digest(hashes.tobytes()), halves, _parity_bitmap(hashes)
 
+    def shingle_hashes(self, text: bytes) -> np.ndarray:
+        """The text's set, as sorted 64-bit hashes."""
+        words = np.fromiter(map(xxh3_64_intdigest, text.lower().split()), np.uint64)
+        if not len(words):
+            return words
+        hashes = np.sort(_combine(self._shifted(words)))
+        return hashes[np.append(True, hashes[1:] != hashes[:-1])]
+
     @cached_property
     def _permutations(self) -> np.ndarray:
         """A column of odd multipliers, each of which permutes the 64-bit numbers."""
@@ -81,13 +89,6 @@ class Resemblance:
     def _shingles(self, text: bytes) -> set[tuple[bytes, ...]]:
         return set(zip(*self._shifted(text.lower().split())))
 
-    def _shingle_hashes(self, text: bytes) -> np.ndarray:
-        words = np.fromiter(map(xxh3_64_intdigest, text.lower().split()), np.uint64)
-        if not len(words):
-            return words
-        hashes = np.sort(_combine(self._shifted(words)))
-        return hashes[np.append(True, hashes[1:] != hashes[:-1])]
-
 
 def sketch_documents(docs: DataFrame, resemblance: Resemblance) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles`` and, unless its set is empty, three digests of the set.

@@ -4,6 +4,7 @@ Documents with equal sets become one node first. The other copies are linked in
 bucket is never expanded into all its pairs. In a pass, each node proposes a few partners from
 other components, the proposals are confirmed on the texts, and the components merge. The passes
 end when every node has proposed all the partners that its parity bitmap does not rule out.
+A bucket that the first pass leaves full of unlinked nodes is regrouped by their rarest shingles.
 """
 
 import math
@@ -17,10 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadledger.llm.batches import annotate, each_text, utf8
-from roadledger.llm.buckets import unsettled, with_component
+from roadledger.llm.buckets import bucket_sizes, unsettled, with_component
 from roadledger.llm.frames import broadcast_if_small, restore_columns, set_columns_aside
 from roadledger.llm.inputs import read_table
 from roadledger.llm.minhash import Resemblance, fold_parity, sketch_documents, table_keys
+from roadledger.llm.rare_shingles import rare_shingle_buckets
 from roadledger.operators.components import connected_components
 from roadledger.operators.keys import define, lookup, summarize
 from roadledger.session import materialize, no_rows
@@ -29,6 +31,8 @@ BLOCK_ROWS = 256
 
 _OPENING_BUCKETS = 4
 _QUOTA_GROWTH = 64
+# With more blocks of outsiders, tiling a bucket costs more than ranking its members' shingles.
+_JAMMED_BLOCKS = 4
 _LINKS_PER_TASK = 1_000_000
 _PROPOSAL = pa.struct({"high": pa.int64(), "low": pa.int64(), "has_more": pa.bool_()})
 
@@ -105,13 +109,43 @@ def _link_nodes(
         contested = lookup(unsettled(entrants), bitmaps, ["node"], "inner")
         tiles = _tiles(contested, block_rows, diagonal_only=is_opening)
         proposals = materialize(_propose(tiles, resemblance.threshold, quota))
-        known = roots.where("node > root").toDF("high", "low")
-        roots = _components(_confirm(proposals, texts, resemblance).union(known))
+        roots = _merge(roots, _confirm(proposals, texts, resemblance))
+        if is_opening:
+            members, roots = _clear_jams(members, roots, texts, resemblance, block_rows)
         finished = not is_opening and proposals.where("has_more").count() == 0
         quota *= _QUOTA_GROWTH
     return roots
 
 
+def _clear_jams(
+    members: DataFrame,
+    roots: DataFrame,
+    texts: DataFrame,
+    resemblance: Resemblance,
+    block_rows: int,
+) -> tuple[DataFrame, DataFrame]:
+    """Replace the buckets with too many outsiders by buckets of rare shingles, losing no link.
+
+    Where one of those is large too, its members are first tried against its smallest set, which
+    links up the pages that are little but their template. Returns the new members and roots.
+    """
+    sizes = bucket_sizes(with_component(members, roots))
+    jams = materialize(sizes.where(f"n_outsiders > {_JAMMED_BLOCKS * block_rows}").select("bucket"))
+    if jams.isEmpty():
+        return members, roots
+    jams = broadcast_if_small(jams)
+    stuck = members.join(jams, "bucket", "left_semi").select("node").distinct()
+    rare = materialize(rare_shingle_buckets(texts.join(stuck, "node", "left_semi"), resemblance))
+    stars = rare.where(f"n_holders > {block_rows} AND node != smallest").selectExpr(
+        "greatest(node, smallest) AS high", "least(node, smallest) AS low"
+    )
+    regrouped = define(rare, rank="0", rights="array(0L)", earlier="CAST(array() AS array<long>)")
+    return (
+        members.join(jams, "bucket", "left_anti").unionByName(regrouped.select(members.columns)),
+        _merge(roots, _confirm(stars.distinct(), texts, resemblance)),
+    )
+
+
 def _tiles(members: DataFrame, block_rows: int, diagonal_only: bool) -> DataFrame:
     """Cut buckets into tiles: a block of outsiders (``seekers``) and one of members (``targets``).
 
@@ -208,9 +242,12 @@ def _confirm(pairs: DataFrame, texts: DataFrame, resemblance: Resemblance) -> Da
     return judged.where("alike").select("high", "low")
 
 
-def _components(links: DataFrame) -> DataFrame:
-    """Each task first reduces a bounded share of the links to stars, which saves global passes."""
-    links = materialize(links)
+def _merge(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """The roots once ``links`` are added.
+
+    Each task first reduces a bounded share of all links to stars, which saves global passes.
+    """
+    links = materialize(links.union(roots.where("node > root").toDF("high", "low")))
     shares = links.repartition(max(1, math.ceil(links.count() / _LINKS_PER_TASK)))
     return materialize(connected_components(shares.mapInArrow(_stars, "high long, low long")))
 

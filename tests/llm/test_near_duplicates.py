@@ -72,6 +72,21 @@ def test_a_dominant_group_is_linked_without_its_pairs(spark, monkeypatch):
     assert sum(confirmed) < 600 * 25
 
 
+def test_pages_of_one_template_are_not_compared_with_each_other(spark, monkeypatch):
+    compared, propose = [], near_duplicates._propose
+
+    def counting(tiles, *others):
+        compared.append(tiles.selectExpr("sum(size(seekers) * size(targets))").first()[0] or 0)
+        return propose(tiles, *others)
+
+    monkeypatch.setattr(near_duplicates, "_propose", counting)
+    texts = [f"{numbered(0, 90)} {numbered(100 * n, 100 * n + 12)}" for n in range(1, 601)]
+    texts += [f"{text} more" for text in texts[:5]]
+    found = group_near_duplicates(frame(spark, enumerate(texts)), Resemblance(3, 0.85), 8).collect()
+    assert {row.doc_id: row.component_id for row in found} == {n: n % 600 for n in range(605)}
+    assert sum(compared) < 605 * 100
+
+
 def test_tensoring_needs_few_minhashes_and_finds_pairs_at_the_threshold():
     method = Resemblance(shingle_words=1, threshold=0.8)
     size = method.collection_size
