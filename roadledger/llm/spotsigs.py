@@ -10,10 +10,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadledger.llm.buckets import unsettled, with_component
+from roadledger.llm.buckets import rank_by_rarity, unsettled, with_component
 from roadledger.llm.frames import let, spare_name
 from roadledger.llm.inputs import read_table
 from roadledger.llm.stopwords import STOPWORDS
@@ -183,14 +183,20 @@ def group_by_signatures(docs: DataFrame, method: SpotSigs = SpotSigs()) -> DataF
 def _link_sets(sets: DataFrame, method: SpotSigs) -> DataFrame:
     """The ``root`` of each ``node`` that matches another.
 
-    Comparing every entry with the most typical one of its list links up the groups of copies in
-    linear time. Only entries that this leaves apart are then compared with the rest of their list.
+    An entry that could not even match the smallest set of its list is dropped, which disposes of
+    pages that share no more than a template. Comparing the others with the most typical one of
+    their list links up the groups of copies in linear time. Only entries that this leaves apart
+    are then compared with the rest of their list.
     """
     entries = materialize(_index_entries(sets, method))
-    leaders = summarize(entries, ["bucket"], other="max(struct(unseen / size, node)).node")
-    stars = materialize(_matches(lookup(entries, leaders, ["bucket"], "inner"), sets, method))
-
-    remaining = materialize(unsettled(with_component(entries, connected_components(stars))))
+    leader = "max(struct(unseen / size, node)).node"
+    lists = summarize(entries, ["bucket"], other=leader, least_size="min(size)")
+    can_match = method.suffices(F.col("unseen"), F.col("size"), F.col("least_size"))
+    entries = materialize(lookup(entries, lists, ["bucket"], "inner").where(can_match))
+    stars = materialize(_matches(entries, sets, method))
+
+    entries = with_component(entries.drop("other", "least_size"), connected_components(stars))
+    remaining = materialize(unsettled(entries))
     others = remaining.selectExpr("bucket", "node AS other", "struct(*) AS theirs")
     pairs = lookup(remaining.where("is_outsider"), others, ["bucket"], "inner")
     at_most = F.least("unseen", "theirs.unseen")
@@ -206,16 +212,12 @@ def _index_entries(sets: DataFrame, method: SpotSigs) -> DataFrame:
     A set is read from its rarest signature on, and listed only while the ``unseen`` rest could
     still make a match. It is listed in its own partition and in the next.
     """
-    spots = sets.selectExpr("node", "fingerprint", "size", "explode(signatures) AS signature")
-    shared = summarize(spots, ["signature"], n_sets="count(*)").where("n_sets > 1")
-    commonest_first = Window.partitionBy("fingerprint").orderBy(F.desc("n_sets"), "signature")
-    ranked = lookup(spots, shared, ["signature"], "inner").withColumn(
-        "unseen", F.row_number().over(commonest_first)
-    )
+    spots = sets.selectExpr("node", "fingerprint", "size", "explode(signatures) AS element")
+    ranked = rank_by_rarity(spots, ["fingerprint"])
     listed = ranked.where(method.suffices(F.col("unseen"), F.col("size"), F.col("unseen")))
     buckets = let(
         method.partition(F.col("size")),
-        lambda own: F.array(F.xxhash64("signature", own), F.xxhash64("signature", own + 1)),
+        lambda own: F.array(F.xxhash64("element", own), F.xxhash64("element", own + 1)),
     )
     return listed.select("node", "size", "unseen", F.explode(buckets).alias("bucket"))
 

@@ -7,6 +7,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
+from roadledger.llm import spotsigs
 from roadledger.llm.spotsigs import SpotSigs, compare_texts, fingerprint, group_by_signatures
 from tests.llm.support import (
     edited,
@@ -82,6 +83,21 @@ def test_groups_equal_brute_force(spark):
     assert 4 < len(set(expected.values())) < 60
 
 
+def test_pages_of_one_template_are_not_paired(spark, monkeypatch):
+    paired, matches = [], spotsigs._matches
+
+    def counting(pairs, *others):
+        paired.append(pairs.count())
+        return matches(pairs, *others)
+
+    monkeypatch.setattr(spotsigs, "_matches", counting)
+    template = " ".join(f"the same{n} words" for n in range(85))
+    texts = [template + "".join(f" the own{n} page{page}" for n in range(15)) for page in range(300)]
+    found = group_by_signatures(frame(spark, enumerate([*texts, f"{texts[0]} and more"]))).collect()
+    assert {row.doc_id: row.group_id for row in found} == {n: n % 300 for n in range(301)}
+    assert sum(paired) < 300
+
+
 def test_odd_rows(spark):
     text, long = prose(2, 80), prose(3, 100_000)
     rows = [(1, None), (2, ""), (None, text), (4, text), (4, text), (5, text), (6, long)]
