@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from roadledger.llm.boilerplate import remove_boilerplate
 from roadledger.llm.decontamination import remove_leaks
-from roadledger.llm.frames import restore_columns, set_columns_aside
+from roadledger.llm.frames import original_text, restore_columns, set_columns_aside
 from roadledger.llm.inputs import read_table, tables_signature
 from roadledger.llm.near_duplicates import drop_near_duplicates
 from roadledger.llm.pieces import encode_pieces, load_model
@@ -20,6 +20,8 @@ from roadledger.sources.output import Changes, Output
 
 # A document that is more than half made of widespread lines is taken for a copy.
 FRAME_SHARE = 0.5
+# From this length on, a text is too long to be just a banner or a menu.
+ARTICLE_CHARS = 500
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,14 +31,17 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that frame the content of many sources, and documents with nothing else.
+    """Remove the lines that frame the content of many sources, and short texts with nothing else.
 
     An article that many sources copy frames nothing. It stays, for the next stage to keep one copy.
+    Edited copies can make its lines look like a frame, so a long text is never emptied either.
     """
     rows = set_columns_aside(docs, "doc_id", "source")
     stripped = remove_boilerplate(rows, frame_share=FRAME_SHARE)
     has_content = (F.col("n_removed") == 0) | F.col("text").rlike(r"\S")
-    return _recount(restore_columns(stripped.where(has_content)))
+    kept = stripped.where(has_content | (F.length(original_text()) >= ARTICLE_CHARS))
+    text = F.when(has_content, F.col("text")).otherwise(original_text())
+    return _recount(restore_columns(kept.withColumn("text", text)))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -46,6 +46,16 @@ def test_one_copy_of_an_article_on_many_sites_stays(spark):
     assert {key: row.text for key, row in found.items()} == {key: bodies[key] for key in range(13)}
 
 
+def test_an_article_outlives_its_edited_copies(spark):
+    lines = prose(100, 100), prose(101, 100)
+    texts = [f"{BANNER}\n{lines[key % 2]}\n{prose(key, 200)}" for key in range(20)]
+    texts += ["\n".join(lines), BANNER]
+    rows = [(key, text, "en", f"site{key}", len(text)) for key, text in enumerate(texts)]
+    found = by_id(corpus_pipeline.strip_boilerplate(spark, frame(spark, rows, COLUMNS), ""))
+    expected = {key: prose(key, 200) for key in range(20)} | {20: texts[20]}
+    assert {key: row.text for key, row in found.items()} == expected
+
+
 def test_odd_rows(spark):
     text, long = prose(1, 200), prose(2, 20_000)
     rows = [(1, None, None, None, None), (2, "", "en", "a", 0), (None, prose(3, 200), "en", "a", 1)]
