@@ -10,7 +10,7 @@ VOCABULARY_FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The whole table ``documents``, ``labels``, ``benchmark`` or ``pages`` of a data folder."""
+    """A whole table of a data folder, such as ``documents`` or ``conversations``."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
