@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadledger.llm.batches import annotate, each_text, utf8
+from roadledger.llm.batches import annotate, utf8
 from roadledger.llm.best_fit import PackingPlan
 from roadledger.llm.inputs import read_table
 from roadledger.llm.token_ids import ID_TYPE, VOCABULARY, TokenIds
@@ -55,7 +55,7 @@ def cut_documents(
         return [(at, at * capacity, len(part) // width, part) for at, part in enumerate(parts)]
 
     def kernel(texts: pa.Array) -> list[tuple]:
-        return [(cut(ids + ending),) for ids in tokenizer.encode(each_text(texts))]
+        return [(cut(ids + ending),) for ids in tokenizer.encode(texts)]
 
     encoded = annotate(docs.select("doc_id", "text"), kernel, _PIECES, utf8())
     return encoded.select("doc_id", F.inline("pieces"))
