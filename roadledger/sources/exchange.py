@@ -3,23 +3,20 @@
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadledger.operators.keys import define
 from roadledger.session import materialize
 from roadledger.sources.dataset import Dataset, submitted_table
 from roadledger.sources.formats import FORMAT_OPTIONS, blanks_to_null
 from roadledger.sources.output import Changes
-from roadledger.sources.quoting import reread_damaged_files
+from roadledger.sources.quoting import csv_records
 from roadledger.sources.schema import TABLES
 
 
 def export_table(rows: DataFrame, path: str, file_format: str) -> None:
-    """Write ``rows`` to the new folder ``path`` as UTF-8 text, with times free of any zone.
-
-    A CSV file with line breaks in its values cannot be split, so the files are kept moderate.
-    """
-    writer = rows.write.options(**FORMAT_OPTIONS[file_format], maxRecordsPerFile=2_000_000)
-    writer.save(path, format=file_format)
+    """Write ``rows`` to the new folder ``path`` as UTF-8 text, with times free of any zone."""
+    rows.write.options(**FORMAT_OPTIONS[file_format]).save(path, format=file_format)
 
 
 def import_table(
@@ -32,11 +29,15 @@ def import_table(
     """
     schema = f"{TABLES[table].ddl}, line string"
     options = FORMAT_OPTIONS[file_format] | {"columnNameOfCorruptRecord": "line"}
-    parsed = spark.read.schema(schema).options(**options).load(path, format=file_format)
-    # Spark finds faults only in the columns that a query reads, so all are parsed once up front.
-    parsed = materialize(define(parsed, file="_metadata.file_path"))
     if file_format == "csv":
-        parsed = reread_damaged_files(parsed, path, schema, options)
+        records = csv_records(spark, path)
+        parsed = records.select("*", F.inline(F.array(F.from_csv("text", schema, options))))
+        parsed = define(parsed, line="IF(is_whole, line, text)").drop("text")
+    else:
+        parsed = spark.read.schema(schema).options(**options).load(path, format=file_format)
+        parsed = define(parsed, file="_metadata.file_path")
+    # Spark finds faults only in the columns that a query reads, so all are parsed once up front.
+    parsed = materialize(parsed)
     unreadable = parsed.where("line IS NOT NULL").select("file", "line")
     return blanks_to_null(parsed.where("line IS NULL"), table), unreadable
 

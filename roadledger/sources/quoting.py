@@ -1,92 +1,105 @@
-"""Recovering the records of CSV files in which a quote is left open.
+"""Cutting CSV files into records in parallel, although quoted values may span lines.
 
-A quoted value may span lines, so Spark takes everything up to the next quote as part of it, and
-good records vanish without a trace. The files where that can have happened are found in the JVM.
-Only they are cut into records again, under the strict grammar.
+Spark's own reader gives such a file to one task, and lets a stray quote swallow good records. Here
+a file is read as lines in any number of byte ranges. Most lines show by themselves that they are a
+record. For the others, a prefix scan over the quotes tells whether they begin inside a value.
+
+A quote that no later line closes properly makes only its own line unreadable.
 """
 
-import re
-from collections import deque
-from collections.abc import Iterator
-from itertools import groupby, islice
-from operator import itemgetter
+from functools import partial
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from roadledger.operators.fold import ship_with_tasks
-from roadledger.operators.keys import define, lookup
+from roadledger.operators.groups import earlier, later, ordered_groups
+from roadledger.operators.keys import define, lookup, summarize
 from roadledger.session import materialize
 
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",][^,]*+|)'
-_RECORD = rf"{_FIELD}(?:,{_FIELD})*+\r?"
-_IN_FILE = "OVER (PARTITION BY file ORDER BY place)"
+_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\r?\z"
+_RANGE = ["file", "first_byte"]
 
 
-def reread_damaged_files(parsed: DataFrame, path: str, schema: str, options: dict) -> DataFrame:
-    """``parsed``, with the rows of each damaged ``file`` at ``path`` read record by record.
+def csv_records(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """``file``, ``text`` and ``is_whole`` of the records at ``path``, without headers and blanks.
 
-    ``schema`` ends in the column ``line``, which holds the text of what cannot be read.
+    A record is whole if its quotes are in order. Only the lines that may belong to a record of
+    several lines are shuffled, and none of a file in which no quote is left open.
+    """
+    lines = materialize(_read_lines(spark, path))
+    ranges = materialize(_number_ranges(lines))
+    lines = define(lookup(lines, ranges, _RANGE, "inner"), line="place + shift")
+    lines = define(lines, is_header="line = header_line")
+    is_doubtful = "has_open_quote AND (opens OR closes OR continues)"
+    records = lines.where(f"NOT ({is_doubtful})").select("file", "text", "is_whole", "is_header")
+    if not ranges.where("has_open_quote").isEmpty():
+        records = records.unionByName(materialize(_join_lines(lines.where(is_doubtful))))
+    records = define(records, text=r"IF(endswith(text, '\r'), left(text, length(text) - 1), text)")
+    return records.where("text != '' AND NOT is_header").drop("is_header")
+
+
+def _read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Each line, with what it does at the start of a record, and what inside a quoted value.
+
+    At the start it ``is_whole`` or ``opens`` a value that goes on. Inside one it ``closes`` the
+    record or ``continues`` it. In either place it may also be plain wrong.
     """
-    lines = parsed.sparkSession.read.text(path, lineSep="\n").selectExpr(
-        "value",
+
+    def is_record(before: str = "", after: str = "") -> str:
+        return f"(concat('{before}', text, '{after}') RLIKE r'{_RECORD}')"
+
+    lines = spark.read.text(path, lineSep="\n").selectExpr(
+        "value AS text",
         "_metadata.file_path AS file",
-        "struct(_metadata.file_block_start, monotonically_increasing_id()) AS place",
+        "_metadata.file_block_start AS first_byte",
+        "monotonically_increasing_id() AS place",
+    )
+    return define(
+        define(lines, is_whole=is_record(), closes=is_record(before='"')),
+        opens="NOT is_whole AND " + is_record(after='"'),
+        continues="NOT closes AND " + is_record('"', '"'),
+    )
+
+
+def _number_ranges(lines: DataFrame) -> DataFrame:
+    """Per byte range, the ``shift`` from a line's ``place`` to its number, and facts of its file."""
+    ranges = summarize(
+        lines,
+        _RANGE,
+        n_lines="count(*)",
+        first_place="min(place)",
+        first_filled="min(IF(text = '', NULL, place))",
+        has_open_quote="max(opens)",
     )
-    merged = parsed.where(F.col("line").contains("\n")).select("file")
-    damaged = materialize(_files_with_stray_quotes(lines).union(merged).distinct())
-    if damaged.isEmpty():
-        return parsed
-
-    ship_with_tasks(_frame_files)
-    files = lookup(lines, damaged, ["file"], "left_semi").repartition("file")
-    records = files.sortWithinPartitions("file", "place").mapInArrow(
-        _frame_files, "file string, text string, is_whole boolean"
+    n_before = "sum(n_lines) OVER (PARTITION BY file ORDER BY first_byte) - n_lines"
+    return define(ranges, shift=f"{n_before} - first_place").selectExpr(
+        *_RANGE,
+        "shift",
+        "min(first_filled + shift) OVER (PARTITION BY file) AS header_line",
+        "max(has_open_quote) OVER (PARTITION BY file) AS has_open_quote",
     )
-    rows = records.select("*", F.from_csv("text", schema, options).alias("row"))
-    reread = define(rows.select("row.*", "*"), line="IF(is_whole, line, text)")
-    sound = lookup(parsed, damaged, ["file"], "left_anti")
-    return materialize(reread.select(parsed.columns)).unionByName(sound)
 
 
-def frame_records(lines: Iterator[str]) -> Iterator[tuple[str, bool]]:
-    """Join ``lines`` into records, and tell of each whether its quotes are in order.
+def _join_lines(lines: DataFrame) -> DataFrame:
+    """The records of the doubtful ``lines``. No record reaches across a gap in their numbers.
 
-    One that is not stands for its first line alone; the next lines get another chance.
+    A line ``starts`` a record if it opens one that the lines after it complete. One that only
+    starts or only closes fixes the state after it, and one that could do either flips the state.
+    So a line is inside a record by the parity of the flips since the state was last fixed.
     """
-    is_record, again = re.compile(_RECORD).fullmatch, deque()
-
-    def next_line() -> str | None:
-        return again.popleft() if again else next(lines, None)
-
-    while (rest := next_line()) is not None:
-        taken = [rest]
-        while not (is_whole := bool(is_record(rest))) and is_record(f'{rest}"'):
-            if (line := next_line()) is None:
-                break
-            taken.append(line)
-            rest = f'"{line}'
-        if not is_whole:
-            again.extendleft(reversed(taken[1:]))
-        yield "\n".join(taken) if is_whole else taken[0], is_whole
-
-
-def _files_with_stray_quotes(lines: DataFrame) -> DataFrame:
-    """In a sound file, the lines with an odd number of quotes open and close values in turn."""
-    odd = lines.where("(length(value) - length(replace(value, '\"'))) % 2 = 1")
-    odd = define(odd, opens=f"row_number() {_IN_FILE} % 2 = 1", is_last=f"lead(0, 1, 1) {_IN_FILE}")
-    completed = F.expr("IF(opens, value || '\"', '\"' || value)")
-    is_stray = F.expr("opens AND is_last = 1") | ~completed.rlike(rf"\A{_RECORD}\z")
-    return odd.where(is_stray).select("file")
-
-
-def _frame_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The records of sorted files, without each file's header and its empty lines."""
-    lines = (row for batch in batches for row in batch.select(["file", "value"]).to_pylist())
-    for file, rows in groupby(lines, itemgetter("file")):
-        records = filter(itemgetter(0), frame_records(row["value"] for row in rows))
-        next(records, None)
-        while chunk := list(islice(records, 10_000)):
-            texts, flags = zip(*chunk)
-            yield pa.record_batch({"file": [file] * len(chunk), "text": texts, "is_whole": flags})
+    files = ordered_groups(lines, ["file"], ["line"]).running(following=later("min", "line"))
+    goes_on = "following <=> line + 1"
+    last_line = f"IF(continues AND {goes_on}, NULL, struct(line, closes))"
+    files = files.running(stop=later("min", last_line))
+    files = files.transform(partial(define, starts=f"opens AND {goes_on} AND stop.closes"))
+    files = files.running(n_flips=earlier("count", "IF(starts AND closes, 1, NULL)"))
+    fixing = "IF(starts = closes, NULL, struct(line, int(starts) - n_flips AS parity))"
+    scanned = files.running(fixed=earlier("max", fixing)).rows
+    scanned = define(scanned, is_inside="(nvl(fixed.parity, 0) + n_flips) % 2 = 1")
+    return summarize(
+        scanned,
+        ["file", "IF(IF(is_inside, NOT closes, starts), stop.line, line) AS last_line"],
+        text=r"array_join(sort_array(collect_list(struct(line, text))).text, '\n')",
+        is_whole="min(is_inside OR starts OR is_whole)",
+        is_header="max(is_header)",
+    ).drop("last_line")

@@ -1,10 +1,11 @@
 """Stopping jobs half-way, and seeing which files and rows they touched."""
 
+import pkgutil
 from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 from unittest.mock import patch
 
-from roadledger.operators import fold as folding
 from roadledger.sources.files import Location
 
 
@@ -34,13 +35,32 @@ def file_times(folder: str) -> dict[Path, int]:
 
 
 @contextmanager
+def own_calls(target: str, note=lambda result, *arguments: result):
+    """A ``note`` of each call of the function ``target`` that the block causes.
+
+    Jobs that the shared runs are executing meanwhile call the same function, and are left out.
+    """
+    notes, function, is_own = [], pkgutil.resolve_name(target), ContextVar("is_own", default=False)
+
+    def recording(*arguments, **options):
+        result = function(*arguments, **options)
+        if is_own.get():
+            notes.append(note(result, *arguments))
+        return result
+
+    is_own.set(True)
+    with patch(target, recording):
+        yield notes
+
+
 def python_passes():
     """The rows that each pass of any fold hands to Python."""
-    passes, run_slices = [], folding._run_slices
+    return own_calls("roadledger.operators.fold._run_slices", lambda result, groups, rows, *_: rows)
 
-    def recording(groups, rows, *others):
-        passes.append(rows)
-        return run_slices(groups, rows, *others)
 
-    with patch.object(folding, "_run_slices", recording):
-        yield passes
+def rows_scanned(rows) -> int:
+    """How many rows the file scans hand on, before any filter, when ``rows`` are computed."""
+    rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaves.apply(place) for place in range(leaves.size()))
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)

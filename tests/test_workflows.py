@@ -4,12 +4,10 @@ import re
 from collections import Counter
 from datetime import date, datetime, timedelta
 from decimal import Decimal
-from unittest.mock import patch
 
 import pytest
 
 from roadledger import Dataset, Output, Policy
-from roadledger.operators.fold import fold
 from roadledger.policy import HOUSE_RULES
 from roadledger.reports.trips import driver_double_bookings, trips_while_unavailable
 from roadledger.sources.deliveries import split_by_arrival
@@ -24,6 +22,7 @@ from roadledger.workflows.vehicles import merge_vehicle_changes
 from tests.support import row_by_row, rules
 from tests.support import tables as make
 from tests.support.compare import assert_same_rows, statuses
+from tests.support.faults import own_calls
 from tests.support.tables import MORNING
 
 FIRMS = [make.firm("supplier", "S1"), make.firm("consignee", "C1")]
@@ -182,9 +181,9 @@ def test_a_longer_rest_needs_a_longer_deferral(spark, dataset):
 def test_dispatch_does_not_depend_on_the_size_of_crews_and_batches(spark, folders):
     data = Dataset(spark, folders["tangled"])
     requests = screen_bookings(data, HOUSE_RULES).where("status IS NULL")
-    with patch("roadledger.workflows.dispatch.fold", wraps=fold) as batches:
+    with own_calls("roadledger.workflows.dispatch.fold") as batches:
         served = assign_drivers(requests, data, HOUSE_RULES, crew_size=3, batch_size=12)
-    assert batches.call_count >= 3
+    assert len(batches) >= 3
     expected = [
         (seq, *slot)
         for seq, _, *slot in row_by_row.dispatch_bookings(folders["tangled"])
