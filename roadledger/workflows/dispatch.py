@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from roadledger.functions.arrays import count_up_to
 from roadledger.functions.formulas import estimated_hours, rested_at
 from roadledger.functions.text import first_label
 from roadledger.functions.times import DAY, HOUR, floor_div, from_micros, micros
@@ -22,6 +23,7 @@ from roadledger.sources.entities import Entities
 from roadledger.sources.output import Changes
 from roadledger.sources.schema import TABLES
 from roadledger.workflows.booking import booked_rows, busy_times, screen_bookings
+from roadledger.workflows.stretches import LANE, cut_into_stretches, deal_to_lanes
 
 # A task compares one crew of a depot's drivers with one batch of its requests. A seat in a crew
 # fits one byte.
@@ -43,21 +45,20 @@ def driver_availability(
     """List, for each transport request alone, the depot's drivers with no trip in its way.
 
     The answer itself grows with requests times drivers, so a large depot is cut into a grid of
-    crews and batches that are compared in separate tasks.
+    crews and batches that are compared in separate tasks. Each pair costs one binary search in the
+    driver's diary: of the spells that start by the end of the request, the longest must be over.
     """
     data = Dataset(spark, data_dir, requests)
     requests = data.requests("book").select("seq", "depot_id", "booking.depart_ts", "booking.km")
     requests = requests.where(f"km >= 0 AND NOT {breaks_field(TABLES['bookings']['km'])}")
     requests = define(requests.where("depart_ts IS NOT NULL"), start=micros("depart_ts"))
     requests = define(requests, until=rested_at("start", estimated_hours(policy), policy))
-    spells = busy_spells(data, policy)
-    diaries = summarize(spells, ["tax_code"], diary="collect_list(struct(start, until))")
     drivers = data["drivers"].select("depot_id", "tax_code")
 
     crews = summarize(drivers, ["depot_id"], n_crews=f"ceil(count(*) / {CREW_SIZE})")
     batches = summarize(requests, ["depot_id"], n_batches=f"ceil(count(*) / {BATCH_SIZE})")
     grid = crews.join(batches, "depot_id")
-    drivers = drivers.join(diaries, "tax_code", "left")
+    drivers = drivers.join(_sorted_diaries(busy_spells(data, policy)), "tax_code", "left")
     drivers = lookup(drivers, grid, ["depot_id"], "inner").selectExpr(
         "*", "pmod(hash(tax_code), n_crews) AS crew", "explode(sequence(0, n_batches - 1)) AS batch"
     )
@@ -65,7 +66,7 @@ def driver_availability(
         "*", "pmod(hash(seq), n_batches) AS batch", "explode(sequence(0, n_crews - 1)) AS crew"
     )
     cell = [*_CREW, "batch"]
-    clashes = "exists(diary, spell -> spell.start <= until AND start <= spell.until)"
+    clashes = f"(start <= get(reaches, {count_up_to('starts', 'until')} - 1))"
     free = requests.repartition(*cell).join(drivers, cell).where(f"{clashes} IS NOT TRUE")
     return free.selectExpr("seq", "tax_code", f"{from_micros('until')} AS needed_until")
 
@@ -82,6 +83,14 @@ def busy_spells(data: Entities, policy: Policy) -> DataFrame:
     return spells.drop("period")
 
 
+def _sorted_diaries(spells: DataFrame) -> DataFrame:
+    """Per person, the ascending ``starts`` of their spells and the latest end up to each."""
+    spells = define(spells, reach="max(until) OVER (PARTITION BY tax_code ORDER BY start)")
+    in_order = "sort_array(collect_list(struct(start, reach)))"
+    diaries = summarize(spells, ["tax_code"], diary=in_order)
+    return diaries.selectExpr("tax_code", "diary.start AS starts", "diary.reach AS reaches")
+
+
 def dispatch_bookings(
     spark: SparkSession,
     data_dir: str,
@@ -119,21 +128,25 @@ def assign_drivers(
     """Return ``seq``, ``tax_code``, ``depart_ts`` and ``delay`` in days for the served requests.
 
     Each takes the most senior free driver of its depot: the one whose first trip is the oldest.
-    Every choice narrows the next, so a depot's requests are served batch after batch, with all
-    depots side by side. The costly part, testing requests against diaries, is spread over crews.
-    The queue and the diaries are written once; a batch reads its own part and adds what it assigns.
-    Junior crews are asked only once the senior ones have left a request unserved.
+    Every choice narrows the next, but only within a stretch of time. All stretches of all depots
+    are served side by side, each in batches, so the largest stretch alone decides the passes.
+
+    The costly part, testing requests against diaries, is spread over crews. The queue and the
+    diaries are written once; a batch reads its own part and adds what it assigns. Junior crews are
+    asked only once the senior ones have left a request unserved.
     """
     spells = materialize(busy_spells(data, policy))
     seats = materialize(_seat_by_seniority(data["drivers"], spells, crew_size))
-    crews = summarize(seats, ["depot_id"], last_crew="max(crew)")
+    crews = summarize(seats, ["depot_id"], last_crew="max(crew)", n_drivers="count(*)")
     diaries = seats.join(spells, "tax_code").drop("tax_code")
 
-    queue = ordered_groups(requests, ["depot_id"], ["seq"]).running(ahead=earlier("count")).rows
+    requests = requests.select("seq", "depot_id", "start", "duration_h")
+    queue = cut_into_stretches(requests, policy, batch_size)
+    queue = ordered_groups(queue, ["depot_id", "stretch"], ["seq"]).running(ahead=earlier("count"))
     quota = f"greatest({batch_size}, {batch_size * _FULL_LOAD_CREWS} DIV (last_crew + 1))"
     places = f"ahead DIV {quota} AS batch", f"ahead % {quota} AS ahead"
-    queue = lookup(queue, crews, ["depot_id"], "inner").selectExpr(
-        "seq", "depot_id", "start", "duration_h", "last_crew", *places
+    queue = lookup(queue.rows, crews, ["depot_id"], "inner").selectExpr(
+        *requests.columns, "lane", "last_crew", "n_drivers", *places
     )
     queue = materialize(queue, partition_by="batch")
     counts = (f"coalesce(max({column}), 0) + 1" for column in ("batch", "last_crew"))
@@ -143,13 +156,11 @@ def assign_drivers(
     for number in range(n_batches):
         batch = queue.where(f"batch = {number}")
         if number == 1:
-            diaries = materialize(lookup(diaries, _spans(batch, policy), ["depot_id"], "left_semi"))
-        entries = union_all([seats.drop("tax_code"), diaries, *served]).select(diaries.columns)
-        nearby = lookup(entries, _spans(batch, policy), ["depot_id"], "inner").where(
-            "start IS NULL OR start <= span_until AND span_start <= until"
-        )
+            busiest = batch.select("depot_id").distinct()
+            diaries = materialize(lookup(diaries, busiest, ["depot_id"], "left_semi"))
+        nearby = deal_to_lanes(union_all([diaries, *served]).select(diaries.columns), batch, policy)
         while True:
-            choices = _serve_batch(batch, nearby.select(diaries.columns), n_asked, policy)
+            choices = _serve_batch(batch, nearby, n_asked, crew_size, policy)
             assigned = materialize(choices.join(seats, [*_CREW, "seat"]))
             unserved = batch.join(assigned.where("delay = 0"), "seq", "left_anti")
             if n_asked >= n_crews or unserved.where(f"last_crew >= {n_asked}").isEmpty():
@@ -163,12 +174,6 @@ def assign_drivers(
     return union_all(served).selectExpr("seq", "tax_code", departure, "delay")
 
 
-def _spans(requests: DataFrame, policy: Policy) -> DataFrame:
-    """Per depot, the time from ``span_start`` to ``span_until`` that ``requests`` can occupy."""
-    latest = rested_at(f"start + {policy.max_deferral_days * DAY}", "duration_h", policy)
-    return summarize(requests, ["depot_id"], span_start="min(start)", span_until=f"max({latest})")
-
-
 def _seat_by_seniority(drivers: DataFrame, spells: DataFrame, crew_size: int) -> DataFrame:
     """Line up each depot's drivers, those without trips last, and cut the line into crews."""
     debuts = summarize(spells, ["tax_code"], debut="min(start)")
@@ -180,37 +185,40 @@ def _seat_by_seniority(drivers: DataFrame, spells: DataFrame, crew_size: int) ->
 
 
 def _serve_batch(
-    requests: DataFrame, diaries: DataFrame, n_crews: int, policy: Policy
+    requests: DataFrame, diaries: DataFrame, n_crews: int, crew_size: int, policy: Policy
 ) -> DataFrame:
     """Choose a ``delay``, ``crew`` and ``seat`` for the requests that the first crews can serve."""
     bids = requests.selectExpr("*", f"explode(sequence(0, {policy.max_deferral_days})) AS delay")
     bids = define(bids, start=f"start + delay * {DAY}").selectExpr(
         "seq",
-        "depot_id",
+        *LANE,
+        "n_drivers",
         "ahead",
         "delay",
         "start",
         f"{rested_at('start', 'duration_h', policy)} AS until",
         f"explode(sequence(0, least(last_crew, {n_crews - 1}))) AS crew",
     )
+    bids = define(bids, n_seats=f"least(n_drivers - crew * {crew_size}, {crew_size})")
     ship_with_tasks(_offer_free_seats)
-    by_crew = bids.groupBy(*_CREW).cogroup(diaries.where(f"crew < {n_crews}").groupBy(*_CREW))
+    asked = diaries.where(f"crew < {n_crews}")
+    by_crew = bids.groupBy(*LANE, "crew").cogroup(asked.groupBy(*LANE, "crew"))
     offers = by_crew.applyInArrow(_offer_free_seats, f"{bids.schema.toDDL()}, seats binary")
 
     # The requests ahead take one seat each, so a request never looks past that many free seats.
     crews_so_far = "OVER (PARTITION BY seq, delay ORDER BY crew)"
     offers = define(offers, passed=f"sum(length(seats)) {crews_so_far} - length(seats)")
     offers = offers.where("length(seats) > 0 AND passed <= ahead")
-    depots = bounded_groups(offers, ["depot_id"], ["seq", "delay", "crew"])
-    taken = fold(depots, _take_seat, ["seq", "crew", "start", "until", "seats"], "seat int")
+    lanes = bounded_groups(offers, LANE, ["seq", "delay", "crew"])
+    taken = fold(lanes, _take_seat, ["seq", "crew", "start", "until", "seats"], "seat int")
     return taken.where("seat IS NOT NULL").drop("seats")
 
 
 def _offer_free_seats(bids: pa.Table, diaries: pa.Table) -> pa.Table:
     """Add ``seats`` to a crew's bids: one byte for each driver whose diary leaves the bid free."""
     start, until = bids["start"].to_numpy(), bids["until"].to_numpy()
-    seats = np.unique(diaries["seat"].to_numpy()).astype(np.uint8)
-    spells = diaries.drop_null().sort_by("start")
+    seats = np.arange(bids["n_seats"].to_numpy().max(initial=0)).astype(np.uint8)
+    spells = diaries.sort_by("start")
     owners, begins, ends = (spells[name].to_numpy() for name in ("seat", "start", "until"))
     free = np.ones((len(bids), len(seats)), dtype=bool)
     for column, seat in enumerate(seats):
