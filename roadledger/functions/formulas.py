@@ -40,6 +40,11 @@ def licence_too_low(policy: Policy) -> str:
     )
 
 
+def exact_weight(weight: str) -> str:
+    """A weight, 0 if null, in a type whose sums cannot overflow whatever was typed in."""
+    return f"CAST(coalesce({weight}, 0) AS DECIMAL(19))"
+
+
 def estimated_stops(policy: Policy) -> str:
     """The stops expected on a trip of ``km`` kilometres."""
     return floor_div("km", policy.km_per_stop)

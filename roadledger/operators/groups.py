@@ -10,7 +10,7 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadledger.operators.keys import define, summarize
@@ -150,6 +150,11 @@ def bounded_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return OrderedGroups(keys, order, define(rows, _slice="0"), None)
 
 
+def group_rows(spark: SparkSession) -> int:
+    """The most rows of one group that a task should take."""
+    return int(spark.conf.get(GROUP_ROWS_SETTING, str(_DEFAULT_GROUP_ROWS)))
+
+
 def _oversized(rows: DataFrame, tag: str) -> tuple[list[int], int]:
     """The tags of the groups to slice, and the number of slices that they need together.
 
@@ -157,9 +162,8 @@ def _oversized(rows: DataFrame, tag: str) -> tuple[list[int], int]:
     holds at most ``1 / n`` of the rows, an ordinary task's share. Sizes come from a sample,
     which decides only how the work is spread and never what it yields.
     """
-    settings = rows.sparkSession.conf
-    limit = int(settings.get(GROUP_ROWS_SETTING, str(_DEFAULT_GROUP_ROWS)))
-    tasks = int(settings.get(PARTITIONS_SETTING))
+    limit = group_rows(rows.sparkSession)
+    tasks = int(rows.sparkSession.conf.get(PARTITIONS_SETTING))
     fraction = min(1.0, _SAMPLED_AT_LIMIT / limit)
     sizes = summarize(
         rows.sample(fraction, seed=0), [f"{tag} AS tag"], size=f"count(*) / {fraction}D"

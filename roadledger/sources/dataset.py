@@ -2,8 +2,9 @@
 
 import copy
 import hashlib
-from collections.abc import Callable
-from itertools import groupby
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from itertools import accumulate, groupby
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,20 +14,22 @@ from roadledger.operators.keys import first_per_key, union_all
 from roadledger.session import no_rows
 from roadledger.sources.entities import employee_part, sites_of_kind
 from roadledger.sources.files import Location
-from roadledger.sources.formats import FORMAT_OPTIONS, format_of, read_table
-from roadledger.sources.output import Changes, Output, Parts, part_of
+from roadledger.sources.formats import FORMAT_OPTIONS, blanks_to_null, format_of, scan_table
+from roadledger.sources.output import Changes, Output
 from roadledger.sources.schema import (
     DATA_TABLES,
-    DATED_BY,
     EMPLOYEE_PARTS,
     SITE_KINDS,
     TABLES,
-    month_of,
+    file_of,
+    key_of,
 )
 
-# A job that serves requests publishes a table of this name, with their ``seq`` and ``status``.
+# A job that serves requests or changes publishes such a table, with their ``seq`` and ``status``.
 OUTCOMES = "outcomes"
-_SERVED = "served_requests"
+CHANGE_OUTCOMES = "change_outcomes"
+_OUTCOMES_OF = {"requests": OUTCOMES, "changes": CHANGE_OUTCOMES}
+_FILES = (*DATA_TABLES, *_OUTCOMES_OF)
 
 
 class Dataset:
@@ -34,38 +37,52 @@ class Dataset:
 
     The folder holds ``<table>.parquet``, ``.csv`` or ``.json`` for the tables that a job reads, or
     it is the output of an earlier job. It is then that job's input with its changes applied and
-    without the requests that it served. ``requests`` names a table to use in place of its own.
+    without the requests or changes that it served. ``requests`` and ``changes`` name tables to use
+    in place of its own.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, requests: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        requests: str | None = None,
+        changes: str | None = None,
+    ):
         self.spark = spark
         self.folder = Location(spark, folder)
         published = Output(spark, folder).tables
         self.files = _published_files(published) if published else _plain_files(self.folder)
-        if requests:
-            self.files.pop(_SERVED, None)
-            given = {"given": Location(spark, requests).uri}
-            self.files["requests"] = submitted_table("requests", given)
+        for log, path in {"requests": requests, "changes": changes}.items():
+            if path:
+                self.files.pop(f"served_{log}", None)
+                self.files[log] = submitted_table(log, {"given": Location(spark, path).uri})
+        self._scans: dict[str, DataFrame] = {}
         self._stored: dict[str, DataFrame] = {}
         self._arrived = "true"
 
     def until(self, seq: int) -> "Dataset":
-        """The same data before any request after ``seq`` had arrived."""
+        """The same data before any request or change after ``seq`` had arrived."""
         earlier = copy.copy(self)
         earlier._arrived = f"seq <= {seq}"
         return earlier
 
+    def reopened(self) -> "Dataset":
+        """The same folder as it is now, with the files and commits that it has got since."""
+        return Dataset(self.spark, self.folder.uri)
+
+    def with_tables_of(self, output: Output, tables: Iterable[str]) -> "Dataset":
+        """The same data with ``tables`` as they are in ``output``, and empty if it has none yet."""
+        mixed = copy.copy(self)
+        mixed.files = self.files | {name: output.tables.get(name, {"paths": {}}) for name in tables}
+        mixed._scans, mixed._stored = {}, {}
+        return mixed
+
     def raw(self, table: str, where: str = "true") -> DataFrame:
-        """Every row of ``table`` as delivered, copies included, with empty text as null."""
-        if table not in self.files:
-            raise FileNotFoundError(f"{self.folder.uri} holds no table {table}")
-        paths = sorted(self.files[table]["paths"].values(), key=format_of)
-        if not paths:
-            return no_rows(self.spark, TABLES[table].ddl)
-        return union_all(
-            read_table(self.spark, list(group), table, file_format, where)
-            for file_format, group in groupby(paths, format_of)
-        )
+        """Every row of ``table`` as delivered, copies included, with empty text as null.
+
+        ``where`` applies to the values as they are in the files, so it reaches the scan.
+        """
+        return blanks_to_null(self._scan(table).where(where), table)
 
     def records(self, table: str) -> DataFrame:
         """One row per ``seq``: what was submitted, without the copies that a feed redelivers."""
@@ -75,27 +92,40 @@ class Dataset:
     def __getitem__(self, name: str) -> DataFrame:
         """The stored rows: for each complete key the first record, whether valid or not."""
         if name not in self._stored:
-            if name in EMPLOYEE_PARTS:
-                rows = employee_part(self["employees"], name)
-            elif name in SITE_KINDS:
-                sites = self._one_per_key("sites", f"kind = '{SITE_KINDS[name].kind}'")
-                rows = sites_of_kind(sites, name)
-            else:
-                rows = self._one_per_key(name)
-            self._stored[name] = rows
+            self._stored[name] = self._entity(name)
         return self._stored[name]
 
+    def candidates(self, name: str, wanted: Mapping[str, Sequence[str]]) -> DataFrame:
+        """At least the stored rows with one of the ``wanted`` SQL values in each of those columns.
+
+        The values go to the scan, unless that could hide the first record of a submitted key.
+        """
+        table, tests = file_of(name), ["true"]
+        for column, values in wanted.items():
+            if name in SITE_KINDS and column in key_of(name):
+                column = "site_id"
+            elif name in EMPLOYEE_PARTS and column in TABLES[name].columns:
+                column = f"{EMPLOYEE_PARTS[name]}.{column}"
+            if column in key_of(table) or not self._is_submitted(table):
+                tests.append(f"{column} IN ({', '.join(values) or 'NULL'})")
+        return self._entity(name, " AND ".join(tests))
+
+    def is_at_most(self, tables: Iterable[str], n_bytes: int) -> bool:
+        """Whether the files of ``tables`` are no larger than that together."""
+        paths = (path for table in tables for path in self._paths(table))
+        sizes = (Location(self.spark, path).signature()[1] for path in paths)
+        return all(total <= n_bytes for total in accumulate(sizes))
+
     def requests(self, *kinds: str, entity: str | None = None) -> DataFrame:
         """The requests not yet served: all of them, or those of some ``kinds`` and one entity."""
-        tests = [self._arrived, is_one_of("kind", kinds) if kinds else "true"]
+        tests = [is_one_of("kind", kinds) if kinds else "true"]
         if entity:
             tests.append(f"entity = {quote(entity)}")
-        requests = self.raw("requests", " AND ".join(tests))
-        if _SERVED not in self.files:
-            return requests
-        logs = self.files[_SERVED]["paths"].values()
-        served = self.spark.read.schema("seq bigint").parquet(*logs)
-        return requests.join(served, "seq", "left_anti")
+        return self._unserved("requests", " AND ".join(tests))
+
+    def changes(self, where: str = "true") -> DataFrame:
+        """The keyed changes not yet applied or refused."""
+        return self._unserved("changes", where)
 
     def as_new_rows(self, table: str, rows: DataFrame) -> DataFrame:
         """``rows`` in the shape of ``table``, with ``seq`` shifted to follow all its records."""
@@ -104,25 +134,26 @@ class Dataset:
         return rows.select(TABLES[table].columns).withColumn("seq", F.col("seq") - first + last + 1)
 
     def revise(
-        self, table: str, rows: DataFrame, touched: DataFrame, added: DataFrame | None = None
+        self,
+        table: str,
+        edit: Callable[[DataFrame], DataFrame],
+        touched: DataFrame,
+        added: DataFrame | None = None,
     ) -> Changes:
-        """The least to write for ``table`` to consist of ``rows`` and the ``added`` ones.
+        """The least to write for ``table`` to be its stored rows after ``edit``, and those ``added``.
 
-        ``rows`` are the stored rows, except that the ``touched`` ones have changed or gone. Only
-        the months of those are written, and nothing if there are none. Submitted records are
-        always replaced as a whole, since they hold more than the stored rows.
+        ``edit`` may change or drop only rows whose keys are in ``touched``. A scan of the keys finds
+        the files that hold those, and just these files are edited and written again. Submitted
+        records are always replaced as a whole, since they hold more than the stored rows.
         """
         added = [] if added is None or added.isEmpty() else [added]
-        if not self._is_submitted(table):
-            if table in DATED_BY and all(map(part_of, self.files[table]["paths"])):
-                month = month_of(table)
-                months = [label for (label,) in touched.selectExpr(month).distinct().collect()]
-                written = union_all([rows.where(F.expr(month).isin(months)), *added])
-                parts = {table: Parts(written, month, months)}
-                return Changes(parts=parts if months or added else {})
-            if touched.isEmpty():
-                return Changes(append={table: added[0]} if added else {})
-        return Changes(replace={table: union_all([rows, *added])})
+        if self._is_submitted(table):
+            return Changes(replace={table: union_all([edit(self[table]), *added])})
+        files = self._files_holding(table, touched)
+        if files:
+            added.insert(0, edit(scan_table(self.spark, files, table, "parquet")))
+        kept = _paths_without(self.spark, self.files[table]["paths"], set(files))
+        return Changes(append={table: union_all(added)}, kept={table: kept}) if added else Changes()
 
     def run_key(self, *parameters: object) -> str:
         """A digest that stays the same as long as the files and the ``parameters`` do."""
@@ -140,10 +171,45 @@ class Dataset:
     def _is_submitted(self, table: str) -> bool:
         return self.files[table].get("submitted", False)
 
-    def _one_per_key(self, table: str, where: str = "true") -> DataFrame:
+    def _unserved(self, log: str, where: str) -> DataFrame:
+        rows = self.raw(log, f"{self._arrived} AND ({where})")
+        if f"served_{log}" not in self.files:
+            return rows
+        served = self.spark.read.schema("seq bigint").parquet(*self._paths(f"served_{log}"))
+        return rows.join(served, "seq", "left_anti")
+
+    def _paths(self, table: str) -> list[str]:
+        if table not in self.files:
+            raise FileNotFoundError(f"{self.folder.uri} holds no table {table}")
+        return sorted(self.files[table]["paths"].values(), key=format_of)
+
+    def _scan(self, table: str) -> DataFrame:
+        if table not in self._scans:
+            scans = [
+                scan_table(self.spark, list(group), table, file_format)
+                for file_format, group in groupby(self._paths(table), format_of)
+            ]
+            self._scans[table] = union_all(scans or [no_rows(self.spark, TABLES[table].ddl)])
+        return self._scans[table]
+
+    def _entity(self, name: str, where: str = "true") -> DataFrame:
         """A table that a job wrote has one row per key already, which saves the shuffle."""
-        rows = self.raw(table, where)
-        return first_per_key(rows, TABLES[table].key) if self._is_submitted(table) else rows
+        if name in EMPLOYEE_PARTS:
+            return employee_part(self._entity("employees", where), name)
+        if name in SITE_KINDS:
+            sites = self._entity("sites", f"kind = '{SITE_KINDS[name].kind}' AND {where}")
+            return sites_of_kind(sites, name)
+        rows = self.raw(name, where)
+        return first_per_key(rows, TABLES[name].key) if self._is_submitted(name) else rows
+
+    def _files_holding(self, table: str, keys: DataFrame) -> list[str]:
+        """The files with one of ``keys``; no more than the driver has listed anyway."""
+        if not self._paths(table):
+            return []
+        key = key_of(table)
+        places = self._scan(table).select(*key, "_metadata.file_path")
+        found = places.join(keys.select(key), key, "left_semi").select("file_path").distinct()
+        return [Location(self.spark, unquote(path)).uri for (path,) in found.collect()]
 
 
 def publish(
@@ -174,7 +240,7 @@ def submitted_table(table: str, paths: dict[str, str]) -> dict:
 def _plain_files(folder: Location) -> dict[str, dict]:
     present = set(folder.names())
     files = {}
-    for table in (*DATA_TABLES, "requests"):
+    for table in _FILES:
         names = sorted(present & {f"{table}.{suffix}" for suffix in FORMAT_OPTIONS})
         if names:
             files[table] = submitted_table(table, {name: f"{folder.uri}/{name}" for name in names})
@@ -182,9 +248,24 @@ def _plain_files(folder: Location) -> dict[str, dict]:
 
 
 def _published_files(tables: dict[str, dict]) -> dict[str, dict]:
-    files = {name: tables[name] for name in (*DATA_TABLES, "requests") if name in tables}
-    logs = [tables[name]["paths"] for name in (_SERVED, OUTCOMES) if name in tables]
-    if logs:
-        paths = {label: path for log in logs for label, path in log.items()}
-        files[_SERVED] = {"schema": "seq bigint, status string", "paths": paths}
+    files = {name: tables[name] for name in _FILES if name in tables}
+    for log, outcomes in _OUTCOMES_OF.items():
+        served = [tables[name]["paths"] for name in (f"served_{log}", outcomes) if name in tables]
+        if served:
+            paths = {label: path for entry in served for label, path in entry.items()}
+            files[f"served_{log}"] = {"schema": "seq bigint, status string", "paths": paths}
     return files
+
+
+def _paths_without(spark: SparkSession, paths: dict[str, str], files: set[str]) -> dict[str, str]:
+    """The labelled ``paths`` less some ``files``. A folder that has one gives way to its others."""
+    folders, kept = {file.rpartition("/")[0] for file in files}, {}
+    for label, path in paths.items():
+        if path in folders:
+            names = (name for name in Location(spark, path).names() if name.endswith(".parquet"))
+            kept |= {f"{label}/{name}": f"{path}/{name}" for name in names}
+        else:
+            kept[label] = path
+    if unlisted := files.difference(kept.values()):
+        raise RuntimeError(f"files were read that the table does not list: {sorted(unlisted)}")
+    return {label: path for label, path in kept.items() if path not in files}

@@ -35,6 +35,12 @@ class Location:
         changed = self._system.getFileStatus(self._path).getModificationTime()
         return self.uri, summary.getLength(), summary.getFileCount(), changed
 
+    def create_folder(self) -> "Location":
+        """Make this folder unless it exists, and return it."""
+        if not self.exists():
+            self._system.mkdirs(self._path)
+        return self
+
     @contextmanager
     def temporary_folder(self) -> Iterator["Location"]:
         """A new folder inside this one for the length of a block. Nothing else is ever deleted."""

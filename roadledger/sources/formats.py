@@ -1,8 +1,10 @@
 """Typed scans of the declared tables from Parquet, CSV and JSON lines."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from roadledger.sources.schema import TABLES, Field
+from roadledger.sources.quoting import csv_records
+from roadledger.sources.schema import DATA_TABLES, TABLES, Field, identifier_columns
 
 _TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
 
@@ -13,7 +15,6 @@ FORMAT_OPTIONS = {
     "csv": {
         **_TIMES,
         "header": "true",
-        "multiLine": "true",
         "lineSep": "\n",
         "escape": '"',
         "quoteAll": "true",
@@ -29,25 +30,49 @@ def format_of(path: str) -> str:
     return suffix if suffix in FORMAT_OPTIONS else "parquet"
 
 
+def search_options(table: str) -> dict[str, object]:
+    """Parquet options under which a search for some identifiers reads only their row groups.
+
+    Each row group of a data table gets Bloom filters, as small as its number of values allows.
+    """
+    if table not in DATA_TABLES:
+        return {}
+    per_column = {"enabled": True, "fpp": 1e-4, "candidates.number": 10}
+    return {
+        "parquet.block.row.count.limit": 350_000,
+        "parquet.bloom.filter.adaptive.enabled": True,
+        **{
+            f"parquet.bloom.filter.{setting}#{column}": value
+            for column in identifier_columns(table)
+            for setting, value in per_column.items()
+        },
+    }
+
+
 def read_table(
-    spark: SparkSession,
-    path: str | list[str],
-    table: str,
-    file_format: str = "parquet",
-    where: str = "true",
+    spark: SparkSession, path: str | list[str], table: str, file_format: str = "parquet"
 ) -> DataFrame:
     """Read ``table`` under its declared schema, with empty text as null.
 
-    ``where`` applies to the values as they are in the files, so it reaches the scan. An unreadable
-    line fails the job; ``sources.exchange`` quarantines such lines instead.
+    A large file of any format is read by several tasks. An unreadable line fails the job;
+    ``sources.exchange`` quarantines such lines instead.
     """
-    reader = spark.read.schema(TABLES[table].ddl).options(**FORMAT_OPTIONS[file_format])
-    rows = reader.load(path, format=file_format, mode="FAILFAST")
-    return blanks_to_null(rows.where(where), table)
+    return blanks_to_null(scan_table(spark, path, table, file_format), table)
+
+
+def scan_table(
+    spark: SparkSession, path: str | list[str], table: str, file_format: str
+) -> DataFrame:
+    """Like `read_table`, with the values as they are in the files, so filters reach the scan."""
+    schema, options = TABLES[table].ddl, FORMAT_OPTIONS[file_format] | {"mode": "FAILFAST"}
+    if file_format != "csv":
+        return spark.read.schema(schema).options(**options).load(path, format=file_format)
+    text = F.expr("IF(is_whole, text, raise_error('stray quote in ' || file || ': ' || text))")
+    return csv_records(spark, path).select(F.inline(F.array(F.from_csv(text, schema, options))))
 
 
-def blanks_to_null(rows: DataFrame, table: str) -> DataFrame:
-    """The declared columns of ``table``, with every empty text, also in structs, made null."""
+def blanks_to_null(rows: DataFrame, table: str, *others: str) -> DataFrame:
+    """The declared columns of ``table`` with every empty text made null, and any ``others``."""
 
     def value(field: Field, prefix: str = "") -> str:
         column = prefix + field.name
@@ -58,4 +83,4 @@ def blanks_to_null(rows: DataFrame, table: str) -> DataFrame:
     for name, inner in TABLES[table].nested.items():
         fields = ", ".join(value(field, f"{name}.") for field in TABLES[inner].fields)
         columns.append(f"IF({name} IS NULL, NULL, struct({fields})) AS {name}")
-    return rows.selectExpr("seq", *columns)
+    return rows.selectExpr("seq", *columns, *others)

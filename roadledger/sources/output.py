@@ -3,7 +3,7 @@
 Each table is written as Parquet to a fresh folder ``<output>/<table>/<attempt>``. One small file
 under ``_commits`` then lists the folders that make up every table. Readers follow the newest list,
 so they never see a failed attempt, and nothing is ever overwritten or deleted. Dated tables get a
-folder per month, so that a later job can replace just the months that it changes.
+folder per month. Of a folder in which some files were replaced, the list names the other files.
 """
 
 import json
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadledger.session import concurrently, no_rows, scratch_space, shared_folder
 from roadledger.sources.files import Location
+from roadledger.sources.formats import search_options
 from roadledger.sources.schema import DATED_BY, month_of
 
 PART = "part"
@@ -40,12 +41,14 @@ class Changes:
     """What a job wants published: whole tables, rows to add to tables, and parts of tables.
 
     ``absorbed`` names, by table, the labels of earlier folders whose rows the new ones include.
+    ``kept`` gives, by table, the labelled paths to append to in place of all that it has.
     """
 
     replace: Mapping[str, DataFrame] = field(default_factory=dict)
     append: Mapping[str, DataFrame] = field(default_factory=dict)
     parts: Mapping[str, Parts] = field(default_factory=dict)
     absorbed: Mapping[str, Collection[str]] = field(default_factory=dict)
+    kept: Mapping[str, dict[str, str]] = field(default_factory=dict)
 
     def plus(self, others: Iterable["Changes"]) -> "Changes":
         """These changes together with ``others``, which concern other tables."""
@@ -138,7 +141,7 @@ class Output:
 
 def part_of(label: str) -> str:
     """The part of a table that the labelled folder holds; empty if the table is not cut."""
-    return label.partition(f"/{PART}=")[2]
+    return label.partition(f"/{PART}=")[2].partition("/")[0]
 
 
 def _write(changes: Changes, name: str, earlier: dict, target: Location, attempt: str) -> dict:
@@ -150,15 +153,15 @@ def _write(changes: Changes, name: str, earlier: dict, target: Location, attempt
         by, replacing = month_of(name) if name in DATED_BY else None, ()
     paths = {
         label: path
-        for label, path in earlier.get("paths", {}).items()
+        for label, path in changes.kept.get(name, earlier.get("paths", {})).items()
         if part_of(label) not in replacing and label not in changes.absorbed.get(name, ())
     }
     if by is None:
-        rows.write.parquet(target.uri)
+        rows.write.options(**search_options(name)).parquet(target.uri)
         paths[attempt] = target.uri
     else:
         cut = rows.selectExpr("*", f"{by} AS {PART}").hint("rebalance", PART)
-        cut.write.parquet(target.uri, partitionBy=PART)
+        cut.write.options(**search_options(name)).parquet(target.uri, partitionBy=PART)
         folders = (folder for folder in target.names() if folder.startswith(f"{PART}="))
         paths |= {f"{attempt}/{folder}": f"{target.uri}/{folder}" for folder in folders}
     return {"schema": rows.schema.toDDL(), **earlier, "paths": paths}

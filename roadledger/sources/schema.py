@@ -62,6 +62,10 @@ class Table:
     def __getitem__(self, column: str) -> Field:
         return {item.name: item for item in self.fields}[column]
 
+    def fields_except(self, *columns: str) -> tuple[Field, ...]:
+        """The fields of all other columns."""
+        return tuple(item for item in self.fields if item.name not in columns)
+
     @property
     def columns(self) -> list[str]:
         """All column names, in order."""
@@ -306,11 +310,33 @@ TABLES = {
     ),
 }
 
+# By entity, the columns that a keyed change may set.
+SETTABLE = {
+    "employees": TABLES["employees"].fields_except("depot_id", "tax_code"),
+    "staff": TABLES["staff"].fields,
+    "drivers": TABLES["drivers"].fields,
+    **{
+        entity: tuple(item for item in TABLES["sites"].fields if site.kind in item.kinds)
+        for entity, site in SITE_KINDS.items()
+    },
+    "lots": TABLES["lots"].fields_except("waybill_id"),
+}
+
+TABLES["new_values"] = Table(
+    tuple({item.name: item for fields in SETTABLE.values() for item in fields}.values()),
+    key=("seq",),
+)
+TABLES["changes"] = Table(
+    (Field("entity"), Field("row_key"), Field("set_columns", "array<string>")),
+    key=("seq",),
+    nested={"new_values": "new_values"},
+)
+
 # The struct column of ``employees`` that holds each nested entity.
 EMPLOYEE_PARTS = {entity: column for column, entity in TABLES["employees"].nested.items()}
 
 # Tables whose records are judged on loading, parents first, and those of them that are files.
-RECORD_TABLES = tuple(name for name in TABLES if name not in ("bookings", "requests"))
+RECORD_TABLES = tuple(name for name, table in TABLES.items() if table.key != ("seq",))
 DATA_TABLES = tuple(name for name in RECORD_TABLES if name not in EMPLOYEE_PARTS)
 
 # The column that decides the month of each table that is kept by month.
@@ -335,6 +361,16 @@ def parents_of(entity: str) -> tuple[str, ...]:
     return () if entity in SITE_KINDS else TABLES[entity].parents
 
 
+def identifier_columns(table: str) -> list[str]:
+    """The texts by which rows of ``table`` are looked up: keys, references and unique values."""
+    keys = {name for entity in (table, *parents_of(table)) for name in key_of(entity)}
+    texts = (item for item in TABLES[table].fields if item.type == "string")
+    columns = [item.name for item in texts if item.unique or item.name in keys]
+    for struct, inner in TABLES[table].nested.items():
+        columns += (f"{struct}.{name}" for name in identifier_columns(inner))
+    return columns
+
+
 def month_of(table: str) -> str:
     """SQL for the month under which a row of a dated table is kept."""
     return f"coalesce({month_label(DATED_BY[table])}, 'unknown')"

@@ -7,18 +7,19 @@ from unittest.mock import patch
 import pytest
 
 from roadledger import Dataset
+from roadledger.functions.times import HOUR
 from roadledger.operators.groups import GROUP_ROWS_SETTING
 from roadledger.policy import HOUSE_RULES
 from roadledger.rules import workforce
 from roadledger.rules.fleet import vehicle_load
-from roadledger.session import materialize
 from roadledger.workflows.booking import screen_bookings
 from roadledger.workflows.dispatch import assign_drivers
-from roadledger.workflows.updates import reweigh
+from roadledger.workflows.reweighing import reweigh
+from roadledger.workflows.stretches import cut_into_stretches
 from tests.support import row_by_row
 from tests.support import tables as make
 from tests.support.compare import assert_same_rows
-from tests.support.faults import python_passes
+from tests.support.faults import own_calls, python_passes
 
 ONE_TRIP = ["TIMESTAMP_NTZ '2022-10-03' AS depart_ts", "'T' AS tax_code"]
 
@@ -30,6 +31,25 @@ def sliced_into(spark, n_slices: int):
     return session
 
 
+def correct_one_trip(session, changes: list[tuple], n_lots: int, max_load: int | None) -> list:
+    """Check the verdicts on corrections of lots that weigh 20; returns the passes of the fold."""
+    weights, expected = {f"W{number}": 20 for number in range(n_lots)}, []
+    for seq, lot, weight in changes:
+        others = sum(weights.values()) - weights[lot]
+        fits = max_load is None or others + weight < max_load
+        weights[lot] = weight if fits else weights[lot]
+        expected.append((seq, others, None if fits else "OVERWEIGHT"))
+
+    lots = session.range(n_lots).selectExpr(*ONE_TRIP, "20L AS weight")
+    requests = session.createDataFrame(changes, "seq long, waybill_id string, new_weight long")
+    limit = f"int({max_load or 'NULL'}) AS max_load"
+    requests = requests.selectExpr("*", *ONE_TRIP, "20L AS weight", limit, "string(NULL) AS status")
+    with python_passes() as passes:
+        judged = reweigh(requests, lots, HOUSE_RULES)
+    assert_same_rows(judged.select("seq", "other_load", "status"), expected)
+    return passes
+
+
 def test_only_lots_after_a_refusal_reach_python(spark):
     rows = [(1, "A", 60, None), (2, "A", 30, None), (3, "B", 60, None), (4, "B", 2**63 - 1, None)]
     rows += [(5, "B", 1, "INVALID"), (6, "B", 30, None)]
@@ -49,23 +69,22 @@ def test_only_lots_after_a_refusal_reach_python(spark):
 def test_weight_corrections_take_a_fixed_number_of_passes(spark, max_load, n_slices, most_passes):
     session, draw = sliced_into(spark, n_slices), random.Random(1)
     changes = [(seq, f"W{draw.randrange(50)}", draw.randrange(45)) for seq in range(600)]
-    weights, expected = {f"W{number}": 20 for number in range(50)}, []
-    for seq, lot, weight in changes:
-        others = sum(weights.values()) - weights[lot]
-        fits = max_load is None or others + weight < max_load
-        weights[lot] = weight if fits else weights[lot]
-        expected.append((seq, others, None if fits else "OVERWEIGHT"))
-
-    lots = session.range(50).selectExpr(*ONE_TRIP, "20L AS weight")
-    requests = session.createDataFrame(changes, "seq long, waybill_id string, new_weight long")
-    limit = f"int({max_load or 'NULL'}) AS max_load"
-    requests = requests.selectExpr("*", *ONE_TRIP, "20L AS weight", limit, "string(NULL) AS status")
-    with python_passes() as passes:
-        judged = reweigh(requests, lots, HOUSE_RULES)
-    assert_same_rows(judged.select("seq", "other_load", "status"), expected)
+    passes = correct_one_trip(session, changes, 50, max_load)
     assert len(passes) <= most_passes or len(passes) == 1 and passes[0].isEmpty()
 
 
+def test_bounds_keep_the_clear_changes_of_a_nearly_full_trip_out_of_the_fold(spark):
+    draw, changes = random.Random(3), []
+    for seq in range(3000):
+        lot = draw.randrange(100)
+        weight = draw.choice([20 - seq // 1000] * 3 + [2000])
+        if seq % 50 == 0:
+            lot, weight = 100 + draw.randrange(5), draw.randrange(10, 30 + seq // 20)
+        changes.append((seq, f"W{lot}", weight))
+    passes = correct_one_trip(sliced_into(spark, 4), changes, 105, max_load=2101)
+    assert 0 < max(rows.count() for rows in passes) <= 60
+
+
 def test_an_office_is_folded_in_bounded_passes(spark):
     draw, granted, leaves, expected = random.Random(2), [], [], []
     for seq in range(6000):
@@ -90,15 +109,37 @@ def test_dispatch_writes_the_queue_of_a_depot_once(spark, dataset):
         trips=[make.trip(3), make.trip(5, make.MORNING + timedelta(2))],
         requests=[make.booking(make.MORNING + timedelta(hours=n * n % 70)) for n in range(120)],
     )
-    data, written = Dataset(spark, folder), []
-
-    def recording(rows, **options):
-        written.append(materialize(rows, **options))
-        return written[-1]
-
-    with patch("roadledger.workflows.dispatch.materialize", recording):
+    data = Dataset(spark, folder)
+    with own_calls("roadledger.workflows.dispatch.materialize") as written:
         served = assign_drivers(screen_bookings(data, HOUSE_RULES), data, HOUSE_RULES, 1, 20)
     expected = [(seq, *slot) for seq, _, *slot in row_by_row.dispatch_bookings(folder) if slot[0]]
     assert_same_rows(served.drop("delay"), expected)
     assert [rows.count() for rows in written if "duration_h" in rows.columns] == [120]
     assert sum(rows.count() for rows in written if "delay" in rows.columns) <= 3 * 120
+
+
+@pytest.mark.parametrize("n_stretches", [1, 40])
+def test_dispatch_passes_do_not_grow_with_the_stretches_of_a_depot(spark, dataset, n_stretches):
+    # The last request of a rush can be deferred to end one second before the next rush opens.
+    rushes = [make.MORNING + n * timedelta(hours=43, seconds=1) for n in range(n_stretches)]
+    departures = [rush + timedelta(hours=n % 11) for n in range(30) for rush in rushes]
+    folder = dataset(
+        employees=[*map(make.trucker, range(12))],
+        sites=[make.firm("supplier", "S1"), make.firm("consignee", "C1")],
+        trips=[make.trip(3, duration_h=500), make.trip(5, rushes[-1] - timedelta(hours=12))],
+        requests=[*map(make.booking, departures)],
+    )
+    data = Dataset(spark, folder)
+    with python_passes() as passes:
+        served = assign_drivers(screen_bookings(data, HOUSE_RULES), data, HOUSE_RULES, batch_size=1)
+    expected = [(seq, *slot) for seq, _, *slot in row_by_row.dispatch_bookings(folder) if slot[0]]
+    assert_same_rows(served.drop("delay"), expected)
+    assert len(passes) == 2 and passes[0].select("lane").distinct().count() == n_stretches
+
+
+def test_requests_that_can_just_touch_share_a_stretch(spark):
+    starts = [0, 33 * HOUR, 66 * HOUR + 1, 70 * HOUR, 120 * HOUR, 200 * HOUR]
+    rows = list(zip([1] * 6, starts, [1, 1, 102, 1, 1, 1]))
+    requests = spark.createDataFrame(rows, "depot_id long, start long, duration_h long")
+    cut = cut_into_stretches(requests, HOUSE_RULES, lane_size=9).select("start", "stretch", "lane")
+    assert_same_rows(cut, zip(starts, [0, 0, 2, 2, 2, 2], [0] * 6))
