@@ -48,7 +48,7 @@ def plan_resubmissions(data: Dataset) -> Changes:
     return Changes(replace={**tables, "corrections": corrections})
 
 
-def update_by_key(
+def correct_by_key(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, table: str, changes: str
 ) -> DataFrame:
     """Set columns of the rows of any table but ``lots`` by key, rechecking the constraints.

@@ -229,3 +229,51 @@ def corrected_tables(folder):
 @model
 def apply_resubmissions(folder):
     return [(*record, status) for record, status in corrected_tables(folder)[0].items()]
+
+
+@model
+def move_lots(folder, tables=None):
+    tables, aboard = tables or stored_tables(folder), defaultdict(dict)
+    for lot in tables.lots.values():
+        aboard[rules.carrier(tables, lot)][lot.waybill_id] = lot
+    for change in (row for row in read_records(folder, "changes") if row.entity == "lots"):
+        values, lot = rules.assignments(change), tables.lots.get(change.row_key)
+        if not (carrier := values and lot and rules.carrier(tables, Record(lot | values))):
+            yield change.seq, None, "INVALID" if not values else "ORPHAN" if lot else "NOT_FOUND"
+            continue
+        others = [row.weight for row in aboard[carrier].values() if row is not lot]
+        load = sum(filter(None, others)) if set(others) - {None} else None
+        weight = values.get("weight", lot.weight)
+        if weight is not None and rules.overloads(load, weight, carrier[1]):
+            yield change.seq, load, "OVERWEIGHT"
+        else:
+            aboard[carrier][lot.waybill_id] = aboard[rules.carrier(tables, lot)].pop(lot.waybill_id)
+            lot.update(values)
+            yield change.seq, load, "UPDATED"
+
+
+@model
+def update_by_key(folder, tables=None):
+    tables = tables or stored_tables(folder)
+
+    def judge(change: Record) -> tuple[str, int]:
+        if not (values := rules.assignments(change)):
+            return "INVALID", 0
+        kind = rules.SITE_KINDS.get(change.entity)
+        rows = tables["sites" if kind else change.entity]
+        if not (row := rows.get((kind, change.row_key) if kind else change.row_key)):
+            return "NOT_FOUND", 0
+        if "office_id" in values and ("office", values["office_id"]) not in tables.sites:
+            return "ORPHAN", 0
+        if "plate" in values and values["plate"] not in tables.vehicles:
+            return "ORPHAN", 0
+        for name in values.keys() & {"badge", "licence_no", "plate", "email"}:
+            holders = (other for other in rows.values() if other[name] == values[name])
+            if any(other is not row and other.kind == kind for other in holders):
+                return "DUPLICATE", 0
+        n_changed = sum(row[name] != values[name] for name in values)
+        row.update(values)
+        return "UPDATED", n_changed
+
+    changes = (row for row in read_records(folder, "changes") if row.entity != "lots")
+    return [(change.seq, change.entity, *judge(change)) for change in changes]

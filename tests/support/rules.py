@@ -21,6 +21,7 @@ KEYS = {
     "shipments": ["tracking_id"],
     "lots": ["waybill_id"],
 }
+SITE_KINDS = {f"{kind}s": kind for kind in ("office", "workshop", "supplier", "consignee")}
 MIN_PAY = {"Segretario": 1200, "Manager": 1300, "Analista": 1950, "Legale": 2300, "Direttore": 3000}
 LIMITS = {"furgone": 100, "motrice": 200, "bilico": 450, "autotreno": 700}
 ROLE = "(?i)" + "|".join(MIN_PAY)
@@ -113,6 +114,19 @@ def is_valid(table: str, row: Record) -> bool:
     return bool(complete and _CHECKS.get(table, bool)(row))
 
 
+def assignments(change: Record) -> dict | None:
+    """The values that a keyed change sets, or None if it is invalid."""
+    forms = _REQUIRED.get(SITE_KINDS.get(change.entity, change.entity), {})
+    forms = {name: forms[name] for name in forms.keys() - {"tax_code", "site_id", "waybill_id"}}
+    values = {name: (change.new_values or {}).get(name) for name in change.set_columns or []}
+    tested = dict(values)
+    if change.entity == "lots" and len(values.get("product_type") or "") <= 30:
+        tested.pop("product_type", None)
+    is_known = change.entity in ("employees", "staff", "drivers", "lots", *SITE_KINDS)
+    are_sound = all(name in forms and fits(tested[name], forms[name]) for name in tested)
+    return values if is_known and values and are_sound else None
+
+
 def terms_agree(row: Record) -> bool:
     temporary = "determinato|part-time|apprendistato"
     allowed = "indeterminato" if row.duration_years is None else temporary

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 
 from roadledger.sources.schema import DATA_TABLES, TABLES
 
-FILES = (*DATA_TABLES, "requests")
+FILES = (*DATA_TABLES, "requests", "changes")
 MORNING = datetime(2022, 10, 3, 8)
 
 _TYPES = {
@@ -114,6 +114,13 @@ def lot(number: int, tracking_id: str, weight: int, **columns) -> dict:
     return {"waybill_id": waybill(number), "tracking_id": tracking_id, "weight": weight} | columns
 
 
+def fleet(n_trips: int) -> dict[str, list]:
+    """One van, driver, trip and shipment for each number."""
+    makers = {"vehicles": vehicle, "employees": trucker, "trips": trip}
+    makers["shipments"] = lambda number: shipment(str(number), number)
+    return {table: [*map(maker, range(n_trips))] for table, maker in makers.items()}
+
+
 def request(kind: str, **columns) -> dict:
     return {"depot_id": 1, "kind": kind} | columns
 
@@ -124,8 +131,12 @@ def booking(depart_ts: datetime = MORNING, depot_id: int = 1, **fields) -> dict:
     return request("book", depot_id=depot_id, booking=cargo | times | fields)
 
 
+def change(entity: str, row_key: str, **values) -> dict:
+    return {"entity": entity, "row_key": row_key, "set_columns": [*values], "new_values": values}
+
+
 def write_dataset(folder: Path, **tables: list[dict]) -> str:
-    """Write all twelve tables, numbering the rows from 1 unless they bring their own ``seq``."""
+    """Write all the tables, numbering the rows from 1 unless they bring their own ``seq``."""
     folder.mkdir(parents=True, exist_ok=True)
     for name in FILES:
         rows = [{"seq": seq} | row for seq, row in enumerate(tables.get(name, []), 1)]

@@ -300,3 +300,36 @@ class _Tangle(random.Random):
             ]
         )
         return make.request("delete", entity=entity, row_key=key)
+
+    def changes(self):
+        for _ in range(700):
+            entity, key, values = self.choice([self.cargo_values, self.register_values])()
+            names = self.choices(list(values), k=self.choice([1, 1, 1, 2, 2, 3]))
+            faulty = [[], [*names, None], [*names, "seq"], ["weight"], ["badge"]]
+            named = {"set_columns": self.choice([names] * 60 + faulty)}
+            yield make.change(entity, key, **values) | named
+
+    def cargo_values(self) -> tuple[str, str, dict]:
+        values = {
+            "tracking_id": f"{self.hot(range(0, 400, 9)):010d}",
+            "weight": self.choice([1, 5, 20, 45, 70] * 3 + [0, -70, 900]),
+            "product_type": self.choice(_PRODUCTS),
+        }
+        return "lots", make.waybill(self.hot(range(0, 760, 11))), values
+
+    def register_values(self) -> tuple[str, str, dict]:
+        others = ["employees", "offices", "workshops", "suppliers", "trips"]
+        entity = self.choice(["staff", "drivers", "consignees"] * 3 + others)
+        if struct := {"staff": "staff", "drivers": "driver"}.get(entity):
+            person, model = self.hot(self.workers(struct)), self.choice(self.workers(struct))
+            model = self.choice([model, model, self.randrange(80, 95)])
+            values = make.clerk(model, self.choice(_NEW_ROLES), f"O{self.randrange(15)}")
+            return entity, make.code(person), (values | make.trucker(model))[struct]
+        if entity == "employees":
+            return entity, make.code(self.randrange(95)), self.name() | {"birth_date": self.day()}
+        values = {"site_name": "N" * self.choice([5, 20, 21, 31]), "city": "Forlì"}
+        if entity == "consignees":
+            values["email"] = self.choice(["é{}@ß", "m{}@x.example"]).format(self.randrange(9))
+        if entity == "offices":
+            return entity, f"O{self.randrange(15)}", {"capacity": self.randrange(3), "floor_no": 1}
+        return entity, f"F{self.hot(range(10))}", values

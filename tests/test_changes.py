@@ -4,9 +4,9 @@ from datetime import timedelta
 
 import pytest
 
-from roadledger import Dataset, Output
+from roadledger import Changes, Dataset, Output
 from roadledger.plans.append import append_delivery
-from roadledger.plans.corrections import update_by_key
+from roadledger.plans.corrections import correct_by_key
 from roadledger.reports.versions import changed_rows, diff_versions
 from roadledger.sources.schema import DATA_TABLES, ENTITIES
 from roadledger.workflows.deletes import cancel_by_key
@@ -87,6 +87,56 @@ def test_cancellations_spread_downwards_and_show_in_the_diff(spark, dataset, tmp
     )
 
 
+def test_cancelling_a_trip_leaves_the_other_files_untouched(spark, dataset, tmp_path):
+    folder = dataset(
+        trips=[*map(make.trip, range(8))],
+        shipments=[make.shipment(str(number), number) for number in range(8)],
+        lots=[make.lot(number, str(number % 8), 5) for number in range(40)],
+    )
+    data, loaded = Dataset(spark, folder), Output(spark, f"{tmp_path}/loaded 100%")
+    tables = {name: data[name] for name in DATA_TABLES}
+    tables["lots"] = data["lots"].repartitionById(4, data["lots"].tracking_id.cast("int"))
+    loaded.commit(Changes(replace=tables), "load")
+
+    before = loaded
+    for driver in (1, 2, 5):
+        keys = data["trips"].where(f"tax_code = '{make.code(driver)}'")
+        out_dir = f"{tmp_path}/{driver}"
+        keys.selectExpr("'trips' AS entity", "*").write.parquet(f"{out_dir}-keys")
+        cancel_by_key(spark, before.folder.uri, out_dir, keys=f"{out_dir}-keys")
+        after = Output(spark, out_dir)
+        old, new = (set(output.read("lots").inputFiles()) for output in (before, after))
+        assert (len(old), len(old & new), len(new)) == (4, 3, 4)
+        before = after
+    remaining = Dataset(spark, after.folder.uri)["lots"].select("seq")
+    assert_same_rows(remaining, [(n + 1,) for n in range(40) if n % 8 not in (1, 2, 5)])
+    assert after.read("shipments", ["2022-10"]).count() == 5
+
+
+def test_withdrawn_staff_lose_only_their_clock_records(spark, dataset, tmp_path, out_dir):
+    day = MORNING.date()
+    folder = dataset(
+        employees=[make.clerk(n, "Direttore") | make.trucker(n) for n in range(3)],
+        contracts=[make.contract(0, 0)],
+        attendance=[{"work_date": day, "tax_code": make.code(n)} for n in range(3)],
+        maintenance=[{"invoice_id": "A"}, {"invoice_id": "B"}],
+    )
+    keys = [("staff", None, make.code(0), None), ("drivers", None, make.code(1), None)]
+    keys += [("attendance", day, make.code(1), None), ("attendance", None, make.code(2), None)]
+    keys += [("maintenance", None, None, name) for name in ("B", "B", "unknown")]
+    schema = "entity string, work_date date, tax_code string, invoice_id string"
+    spark.createDataFrame(keys, schema).write.parquet(f"{tmp_path}/keys")
+    assert_same_rows(
+        cancel_by_key(spark, folder, out_dir, keys=f"{tmp_path}/keys"),
+        [("staff", 1, True), ("attendance", 1, False)]
+        + [(entity, 2, True) for entity in ("drivers", "attendance", "maintenance")],
+    )
+    after = Dataset(spark, out_dir)
+    people = after["employees"].selectExpr("seq", "staff IS NULL", "driver IS NULL")
+    assert_same_rows(people, [(1, True, False), (2, False, True), (3, False, False)])
+    assert [after[name].count() for name in ("contracts", "attendance", "maintenance")] == [1, 1, 1]
+
+
 def test_changed_columns_are_named_exactly(spark, tmp_path):
     lots = [make.lot(1, "A", None), make.lot(2, "A", 5), make.lot(3, "A", 5)]
     old = Dataset(spark, write_dataset(tmp_path / "old", lots=lots, employees=[make.clerk(1)]))
@@ -119,7 +169,7 @@ def test_a_keyed_update_rechecks_parents_and_unique_values(spark, dataset, tmp_p
     rows = [(seq, make.code(person), plate) for seq, (person, plate, _) in enumerate(story)]
     changes = f"{tmp_path}/changes"
     spark.createDataFrame(rows, "seq long, tax_code string, plate string").write.parquet(changes)
-    judged = update_by_key(spark, folder, out_dir, table="drivers", changes=changes)
+    judged = correct_by_key(spark, folder, out_dir, table="drivers", changes=changes)
     assert statuses(judged) == [status for *_, status in story]
     plates = Dataset(spark, out_dir)["drivers"].select("seq", "plate")
     assert_same_rows(plates, enumerate(map(make.plate, [0, 5, 2, 3, 4]), 1))
