@@ -64,11 +64,6 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return left.join(right, ["_digest", *on], how).drop("_digest")
 
 
-def matching(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The part of ``table`` that ``rows`` refer to. A table in buckets is not shuffled for it."""
-    return table.join(rows.select(*on).distinct(), list(on), "left_semi")
-
-
 def flag_matches(rows: DataFrame, table: DataFrame, on: Sequence[str], name: str) -> DataFrame:
     """Add the boolean column ``name``: whether ``table``, unique by ``on``, has the row's key."""
     found = lookup(rows, table.selectExpr(*on, f"true AS {name}"), on)

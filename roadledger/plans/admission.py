@@ -1,32 +1,21 @@
 """The order in which the records of any table are judged."""
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from roadledger.functions.text import any_of
-from roadledger.operators.keys import define, lookup, matching, union_all
+from roadledger.operators.keys import define, lookup, union_all
+from roadledger.plans.contest import Contest
 from roadledger.policy import HOUSE_RULES, Policy
 from roadledger.quality.constraints import is_invalid, unique_keys
 from roadledger.rules.rulebook import NO_RULES, Rule, Rulebook, rulebooks
-from roadledger.rules.verdicts import (
-    IN_PLAY,
-    IS_STORED,
-    PENDING,
-    Key,
-    accept_rest,
-    flag_taken_keys,
-    refuse,
-    refuse_repeats,
-)
-from roadledger.session import materialize, materialize_by_key
+from roadledger.rules.verdicts import IS_STORED, PENDING, Key, accept_rest, refuse, refuse_repeats
+from roadledger.session import materialize
 from roadledger.sources.entities import Entities
 from roadledger.sources.schema import TABLES, key_of
 
-# True on the judged records that enter their table.
-KEPT = "(status IN ('ACCEPTED', 'WARNED'))"
-
 
 @dataclass(frozen=True)
 class Parent:
@@ -66,14 +55,6 @@ class Admission:
             parents[name] = Parent(facts(data, policy) if facts else data[name].select(key), key)
         return cls(table, parents, rules, policy)
 
-    def with_fixed_parents(self) -> "Admission":
-        """The same admission with its parents computed once, for judging many batches."""
-        return self._with_parents(materialize_by_key)
-
-    def narrowed_to(self, records: DataFrame) -> "Admission":
-        """The same admission with only the parents that a batch of ``records`` refers to."""
-        return self._with_parents(lambda rows, on: matching(rows, records, on))
-
     def screen(self, records: DataFrame) -> DataFrame:
         """Apply only the tests that need no other record of the table."""
         rows = refuse(records, INVALID=is_invalid(self.table))
@@ -95,36 +76,17 @@ class Admission:
     def judge_one_by_one(self, records: DataFrame, stored: DataFrame | None = None) -> DataFrame:
         """Like ``judge``, with the outcome of inserting the records singly in order of ``seq``.
 
-        Here a refused record holds no key, so a later one may take it. Who gets a key depends on
-        who fits, and vice versa, so both are worked out in turn until they agree. A verdict
-        depends on earlier records alone, which makes that the serial outcome. Records that lose a
-        key are tested for room too, so a key with any number of refused claimants costs one pass.
-        The result is materialized.
+        Here a refused record holds no key, so a later one may take it; see `Contest`. The result
+        reads only materialized tables.
         """
         claims = [*(("DUPLICATE", key) for key in self._keys), *self.rules.seats.items()]
         if self.rules.capacity is None and len(claims) == 1:
             return materialize(self.judge(records, stored))
-        taken = [f"_taken[{place}]" for place in range(len(claims))]
-        holders = [
-            (key, f"{IS_STORED} OR _fits AND NOT {any_of(rest for rest in taken if rest != own)}")
-            for own, (_, key) in zip(taken, claims)
-        ]
-        rows = define(self._contestants(records, stored), _screened="status")
-        rows = flag_taken_keys(rows, [(key, IN_PLAY) for _, key in claims])
-        while True:
-            judged = materialize(accept_rest(self._apply(self.rules.capacity, rows)))
-            reopened = define(judged, _fits=KEPT, _assumed="_taken", status="_screened")
-            checked = flag_taken_keys(reopened, holders)
-            if checked.where("_taken != _assumed").isEmpty():
-                break
-            rows = checked.select(rows.columns)
-        lost = " ".join(f"WHEN {own} THEN '{status}'" for own, (status, _) in zip(taken, claims))
-        judged = define(judged.where(f"NOT {IS_STORED}"), status=f"CASE {lost} ELSE status END")
-        return judged.drop("_screened", "_taken")
-
-    def _with_parents(self, change: Callable[[DataFrame, Sequence[str]], DataFrame]) -> "Admission":
-        parents = {name: Parent(change(p.rows, p.on), p.on) for name, p in self.parents.items()}
-        return replace(self, parents=parents)
+        share_room = self.rules.capacity and partial(self._apply, self.rules.capacity)
+        contest = Contest([key for _, key in claims], share_room, self.rules.rivals)
+        judged = contest.settle(self._contestants(records, stored)).where(f"NOT {IS_STORED}")
+        lost = (f"WHEN _taken[{place}] THEN '{status}'" for place, (status, _) in enumerate(claims))
+        return define(judged, status=f"CASE {' '.join(lost)} ELSE status END").drop("_taken")
 
     def _contestants(self, records: DataFrame, stored: DataFrame | None) -> DataFrame:
         """The screened ``records`` and their ``stored`` rivals, after the rules before the keys."""

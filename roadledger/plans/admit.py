@@ -9,10 +9,10 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadledger.plans.admission import KEPT, Admission, Parent, refuse_orphans
+from roadledger.plans.admission import Admission, Parent, refuse_orphans
 from roadledger.policy import HOUSE_RULES, Policy
 from roadledger.quality.constraints import breaks_field
-from roadledger.rules.verdicts import accept_rest, refuse
+from roadledger.rules.verdicts import KEPT, accept_rest, refuse
 from roadledger.rules.workforce import cover_by_overlap
 from roadledger.session import materialize
 from roadledger.sources.dataset import Dataset, publish

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -13,6 +14,23 @@ from roadledger.sources.schema import TRIP_KEY
 Rule = Callable[[DataFrame, Policy], DataFrame]
 Facts = Callable[[Entities, Policy], DataFrame]
 
+NEW = "the new records"
+
+
+class Hop(NamedTuple):
+    """The rows of ``entity`` that share the columns ``on`` with those of ``source`` found so far."""
+
+    entity: str
+    source: str
+    on: Sequence[str]
+
+
+TO_VEHICLES = (
+    Hop("trips", "shipments", TRIP_KEY),
+    Hop("drivers", "trips", ["tax_code"]),
+    Hop("vehicles", "drivers", ["plate"]),
+)
+
 
 @dataclass(frozen=True)
 class Rulebook:
@@ -26,6 +44,7 @@ class Rulebook:
         seats: By status, further keys that only one record may hold.
         capacity: Shares out limited room among the records that hold their keys.
         rivals: The columns by which ``before_keys`` and ``capacity`` group the records.
+        reads: The way to the stored rows that the rules need, besides parents and key holders.
     """
 
     facts: Mapping[str, Facts] = field(default_factory=dict)
@@ -34,6 +53,7 @@ class Rulebook:
     seats: Mapping[str, Sequence[str]] = field(default_factory=dict)
     capacity: Rule | None = None
     rivals: Sequence[str] = ()
+    reads: Sequence[Hop] = ()
 
 
 NO_RULES = Rulebook()
@@ -42,23 +62,33 @@ NO_RULES = Rulebook()
 def rulebooks(policy: Policy) -> dict[str, Rulebook]:
     """The rulebook of every table that has business rules."""
     colleagues = {"employees": workforce.office_colleagues}
-    by_roster = Rulebook(facts=colleagues, alone=workforce.cover_by_roster)
+    office = [Hop("staff", NEW, ["tax_code"]), Hop("staff", "staff", ["office_id"])]
+    by_roster = Rulebook(facts=colleagues, alone=workforce.cover_by_roster, reads=office)
     by_overlap = Rulebook(
-        facts=colleagues, capacity=workforce.cover_by_overlap, rivals=["office_id"]
+        facts=colleagues,
+        capacity=workforce.cover_by_overlap,
+        rivals=["office_id"],
+        reads=[*office, *(Hop(name, "staff", ["tax_code"]) for name in ("employees", "leaves"))],
     )
     return {
         "employees": Rulebook(
-            alone=workforce.hiring_age, capacity=workforce.headcount_cap, rivals=["depot_id"]
+            alone=workforce.hiring_age,
+            capacity=workforce.headcount_cap,
+            rivals=["depot_id"],
+            reads=[Hop("employees", NEW, ["depot_id"])],
         ),
         "staff": Rulebook(
             facts={"offices": workforce.office_desks},
             seats={"SECOND_DIRECTOR": workforce.director_seat(policy)},
             capacity=workforce.office_capacity,
             rivals=["office_id"],
+            reads=[Hop("staff", NEW, ["depot_id"]), Hop("staff", NEW, ["office_id"])],
         ),
         "drivers": Rulebook(facts={"vehicles": fleet.vehicle_types}, alone=fleet.licence_match),
         "payslips": Rulebook(
-            facts={"contracts": workforce.contract_minimums}, alone=workforce.salary_floor
+            facts={"contracts": workforce.contract_minimums},
+            alone=workforce.salary_floor,
+            reads=[Hop("staff", "contracts", ["tax_code"])],
         ),
         "leaves": by_overlap if policy.leave_by_overlap else by_roster,
         "attendance": Rulebook(
@@ -66,10 +96,26 @@ def rulebooks(policy: Policy) -> dict[str, Rulebook]:
             alone=workforce.flag_days_off,
             before_keys=workforce.attendance_on_leave,
             rivals=["tax_code"],
+            reads=[Hop("leaves", NEW, ["tax_code"]), Hop("attendance", NEW, ["tax_code"])],
+        ),
+        "maintenance": Rulebook(
+            capacity=fleet.workshop_occupancy,
+            rivals=["workshop_vat"],
+            reads=[Hop("maintenance", NEW, ["workshop_vat"])],
+        ),
+        "shipments": Rulebook(
+            capacity=fleet.shipments_per_trip,
+            rivals=TRIP_KEY,
+            reads=[Hop("shipments", NEW, TRIP_KEY)],
         ),
-        "maintenance": Rulebook(capacity=fleet.workshop_occupancy, rivals=["workshop_vat"]),
-        "shipments": Rulebook(capacity=fleet.shipments_per_trip, rivals=TRIP_KEY),
         "lots": Rulebook(
-            facts={"shipments": fleet.load_limits}, capacity=fleet.vehicle_load, rivals=TRIP_KEY
+            facts={"shipments": fleet.load_limits},
+            capacity=fleet.vehicle_load,
+            rivals=TRIP_KEY,
+            reads=[
+                Hop("shipments", "shipments", TRIP_KEY),
+                Hop("lots", "shipments", ["tracking_id"]),
+                *TO_VEHICLES,
+            ],
         ),
     }

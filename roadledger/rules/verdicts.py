@@ -15,6 +15,8 @@ from roadledger.operators.keys import define, lookup, summarize
 PENDING = "(status IS NULL)"
 IS_STORED = "(status <=> 'STORED')"
 IN_PLAY = f"({PENDING} OR {IS_STORED})"
+# True on the judged records that enter their table.
+KEPT = "(status IN ('ACCEPTED', 'WARNED'))"
 
 BEFORE_ALL = -(2**63)
 TURN = f"IF({IS_STORED}, {BEFORE_ALL}L, seq)"
@@ -40,13 +42,16 @@ def refuse_repeats(rows: DataFrame, status: str, *keys: Key, only: str = "true")
     return refuse(flagged, **{status: f"({only}) AND array_contains(_taken, true)"}).drop("_taken")
 
 
-def flag_taken_keys(rows: DataFrame, claims: Sequence[tuple[Key, str]]) -> DataFrame:
+def flag_taken_keys(
+    rows: DataFrame, claims: Sequence[tuple[Key, str]], contested_as: str | None = None
+) -> DataFrame:
     """Set the array ``_taken``: for each claim, whether an earlier holder has the row's key.
 
     A claim is a key and the SQL that tells its holders. The first holder is found by aggregation,
-    and only the contested keys are joined back, so no task ever sees all rows of a key.
+    and only the contested keys are joined back, so no task ever sees all rows of a key. A column
+    ``contested_as`` is true on the rows in play that have such a key.
     """
-    flagged, taken = rows, []
+    flagged, taken, firsts = rows, [], []
     for number, (key, holds) in enumerate(claims):
         parts = {f"_key_{number}_{place}": sql for place, sql in enumerate(key)}
         first = f"_first_{number}"
@@ -55,7 +60,11 @@ def flag_taken_keys(rows: DataFrame, claims: Sequence[tuple[Key, str]]) -> DataF
         contested = summarize(claimants, list(parts), **spans).where(f"{first} < _last")
         flagged = lookup(define(flagged, **parts), contested.drop("_last"), list(parts))
         taken.append(f"({PENDING} AND seq > {first}) IS TRUE")
-    return flagged.selectExpr(*rows.drop("_taken").columns, f"array({', '.join(taken)}) AS _taken")
+        firsts.append(first)
+    flags = [f"array({', '.join(taken)}) AS _taken"]
+    if contested_as:
+        flags.append(f"{IN_PLAY} AND coalesce({', '.join(firsts)}) IS NOT NULL AS {contested_as}")
+    return flagged.selectExpr(*rows.drop("_taken").columns, *flags)
 
 
 def takes_room(rows: DataFrame) -> str:

@@ -4,29 +4,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadledger.plans.admission import Admission
 from roadledger.plans.admit import sort_out
+from roadledger.plans.surroundings import admission_hops, surroundings
 from roadledger.policy import HOUSE_RULES, Policy
 from roadledger.sources.dataset import Dataset
-from roadledger.sources.entities import Entities
 from roadledger.sources.output import Changes, Output
-from roadledger.sources.schema import month_of
 from roadledger.streaming.runner import DELIVERIES, StreamJob
-from roadledger.streaming.tables import TouchedParts
 
 
-def admission_job(data: Entities, table: str, policy: Policy = HOUSE_RULES) -> StreamJob:
+def admission_job(data: Dataset, table: str, policy: Policy = HOUSE_RULES) -> StreamJob:
     """Appends arriving records to ``table`` or ``quarantine``, and their status to ``verdicts``.
 
-    Parents are those in ``data`` when the job is built. Each batch is judged against the rows
-    accepted before it, and redelivered copies are dropped by their ``seq``.
+    Each batch is judged against the rows accepted before it, and against the parents that the
+    folder of ``data`` has by then, of which it reads only those near its own keys. Redelivered
+    copies are dropped by their ``seq``.
     """
-    admission = Admission.against(data, table, policy).with_fixed_parents()
 
     def process(records: DataFrame, output: Output) -> Changes:
-        stored = output.read(table) if table in output.tables else None
-        if stored is not None and table == "payslips":
-            # Only payslips of the same day can clash, so the other months stay unopened.
-            stored = output.read(table, TouchedParts.of(output, records, month_of(table)).labels)
-        judged = admission.narrowed_to(records).judge(records, stored)
+        now = data.reopened().with_tables_of(output, [table])
+        current = surroundings(now, records, admission_hops(table, policy))
+        stored = current[table] if table in output.tables else None
+        judged = Admission.against(current, table, policy).judge(records, stored)
         return Changes(append=sort_out(judged, table))
 
     return StreamJob(f"admit_{table}", [table], ["seq"], process)

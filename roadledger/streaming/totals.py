@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadledger.functions.formulas import paid_hours
 from roadledger.functions.text import all_present
-from roadledger.operators.keys import lookup, matching, summarize
+from roadledger.operators.keys import lookup, summarize
+from roadledger.plans.surroundings import surroundings
 from roadledger.policy import HOUSE_RULES, Policy
-from roadledger.session import materialize_by_key
+from roadledger.rules.rulebook import NEW, Hop
 from roadledger.sources.dataset import Dataset
-from roadledger.sources.entities import Entities
 from roadledger.sources.output import Changes, Output
 from roadledger.streaming.runner import DELIVERIES, StreamJob, on_first_arrivals
 from roadledger.streaming.tables import DeltaTable, by_week, upsert
@@ -30,13 +30,15 @@ WORKED_HOURS = DeltaTable("worked_hours", _add_up_hours)
 CURRENT_CONTRACTS = DeltaTable("current_contracts", _keep_latest)
 
 
-def worked_hours_job(data: Entities, policy: Policy = HOUSE_RULES) -> StreamJob:
-    """Keeps ``WORKED_HOURS``: days, hours and last day of each staff member in ``data``."""
-    staff = materialize_by_key(data["staff"].select("tax_code"), ["tax_code"])
+def worked_hours_job(data: Dataset, policy: Policy = HOUSE_RULES) -> StreamJob:
+    """Keeps ``WORKED_HOURS``: days, hours and last day of each staff member.
+
+    Staff are those that the folder of ``data`` has when a record arrives.
+    """
 
     def process(attendance: DataFrame, output: Output) -> Changes:
-        present = matching(staff, attendance, ["tax_code"])
-        days = lookup(attendance, present, ["tax_code"], "left_semi").selectExpr(
+        people = surroundings(data.reopened(), attendance, [Hop("staff", NEW, ["tax_code"])])
+        days = lookup(attendance, people["staff"], ["tax_code"], "left_semi").selectExpr(
             "tax_code", "1L AS n_days", f"{paid_hours(policy)} AS hours", "work_date AS last_day"
         )
         return WORKED_HOURS.upsert(output, days)

@@ -1,4 +1,4 @@
-"""Live state per trip: its load, its number of shipments, and its place in the history.
+"""Live state per trip: its number of shipments, and its place in the history.
 
 Nothing marks a trip as closed, so its state is kept for good, in tables cut by week of departure.
 """
@@ -7,14 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadledger.functions.text import all_present
 from roadledger.operators.groups import earlier, ordered_groups
-from roadledger.operators.keys import define, lookup, matching, summarize, union_all
+from roadledger.operators.keys import define, lookup, summarize, union_all
 from roadledger.policy import HOUSE_RULES, Policy
-from roadledger.rules.fleet import vehicle_load
-from roadledger.rules.verdicts import IS_STORED, accept_rest
-from roadledger.session import materialize, materialize_by_key
-from roadledger.sources.chains import shipment_limits
 from roadledger.sources.dataset import Dataset
-from roadledger.sources.entities import Entities
 from roadledger.sources.output import Changes, Output
 from roadledger.sources.schema import TRIP_KEY
 from roadledger.streaming.runner import DELIVERIES, StreamJob, on_first_arrivals
@@ -22,55 +17,9 @@ from roadledger.streaming.tables import TouchedParts, by_week
 
 _WEEK = by_week("depart_ts")
 _TRIP = "depart_ts timestamp_ntz, tax_code string"
-_LOADS = f"{_TRIP}, n_accepted bigint, n_refused bigint, accepted_weight bigint"
 _WAITING = f"tracking_id string, {_TRIP}, consignee_vat string"
 
 
-def vehicle_load_job(data: Entities, policy: Policy = HOUSE_RULES) -> StreamJob:
-    """Keeps ``trip_loads``, and appends each lot's status to ``verdicts`` as it is judged.
-
-    Lots without a weight, or without a chain to a vehicle in ``data``, are skipped.
-    """
-    limits = materialize_by_key(shipment_limits(data), ["tracking_id"])
-    totals = {name: f"sum({name})" for name in ("n_accepted", "n_refused", "accepted_weight")}
-
-    def process(lots: DataFrame, output: Output) -> Changes:
-        lots = lots.where("weight IS NOT NULL").drop("product_type")
-        carriers = matching(limits, lots, ["tracking_id"])
-        lots = materialize(lookup(lots, carriers, ["tracking_id"], "inner"))
-        weeks = TouchedParts.of(output, lots, _WEEK)
-        before = weeks.read("trip_loads", _LOADS)
-        # What a trip carries already stands at the head of its queue, as one stored lot.
-        aboard = before.join(lots.select(*TRIP_KEY).distinct(), list(TRIP_KEY), "left_semi")
-        aboard = aboard.where("n_accepted > 0").selectExpr(
-            *TRIP_KEY, "accepted_weight AS weight", "'STORED' AS status"
-        )
-        judged = accept_rest(vehicle_load(union_all([lots, aboard]), policy))
-        verdicts = materialize(judged.where(f"NOT {IS_STORED}"))
-        added = verdicts.selectExpr(
-            *TRIP_KEY,
-            "bigint(status = 'ACCEPTED') AS n_accepted",
-            "bigint(status != 'ACCEPTED') AS n_refused",
-            "IF(status = 'ACCEPTED', weight, 0) AS accepted_weight",
-        )
-        loads = weeks.replace_with(summarize(before.unionByName(added), TRIP_KEY, **totals))
-        return Changes(append={"verdicts": verdicts}, parts={"trip_loads": loads})
-
-    return on_first_arrivals("vehicle_load", "lots", process)
-
-
-def stream_vehicle_load(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    policy: Policy = HOUSE_RULES,
-    n_deliveries: int = DELIVERIES,
-) -> DataFrame:
-    """Keep each trip's load up to date as lots are scanned, refusing those that would fill it."""
-    data = Dataset(spark, data_dir)
-    return vehicle_load_job(data, policy).backfill(data, out_dir, n_deliveries).read("trip_loads")
-
-
 def shipment_warnings_job(policy: Policy = HOUSE_RULES) -> StreamJob:
     """Keeps ``shipment_counts`` per trip, and appends the surplus shipments to ``warnings``."""
 

@@ -4,13 +4,17 @@ import re
 
 import pytest
 
-from roadledger import Dataset
+from roadledger import Changes, Dataset, Output
 from roadledger.catalog import find_jobs
-from roadledger.operators.keys import first_per_key, lookup, matching
+from roadledger.operators.keys import first_per_key, lookup
+from roadledger.plans.surroundings import SCAN_BYTES_SETTING
 from roadledger.policy import HOUSE_RULES
 from roadledger.reports.views import trip_history
-from roadledger.session import materialize_by_key
+from roadledger.streaming.admission import admission_job
 from roadledger.workflows.pay import in_bonus_season
+from tests.support import tables as make
+from tests.support.compare import statuses
+from tests.support.faults import own_calls, rows_scanned
 
 REPORTS = {name: job for name, job in find_jobs().items() if "out_dir" not in job.__annotations__}
 
@@ -46,10 +50,23 @@ def test_a_lookup_splits_the_partition_of_a_dominant_key(large_spark, plan_of):
     assert "skew=true" in plan_of(result)
 
 
-def test_a_batch_does_not_shuffle_the_table_that_it_looks_up(large_spark, plan_of):
-    table = materialize_by_key(large_spark.range(100).selectExpr("id", "-id AS fact"), ["id"])
-    found = matching(table, large_spark.range(9).selectExpr("id % 3 AS id"), ["id"])
-    assert plan_of(found).count("Exchange") == 1 and found.count() == 3
+def test_a_small_batch_reads_a_small_share_of_its_parents(spark, dataset, tmp_path):
+    session = spark.newSession()
+    session.conf.set(SCAN_BYTES_SETTING, "0")
+    payslips = [make.payslip(number, 1500) for number in range(3, 200_050, 5000)]
+    empty = Dataset(session, dataset(payslips=payslips))
+    # Every file spans nearly all ids, so only its Bloom filter can rule it out.
+    contracts = session.range(200_000, numPartitions=20).selectExpr(
+        "id AS seq", "format_string('CON%07d', id % 10000 * 20 + id DIV 10000) AS contract_id"
+    )
+    parents = Output(session, f"{tmp_path}/parents")
+    parents.commit(Changes(replace={"contracts": contracts}), "load", base=empty.files)
+
+    job = admission_job(Dataset(session, parents.folder.uri), "payslips")
+    with own_calls("roadledger.sources.dataset.Dataset.candidates") as scans:
+        changes = job.process(empty.raw("payslips"), Output(session))
+    assert statuses(changes.append["verdicts"]) == ["ACCEPTED"] * 40 + ["ORPHAN"]
+    assert rows_scanned(scans[0]) <= 20_000
 
 
 def test_scans_read_only_the_columns_in_use(spark, folders, plan_of):
