@@ -7,8 +7,8 @@ sections that it overlaps, and a rule shares out the tokens that overlap several
 
 import base64
 import re
-from collections.abc import Sequence
-from itertools import pairwise
+from collections.abc import Iterator, Sequence
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -31,7 +31,9 @@ SECTION_PATTERNS = {
 RULES = ("first", "last", "majority", "proportional")
 
 _COUNTS = "n_tokens long, n_crossing long, section_tokens array<double>, other_tokens double"
-_LONGEST_BLANK = 500_000
+# The white space of ``SPLIT_PATTERN``, in runs that are too long for the stack of its matcher.
+_LONG_RUN = 100_000
+_BLANKS = re.compile(r"[^\S\x1c-\x1f]{2,}")
 
 
 def count_tokens(
@@ -56,18 +58,37 @@ class OffsetEncoder:
         self.encoding = tiktoken.Encoding(
             vocabulary, pat_str=pattern, mergeable_ranks=ranks, special_tokens={}
         )
+        self._ranks, self._has_usual_pattern = ranks, pattern == SPLIT_PATTERN
         self._token_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
         self._token_bytes[list(ranks.values())] = [len(token) for token in ranks]
 
     def spans(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """The half-open character spans of the tokens. Tokens that split a character share it."""
-        encode = self.encoding.encode_to_numpy
-        parts = [encode(part, disallowed_special=()) for part in _parts(text)]
-        sizes = self._token_bytes[np.concatenate(parts)]
+        sizes = self._token_bytes[np.concatenate(list(self._encode(text)))]
         stops = np.cumsum(sizes)
         characters_so_far = np.cumsum(starts_character(np.frombuffer(text.encode(), np.uint8)))
         return characters_so_far[stops - sizes] - 1, characters_so_far[stops - 1]
 
+    def _encode(self, text: str) -> Iterator[np.ndarray]:
+        """The ids of the whole text. A very long run of blanks goes straight to the merges.
+
+        The pattern would make one piece of it, less its last blank if anything follows.
+        """
+        done = 0
+        if len(text) > _LONG_RUN and self._has_usual_pattern:
+            for start, stop in map(re.Match.span, _BLANKS.finditer(text)):
+                if stop - start > _LONG_RUN:
+                    yield self.encoding.encode_to_numpy(text[done:start], disallowed_special=())
+                    done = stop - (stop < len(text))
+                    yield self._as_one_piece.encode_to_numpy(text[start:done])
+        yield self.encoding.encode_to_numpy(text[done:], disallowed_special=())
+
+    @cached_property
+    def _as_one_piece(self) -> tiktoken.Encoding:
+        return tiktoken.Encoding(
+            "one piece", pat_str="(?s).+", mergeable_ranks=self._ranks, special_tokens={}
+        )
+
 
 def split_sections(pattern: str) -> Column:
     """The lengths of the matches of ``pattern`` in ``text``, which must follow one another."""
@@ -93,9 +114,9 @@ def attribute_tokens(docs: DataFrame, encoder: OffsetEncoder, rule: str = "major
     ``rule``, a crossing token goes to its ``first`` or ``last`` section, to the one with the
     ``majority`` of its characters (on a tie the earliest), or to all in ``proportional`` parts.
 
-    Each row is counted on its own and whole; only a run of over half a million blanks is encoded
-    in parts. A null text is empty, null sections are none, and a null or negative length is 0.
-    No rows give no rows; other columns pass through unless they bear an added name.
+    Each row is counted on its own and whole. A null text is empty, null sections are none, and a
+    null or negative length is 0. No rows give no rows; other columns pass through unless they bear
+    an added name.
     """
     if rule not in RULES:
         raise ValueError(f"rule must be one of {RULES}")
@@ -138,10 +159,3 @@ def allocate(
     else:
         np.add.at(inside, first if rule == "first" else last, 1.0)
     return inside, len(first)
-
-
-def _parts(text: str) -> list[str]:
-    """The text, cut only inside runs of blanks that would overflow the splitter's stack."""
-    runs = re.finditer(r"\s{2,}", text) if len(text) > _LONGEST_BLANK else ()
-    cuts = [cut for run in runs for cut in range(*run.span(), _LONGEST_BLANK)[1:]]
-    return [text[start:stop] for start, stop in pairwise([0, *cuts, len(text)])]
