@@ -2,7 +2,8 @@
 
 A spot signature is a common word and a short chain of the content words after it. Common words
 abound in running prose and are rare in menus and banners, so the signatures describe the body of
-a page rather than its frame.
+a page rather than its frame. Where they are missing for longer than a sentence, as in a
+language without a list of them, the content words serve as anchors themselves.
 """
 
 import math
@@ -30,7 +31,8 @@ class SpotSigs:
     """How signatures are formed, and the Jaccard ``threshold`` from which two sets match.
 
     A chain takes every ``distance``-th word after an anchor, ``chain_length`` times or until the
-    text ends. It passes over ``anchors`` and the further words in ``skipped``.
+    text ends. It passes over ``anchors`` and the further words in ``skipped``. Any other word is
+    an anchor too if it begins a run of ``bare_run`` words with none of those among them.
     """
 
     anchors: frozenset[str] = STOPWORDS
@@ -38,18 +40,20 @@ class SpotSigs:
     distance: int = 1
     chain_length: int = 2
     threshold: float = 0.8
+    bare_run: int = 16
 
     def __post_init__(self):
-        if min(self.distance, self.chain_length, len(self.anchors)) < 1:
-            raise ValueError("anchors are needed, and a positive distance and chain_length")
+        if min(self.distance, self.chain_length, self.bare_run, len(self.anchors)) < 1:
+            raise ValueError("anchors are needed, and a positive distance and lengths")
         if not 0 < self.threshold <= 1:
             raise ValueError("threshold must lie in (0, 1]")
 
     def signatures(self, text: Column) -> Column:
         """The sorted set of the hashed signatures of a whole text, in time linear in its length.
 
-        Words are runs of letters and digits, in lower case. Where no chain follows any anchor,
-        every word is an anchor, so only null texts and those without words have an empty set.
+        Words are runs of letters and digits, in lower case. Each signature depends on the words
+        near it alone. A scrap with neither a chain nor a bare run is signed by all its words, so
+        only null texts and those without words have an empty set.
         """
         words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(_WORD), 0)
 
@@ -96,21 +100,38 @@ class SpotSigs:
                 counts &= words[place].isin(sorted(self.anchors))
             return F.when(counts, self._chain(words[place], content, following))
 
-        return let(
-            F.filter(words, lambda word: ~word.isin(common)),
-            lambda content: F.array_compact(
-                F.transform(places, lambda place, rank: chain(content, place, rank))
-            ),
-        )
+        def bare_chains(before: Column, after: Column) -> Column:
+            starts = F.sequence(before + 1, after - self.bare_run)
+            chains = F.transform(starts, lambda at: self._chain(words[at], words, at + 1))
+            return F.when(after - before > self.bare_run, chains)
+
+        def all_chains(places: Column, content: Column) -> Column:
+            spots = F.transform(places, lambda place, rank: chain(content, place, rank))
+            gaps = F.array_prepend(places, -1), F.array_append(places, F.size(words))
+            bare = F.flatten(F.array_compact(F.zip_with(*gaps, bare_chains)))
+            return F.concat(F.array_compact(spots), bare)
+
+        content = F.filter(words, lambda word: ~word.isin(common))
+        return let(places, lambda found: let(content, lambda rest: all_chains(found, rest)))
 
     def _chain(self, anchor: Column, words: Column, following: Column) -> Column:
         steps = range(self.distance - 1, self.distance * self.chain_length, self.distance)
         return F.xxhash64(anchor, *(F.get(words, following + step) for step in steps))
 
 
+def encode_signatures(signatures: Column) -> Column:
+    """A set of signatures as text, from which `decode_signatures` restores it."""
+    return F.array_join(signatures.cast("array<string>"), ",")
+
+
+def decode_signatures(encoded: Column) -> Column:
+    """The set that was encoded, for comparing stored fingerprints without their texts."""
+    return F.array_remove(F.split(encoded, ","), "").cast("array<long>")
+
+
 def fingerprint(signatures: Column) -> Column:
     """A set of signatures as one hexadecimal digest, equal for equal sets."""
-    return F.sha2(F.array_join(signatures.cast("array<string>"), ","), 256)
+    return F.sha2(encode_signatures(signatures), 256)
 
 
 def likeness(left: Column, right: Column) -> Column:
@@ -125,8 +146,9 @@ def compare_texts(
 ) -> DataFrame:
     """Fingerprint ``text``, and compare it with each of the text columns ``others`` of its row.
 
-    Adds ``fingerprint``, ``n_signatures`` and ``length_partition``, and for each other column
-    ``<other>_fingerprint``, the likeness ``near_<other>``, and ``matches_<other>``.
+    Adds the encoded set as ``fingerprint``, its ``digest``, ``n_signatures`` and
+    ``length_partition``, and for each other column ``<other>_fingerprint``, the exact likeness
+    ``near_<other>``, and ``matches_<other>``. Only sets in adjacent partitions can match.
 
     Each row is compared on its own and whole. Null texts and those without words all have the same
     fingerprint, are wholly like each other and unlike any other. No rows give no rows; other
@@ -136,15 +158,17 @@ def compare_texts(
     signed = rows.withColumns({sets[name]: method.signatures(F.col(name)) for name in sets})
     own = F.col(sets["text"])
     columns = {
-        "fingerprint": fingerprint(own),
+        "fingerprint": encode_signatures(own),
+        "digest": fingerprint(own),
         "n_signatures": F.size(own),
         "length_partition": method.partition(F.size(own)),
     }
     for name in others:
         theirs = F.col(sets[name])
-        columns[f"{name}_fingerprint"] = fingerprint(theirs)
+        columns[f"{name}_fingerprint"] = encode_signatures(theirs)
         columns[f"near_{name}"] = likeness(own, theirs)
-        columns[f"matches_{name}"] = method.match(own, theirs)
+        is_adjacent = F.abs(columns["length_partition"] - method.partition(F.size(theirs))) <= 1
+        columns[f"matches_{name}"] = is_adjacent & method.match(own, theirs)
     return signed.withColumns(columns).drop(*sets.values())
 
 
@@ -157,10 +181,10 @@ def fingerprint_groups(spark: SparkSession, data_dir: str, threshold: float = 0.
 def group_by_signatures(docs: DataFrame, method: SpotSigs = SpotSigs()) -> DataFrame:
     """Per row: ``doc_id``, ``fingerprint``, ``n_signatures`` and ``group_id``.
 
-    The group is the lowest id that a chain of matches leads to, and no match is missed. A row with
-    a null id or without signatures is its own group. Repeated rows get the same answer. Different
-    texts under one id get a row each, and may join their groups. No rows give no rows, and other
-    columns are ignored.
+    The group is the lowest id that a chain of matches leads to, and no match is missed. Texts of
+    any length are read whole. A row with a null id or without signatures is its own group. Repeated
+    rows get the same answer. Different texts under one id get a row each, and may join their
+    groups. No rows give no rows, and other columns are ignored.
     """
     signed = docs.select("doc_id", method.signatures(F.col("text")).alias("signatures"))
     signed = materialize(

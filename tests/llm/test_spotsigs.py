@@ -32,7 +32,12 @@ def spots(text: str | None, method: SpotSigs) -> set:
         if word in method.anchors
     }
     unanchored = {(word, *chain(words[at + 1 :])) for at, word in enumerate(words)}
-    return {spot for spot in anchored if len(spot) > 1} or unanchored
+    bare = {
+        (words[at], *chain(words[at + 1 :]))
+        for at in range(len(words) - method.bare_run + 1)
+        if common.isdisjoint(words[at : at + method.bare_run])
+    }
+    return {spot for spot in anchored if len(spot) > 1} | bare or unanchored
 
 
 @pytest.mark.parametrize(
@@ -60,6 +65,16 @@ def test_a_frame_of_menus_leaves_the_fingerprint_alone(spark):
     assert digests.distinct().count() == 1
 
 
+def test_a_footer_neither_parts_equal_bodies_nor_joins_unrelated_ones(spark):
+    one, other = (" ".join(f"{stem}{n}" for n in range(300)) for stem in ("слово", "дело"))
+    footer = "\nPowered by Pagemaker"
+    pairs = [(one + footer, one), (one + footer, other + footer)]
+    compared = compare_texts(frame(spark, pairs, "text string, b string"), ["b"])
+    stored = (spotsigs.decode_signatures(F.col(name)) for name in ("fingerprint", "b_fingerprint"))
+    same, unrelated = compared.select("near_b", spotsigs.likeness(*stored)).collect()
+    assert same[0] == same[1] > 0.99 and unrelated[0] == unrelated[1] < 0.01
+
+
 @pytest.mark.parametrize("threshold", [0.3, 0.8, 1.0])
 def test_sets_that_can_match_lie_in_adjacent_partitions(spark, threshold):
     sizes = spark.range(1, 400).select("id", SpotSigs(threshold=threshold).partition(F.col("id")))
