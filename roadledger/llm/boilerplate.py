@@ -19,7 +19,7 @@ SKETCH_BITS = 12
 
 # Two hashes make 96 bits, so that no two lines of even a very large corpus are mixed up.
 _LINE = ["line_hash", "line_check"]
-_DOCUMENT = ["doc_id", "version", "site", "text_bytes"]
+_DOCUMENT = ["doc_id", "version", "site"]
 _BLANKS = " \t\r\f\v\N{NO-BREAK SPACE}"
 _STANDARD_ERRORS = 6
 
@@ -35,7 +35,7 @@ def remove_boilerplate(
     min_sites: int = MIN_SITES,
     site: str = "source",
     sketch_bits: int = SKETCH_BITS,
-    frame_share: float = 1.0,
+    copies: DataFrame | None = None,
 ) -> DataFrame:
     """Drop from ``text`` every line that occurs under ``min_sites`` or more values of ``site``.
 
@@ -43,22 +43,21 @@ def remove_boilerplate(
     whole, without the blanks around them. Blank lines always stay, and a text made of boilerplate
     becomes empty.
 
-    An article that many sites copy is widespread in every line. A ``frame_share`` below 1 spares
-    it: a document then counts towards its lines' sites only if widespread lines make up at most
-    that share of its bytes. Lines that frame other content still go, from the copies too.
+    An article that many sites copy is widespread in every line. To spare it, give the ``doc_id`` of
+    its ``copies``. They count towards no line's sites, but are cleaned like any other document.
 
     Null and empty texts have no lines and stay as they are. A null site is not counted as one, but
     its documents are cleaned. Each row is cleaned by its own text, also if its id is null or
     shared, and repeated rows add no site. No rows give no rows; other columns pass through unless
     they bear an added name.
     """
-    if min_sites < 1 or not 0 < frame_share <= 1:
-        raise ValueError("min_sites must be positive, and frame_share lie in (0, 1]")
-    lines = materialize(_hashed_lines(docs, site))
-    common = widespread_lines(lines, min_sites, sketch_bits)
-    if frame_share < 1:
-        framing = _framing(lines.join(common, _LINE, "left_semi"), frame_share)
-        common = widespread_lines(materialize(framing), min_sites, sketch_bits)
+    if min_sites < 1:
+        raise ValueError("min_sites must be positive")
+    votes = lines = materialize(_hashed_lines(docs, site))
+    if copies is not None:
+        silent = broadcast_if_small(materialize(copies.select("doc_id")))
+        votes = lines.join(silent, "doc_id", "left_anti")
+    common = widespread_lines(votes, min_sites, sketch_bits)
     doomed = lines.join(common, _LINE, "left_semi")
     findings = summarize(doomed, ["doc_id", "version"], places="collect_set(place)")
     return apply_findings(docs, findings, _stripped_columns)
@@ -85,22 +84,11 @@ def widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int = SKETCH
 
 def _hashed_lines(docs: DataFrame, site: str) -> DataFrame:
     site_hash = F.when(F.col(site).isNotNull(), F.xxhash64(site))
-    keyed = docs.select("doc_id", text_version(), site_hash, F.octet_length("text"), "text")
-    keyed = keyed.toDF(*_DOCUMENT, "text")
+    keyed = docs.select("doc_id", text_version(), site_hash, "text").toDF(*_DOCUMENT, "text")
     lines = keyed.select("*", F.posexplode(F.split("text", "\n")).alias("place", "line"))
     content = F.btrim("line", F.lit(_BLANKS))
     hashes = F.xxhash64(content).alias("line_hash"), F.hash(content).alias("line_check")
-    size = F.octet_length(content).alias("line_bytes")
-    return lines.where(content != "").select(*_DOCUMENT, "place", size, *hashes)
-
-
-def _framing(common: DataFrame, frame_share: float) -> DataFrame:
-    """The ``common`` lines, with ``site``, of documents that they fill to that share at most."""
-    line = f"struct(place, line_bytes, {', '.join(_LINE)})"
-    documents = summarize(common, _DOCUMENT, lines=f"collect_set({line})")
-    filled = F.expr("aggregate(lines, 0L, (total, line) -> total + line.line_bytes)")
-    framed = documents.where(filled <= F.col("text_bytes") * frame_share)
-    return framed.selectExpr("site", "inline(lines)").select("site", *_LINE)
+    return lines.where(content != "").select(*_DOCUMENT, "place", *hashes)
 
 
 def _stripped_columns(finding: Column) -> dict[str, Column]:

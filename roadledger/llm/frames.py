@@ -56,11 +56,6 @@ def set_columns_aside(docs: DataFrame, *needed: str) -> DataFrame:
     return docs.select(F.struct("*").alias(_WHOLE_ROW), "text", *needed)
 
 
-def original_text() -> Column:
-    """The ``text`` that a row had before `set_columns_aside`."""
-    return F.col(_WHOLE_ROW)["text"]
-
-
 def restore_columns(rows: DataFrame) -> DataFrame:
     """The rows as they were before `set_columns_aside`, but with their present ``text``."""
     whole = F.col(_WHOLE_ROW).withField("text", F.col("text"))

@@ -44,7 +44,7 @@ def test_copied_articles_keep_their_body_and_lose_their_frame(spark):
         (8, "", "a", ""),
     ]
     docs = with_clashes(frame(spark, [case[:3] for case in cases], SOURCED), "text_bytes")
-    found = remove_boilerplate(docs, 2, frame_share=0.5).collect()
+    found = remove_boilerplate(docs, 2, copies=frame(spark, [(5,), (6,)], "doc_id long")).collect()
     assert Counter((row.doc_id, row.text) for row in found) == Counter(
         (case[0], case[3]) for case in cases
     )

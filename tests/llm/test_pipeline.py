@@ -1,10 +1,13 @@
 """The stages of the corpus pipeline, on sample documents with cases planted among them."""
 
+import pytest
+
 import corpus_pipeline
 from roadledger.llm.inputs import read_table
 from roadledger.llm.pieces import decode_pieces, load_model
 from roadledger.session import materialize
 from tests.llm.support import by_id, frame, kept_clashes, prose, sample_folder, with_clashes
+from tests.support.faults import Stopped, file_times, stop_at_commit
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
 BANNER = "Accept the cookies of this site to go on."
@@ -17,7 +20,7 @@ def through_stages(spark, docs):
     return corpus_pipeline.STAGES[-1][1](spark, docs, sample_folder("sf0.01"))
 
 
-def test_every_stage_takes_effect(spark, tmp_path):
+def test_every_stage_takes_effect(spark, tmp_path, out_dir):
     folder = sample_folder("sf0.01")
     item = read_table(spark, folder, "benchmark").first().text
     bodies = {-number: prose(number, 300) for number in range(1, 16)}
@@ -31,7 +34,11 @@ def test_every_stage_takes_effect(spark, tmp_path):
     for name in ("labels.parquet", "benchmark.parquet"):
         (tmp_path / name).symlink_to(f"{folder}/{name}")
 
-    found = by_id(decode_pieces(corpus_pipeline.run(spark, str(tmp_path)), load_model()))
+    with stop_at_commit(out_dir, 2, after=True), pytest.raises(Stopped):
+        corpus_pipeline.run(spark, str(tmp_path), out_dir)
+    finished = file_times(f"{out_dir}/line_dedup")
+    found = by_id(decode_pieces(corpus_pipeline.run(spark, str(tmp_path), out_dir), load_model()))
+    assert finished and file_times(f"{out_dir}/line_dedup") == finished
     assert {key for key in found if key < 0} == planted.keys() - {-20, -1, -2}
     assert all(found[key].text == bodies[key] for key in range(-15, -2))
     assert found[-23].text.rstrip(" .") == prose(23, 300).rstrip(".")
@@ -46,16 +53,24 @@ def test_one_copy_of_an_article_on_many_sites_stays(spark):
     assert {key: row.text for key, row in found.items()} == {key: bodies[key] for key in range(13)}
 
 
-def test_an_article_outlives_its_edited_copies(spark):
-    lines = prose(100, 100), prose(101, 100)
-    texts = [f"{BANNER}\n{lines[key % 2]}\n{prose(key, 200)}" for key in range(20)]
-    texts += ["\n".join(lines), BANNER]
-    rows = [(key, text, "en", f"site{key}", len(text)) for key, text in enumerate(texts)]
+def test_articles_of_any_length_outlive_their_edited_copies_and_banners_go(spark):
+    cases = [(f"{BANNER}\n{prose(key, 6)}", prose(key, 6)) for key in range(12)] + [(BANNER, None)]
+    for n_words in (20, 200):
+        article = f"{prose(n_words, n_words)}\n{prose(n_words + 1, n_words)}"
+        cases += [(text, text) for text in (article, *(f"{article}\nok{n}" for n in range(20)))]
+    rows = [(key, text, "en", f"site{key}", len(text)) for key, (text, _) in enumerate(cases)]
     found = by_id(corpus_pipeline.strip_boilerplate(spark, frame(spark, rows, COLUMNS), ""))
-    expected = {key: prose(key, 200) for key in range(20)} | {20: texts[20]}
+    expected = {key: text for key, (_, text) in enumerate(cases) if text}
     assert {key: row.text for key, row in found.items()} == expected
 
 
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES[1:])
+def test_each_later_stage_keeps_null_and_empty_texts(spark, name, stage):
+    rows = [(1, None, None, None, None), (2, "", "en", "a", 0), *[(3, prose(3, 50), *"ab", 1)] * 2]
+    found = stage(spark, frame(spark, rows, COLUMNS), sample_folder()).collect()
+    assert sorted(row.doc_id for row in found) == [1, 2, 3, 3][: 3 if name == "near_dedup" else 4]
+
+
 def test_odd_rows(spark):
     text, long = prose(1, 200), prose(2, 20_000)
     rows = [(1, None, None, None, None), (2, "", "en", "a", 0), (None, prose(3, 200), "en", "a", 1)]
