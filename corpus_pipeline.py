@@ -2,8 +2,8 @@
 
 Each stage is a function of a session, the documents that the stage before it kept, and the data
 folder, which also holds ``labels`` and ``benchmark``. All but the last keep the columns of their
-input. Nulls, empty and long texts, repeated rows and empty tables are treated as the operator that
-a stage calls says.
+input. In every stage, texts of any length are read whole, no rows give no rows, and further columns
+pass through; only the last stage replaces those that bear the names of its own.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,51 +11,57 @@ from pyspark.sql import functions as F
 
 from roadledger.llm.boilerplate import remove_boilerplate
 from roadledger.llm.decontamination import remove_leaks
-from roadledger.llm.frames import original_text, restore_columns, set_columns_aside
+from roadledger.llm.frames import restore_columns, set_columns_aside
 from roadledger.llm.inputs import read_table, tables_signature
-from roadledger.llm.near_duplicates import drop_near_duplicates
+from roadledger.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from roadledger.llm.pieces import encode_pieces, load_model
 from roadledger.llm.quality import fit_quality, score_quality
 from roadledger.sources.output import Changes, Output
 
-# A document that is more than half made of widespread lines is taken for a copy.
-FRAME_SHARE = 0.5
-# From this length on, a text is too long to be just a banner or a menu.
-ARTICLE_CHARS = 500
-
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the classifier rejects, once it has learnt the folder's labelled documents."""
+    """Drop what the classifier rejects, once it has learnt the folder's labelled documents.
+
+    Null and blank texts are rejected. Each row is scored on its own, whatever its id.
+    """
     model = fit_quality(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
     return restore_columns(score_quality(set_columns_aside(docs), model).where("predicted = 1"))
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that frame the content of many sources, and short texts with nothing else.
+    """Remove the lines that many sources share, and the documents that have nothing else.
 
-    An article that many sources copy frames nothing. It stays, for the next stage to keep one copy.
-    Edited copies can make its lines look like a frame, so a long text is never emptied either.
+    Each group of near duplicates counts for one source. So an article that many sources copy stays
+    whole at any length, for the next stage to keep one copy of it. Null and empty texts and
+    repeated rows stay, and a null source counts as none.
     """
     rows = set_columns_aside(docs, "doc_id", "source")
-    stripped = remove_boilerplate(rows, frame_share=FRAME_SHARE)
+    stripped = remove_boilerplate(rows, copies=group_near_duplicates(docs).where("NOT kept"))
     has_content = (F.col("n_removed") == 0) | F.col("text").rlike(r"\S")
-    kept = stripped.where(has_content | (F.length(original_text()) >= ARTICLE_CHARS))
-    text = F.when(has_content, F.col("text")).otherwise(original_text())
-    return _recount(restore_columns(kept.withColumn("text", text)))
+    return _recount(restore_columns(stripped.where(has_content)))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group whose five-word shingles are at least 0.8 alike."""
+    """Keep the lowest id of each group whose five-word shingles are at least 0.8 alike.
+
+    Rows without words or without an id all stay. Repeated rows stay once.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages of the benchmark, and drop the documents that mostly consist of them."""
+    """Cut out passages of the benchmark, and drop the documents that mostly consist of them.
+
+    Each row is cleaned on its own. Null and empty texts stay as they are.
+    """
     return _recount(remove_leaks(docs, read_table(spark, sf_dir, "benchmark")))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its piece ids, their number, and whether they decode to the text."""
+    """Replace each text by its piece ids, their number, and whether they decode to the text.
+
+    Every row stays. Null and empty texts have no pieces.
+    """
     return encode_pieces(docs, load_model()).drop("text")
 
 
