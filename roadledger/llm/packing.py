@@ -54,8 +54,11 @@ def cut_documents(
         parts = (ids[start : start + stride] for start in range(0, len(ids), stride))
         return [(at, at * capacity, len(part) // width, part) for at, part in enumerate(parts)]
 
+    # A worker keeps a broadcast value between tasks, and with it the words that it has learnt.
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+
     def kernel(texts: pa.Array) -> list[tuple]:
-        return [(cut(ids + ending),) for ids in tokenizer.encode(texts)]
+        return [(cut(ids + ending),) for ids in shared.value.encode(texts)]
 
     encoded = annotate(docs.select("doc_id", "text"), kernel, _PIECES, utf8())
     return encoded.select("doc_id", F.inline("pieces"))

@@ -17,7 +17,7 @@ VOCABULARY = "word_bpe_49k.json"
 # Ids are stored as little-endian unsigned 32-bit numbers, one after the other.
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 600_000
+_WORDS_PER_GENERATION = 680_000
 _WORDS_PER_CALL = 128
 # Follows each word of a call, so that the ids can be told apart again.
 _DIVIDER = b"~"
@@ -26,32 +26,31 @@ _PROBE = "It's 12  o'clock,\tisn't it ?\n\n“Sì” \N{COMBINING ACUTE ACCENT}
 
 
 class TokenIds:
-    """A tokenizer file that is read once and travels with the tasks.
+    """A tokenizer file that is read once, and can then be sent to the executors.
 
     A tokenizer that splits at white space and drops it encodes every word on its own. Such words
-    are remembered, so each is encoded about once per task. Other tokenizers get whole texts.
+    are remembered until a whole generation of others has passed without them. Other tokenizers get
+    whole texts.
     """
 
     def __init__(self, vocabulary: str = VOCABULARY):
         self._definition = Path(vocabulary_path(vocabulary)).read_text(encoding="utf-8")
         self._known: dict[bytes, bytes] = {}
+        self._older: dict[bytes, bytes] = {}
 
     def __getstate__(self) -> dict:
-        return {"_definition": self._definition, "_known": {}}
+        return {"_definition": self._definition, "_known": {}, "_older": {}}
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each of the binary UTF-8 ``texts``, with no special token added."""
         if not self.splits_at_blanks:
             return [self._ids(text).tobytes() for text in each_text(texts)]
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
+        if len(self._known) > _WORDS_PER_GENERATION:
+            self._known, self._older = {}, self._known
         worded = pc.ascii_split_whitespace(texts.fill_null(b"").cast(pa.string(), safe=False))
         words = worded.values.view(pa.binary()).dictionary_encode()
         distinct = words.dictionary.to_numpy(zero_copy_only=False)
-        unknown = [word for word in distinct if word not in self._known]
-        for start in range(0, len(unknown), _WORDS_PER_CALL):
-            batch = unknown[start : start + _WORDS_PER_CALL]
-            self._known.update(zip(batch, map(np.ndarray.tobytes, self._ids_by_word(batch))))
+        self._learn([word for word in distinct if word not in self._known])
         ids = pa.array([self._known[word] for word in distinct], pa.binary()).take(words.indices)
         return pc.binary_join(pa.ListArray.from_arrays(worded.offsets, ids), b"").to_pylist()
 
@@ -70,6 +69,17 @@ class TokenIds:
         tokenizer.no_padding()
         return tokenizer
 
+    def _learn(self, words: list[bytes]) -> None:
+        unknown = []
+        for word in words:
+            if (ids := self._older.pop(word, None)) is None:
+                unknown.append(word)
+            else:
+                self._known[word] = ids
+        for start in range(0, len(unknown), _WORDS_PER_CALL):
+            batch = unknown[start : start + _WORDS_PER_CALL]
+            self._known.update(zip(batch, map(np.ndarray.tobytes, self._ids_by_word(batch))))
+
     def _ids(self, text: bytes) -> np.ndarray:
         decoded = [text.decode(errors="replace")]
         (found,) = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)

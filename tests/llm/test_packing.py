@@ -73,6 +73,13 @@ def test_remembered_words_give_the_ids_of_the_whole_text(parts):
     assert library_ids(text) == plain_ids(text)
 
 
+def test_forgetting_words_changes_no_id(monkeypatch):
+    monkeypatch.setattr("roadledger.llm.token_ids._WORDS_PER_GENERATION", 30)
+    for text in (prose(seed % 3, 40) for seed in range(9)):
+        assert library_ids(text) == plain_ids(text)
+    assert len(TOKENS._known) + len(TOKENS._older) <= 2 * (30 + 40)
+
+
 def test_a_tokenizer_that_keeps_blanks_gets_whole_texts():
     name, text = "byte_bpe_50k.json", "Two  words\n\nand more"
     expected = plain_ids(text, Tokenizer.from_file(vocabulary_path(name)))
