@@ -71,8 +71,8 @@ class Contest:
             (key, f"{IS_STORED} OR _fits AND NOT {any_of(rest for rest in taken if rest != own)}")
             for own, key in zip(taken, self.keys)
         ]
-        before = define(rivals, _fits=KEPT, _verdict="status", _assumed="_taken", status="_screened")
-        return define(flag_taken_keys(before, holders), status="_verdict")
+        rows = define(rivals, _fits=KEPT, _verdict="status", _assumed="_taken", status="_screened")
+        return define(flag_taken_keys(rows, holders), status="_verdict")
 
     def _groups_of(self, rows: DataFrame) -> DataFrame:
         """As a table, so that Spark knows its size before it chooses what to shuffle."""

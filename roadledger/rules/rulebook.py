@@ -18,7 +18,7 @@ NEW = "the new records"
 
 
 class Hop(NamedTuple):
-    """The rows of ``entity`` that share the columns ``on`` with those of ``source`` found so far."""
+    """The rows of ``entity`` that share the columns ``on`` with the rows found of ``source``."""
 
     entity: str
     source: str

@@ -140,10 +140,10 @@ class Dataset:
         touched: DataFrame,
         added: DataFrame | None = None,
     ) -> Changes:
-        """The least to write for ``table`` to be its stored rows after ``edit``, and those ``added``.
+        """The least to write to ``edit`` the stored rows of ``table`` and append those ``added``.
 
-        ``edit`` may change or drop only rows whose keys are in ``touched``. A scan of the keys finds
-        the files that hold those, and just these files are edited and written again. Submitted
+        ``edit`` may change or drop only rows whose keys are in ``touched``. A scan of the keys
+        finds the files that hold those, and just these are edited and written again. Submitted
         records are always replaced as a whole, since they hold more than the stored rows.
         """
         added = [] if added is None or added.isEmpty() else [added]

@@ -62,7 +62,7 @@ def _read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
 
 
 def _number_ranges(lines: DataFrame) -> DataFrame:
-    """Per byte range, the ``shift`` from a line's ``place`` to its number, and facts of its file."""
+    """Per byte range, the ``shift`` from a line's ``place`` to its number, and its file's facts."""
     ranges = summarize(
         lines,
         _RANGE,

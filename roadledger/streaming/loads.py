@@ -35,11 +35,9 @@ from roadledger.streaming.stateful import StatefulJob
 from roadledger.streaming.tables import DeltaTable
 
 _GAINS = "dominant_gains"
-_TRIP = "departure bigint, tax_code string"
 _LOT = "seq bigint, waybill_id string, tracking_id string, weight bigint, max_load int"
-_VERDICT = f"{_LOT}, load_before bigint, status string"
+_JUDGED = f"trip string, lots array<struct<{_LOT}, load_before bigint, status string>>"
 _STATE = "load bigint, is_handed_over boolean"
-_STATE_KEY = ["departure", "tax_code"]
 
 
 def _add_up(loads: DataFrame) -> DataFrame:
@@ -62,7 +60,7 @@ def vehicle_load_job(data: Dataset, policy: Policy = HOUSE_RULES) -> StatefulJob
         key_of("lots"),
         partial(_publish, policy=policy),
         prepare=lambda lots: _queue_by_trip(lots, data.reopened()),
-        relayed=f"{_TRIP}, queue string, {_LOT}, status string",
+        relayed=f"trip string, queue string, {_LOT}, status string",
         advance=partial(_load_trips, check_first=policy.check_first),
     )
 
@@ -82,20 +80,21 @@ def stream_vehicle_load(
 def _queue_by_trip(lots: DataFrame, data: Dataset) -> DataFrame:
     """A row without a ``seq`` for each trip, and one for each lot that goes round the state.
 
-    A trip's ``queue`` is null if it is dominant. Otherwise it holds its lots as JSON, because every
-    column costs a conversion to pandas for every key.
+    A trip's ``queue`` is null if it is dominant. Otherwise it holds its lots. Both it and the
+    ``trip`` are JSON, because every column costs a conversion to pandas for every key.
     """
     fleet = surroundings(data, lots, [Hop("shipments", NEW, ["tracking_id"]), *TO_VEHICLES])
     lots = lookup(lots.drop("product_type"), shipment_limits(fleet), ["tracking_id"])
     lots = refuse(lots, INVALID="weight IS NULL", ORPHAN="depart_ts IS NULL")
-    lots = materialize(define(lots, departure=micros("depart_ts")).drop("depart_ts"))
-    sizes = summarize(lots.where(PENDING), _STATE_KEY, n_lots="count(*)")
+    trip = f"to_json(struct({micros('depart_ts')} AS departure, tax_code))"
+    lots = materialize(define(lots, trip=trip).drop(*TRIP_KEY))
+    sizes = summarize(lots.where(PENDING), ["trip"], n_lots="count(*)")
     dominant = materialize(sizes.where(f"n_lots > {group_rows(data.spark)}").drop("n_lots"))
-    flagged = flag_matches(lots, dominant, _STATE_KEY, "is_dominant")
+    flagged = flag_matches(lots, dominant, ["trip"], "is_dominant")
     is_queued = f"{PENDING} AND NOT is_dominant"
     lot = "struct(seq, waybill_id, tracking_id, weight, max_load)"
     queue = f"to_json(sort_array(collect_list({lot})))"
-    queues = summarize(flagged.where(is_queued), _STATE_KEY, queue=queue)
+    queues = summarize(flagged.where(is_queued), ["trip"], queue=queue)
     return union_all([queues, dominant, flagged.where(f"NOT ({is_queued})").drop("is_dominant")])
 
 
@@ -107,9 +106,9 @@ def _load_trips(relayed: DataFrame, check_first: bool) -> DataFrame:
 
     def load_trip(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState):
         (load, is_handed_over), lots = state.getOption or (None, False), []
-        for _, queue in sorted(row for frame in frames for row in zip(frame.batch, frame.queue)):
-            is_handed_over |= pd.isna(queue)
-            lots += (arrived := [] if pd.isna(queue) else json.loads(queue))
+        for _, arrived in sorted(json.loads(text) for frame in frames for text in frame["entry"]):
+            is_handed_over |= arrived is None
+            lots += arrived or []
             for lot in [] if is_handed_over else arrived:
                 total = (load or 0) + lot["weight"]
                 is_tested = "max_load" in lot and (check_first or load is not None)
@@ -119,16 +118,20 @@ def _load_trips(relayed: DataFrame, check_first: bool) -> DataFrame:
         state.update((load, is_handed_over))
         if is_handed_over and load is not None:
             lots.append({"weight": load, "status": "STORED"})
-        yield pd.DataFrame(dict(zip([*_STATE_KEY, "queue"], zip([*key, json.dumps(lots)]))))
+        yield pd.DataFrame({"judged": [json.dumps({"trip": key[0], "lots": lots})]})
 
     ship_with_tasks(load_trip)
-    queues = relayed.where("seq IS NULL").select(*_STATE_KEY, "batch", "queue")
-    judged = queues.groupBy(*_STATE_KEY).applyInPandasWithState(
-        load_trip, f"{_TRIP}, queue string", _STATE, "append", GroupStateTimeout.NoTimeout
+    entry = "concat('[', batch, ',', coalesce(queue, 'null'), ']') AS entry"
+    trips = relayed.where("seq IS NULL").selectExpr("trip", entry).groupBy("trip")
+    judged = trips.applyInPandasWithState(
+        load_trip, "judged string", _STATE, "append", GroupStateTimeout.NoTimeout
     )
-    lots = judged.selectExpr(*_STATE_KEY, f"inline(from_json(queue, 'array<struct<{_VERDICT}>>'))")
-    lots = union_all([lots, relayed.where("seq IS NOT NULL").drop("batch", "queue")])
-    return define(lots, depart_ts=from_micros("departure")).drop("departure")
+    judged = judged.selectExpr(f"inline(array(from_json(judged, '{_JUDGED}')))")
+    passing = relayed.where("seq IS NOT NULL").drop("batch", "queue")
+    lots = union_all([judged.selectExpr("trip", "inline(lots)"), passing])
+    lots = define(lots, trip="from_json(trip, 'departure bigint, tax_code string')")
+    lots = define(lots, depart_ts=from_micros("trip.departure"), tax_code="trip.tax_code")
+    return lots.drop("trip")
 
 
 def _publish(lots: DataFrame, output: Output, policy: Policy) -> Changes:

@@ -73,7 +73,7 @@ def refuse_malformed(changes: DataFrame, entities: Iterable[str]) -> DataFrame:
 
 
 def merge_changes(data: Dataset, table: str, judged: DataFrame) -> Changes:
-    """Give each column of each row of ``table`` the last value, null too, that was applied to it."""
+    """Give each column of each row of ``table`` the last value applied to it, even a null."""
     entities, key = [name for name in SETTABLE if file_of(name) == table], key_of(table)
     homes = {field.name: EMPLOYEE_PARTS.get(name) for name in entities for field in SETTABLE[name]}
     lasts = {

@@ -110,18 +110,19 @@ def _screen(data: Dataset, carriers: DataFrame) -> DataFrame:
         new_weight=assigned("weight"),
         target_id=assigned("tracking_id"),
     )
-    lots = data["lots"].selectExpr("waybill_id", "weight", "tracking_id AS home_id", "true AS found")
+    lots = data["lots"].selectExpr("waybill_id", "weight", "tracking_id AS home_id", "1 AS found")
     rows = lookup(rows, lots, ["waybill_id"])
     for end in ("home", "target"):
         trips = carriers.selectExpr(f"tracking_id AS {end}_id", f"trip AS {end}")
         rows = lookup(rows, trips, [f"{end}_id"])
-    return refuse(rows, NOT_FOUND="found IS NULL", ORPHAN="target_id IS NOT NULL AND target IS NULL")
+    leads_nowhere = "target_id IS NOT NULL AND target IS NULL"
+    return refuse(rows, NOT_FOUND="found IS NULL", ORPHAN=leads_nowhere)
 
 
 def _possible_stays(changes: DataFrame) -> DataFrame:
-    """A row for each changed lot and each trip that it may be on, and if it may be weighed there."""
-    ends = "stack(2, home, weight, target IS NULL, target, NULL, true) AS (trip, stored, is_weighed)"
-    stays = changes.selectExpr("waybill_id", "lightest", "heaviest", ends).where("trip IS NOT NULL")
+    """Each changed lot with each trip that it may be on, and whether it may be weighed there."""
+    ends = "stack(2, home, weight, target IS NULL, target, NULL, true)"
+    stays = changes.selectExpr("*", f"{ends} AS (trip, stored, is_weighed)").dropna(subset="trip")
     facts = {name: f"max({name})" for name in ("lightest", "heaviest", "stored", "is_weighed")}
     return summarize(stays, ["waybill_id", "trip"], **facts)
 

@@ -40,8 +40,9 @@ def records_one_by_one(lines: list[str]):
 
 def test_any_jumble_of_quotes_is_cut_as_by_one_reader(splitting_spark, tmp_path):
     draw, expected = random.Random(1), []
+    scraps = ['"', ",", "a", "\n", '","', '\n"']
     for name, size in enumerate([20_000, 0, 1, 30, 30, 30]):
-        text = "".join(draw.choices(['"', ",", "a", "\n", '","', '\n"'], [3, 2, 3, 4, 1, 1], k=size))
+        text = "".join(draw.choices(scraps, [3, 2, 3, 4, 1, 1], k=size))
         (tmp_path / f"{name}.csv").write_text(text)
         expected += [record for record in records_one_by_one(text.split("\n")) if record[0]][1:]
     assert_same_rows(csv_records(splitting_spark, str(tmp_path)).drop("file"), expected)
@@ -51,7 +52,8 @@ def test_one_file_with_line_breaks_and_a_stray_quote_is_read_in_many_tasks(
     splitting_spark, tmp_path
 ):
     texts = ["plain", 'two\n"lines",\n', "\n"] * 200 + ["long\n" * 1000]
-    lines = [f'{seq},W,T,5,"{text.replace(chr(34), 2 * chr(34))}"' for seq, text in enumerate(texts)]
+    escaped = (text.replace('"', '""') for text in texts)
+    lines = [f'{seq},W,T,5,"{text}"' for seq, text in enumerate(escaped)]
     lines.insert(300, '999,W,T,5,"stray')
     path = tmp_path / "lots.csv"
     path.write_text("\r\n".join([HEADER, *lines]), newline="")

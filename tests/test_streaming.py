@@ -165,7 +165,8 @@ def test_a_batch_of_lots_writes_only_the_trips_that_it_touches(spark, dataset, t
 
     output = Output(spark, out_dir)
     written = output.read_folders("trip_loads", output.folders_since("trip_loads", 1))
-    assert_same_rows(written.drop("depart_ts"), [(make.code(7), 0, 1, 0), (make.code(30), 1, 0, 60)])
+    expected = [(make.code(7), 0, 1, 0), (make.code(30), 1, 0, 60)]
+    assert_same_rows(written.drop("depart_ts"), expected)
     assert_same_rows(output.read("skipped").select("seq", "status"), [(31, "ORPHAN")])
 
 
