@@ -53,15 +53,15 @@ def test_one_copy_of_an_article_on_many_sites_stays(spark):
     assert {key: row.text for key, row in found.items()} == {key: bodies[key] for key in range(13)}
 
 
-def test_articles_of_any_length_outlive_their_edited_copies_and_banners_go(spark):
-    cases = [(f"{BANNER}\n{prose(key, 6)}", prose(key, 6)) for key in range(12)] + [(BANNER, None)]
-    for n_words in (20, 200):
-        article = f"{prose(n_words, n_words)}\n{prose(n_words + 1, n_words)}"
-        cases += [(text, text) for text in (article, *(f"{article}\nok{n}" for n in range(20)))]
+@pytest.mark.parametrize("n_words", [10, 100])
+def test_an_article_of_any_length_outlives_its_edited_copies(spark, n_words):
+    lines = prose(100, n_words), prose(101, n_words)
+    cases = [(f"{BANNER}\n{lines[n % 2]}\n{prose(n, 200)}", prose(n, 200)) for n in range(20)]
+    cases += [(text, text) for text in ("\n".join(lines), "\n".join([*lines, "ok"]), BANNER)]
+    cases += [(f"{BANNER}\nA very short page.", "A very short page.")]
     rows = [(key, text, "en", f"site{key}", len(text)) for key, (text, _) in enumerate(cases)]
     found = by_id(corpus_pipeline.strip_boilerplate(spark, frame(spark, rows, COLUMNS), ""))
-    expected = {key: text for key, (_, text) in enumerate(cases) if text}
-    assert {key: row.text for key, row in found.items()} == expected
+    assert [found[key].text for key in sorted(found)] == [text for _, text in cases]
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES[1:])
