@@ -11,13 +11,17 @@ from pyspark.sql import functions as F
 
 from roadledger.llm.boilerplate import remove_boilerplate
 from roadledger.llm.decontamination import remove_leaks
-from roadledger.llm.frames import restore_columns, set_columns_aside
+from roadledger.llm.frames import original_text, restore_columns, set_columns_aside
 from roadledger.llm.inputs import read_table, tables_signature
-from roadledger.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
+from roadledger.llm.minhash import Resemblance
+from roadledger.llm.near_duplicates import drop_near_duplicates
 from roadledger.llm.pieces import encode_pieces, load_model
 from roadledger.llm.quality import fit_quality, score_quality
 from roadledger.sources.output import Changes, Output
 
+# A document that is more than half made of widespread lines is taken for a copy.
+FRAME_SHARE = 0.5
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the classifier rejects, once it has learnt the folder's labelled documents.
@@ -29,16 +33,19 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that many sources share, and the documents that have nothing else.
+    """Remove the lines that frame the content of many sources. Every row stays.
 
-    Each group of near duplicates counts for one source. So an article that many sources copy stays
-    whole at any length, for the next stage to keep one copy of it. Null and empty texts and
-    repeated rows stay, and a null source counts as none.
+    An article that many sources copy frames nothing. It stays, for the next stage to keep one copy.
+    Edited copies can make its lines look like a frame. So a text of any length is left whole if it
+    would lose as large a share as near duplicates have in common. Null and empty texts stay as they
+    are, and a null source counts as none.
     """
     rows = set_columns_aside(docs, "doc_id", "source")
-    stripped = remove_boilerplate(rows, copies=group_near_duplicates(docs).where("NOT kept"))
-    has_content = (F.col("n_removed") == 0) | F.col("text").rlike(r"\S")
-    return _recount(restore_columns(stripped.where(has_content)))
+    stripped = remove_boilerplate(rows, frame_share=FRAME_SHARE)
+    before, after = F.length(original_text()), F.length("text")
+    is_copy = before - after >= before * Resemblance().threshold
+    text = F.when(is_copy, original_text()).otherwise(F.col("text"))
+    return _recount(restore_columns(stripped.withColumn("text", text)))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
