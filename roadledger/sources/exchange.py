@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roadledger.operators.keys import define
 from roadledger.session import materialize
 from roadledger.sources.dataset import Dataset, submitted_table
-from roadledger.sources.formats import FORMAT_OPTIONS, blanks_to_null
+from roadledger.sources.formats import FORMAT_OPTIONS, blanks_to_null, parse_csv
 from roadledger.sources.output import Changes
 from roadledger.sources.quoting import csv_records
 from roadledger.sources.schema import TABLES
@@ -31,8 +31,8 @@ def import_table(
     options = FORMAT_OPTIONS[file_format] | {"columnNameOfCorruptRecord": "line"}
     if file_format == "csv":
         records = csv_records(spark, path)
-        parsed = records.select("*", F.inline(F.array(F.from_csv("text", schema, options))))
-        parsed = define(parsed, line="IF(is_whole, line, text)").drop("text")
+        parsed = records.select("*", parse_csv(F.col("text"), schema, options))
+        parsed = define(parsed, line="IF(is_whole AND line IS NULL, NULL, text)").drop("text")
     else:
         parsed = spark.read.schema(schema).options(**options).load(path, format=file_format)
         parsed = define(parsed, file="_metadata.file_path")

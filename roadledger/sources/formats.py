@@ -1,6 +1,6 @@
 """Typed scans of the declared tables from Parquet, CSV and JSON lines."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadledger.sources.quoting import csv_records
@@ -68,7 +68,12 @@ def scan_table(
     if file_format != "csv":
         return spark.read.schema(schema).options(**options).load(path, format=file_format)
     text = F.expr("IF(is_whole, text, raise_error('stray quote in ' || file || ': ' || text))")
-    return csv_records(spark, path).select(F.inline(F.array(F.from_csv(text, schema, options))))
+    return csv_records(spark, path).select(parse_csv(text, schema, options))
+
+
+def parse_csv(record: Column, schema: str, options: dict[str, str]) -> Column:
+    """The values of one record as columns. Without its line end, the last would lose any NUL."""
+    return F.inline(F.array(F.from_csv(F.concat(record, F.lit("\n")), schema, options)))
 
 
 def blanks_to_null(rows: DataFrame, table: str, *others: str) -> DataFrame:
