@@ -3,7 +3,6 @@
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from roadledger.operators.keys import define
 from roadledger.session import materialize
@@ -30,8 +29,7 @@ def import_table(
     schema = f"{TABLES[table].ddl}, line string"
     options = FORMAT_OPTIONS[file_format] | {"columnNameOfCorruptRecord": "line"}
     if file_format == "csv":
-        records = csv_records(spark, path)
-        parsed = records.select("*", parse_csv(F.col("text"), schema, options))
+        parsed = parse_csv(csv_records(spark, path), schema, options)
         parsed = define(parsed, line="IF(is_whole AND line IS NULL, NULL, text)").drop("text")
     else:
         parsed = spark.read.schema(schema).options(**options).load(path, format=file_format)

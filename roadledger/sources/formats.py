@@ -67,13 +67,17 @@ def scan_table(
     schema, options = TABLES[table].ddl, FORMAT_OPTIONS[file_format] | {"mode": "FAILFAST"}
     if file_format != "csv":
         return spark.read.schema(schema).options(**options).load(path, format=file_format)
-    text = F.expr("IF(is_whole, text, raise_error('stray quote in ' || file || ': ' || text))")
-    return csv_records(spark, path).select(parse_csv(text, schema, options))
+    text = "IF(is_whole, text, raise_error('stray quote in ' || file || ': ' || text)) AS text"
+    return parse_csv(csv_records(spark, path).selectExpr(text), schema, options).drop("text")
 
 
-def parse_csv(record: Column, schema: str, options: dict[str, str]) -> Column:
-    """The values of one record as columns. Without its line end, the last would lose any NUL."""
-    return F.inline(F.array(F.from_csv(F.concat(record, F.lit("\n")), schema, options)))
+def parse_csv(records: DataFrame, schema: str, options: dict[str, str]) -> DataFrame:
+    """Add the values of each record's ``text`` as the columns of ``schema``.
+
+    A spare value is put behind them, because the parser drops any NUL from the last one.
+    """
+    values = F.from_csv(F.concat("text", F.lit(",0")), f"{schema}, _spare int", options)
+    return records.select("*", F.inline(F.array(values))).drop("_spare")
 
 
 def blanks_to_null(rows: DataFrame, table: str, *others: str) -> DataFrame:
