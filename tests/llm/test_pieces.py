@@ -108,3 +108,25 @@ def test_odd_ids(spark, model, library):
     rows = [([library.bos_id(), word, library.eos_id()],), ([word, None, -1, 10**6],), ([broken],)]
     found = decode_pieces(frame(spark, rows, "token_ids array<int>"), model).collect()
     assert [row.text for row in found] == ["word", "word ⁇  ⁇  ⁇ ", "\N{REPLACEMENT CHARACTER}"]
+
+
+def test_no_segmentation_scores_higher(model, library):
+    special = library.is_byte, library.is_control, library.is_unknown, library.is_unused
+    scores = {
+        library.id_to_piece(piece).replace("▁", " "): score
+        for piece, score in enumerate(model.scores)
+        if not any(is_kind(piece) for is_kind in special)
+    }
+
+    def totals(text: str) -> list[float]:
+        """The score of every way to spell ``text`` in pieces and bytes."""
+        if not text:
+            return [0.0]
+        in_bytes = [library.piece_to_id(f"<0x{byte:02X}>") for byte in text[0].encode()]
+        heads = [(n, scores[text[:n]]) for n in range(1, len(text) + 1) if text[:n] in scores]
+        heads.append((1, model.scores[in_bytes].sum()))
+        return [score + rest for n, score in heads for rest in totals(text[n:])]
+
+    texts = [prose(seed, 4)[:8] for seed in range(30)] + ["a  b\n\0", "unlocked", "日本𝔸é", "1234.5"]
+    for text, ids in zip(texts, encode(model, texts).to_pylist()):
+        assert model.scores[ids].sum() == pytest.approx(max(totals(f" {text}")))

@@ -1,5 +1,6 @@
 """The permutation-filled lookup table and placement through it."""
 
+import hashlib
 from collections import Counter
 
 import pytest
@@ -8,6 +9,29 @@ from roadledger.llm.sharding import assign_shards, fill_table, shard_documents,
 from tests.llm.support import frame, kept_clashes, plan_of, sample_folder, with_clashes
 
 
+def claim_by_claim(weights: dict[int, int], size: int) -> dict[int, int]:
+    """Spell out every shard's whole order, and search it from the start at each of its turns."""
+    orders, owners = {}, {}
+    for shard in weights:
+        digest = int.from_bytes(hashlib.sha256(b"%d" % shard).digest(), "big")
+        offset, step = digest % size, digest // size % (size - 1) + 1
+        orders[shard] = [(offset + choice * step) % size for choice in range(size)]
+        assert sorted(orders[shard]) == list(range(size))
+    while len(owners) < size:
+        for shard, weight in sorted(weights.items()):
+            free = [slot for slot in orders[shard] if slot not in owners]
+            owners |= dict.fromkeys(free[:weight], shard)
+    return owners
+
+
+@pytest.mark.parametrize(
+    "weights, size", [({0: 1}, 2), (dict.fromkeys(range(7), 1), 101), ({9: 3, 2: 1, 40: 2}, 211)]
+)
+def test_placement_equals_brute_force(spark, weights, size):
+    placed = assign_shards(spark.range(5000), weights, key="id", table_size=size).collect()
+    assert {(row.slot, row.shard) for row in placed} == set(claim_by_claim(weights, size).items())
+
+
 def test_shards_get_equal_or_weighted_shares():
     shares = Counter(fill_table(256))
     assert len(shares) == 256 and max(shares.values()) - min(shares.values()) == 1

@@ -5,6 +5,7 @@ from itertools import pairwise
 
 import numpy as np
 import pytest
+from xxhash import xxh32_intdigest
 
 from roadledger.llm.substrings import (
     GEAR_WINDOW,
@@ -26,6 +27,22 @@ def chunks_of(spark, texts: list[str]) -> list[list[bytes]]:
     return [found[number] for number in range(len(texts))]
 
 
+def window_by_window(text: str) -> list[bytes]:
+    """Roll the hash byte by byte, and cut at the cheapest place of every window."""
+    data, rolling, previous, costs = text.encode(), 0, 0, []
+    for byte in bytes(GEAR_WINDOW) + data:
+        costs.append((byte & 0xC0 == 0x80, previous > ord(" "), rolling >> 3))
+        rolling, previous = (2 * rolling + xxh32_intdigest(bytes([byte]))) % 2**32, byte
+    windows = (range(start, start + MAX_CHUNK) for start in range(len(data) - MAX_CHUNK + 1))
+    cuts = {min(window, key=lambda place: costs[GEAR_WINDOW + place]) for window in windows}
+    return [data[start:stop] for start, stop in pairwise(sorted({0, *cuts, len(data)}))]
+
+
+def test_cuts_equal_brute_force(spark):
+    texts = [prose(n, n * n) for n in range(20)] + [prose(20, 200).replace(" ", "é")]
+    assert chunks_of(spark, texts) == [window_by_window(text) for text in texts]
+
+
 def test_gear_hash_equals_its_rolling_definition():
     data = np.frombuffer(prose(1, 40).encode(), np.uint8)
     gear = [int(gear_hashes(np.array([byte], np.uint8))[0]) for byte in range(256)]
