@@ -6,6 +6,7 @@ dictionary, so one model serves every language that separates its words.
 
 import math
 import string
+import warnings
 import zlib
 from collections import Counter
 from dataclasses import dataclass
@@ -95,13 +96,16 @@ def fit_quality(
     by ``shrinkage`` towards that one's diagonal. Only one row of sums per class is collected.
 
     Null ids and other labels are ignored, and a null text is empty. Repeated documents count each
-    time, repeated labels once, and a document with both labels counts for both classes.
+    time, repeated labels once, and a document with both labels counts for both classes. If a class
+    has no example, as with empty tables, a warning says that the model scores all texts alike.
     """
     if not (0 <= pooling <= 1 and 0 < shrinkage <= 1):
         raise ValueError("pooling must lie in [0, 1] and shrinkage in (0, 1]")
     marks = labels.where("quality IN (0, 1)").select("doc_id", "quality").distinct()
     examples = docs.select("doc_id", "text").join(broadcast_if_small(marks), "doc_id")
     moments = _class_moments(examples)
+    if missing := sorted({0, 1} - moments.keys()):
+        warnings.warn(f"no document has the quality {missing}: all texts score alike", stacklevel=2)
     total = sum(count for count, _, _ in moments.values())
     pooled = sum(count / total * covariance for count, _, covariance in moments.values())
 

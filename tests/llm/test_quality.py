@@ -73,3 +73,8 @@ def test_degenerate_labels(spark, labels, score):
     docs = frame(spark, [(0, GOOD[0])])
     model = fit_quality(docs, frame(spark, labels, LABELS))
     assert score_quality(docs, model).first().score == pytest.approx(score)
+
+
+def test_a_missing_class_is_warned_of(spark):
+    with pytest.warns(UserWarning, match=r"quality \[0\]"):
+        fit_quality(frame(spark, [(0, GOOD[0])]), frame(spark, [(0, 1), (1, 0)], LABELS))
