@@ -86,19 +86,22 @@ def list_pages(spark: SparkSession, path: str) -> DataFrame:
     """Per archived page: its id, payload size and digest, record type, and the page it revisits.
 
     Sizes and digests are computed from the payloads as read, for a revisit from its response's.
+    The archives are scanned once.
     """
     page_id = F.col("headers")[PAGE_ID_FIELD.lower()].try_cast("long").alias("page_id")
-    responses = materialize(
-        read_warc(spark, path, "record_type = 'response'").select(
+    records = materialize(
+        read_warc(spark, path, "record_type IN ('response', 'revisit')").select(
             "record_id",
             page_id,
             F.length("payload").cast("long").alias("payload_bytes"),
             _base32(F.sha1("payload")).alias("payload_digest"),
             "record_type",
+            "refers_to",
         )
     )
-    revisits = read_warc(spark, path, "record_type = 'revisit'", payloads=False)
-    revisits = revisits.select(F.col("refers_to").alias("record_id"), page_id, "record_type")
+    responses = records.where("record_type = 'response'").drop("refers_to")
+    revisits = records.where("record_type = 'revisit'")
+    revisits = revisits.selectExpr("refers_to AS record_id", "page_id", "record_type")
     originals = responses.drop("record_type").withColumnRenamed("page_id", "refers_to").distinct()
     resolved = lookup(revisits, originals, ["record_id"])
     return responses.unionByName(resolved, allowMissingColumns=True).drop("record_id")

@@ -12,6 +12,7 @@ _SIZED_MEMBER = b"\x1f\x8b\x08\x04\0\0\0\0\0\xff" + struct.pack("<H2sH", 12, b"M
 _MEMBER_HEADER_BYTES = len(_SIZED_MEMBER) + 8
 _GZIP_MAGIC = _SIZED_MEMBER[:2]
 _MAX_HEADER_BYTES = 1 << 20
+_BUFFER_BYTES = 256 << 10
 
 # The columns that come from a record's header, and the fields that they hold.
 HEADER_FIELDS = {
@@ -41,12 +42,17 @@ def gzip_member(record: bytes, level: int) -> bytes:
     return _SIZED_MEMBER + struct.pack("<Q", _MEMBER_HEADER_BYTES + len(body)) + body
 
 
-def read_records(file: BinaryIO, wanted: Callable[[dict], bool], blocks: bool) -> Iterator[dict]:
+def read_records(
+    file: BinaryIO, wanted: Callable[[dict], bool], blocks: bool, stop: int | None = None
+) -> Iterator[dict]:
     """The records of a plain or gzipped file whose header columns are ``wanted``.
 
     A block is read only for a wanted record, and only if ``blocks`` are asked for. Otherwise it is
-    sought past; in gzip members of unknown length that means inflating and discarding it.
+    sought past; in gzip members of unknown length that means inflating and discarding it. Reading
+    goes from where the file stands to its end, or to the record that starts at the byte ``stop``.
     """
+    if stop is not None:
+        file = io.BufferedReader(_Stretch(file, file.tell(), stop), _BUFFER_BYTES)
     for stream, is_single in _streams(file):
         while record := _read_header(stream):
             is_wanted = wanted(record)
@@ -60,11 +66,38 @@ def read_records(file: BinaryIO, wanted: Callable[[dict], bool], blocks: bool) -
                 break
 
 
+class _Stretch(io.RawIOBase):
+    """A file as if it ended at ``stop``, standing at ``start``. It reads only what is asked for."""
+
+    def __init__(self, file: BinaryIO, start: int, stop: int):
+        self._file, self._place, self._stop = file, file.seek(start), stop
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        origin = {io.SEEK_SET: 0, io.SEEK_CUR: self._place, io.SEEK_END: self._stop}[whence]
+        self._place = self._file.seek(min(origin + offset, self._stop))
+        return self._place
+
+    def readinto(self, buffer) -> int:
+        data = self._file.read(min(len(buffer), self._stop - self._place))
+        buffer[: len(data)] = data
+        self._place += len(data)
+        return len(data)
+
+
 def _streams(file: BinaryIO) -> Iterator[tuple[BinaryIO, bool]]:
     """Uncompressed streams of the file's content, and whether each holds just one record."""
     while (head := file.read(_MEMBER_HEADER_BYTES))[:-8] == _SIZED_MEMBER:
-        member = head + _read_exactly(file, int.from_bytes(head[-8:], "little") - len(head))
-        yield gzip.GzipFile(fileobj=io.BytesIO(member)), True
+        start, size = file.tell() - len(head), int.from_bytes(head[-8:], "little")
+        if size <= len(head):
+            raise ValueError("a gzip member states an impossible length")
+        yield gzip.GzipFile(fileobj=_Stretch(file, start, start + size), mode="rb"), True
+        _skip(file, start + size - file.tell())
     file.seek(-len(head), io.SEEK_CUR)
     yield gzip.GzipFile(fileobj=file, mode="rb") if head.startswith(_GZIP_MAGIC) else file, False
 

@@ -1,14 +1,15 @@
 """The ``warc`` data source: reading and writing web archives on any file system Arrow reaches."""
 
-import io
 import json
+import math
 import operator
 import re
 import uuid
 import zlib
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, pairwise
 
 import pyarrow as pa
 import pyarrow.fs as arrow_fs
@@ -28,10 +29,12 @@ HEADER_SCHEMA = (
 SCHEMA = f"{HEADER_SCHEMA}, http_head string, payload binary"
 
 _PARTITION_BYTES = 128 << 20
+_ENTRY_BYTES = 256 << 10
 _BATCH_BYTES = 4 << 20
 _RECORD_OVERHEAD = 1024
 _OWN_FILE = re.compile(r"part-[0-9a-f]{32}\.warc(\.gz)?")
 _MANIFEST = "_manifest-"
+_OFFSETS = ".offsets"
 _COMPARISONS = {
     ds.EqualTo: operator.eq,
     ds.GreaterThan: operator.gt,
@@ -55,8 +58,11 @@ def read_warc(
     ``http_head`` and ``payload``, as transferred; without ``payloads`` no block is decoded. An
     empty folder gives no rows, and a damaged file an error that names it.
 
-    The option ``partition_bytes`` says how much one task reads, in whole files.
+    The option ``partition_bytes`` says how much one task reads at most, and ``min_partitions``,
+    by default the number of cores, how many tasks share a smaller input. A file is split if
+    ``<file>.offsets`` lists where records start, as `write_warc` sees to; others are read whole.
     """
+    options = {"min_partitions": spark.sparkContext.defaultParallelism} | options
     reader = _with_source(spark).read.format("warc").schema(SCHEMA if payloads else HEADER_SCHEMA)
     records = reader.options(**options).load(Location(spark, path).uri).where(where)
     # Spark 4.1 shares one reader among all queries on a loaded source, pushed filters included.
@@ -68,7 +74,8 @@ def write_warc(records: DataFrame, path: str, **options) -> None:
     """Add ``records``, with columns as `read_warc` gives them, to the folder ``path``.
 
     Missing and null columns leave their field out. The option ``file_bytes`` says when a task
-    starts its next file, and ``level`` how hard gzip tries, with 0 for plain files.
+    starts its next file, ``entry_bytes`` how far apart the places lie at which a reader can enter
+    it, and ``level`` how hard gzip tries, with 0 for plain files.
     """
     location = Location(_with_source(records.sparkSession), path)
     records.write.format("warc").options(**options).mode("append").save(location.uri)
@@ -93,12 +100,27 @@ class WarcSource(ds.DataSource):
         return WarcWriter(self.options)
 
 
+@dataclass(frozen=True)
+class _Split:
+    """A range of a file's bytes. Unless it ``is_whole``, each end moves on to a listed offset."""
+
+    path: str
+    start: int
+    stop: int
+    is_whole: bool
+
+    @property
+    def size(self) -> int:
+        return self.stop - self.start
+
+
 class WarcReader(ds.DataSourceReader):
     """Tests each record's header against the pushed filters before it touches the block."""
 
     def __init__(self, options: dict[str, str], schema: StructType):
         self._uri, self._schema = options["path"], to_arrow_schema(schema)
         self._partition_bytes = int(options.get("partition_bytes", _PARTITION_BYTES))
+        self._min_partitions = int(options.get("min_partitions", 1))
         self._filters: list[ds.Filter] = []
 
     def pushFilters(self, filters: list[ds.Filter]) -> list[ds.Filter]:
@@ -106,30 +128,45 @@ class WarcReader(ds.DataSourceReader):
         return [item for item in filters if not _header_test(item)]
 
     def partitions(self) -> list[ds.InputPartition]:
-        """Whole files, as gzip cannot be entered midway, packed into tasks from the largest on."""
+        """Cut the files that can be entered midway, and pack all into tasks from the largest on."""
+        archives = _archives(self._uri)
+        share = math.ceil(sum(file.size for file, _ in archives) / self._min_partitions)
+        limit, splits = min(self._partition_bytes, max(share, _ENTRY_BYTES)), []
+        for file, has_offsets in archives:
+            n_splits = max(1, math.ceil(file.size / limit)) if has_offsets else 1
+            cuts = (file.size * number // n_splits for number in range(n_splits + 1))
+            splits += [_Split(file.path, *ends, n_splits == 1) for ends in pairwise(cuts)]
+
         packs, load = [[]], 0
-        for file in sorted(_archives(self._uri), key=lambda file: (-file.size, file.path)):
-            if packs[-1] and load + file.size > self._partition_bytes:
+        for split in sorted(splits, key=lambda split: (-split.size, split.path, split.start)):
+            if packs[-1] and load + split.size > limit:
                 packs.append([])
                 load = 0
-            packs[-1].append(file.path)
-            load += file.size
-        return [ds.InputPartition(paths) for paths in packs]
+            packs[-1].append(split)
+            load += split.size
+        return [ds.InputPartition(pack) for pack in packs]
 
     def read(self, partition: ds.InputPartition) -> Iterator[pa.RecordBatch]:
         records = chain.from_iterable(map(self._records, partition.value))
         for batch in _runs(records, _BATCH_BYTES, _size_in_memory):
             yield pa.RecordBatch.from_pylist(list(batch), self._schema)
 
-    def _records(self, path: str) -> Iterator[dict]:
+    def _records(self, split: _Split) -> Iterator[dict]:
         tests = [_header_test(item) for item in self._filters]
         blocks = not {"http_head", "payload"}.isdisjoint(self._schema.names)
-        with io.BufferedReader(_resolve(self._uri)[0].open_input_file(path), 1 << 20) as file:
+        system = _resolve(self._uri)[0]
+
+        def wanted(header: dict) -> bool:
+            return all(test(header) for test in tests)
+
+        with system.open_input_file(split.path) as file:
             try:
-                for record in read_records(file, lambda row: all(t(row) for t in tests), blocks):
-                    yield record | {"file": path}
+                start, stop = _record_range(system, split, file.size())
+                file.seek(start)
+                for record in read_records(file, wanted, blocks, stop):
+                    yield record | {"file": split.path}
             except (EOFError, OSError, ValueError, zlib.error) as error:
-                raise OSError(f"cannot read the archive {path}: {error}") from error
+                raise OSError(f"cannot read the archive {split.path}: {error}") from error
 
 
 @dataclass
@@ -146,6 +183,7 @@ class WarcWriter(ds.DataSourceArrowWriter):
     def __init__(self, options: dict[str, str]):
         self._uri, self._level = options["path"], int(options.get("level", 4))
         self._file_bytes = int(options.get("file_bytes", _PARTITION_BYTES))
+        self._entry_bytes = int(options.get("entry_bytes", _ENTRY_BYTES))
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> _Written:
         system, folder = _resolve(self._uri)
@@ -155,8 +193,13 @@ class WarcWriter(ds.DataSourceArrowWriter):
         names = []
         for run in _runs(records, self._file_bytes, len):
             names.append(f"part-{uuid.uuid4().hex}.warc{'.gz' if self._level else ''}")
-            with system.open_output_stream(f"{folder}/{names[-1]}", None, 1 << 20) as file:
-                file.writelines(run)
+            path, offsets = f"{folder}/{names[-1]}", []
+            with system.open_output_stream(path, None, 1 << 20) as file:
+                for stretch in _runs(run, self._entry_bytes, len):
+                    offsets.append(file.tell())
+                    file.writelines(stretch)
+            with system.open_output_stream(path + _OFFSETS) as file:
+                file.write(json.dumps(offsets).encode())
         return _Written(names)
 
     def commit(self, messages: list[_Written]) -> None:
@@ -186,23 +229,36 @@ def _resolve(uri: str) -> tuple[arrow_fs.FileSystem, str]:
     return arrow_fs.FileSystem.from_uri(re.sub(r"^file:(//)?", "", re.sub(r"^s3[an]:", "s3:", uri)))
 
 
-def _archives(uri: str) -> list[arrow_fs.FileInfo]:
+def _archives(uri: str) -> list[tuple[arrow_fs.FileInfo, bool]]:
+    """The files to read, and whether each has a list of offsets."""
     system, path = _resolve(uri)
     if (single := system.get_file_info(path)).is_file:
-        return [single]
+        return [(single, system.get_file_info(path + _OFFSETS).is_file)]
     entries = system.get_file_info(arrow_fs.FileSelector(path, recursive=True))
     files, committed = [entry for entry in entries if entry.is_file], set()
     for manifest in (file for file in files if file.base_name.startswith(_MANIFEST)):
         with system.open_input_stream(manifest.path) as stream:
             committed.update(json.loads(stream.read()))
+    paths = {file.path for file in files}
     return [
-        file
+        (file, file.path + _OFFSETS in paths)
         for file in files
         if file.base_name.endswith((".warc", ".warc.gz"))
         and (file.base_name in committed or not _OWN_FILE.fullmatch(file.base_name))
     ]
 
 
+def _record_range(system: arrow_fs.FileSystem, split: _Split, file_size: int) -> tuple[int, ...]:
+    """The bytes of a split's records. Neighbouring splits agree on the place where they part."""
+    if split.is_whole:
+        return split.start, split.stop
+    with system.open_input_stream(split.path + _OFFSETS) as stream:
+        offsets = sorted({0, *json.loads(stream.read()), file_size})
+    if offsets[-1] > file_size:
+        raise EOFError("the file ends before its last listed record")
+    return tuple(offsets[bisect_left(offsets, end)] for end in (split.start, split.stop))
+
+
 def _header_test(item: ds.Filter) -> Callable[[dict], bool | None] | None:
     """The filter as a three-valued test of a header, or None if Spark has to apply it."""
     if isinstance(item, ds.Not):

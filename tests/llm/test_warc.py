@@ -7,6 +7,7 @@ import io
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import datasource as ds
@@ -17,6 +18,7 @@ from roadledger.llm.frames import BROADCAST_ROWS_SETTING
 from roadledger.llm.warc_records import format_record, gzip_member, read_records
 from roadledger.llm.warc_source import SCHEMA, WarcReader, read_warc, write_warc
 from tests.llm.support import assert_equals_sql, frame, plan_of, sample_folder, with_clashes
+from tests.support.faults import file_times
 
 PAGES = "page_id long, url string, html string"
 RECORDS = [
@@ -66,6 +68,36 @@ def test_unwanted_payloads_are_not_inflated():
     assert len(parse(content, blocks=False)) == 4
 
 
+def test_unwanted_members_are_not_fetched():
+    class Counting(io.BytesIO):
+        n_read = 0
+
+        def read(self, size=-1):
+            data = super().read(size)
+            self.n_read += len(data)
+            return data
+
+    record = format_record({"WARC-Type": "conversion"}, random.Random(1).randbytes(8_000_000))
+    content = gzip_member(record, 1) + LAYOUTS["sized.warc.gz"]
+    file = Counting(content)
+    found = read_records(file, lambda row: row["record_type"] != "conversion", True, len(content))
+    assert len(list(found)) == 3 and file.n_read < len(content) / 10
+
+
+@pytest.mark.parametrize("level", [0, 4])
+def test_one_file_is_read_in_several_partitions(spark, tmp_path, level):
+    rng = random.Random(1)
+    rows = [(str(n), rng.randbytes(900_000 if n == 7 else rng.randrange(8000))) for n in range(400)]
+    records = frame(spark, rows, "record_id string, payload binary").coalesce(1)
+    write_warc(records, str(tmp_path), level=level, entry_bytes=20_000)
+    (file,) = tmp_path.glob("*.warc.gz" if level else "*.warc")
+    for path, options in [(tmp_path, {"min_partitions": 6}), (file, {"partition_bytes": 200_000})]:
+        found = read_warc(spark, str(path), **options)
+        found = found.selectExpr("record_id", "payload", "spark_partition_id() AS task").collect()
+        assert sorted((row.record_id, bytes(row.payload)) for row in found) == sorted(rows)
+        assert len({row.task for row in found}) >= 4
+
+
 def test_files_are_packed_into_partitions_and_header_filters_taken(spark, archives):
     (archives / f"part-{'0' * 32}.warc.gz").write_bytes(b"left by a failed attempt")
     schema = StructType.fromDDL(SCHEMA)
@@ -102,6 +134,14 @@ def test_sample_equals_sql(spark):
     assert_equals_sql(archive_pages(spark, sample_folder()), "archive_pages", sample_folder())
 
 
+def test_a_rerun_writes_no_archive(spark, out_dir):
+    listed = Counter(archive_pages(spark, sample_folder(), out_dir).collect())
+    written = file_times(out_dir), sorted(Path(out_dir).rglob("*.warc.gz"))
+    assert Counter(archive_pages(spark, sample_folder(), out_dir).collect()) == listed
+    assert all(written)
+    assert (file_times(out_dir), sorted(Path(out_dir).rglob("*.warc.gz"))) == written
+
+
 @pytest.mark.parametrize("min_bytes, level", [(0, 4), (1, 0)])
 def test_odd_pages_round_trip(spark, tmp_path, min_bytes, level):
     session, folder = spark.newSession(), str(tmp_path / "a folder")
