@@ -2,38 +2,34 @@
 
 The words of every document stream once through a suffix automaton of all test items, which knows
 after each word how long the longest match is. A match counts when it is long enough, or when it
-covers enough of a short item.
+covers enough of a short item. A large benchmark is built in parts, side by side on the executors,
+and one scan of the documents takes their words through all the parts.
 """
 
 import math
+import pickle
 import re
-from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadledger.llm.batches import annotate, each_text, utf8
-from roadledger.llm.frames import restore_columns, set_columns_aside
+from roadledger.llm.frames import restore_columns, set_columns_aside, spare_name
 from roadledger.llm.inputs import read_table
-from roadledger.llm.suffix_automaton import SuffixAutomaton
+from roadledger.llm.item_index import NORMAL_FORM, ItemIndex, Matches, Words
+from roadledger.operators.keys import summarize
 from roadledger.session import materialize
 
-# Words are runs of ASCII letters, digits and any characters beyond ASCII, with A-Z lower-cased.
-_NORMAL_FORM = bytes(
-    byte if byte > 0x7F or chr(byte).isalnum() else ord(" ") for byte in range(256)
-).lower()
-_FINDINGS = {
-    "n_words": "long",
-    "n_hit": "long",
-    "longest_match": "long",
-    "hit_spans": "array<struct<start: int, stop: int>>",
-    "item_ids": "array<string>",
-    "cleaned_text": "string",
-    "still_leaks": "boolean",
-}
-_FINDINGS_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in _FINDINGS.items())
+_FINDINGS = (
+    "n_words long, n_hit long, longest_match long, "
+    "hit_spans array<struct<start: int, stop: int>>, item_ids array<string>, "
+    "cleaned_text string, still_leaks boolean"
+)
 
 
 @dataclass(frozen=True)
@@ -44,17 +40,20 @@ class Limits:
     ``item_coverage`` of it. Words in an occurrence of a window are *hit*. A document is beyond
     repair if over ``document_coverage`` of its words are hit.
 
-    One automaton holds about ``automaton_bytes`` of items and takes some 80 times that in memory.
-    A larger benchmark is matched in several passes, with the same result.
+    One task builds the automaton of about ``automaton_bytes`` of items, in some 80 times as much
+    memory. A finished one takes some 8 times as much, and a scan is sent ``broadcast_bytes`` of
+    them at most, or a single one. A larger benchmark takes several scans, with the same result.
     """
 
     min_words: int = 10
     item_coverage: float = 1.0
     document_coverage: float = 0.5
     automaton_bytes: int = 4 << 20
+    broadcast_bytes: int = 384 << 20
 
     def __post_init__(self):
-        if min(self.min_words, self.automaton_bytes) < 1 or not 0 < self.item_coverage <= 1:
+        sizes = self.min_words, self.automaton_bytes, self.broadcast_bytes
+        if min(sizes) < 1 or not 0 < self.item_coverage <= 1:
             raise ValueError("limits must be positive, and item_coverage at most 1")
 
     def window(self, item_words: int) -> int:
@@ -87,22 +86,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, limits: Limits = Limits())
     nothing; those with a null id hit but are not listed. No documents give no rows, and no items
     no hits. Other columns pass through unless they bear an added name.
     """
-    items = benchmark.select(F.col("item_id").cast("string"), utf8().alias("text")).distinct()
-    size = F.coalesce(F.length("item_id"), F.lit(0)) + F.length("text")
-    n_passes = (items.agg(F.sum(size)).first()[0] or 0) // limits.automaton_bytes + 1
-    turn = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_passes))
-
-    # The cuts are final only with the last automaton, so the others then look at them again.
-    earlier = []
-    for step in range(2 * n_passes - 1):
-        part = items.where(size.isNotNull() & (turn == step % n_passes))
-        index = _ItemIndex(part.collect(), limits)
-        if step:
-            docs = materialize(docs)
-            earlier = [F.col(name) for name in ("longest_match", "hit_spans", "item_ids")]
-            earlier.append(F.col("still_leaks") & F.lit(step >= n_passes))
-        docs = annotate(docs, index.scan_batch, _FINDINGS_SCHEMA, utf8(), *earlier)
-    return docs
+    loads = _broadcast_loads(_build_indexes(benchmark, limits), limits.broadcast_bytes)
+    return _scan(docs, loads[0]) if len(loads) == 1 else _scan_in_turns(docs, loads)
 
 
 def remove_leaks(docs: DataFrame, benchmark: DataFrame, limits: Limits = Limits()) -> DataFrame:
@@ -117,56 +102,109 @@ def remove_leaks(docs: DataFrame, benchmark: DataFrame, limits: Limits = Limits(
     return restore_columns(repaired.withColumn("text", F.coalesce("cleaned_text", "text")))
 
 
-class _ItemIndex:
-    """The automaton of some items, with the windows that end in each of its states."""
-
-    def __init__(self, items: Iterable[tuple[str | None, bytes]], limits: Limits):
-        items = [(name, bytes(text).translate(_NORMAL_FORM).split()) for name, text in items]
-        self._automaton = automaton = SuffixAutomaton(words for _, words in items)
-        self._shortest = min((limits.window(len(words)) for _, words in items if words), default=1)
-
-        own = defaultdict(lambda: defaultdict(set))
-        for name, words in items:
-            window = limits.window(len(words))
-            for state, length in automaton.stream(words):
-                if length >= window:
-                    own[automaton.suffix(state, window)][window].add(name)
-
-        # What ends a suffix of a run ends the run too: at most one window of each length.
-        self._windows = [()] * len(automaton.depth)
-        for state in sorted(range(1, len(automaton.depth)), key=automaton.depth.__getitem__):
-            inherited = self._windows[automaton.link[state]]
-            self._windows[state] = inherited + tuple(own.get(state, {}).items())
-
-    def scan_batch(self, texts, *earlier) -> list[tuple]:
-        return list(map(self._scan, each_text(texts), *(column.to_pylist() for column in earlier)))
-
-    def _scan(self, text: bytes, known_longest=0, known_spans=(), known_ids=(), leaks=False):
-        normal = text.translate(_NORMAL_FORM)
-        words = normal.split()
-        longest, hits, names = self._match(words)
-        spans = _merge(hits + [(span["start"], span["stop"]) for span in known_spans])
-        n_hit = sum(stop - start for start, stop in spans)
-        cleaned = None
-        if spans:
-            rest = _cut(text, normal, spans)
-            _, new_hits, _ = self._match(rest.translate(_NORMAL_FORM).split())
-            cleaned, leaks = rest.decode(errors="replace"), leaks or bool(new_hits)
-        item_ids = sorted(names.union(known_ids) - {None})
-        return len(words), n_hit, max(longest, known_longest), spans, item_ids, cleaned, leaks
-
-    def _match(self, words: list[bytes]) -> tuple[int, list[tuple[int, int]], set]:
-        """The length of the longest match, the ranges of all windows, and their items."""
-        longest, hits, names, shortest = 0, [], set(), self._shortest
-        for stop, (state, length) in enumerate(self._automaton.stream(words), 1):
-            if length > longest:
-                longest = length
-            if length >= shortest:
-                for window, owners in self._windows[state]:
-                    if window <= length:
-                        hits.append((stop - window, stop))
-                        names |= owners
-        return longest, hits, names
+def _build_indexes(benchmark: DataFrame, limits: Limits) -> DataFrame:
+    """A table with a row for each part of the benchmark: its pickled ``index``."""
+    items = benchmark.select(F.col("item_id").cast("string"), utf8().alias("text"))
+    items = items.where("text IS NOT NULL").distinct()
+    size = F.coalesce(F.length("item_id"), F.lit(0)) + F.length("text")
+    n_parts = (items.agg(F.sum(size)).first()[0] or 0) // limits.automaton_bytes + 1
+
+    def build(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+        if batches := [batch for batch in batches if len(batch)]:
+            part = pa.Table.from_batches(batches).to_pydict()
+            index = ItemIndex.of(part["item_id"], part["text"], limits.window)
+            yield pa.record_batch({"index": [pickle.dumps(index.to_arrays())]})
+
+    parts = items.repartition(n_parts, F.xxhash64("item_id", "text"))
+    return materialize(parts.mapInArrow(build, "index binary"))
+
+
+def _broadcast_loads(indexes: DataFrame, limit: int) -> list[list[Broadcast]]:
+    """Broadcast the indexes, holding one at a time, and pack them in loads of ``limit`` bytes."""
+    spark, loads, room = indexes.sparkSession, [[]], limit
+    for file in sorted(indexes.inputFiles()):
+        one_part = indexes.where(F.col("_metadata.file_name") == file.rpartition("/")[2])
+        for (pickled,) in one_part.collect():
+            if loads[-1] and len(pickled) > room:
+                loads.append([])
+                room = limit
+            loads[-1].append(spark.sparkContext.broadcast(pickle.loads(pickled)))
+            room -= len(pickled)
+    return loads
+
+
+def _scan(docs: DataFrame, load: Sequence[Broadcast], *known: Column) -> DataFrame:
+    """Add the findings of one load of indexes, on top of any that are ``known`` as a struct."""
+
+    def kernel(texts: pa.Array, earlier: pa.Array | None = None) -> list[tuple]:
+        found = [Matches() for _ in range(len(texts))]
+        for matches, row in zip(found, [] if earlier is None else earlier.to_pylist()):
+            matches.longest, matches.item_ids = row["longest_match"], set(row["item_ids"])
+            matches.spans = [(span["start"], span["stop"]) for span in row["hit_spans"]]
+        indexes = [ItemIndex.from_arrays(part.value) for part in load]
+        return _findings(each_text(texts), indexes, found)
+
+    return annotate(docs, kernel, _FINDINGS, utf8(), *known)
+
+
+def _scan_in_turns(docs: DataFrame, loads: Sequence[Sequence[Broadcast]]) -> DataFrame:
+    """The findings of all loads. Between scans only spans and ids are written, by text digest."""
+    digest = F.unhex(F.sha2(F.coalesce(utf8(), F.lit(b"")), 256))
+
+    def gather(texts: DataFrame) -> DataFrame:
+        columns = "digest", "longest_match", "hit_spans", "item_ids"
+        turns = [materialize(_scan(texts, load).select(*columns)) for load in loads]
+        return summarize(
+            reduce(DataFrame.union, turns),
+            ["digest"],
+            longest_match="max(longest_match)",
+            hit_spans="flatten(collect_set(hit_spans))",
+            item_ids="flatten(collect_set(item_ids))",
+        )
+
+    def attach(rows: DataFrame, found: DataFrame) -> DataFrame:
+        name = spare_name(rows)
+        known = F.col(name)
+        joined = rows.join(found.select(F.struct("*").alias(name)), digest == known["digest"])
+        return _scan(joined, [], known).withColumn("still_leaks", known["leaks"]).drop(name)
+
+    # The cuts are final only after the last load, so all loads then look at the cut texts again.
+    found = materialize(gather(docs.select(digest.alias("digest"), "text")))
+    hit = found.where("size(hit_spans) > 0").withColumn("leaks", F.lit(False))
+    cut = attach(docs.select("text"), hit).select(digest, "cleaned_text").toDF("digest", "text")
+    again = gather(cut).selectExpr("digest", "size(hit_spans) > 0 AS leaks")
+    return attach(docs, found.join(again, "digest", "left").fillna({"leaks": False}))
+
+
+def _findings(texts: list[bytes], indexes: list[ItemIndex], found: list[Matches]) -> list[tuple]:
+    """A row of ``_FINDINGS`` per text."""
+    n_words = _match(texts, indexes, found)
+    rests = {at: _cut(texts[at], found[at].spans) for at in range(len(texts)) if found[at].spans}
+    again = {at: Matches() for at in rests}
+    if rests:
+        _match(rests.values(), indexes, list(again.values()))
+    return [
+        (
+            n_words[at],
+            sum(stop - start for start, stop in matches.spans),
+            matches.longest,
+            matches.spans,
+            sorted(matches.item_ids - {None}),
+            rests[at].decode(errors="replace") if at in rests else None,
+            at in rests and bool(again[at].spans),
+        )
+        for at, matches in enumerate(found)
+    ]
+
+
+def _match(texts: Iterable[bytes], indexes: list[ItemIndex], found: list[Matches]) -> list[int]:
+    """Complete what is ``found`` of each text, and return the texts' numbers of words."""
+    words = Words(texts)
+    for index in indexes:
+        index.match(words, found)
+    for matches in found:
+        matches.spans = _merge(matches.spans)
+    return words.counts.tolist()
 
 
 def _merge(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -179,8 +217,8 @@ def _merge(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return merged
 
 
-def _cut(text: bytes, normal: bytes, spans: list[tuple[int, int]]) -> bytes:
-    places = [word.span() for word in re.finditer(rb"[^ ]+", normal)]
+def _cut(text: bytes, spans: list[tuple[int, int]]) -> bytes:
+    places = [word.span() for word in re.finditer(rb"[^ ]+", text.translate(NORMAL_FORM))]
     resumes = [0, *(places[stop - 1][1] for _, stop in spans)]
     pauses = [*(places[start][0] for start, _ in spans), len(text)]
     return b"".join(text[start:stop] for start, stop in zip(resumes, pauses))

@@ -1,8 +1,14 @@
 """A generalised suffix automaton over words (Blumer et al. 1987)."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Hashable, Iterable, Iterator, Sequence
+from itertools import chain
+from typing import NamedTuple
+
+import numpy as np
 
 ROOT = 0
+UNKNOWN = -1
+LANE_WORDS = 64
 
 
 class SuffixAutomaton:
@@ -12,15 +18,15 @@ class SuffixAutomaton:
     words, and the others are its suffixes down to one more word than the state's ``link`` has.
     """
 
-    def __init__(self, sequences: Iterable[Sequence[bytes]]):
-        self.moves: list[dict[bytes, int]] = [{}]
+    def __init__(self, sequences: Iterable[Sequence[Hashable]]):
+        self.moves: list[dict[Hashable, int]] = [{}]
         self.link, self.depth = [-1], [0]
         for words in sequences:
             state = ROOT
             for word in words:
                 state = self._extend(state, word)
 
-    def stream(self, words: Iterable[bytes]) -> Iterator[tuple[int, int]]:
+    def stream(self, words: Iterable[Hashable]) -> Iterator[tuple[int, int]]:
         """After each word, the state and length of the longest known run that ends there."""
         moves, link, depth = self.moves, self.link, self.depth
         state, length = ROOT, 0
@@ -32,13 +38,7 @@ class SuffixAutomaton:
                 length += 1
             yield state, length
 
-    def suffix(self, state: int, length: int) -> int:
-        """The state of the last ``length`` words of a run that has reached ``state``."""
-        while self.depth[self.link[state]] >= length:
-            state = self.link[state]
-        return state
-
-    def _extend(self, last: int, word: bytes) -> int:
+    def _extend(self, last: int, word: Hashable) -> int:
         if word in self.moves[last]:
             return self._split(last, word)
         new, state = self._add_state({}, ROOT, self.depth[last] + 1), last
@@ -49,7 +49,7 @@ class SuffixAutomaton:
             self.link[new] = self._split(state, word)
         return new
 
-    def _split(self, state: int, word: bytes) -> int:
+    def _split(self, state: int, word: Hashable) -> int:
         """The state whose longest run is that of ``state`` plus ``word``, cloned off if need be."""
         target = self.moves[state][word]
         if self.depth[target] == self.depth[state] + 1:
@@ -61,8 +61,76 @@ class SuffixAutomaton:
             state = self.link[state]
         return clone
 
-    def _add_state(self, moves: dict[bytes, int], link: int, depth: int) -> int:
+    def _add_state(self, moves: dict[Hashable, int], link: int, depth: int) -> int:
         self.moves.append(moves)
         self.link.append(link)
         self.depth.append(depth)
         return len(self.depth) - 1
+
+
+class FlatAutomaton(NamedTuple):
+    """A finished automaton over word ids, in integer arrays that are cheap to send and to hold."""
+
+    link: np.ndarray
+    depth: np.ndarray
+    move_keys: np.ndarray
+    move_targets: np.ndarray
+
+    @classmethod
+    def of(cls, automaton: SuffixAutomaton) -> "FlatAutomaton":
+        """Flatten an automaton whose words are ids from 0 up."""
+        moves = automaton.moves
+        sources = np.repeat(np.arange(len(moves)), np.fromiter(map(len, moves), np.int64))
+        words = np.fromiter(chain.from_iterable(moves), np.int64)
+        targets = np.fromiter(chain.from_iterable(map(dict.values, moves)), np.int64)
+        # A last key above all others keeps every search within the arrays.
+        keys = np.append(_move_keys(sources, words), np.iinfo(np.int64).max)
+        order = keys.argsort()
+        link, depth = narrow(np.array(automaton.link)), narrow(np.array(automaton.depth))
+        return cls(link, depth, keys[order], narrow(np.append(targets, ROOT)[order]))
+
+    def stream(self, words: np.ndarray, lane_words: int = LANE_WORDS) -> tuple[np.ndarray, ...]:
+        """What `SuffixAutomaton.stream` yields, as an array of states and one of lengths.
+
+        The words are cut into lanes, which all take a step at once. A lane runs on into the next
+        for as long as its match began in its own words, which the next lane cannot know of.
+        """
+        place = np.arange(0, len(words), lane_words)
+        stop = np.minimum(place + lane_words, len(words))
+        words = np.append(words, UNKNOWN)
+        states, lengths = np.zeros((2, len(words)), np.int64)
+        state, length = np.zeros((2, len(place)), np.int64)
+        while len(place):
+            word = words[place]
+            keys = _move_keys(state, word)
+            slots = self.move_keys.searchsorted(keys)
+            moves = self.move_keys[slots] == keys
+            restarts = ~moves & ((state == ROOT) | (word == UNKNOWN))
+            shorter = np.where(restarts, ROOT, self.link[state])
+            state = np.where(moves, self.move_targets[slots], shorter)
+            length = np.where(moves, length + 1, self.depth[shorter])
+
+            np.maximum.at(lengths, place[moves], length[moves])
+            is_longest = moves & (length == lengths[place])
+            states[place[is_longest]] = state[is_longest]
+            place = place + (moves | restarts)
+            runs_on = place - length < stop
+            place, stop, state, length = (lane[runs_on] for lane in (place, stop, state, length))
+        return states[:-1], lengths[:-1]
+
+    def suffix(self, states: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The states of the last ``lengths`` words of runs that have reached ``states``."""
+        states, climbing = states.copy(), np.arange(len(states))
+        while len(climbing):
+            climbing = climbing[self.depth[self.link[states[climbing]]] >= lengths[climbing]]
+            states[climbing] = self.link[states[climbing]]
+        return states
+
+
+def narrow(values: np.ndarray) -> np.ndarray:
+    """Integers from -1 up, in the smallest signed type that holds them."""
+    return values.astype(np.min_scalar_type(-1 - int(values.max(initial=0))))
+
+
+def _move_keys(states: np.ndarray, words: np.ndarray) -> np.ndarray:
+    return states.astype(np.int64) << 32 | words

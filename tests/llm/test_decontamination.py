@@ -3,17 +3,20 @@
 import random
 import re
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from roadledger.llm import decontamination
 from roadledger.llm.decontamination import Limits, benchmark_leaks, find_leaks, remove_leaks
-from roadledger.llm.suffix_automaton import SuffixAutomaton
+from roadledger.llm.suffix_automaton import UNKNOWN, FlatAutomaton, SuffixAutomaton
 from tests.llm.support import (
     assert_equals_sql,
     by_id,
     frame,
     kept_clashes,
+    plan_of,
     prose,
     sample_folder,
     with_clashes,
@@ -50,11 +53,31 @@ def test_the_automaton_knows_the_longest_match(items, text):
     assert len(automaton.depth) <= 1 + 2 * sum(map(len, items))
 
 
+@settings(database=None, deadline=None, max_examples=300)
+@given(
+    st.lists(st.lists(st.integers(0, 2), max_size=20), max_size=5),
+    st.lists(st.integers(UNKNOWN, 3), max_size=20),
+    st.integers(1, 9),
+)
+def test_lanes_of_any_length_stream_like_one_reader(items, words, lane_words):
+    automaton, words = SuffixAutomaton(items), sum(items, words) + words
+    found = FlatAutomaton.of(automaton).stream(np.array(words, np.int32), lane_words)
+    assert list(zip(*found)) == list(automaton.stream(words))
+
+
 def test_sample_equals_sql(spark):
     assert_equals_sql(benchmark_leaks(spark, sample_folder()), "benchmark_leaks", sample_folder())
 
 
-@pytest.mark.parametrize("limits", [Limits(6), Limits(7, 0.8), Limits(6, automaton_bytes=150)])
+@pytest.mark.parametrize(
+    "limits",
+    [
+        Limits(6),
+        Limits(7, 0.8),
+        Limits(6, automaton_bytes=150),
+        Limits(6, automaton_bytes=150, broadcast_bytes=1),
+    ],
+)
 def test_findings_equal_brute_force(spark, limits):
     rng = random.Random(1)
 
@@ -72,16 +95,35 @@ def test_findings_equal_brute_force(spark, limits):
         assert row.still_leaks == (window_by_window(row.cleaned_text, items, limits)[1] > 0)
 
 
-def test_removal_and_odd_rows(spark):
+def test_a_benchmark_in_parts_takes_one_scan_and_no_text_is_ever_written(spark, monkeypatch):
+    written, materialize = set(), decontamination.materialize
+
+    def recording(rows):
+        written.update(rows.columns)
+        return materialize(rows)
+
+    monkeypatch.setattr(decontamination, "materialize", recording)
+    items = frame(spark, [(n, prose(n, 30)) for n in range(12)], ITEMS)
+    docs = frame(spark, [(n, f"{prose(n, n)} and {prose(n + 1, 20)}") for n in range(20)])
+    whole = by_id(find_leaks(docs, items))
+    in_parts = find_leaks(docs, items, Limits(automaton_bytes=800))
+    assert plan_of(in_parts).count("ArrowEvalPython") == 1 and "Exchange" not in plan_of(in_parts)
+    assert by_id(in_parts) == whole and written == {"index"}
+    assert by_id(find_leaks(docs, items, Limits(automaton_bytes=800, broadcast_bytes=1))) == whole
+    assert written.isdisjoint({"text", "cleaned_text"})
+
+
+@pytest.mark.parametrize("limits", [Limits(), Limits(automaton_bytes=8, broadcast_bytes=1)])
+def test_removal_and_odd_rows(spark, limits):
     item, other, clean = "one two three four", "Alpha beta, gamma delta", prose(1, 40)
     long = prose(2, 300_000)
     rows = [(1, None), (2, ""), (None, clean), (4, f"{clean} ({item})"), (4, f"{clean} ({item})")]
     rows += [(5, f"{item} five"), (6, f"{clean} one two {other} three four")]
     rows += [(7, f"{long} {other}")]
     docs = with_clashes(frame(spark, rows), "n_hit", "cleaned_text")
-    kept = remove_leaks(docs, frame(spark, [(1, item), (1, item), (2, other)], ITEMS))
+    kept = remove_leaks(docs, frame(spark, [(1, item), (1, item), (2, other)], ITEMS), limits)
     assert kept.columns == docs.columns
-    kept = kept.collect()
+    kept = sorted(kept.collect(), key=lambda row: row.doc_id or 3)
     assert [(row.doc_id, row.text) for row in kept] == [
         *rows[:3],
         (4, f"{clean} ()"),
@@ -94,4 +136,5 @@ def test_removal_and_odd_rows(spark):
 def test_empty_tables(spark):
     docs = frame(spark, [(1, "some words")])
     assert remove_leaks(docs, frame(spark, [], ITEMS)).collect() == docs.collect()
+    assert remove_leaks(docs, frame(spark, [(1, "?"), (2, "")], ITEMS)).collect() == docs.collect()
     assert remove_leaks(frame(spark, []), frame(spark, [(1, "some words")], ITEMS)).collect() == []
