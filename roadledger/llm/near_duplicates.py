@@ -4,7 +4,8 @@ Documents with equal sets become one node first. The other copies are linked in
 bucket is never expanded into all its pairs. In a pass, each node proposes a few partners from
 other components, the proposals are confirmed on the texts, and the components merge. The passes
 end when every node has proposed all the partners that its parity bitmap does not rule out.
-A bucket that the first pass leaves full of unlinked nodes is regrouped by their rarest shingles.
+A bucket that the first pass leaves full of unlinked nodes is regrouped by their rarest shingles,
+and large groups that provably have no link between them are not compared (see `camps`).
 """
 
 import math
@@ -19,10 +20,11 @@ from pyspark.sql import functions as F
 
 from roadledger.llm.batches import annotate, each_text, utf8
 from roadledger.llm.buckets import bucket_sizes, unsettled, with_component
+from roadledger.llm.camps import camp_roots
 from roadledger.llm.frames import broadcast_if_small, restore_columns, set_columns_aside
 from roadledger.llm.inputs import read_table
 from roadledger.llm.minhash import Resemblance, fold_parity, sketch_documents, table_keys
-from roadledger.llm.rare_shingles import rare_shingle_buckets
+from roadledger.llm.rare_shingles import rare_shingle_buckets, shingle_rows
 from roadledger.operators.components import connected_components
 from roadledger.operators.keys import define, lookup, summarize
 from roadledger.session import materialize, no_rows
@@ -33,6 +35,8 @@ _OPENING_BUCKETS = 4
 _QUOTA_GROWTH = 64
 # With more blocks of outsiders, tiling a bucket costs more than ranking its members' shingles.
 _JAMMED_BLOCKS = 4
+# Partners within this share of the tolerated distance are all but sure to be confirmed.
+_SURE_SHARE = 0.75
 _LINKS_PER_TASK = 1_000_000
 _PROPOSAL = pa.struct({"high": pa.int64(), "low": pa.int64(), "has_more": pa.bool_()})
 
@@ -102,14 +106,24 @@ def _link_nodes(
     # Copies agree on their lowest buckets, so those few suffice for the first, partial pass.
     opening = define(members.where(f"rank < {_OPENING_BUCKETS}"), earlier="slice(earlier, 1, 0)")
 
+    def shingles_of(some: DataFrame) -> DataFrame:
+        return shingle_rows(texts.join(broadcast_if_small(some), "node"), resemblance)
+
     roots, quota, finished = no_rows(docs.sparkSession, "node long, root long"), 1, False
+    tried = no_rows(docs.sparkSession, "high long, low long")
     while not finished:
         is_opening = quota == 1
-        entrants = with_component(opening if is_opening else members, roots)
+        if is_opening:
+            entrants = with_component(opening, roots)
+        else:
+            camps = camp_roots(members, roots, shingles_of, resemblance.threshold)
+            entrants = with_component(members, camps)
         contested = lookup(unsettled(entrants), bitmaps, ["node"], "inner")
         tiles = _tiles(contested, block_rows, diagonal_only=is_opening)
         proposals = materialize(_propose(tiles, resemblance.threshold, quota))
-        roots = _merge(roots, _confirm(proposals, texts, resemblance))
+        untried = proposals.join(tried, ["high", "low"], "left_anti")
+        roots = _merge(roots, _confirm(untried, texts, resemblance))
+        tried = tried.union(proposals.select("high", "low"))
         if is_opening:
             members, roots = _clear_jams(members, roots, texts, resemblance, block_rows)
         finished = not is_opening and proposals.where("has_more").count() == 0
@@ -198,6 +212,7 @@ def _closest_partners(
     """For each seeker, the closest targets of other components that might be alike enough.
 
     The two must share a table key here, and are left to an ``earlier`` bucket if they met there.
+    Of sure partners the lowest comes first, so that copies gather round one node, not in cliques.
     """
     # Alike sets differ in at most this share of their summed sizes; the excess absorbs rounding.
     tolerance = (1 - threshold) / (1 + threshold) + 1e-9
@@ -220,7 +235,8 @@ def _closest_partners(
             size, node = seeker["n_shingles"], seeker["node"]
             distance = np.maximum(flipped, abs(sizes - size)) / (sizes + size)
             possible = np.flatnonzero((distance <= tolerance) & (components != seeker["component"]))
-            ranked = possible[np.lexsort((nodes[possible], distance[possible]))].tolist()
+            doubt = np.maximum(distance[possible], tolerance * _SURE_SHARE)
+            ranked = possible[np.lexsort((nodes[possible], doubt))].tolist()
             earlier, rights = set(seeker["earlier"]), set(seeker["rights"])
             partners = (
                 target["node"]

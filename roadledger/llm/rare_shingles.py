@@ -26,7 +26,7 @@ def rare_shingle_buckets(texts: DataFrame, resemblance: Resemblance) -> DataFram
     # The allowance absorbs rounding, and can only add candidates.
     threshold = resemblance.threshold - 1e-9
     unseen, size = F.col("unseen"), F.col("size")
-    ranked = rank_by_rarity(materialize(_shingles(texts, resemblance)), ["node", "version"])
+    ranked = rank_by_rarity(materialize(shingle_rows(texts, resemblance)), ["node", "version"])
     prefixes = materialize(ranked.where(unseen >= size * threshold).drop("version"))
     buckets = summarize(
         prefixes,
@@ -41,10 +41,12 @@ def rare_shingle_buckets(texts: DataFrame, resemblance: Resemblance) -> DataFram
     return hopeful.select("node", "bucket", "n_holders", "smallest").distinct()
 
 
-def _shingles(texts: DataFrame, resemblance: Resemblance) -> DataFrame:
+def shingle_rows(texts: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """A row per ``element`` of each distinct row's set, with ``version`` and ``size`` for ``text``."""
+
     def kernel(batch):
         return [(resemblance.shingle_hashes(text).view(np.int64),) for text in each_text(batch)]
 
     hashed = annotate(texts.distinct(), kernel, "hashes array<long>", F.col("text"))
-    sets = hashed.selectExpr("node", "hash(text) AS version", "size(hashes) AS size", "hashes")
-    return sets.selectExpr("node", "version", "size", "explode(hashes) AS element")
+    sets = hashed.selectExpr("* EXCEPT (text)", "hash(text) AS version", "size(hashes) AS size")
+    return sets.selectExpr("* EXCEPT (hashes)", "explode(hashes) AS element")

@@ -85,3 +85,13 @@ def lowest_reachable(sets: dict[int, set], threshold) -> dict[int, int]:
                     merged = group[one] | group[other]
                     group.update(dict.fromkeys(merged, merged))
     return {key: min(members) for key, members in group.items()}
+
+
+def variants(n_variants: int, n_copies: int, n_own: int) -> list[str]:
+    """Copies of pages with 300 words in common and ``n_own`` more, each with one word replaced."""
+    shared = [f"w{number}" for number in range(300)]
+    pages = [
+        " ".join(shared + [f"v{variant}w{number}" for number in range(n_own)])
+        for variant in range(n_variants)
+    ]
+    return [edited(pages[n % n_variants], 1, seed=n) for n in range(n_variants * n_copies)]

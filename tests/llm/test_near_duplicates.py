@@ -22,6 +22,7 @@ from tests.llm.support import (
     lowest_reachable,
     prose,
     sample_folder,
+    variants,
     with_clashes,
 )
 
@@ -72,6 +73,25 @@ def test_a_dominant_group_is_linked_without_its_pairs(spark, monkeypatch):
     assert sum(confirmed) < 600 * 25
 
 
+@pytest.mark.parametrize("n_variants, n_copies", [(2, 100), (2, 200), (4, 100)])
+def test_groups_just_short_of_each_other_take_linear_work(spark, monkeypatch, n_variants, n_copies):
+    confirmed, confirm = [], near_duplicates._confirm
+
+    def counting(pairs, *others):
+        confirmed.append(pairs.count())
+        return confirm(pairs, *others)
+
+    monkeypatch.setattr(near_duplicates, "_confirm", counting)
+    texts = variants(n_variants, n_copies, n_own=27)
+    sets = {number: shingles(text, 3) for number, text in enumerate(texts)}
+    expected = lowest_reachable(sets, Fraction(85, 100))
+    assert len(set(expected.values())) == n_variants
+    assert set(lowest_reachable(sets, Fraction(84, 100)).values()) == {0}
+    found = group_near_duplicates(frame(spark, enumerate(texts)), Resemblance(3, 0.85)).collect()
+    assert {row.doc_id: row.component_id for row in found} == expected
+    assert sum(confirmed) < 3 * len(texts)
+
+
 def test_pages_of_one_template_are_not_compared_with_each_other(spark, monkeypatch):
     compared, propose = [], near_duplicates._propose
 
