@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadledger.llm.buckets import rank_by_rarity, unsettled, with_component
-from roadledger.llm.frames import let, spare_name
+from roadledger.llm.camps import camp_roots
+from roadledger.llm.frames import broadcast_if_small, let, spare_name
 from roadledger.llm.inputs import read_table
 from roadledger.llm.stopwords import STOPWORDS
 from roadledger.operators.components import connected_components
@@ -24,6 +25,9 @@ from roadledger.session import materialize
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 _LARGEST_ARRAY = 2**31
+_LEADER = "max(struct(unseen / size, node)).node"
+# Leaders are elected for as long as one of them gathers this many sets.
+_CROWD = 32
 
 
 @dataclass(frozen=True)
@@ -68,7 +72,7 @@ class SpotSigs:
 
     def partition(self, size: Column) -> Column:
         """The length partition of a set. Matching sets lie in the same or adjacent partitions."""
-        ratio, starts = min(self._fraction, Fraction(9, 10)), [1]
+        ratio, starts = min(self.exact_threshold, Fraction(9, 10)), [1]
         while starts[-1] < _LARGEST_ARRAY:
             starts.append(math.floor(starts[-1] / ratio) + 1)
         return F.size(F.filter(F.expr(f"array{tuple(starts)}"), lambda start: start <= size))
@@ -81,12 +85,13 @@ class SpotSigs:
 
     def suffices(self, shared: Column, left_size: Column, right_size: Column) -> Column:
         """Whether sets of these sizes match if they have ``shared`` signatures in common."""
-        needed, whole = self._fraction.as_integer_ratio()
+        needed, whole = self.exact_threshold.as_integer_ratio()
         total = left_size.cast("long") + right_size
         return shared.cast("long") * (needed + whole) >= total * needed
 
     @property
-    def _fraction(self) -> Fraction:
+    def exact_threshold(self) -> Fraction:
+        """The threshold as the fraction that sets are held to."""
         return Fraction(self.threshold).limit_denominator()
 
     def _anchored_chains(self, words: Column) -> Column:
@@ -209,17 +214,34 @@ def _link_sets(sets: DataFrame, method: SpotSigs) -> DataFrame:
 
     An entry that could not even match the smallest set of its list is dropped, which disposes of
     pages that share no more than a template. Comparing the others with the most typical one of
-    their list links up the groups of copies in linear time. Only entries that this leaves apart
-    are then compared with the rest of their list.
+    their list links up the groups of copies in linear time, and large groups that cannot match
+    are put in one camp. Only entries beyond a list's largest camp are compared with its others.
     """
+
+    def signatures_of(some: DataFrame) -> DataFrame:
+        return sets.join(broadcast_if_small(some), "node").selectExpr(
+            "node", "root", "fingerprint AS version", "size", "explode(signatures) AS element"
+        )
+
     entries = materialize(_index_entries(sets, method))
-    leader = "max(struct(unseen / size, node)).node"
-    lists = summarize(entries, ["bucket"], other=leader, least_size="min(size)")
+    lists = summarize(entries, ["bucket"], other=_LEADER, least_size="min(size)")
     can_match = method.suffices(F.col("unseen"), F.col("size"), F.col("least_size"))
     entries = materialize(lookup(entries, lists, ["bucket"], "inner").where(can_match))
     stars = materialize(_matches(entries, sets, method))
 
-    entries = with_component(entries.drop("other", "least_size"), connected_components(stars))
+    # Where groups share their lists, the leaders' groups alone have formed. The rest elect theirs.
+    entries, roots = entries.drop("other", "least_size"), materialize(connected_components(stars))
+    while not (crowds := materialize(_crowds(entries, roots))).isEmpty():
+        followers = lookup(entries.join(roots, "node", "left_anti"), crowds, ["bucket"], "inner")
+        links = materialize(_matches(followers, sets, method))
+        ends = links.selectExpr("explode(array(high, low)) AS node")
+        if summarize(ends, ["node"], n="count(*)").where(f"n >= {_CROWD}").isEmpty():
+            break
+        stars = stars.union(links)
+        roots = materialize(connected_components(stars))
+
+    camps = camp_roots(entries, roots, signatures_of, float(method.exact_threshold))
+    entries = with_component(entries, camps)
     remaining = materialize(unsettled(entries))
     others = remaining.selectExpr("bucket", "node AS other", "struct(*) AS theirs")
     pairs = lookup(remaining.where("is_outsider"), others, ["bucket"], "inner")
@@ -230,6 +252,13 @@ def _link_sets(sets: DataFrame, method: SpotSigs) -> DataFrame:
     return connected_components(stars.union(_matches(hopeful, sets, method)))
 
 
+def _crowds(entries: DataFrame, roots: DataFrame) -> DataFrame:
+    """The lists with many entries that are not linked yet, and the most typical as ``other``."""
+    unlinked = entries.join(roots, "node", "left_anti")
+    lists = summarize(unlinked, ["bucket"], other=_LEADER, n="count(*)")
+    return lists.where(f"n > {_CROWD}").drop("n")
+
+
 def _index_entries(sets: DataFrame, method: SpotSigs) -> DataFrame:
     """An inverted index with a list (``bucket``) per signature and length partition.
 

@@ -16,6 +16,7 @@ from tests.llm.support import (
     lowest_reachable,
     plan_of,
     prose,
+    variants,
     with_clashes,
 )
 
@@ -113,6 +114,24 @@ def test_pages_of_one_template_are_not_paired(spark, monkeypatch):
     assert sum(paired) < 300
 
 
+def test_groups_just_short_of_each_other_are_not_paired(spark, monkeypatch):
+    paired, matches = [], spotsigs._matches
+
+    def counting(pairs, *others):
+        paired.append(pairs.select("node", "other").distinct().count())
+        return matches(pairs, *others)
+
+    monkeypatch.setattr(spotsigs, "_matches", counting)
+    # Further pages make the variants' own words common, so that the variants meet in the index.
+    ends = " ".join(f"v{variant}w{number}" for variant in range(2) for number in range(54))
+    texts = variants(2, 150, n_own=54) + [f"page{n} {ends}" for n in range(300)]
+    sets = {number: spots(text, SpotSigs()) for number, text in enumerate(texts)}
+    expected = lowest_reachable(sets, Fraction(4, 5))
+    found = group_by_signatures(frame(spark, enumerate(texts))).collect()
+    assert {row.doc_id: row.group_id for row in found} == expected
+    assert len(set(expected.values())) == 3 and sum(paired) < 10 * len(texts)
+
+
 def test_odd_rows(spark):
     text, long = prose(2, 80), prose(3, 100_000)
     rows = [(1, None), (2, ""), (None, text), (4, text), (4, text), (5, text), (6, long)]
