@@ -1,11 +1,11 @@
 """The few stored rows that matter to a batch of new records, found without reading the others.
 
-Starting from the batch, each step follows a key to another table. A batch with few distinct keys
-hands them to the scan, where the Bloom filters, dictionaries and key ranges of the Parquet files
+Starting from the batch, each step follows a key to another table. The keys, or ranges that cover
+them, go to the scan, where the Bloom filters, dictionaries and key ranges of the Parquet files
 rule out most row groups. Nothing is derived ahead of time, so the rows are always current.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -20,9 +20,6 @@ from roadledger.sources.schema import TABLES, file_of, key_of
 SCAN_BYTES_SETTING = "spark.roadledger.scanBytes"
 _SCAN_BYTES = 32 << 20
 
-# Up to this many values of a column are collected and handed to a scan. More are only joined.
-MAX_PUSHED_VALUES = 2000
-
 
 def surroundings(
     data: Dataset, records: DataFrame, hops: Sequence[Hop], added: Mapping[str, DataFrame] = {}
@@ -42,7 +39,7 @@ def surroundings(
     found = {NEW: records}
     for entity, source, on in hops:
         keys = materialize(found[source].select(*on).dropna().distinct())
-        candidates = with_added(entity, data.candidates(entity, dict(_few_values(keys))))
+        candidates = with_added(entity, data.candidates(entity, keys))
         rows = lookup(candidates, keys, on, "left_semi").select(candidates.columns)
         if entity in found:
             rows = rows.unionByName(lookup(found[entity], keys, on, "left_anti"))
@@ -58,11 +55,3 @@ def admission_hops(table: str, policy: Policy) -> list[Hop]:
         *(Hop(table, NEW, key) for key in (key_of(table), *unique)),
         *rulebooks(policy).get(table, NO_RULES).reads,
     ]
-
-
-def _few_values(keys: DataFrame) -> Iterator[tuple[str, list[str]]]:
-    """The columns with few distinct values, and those as SQL. Hex digits can spell any text."""
-    for column, sql_type in keys.dtypes:
-        spelled = keys.selectExpr(f"hex(string({column}))").distinct().take(MAX_PUSHED_VALUES + 1)
-        if len(spelled) <= MAX_PUSHED_VALUES:
-            yield column, [f"CAST(string(X'{digits}') AS {sql_type})" for (digits,) in spelled]

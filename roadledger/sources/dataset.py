@@ -2,7 +2,7 @@
 
 import copy
 import hashlib
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable
 from itertools import accumulate, groupby
 from urllib.parse import unquote
 
@@ -15,15 +15,18 @@ from roadledger.session import no_rows
 from roadledger.sources.entities import employee_part, sites_of_kind
 from roadledger.sources.files import Location
 from roadledger.sources.formats import FORMAT_OPTIONS, blanks_to_null, format_of, scan_table
-from roadledger.sources.output import Changes, Output
+from roadledger.sources.output import Changes, Output, part_of
 from roadledger.sources.schema import (
     DATA_TABLES,
+    DATED_BY,
     EMPLOYEE_PARTS,
     SITE_KINDS,
     TABLES,
     file_of,
     key_of,
+    month_of,
 )
+from roadledger.sources.search import covering_test
 
 # A job that serves requests or changes publishes such a table, with their ``seq`` and ``status``.
 OUTCOMES = "outcomes"
@@ -72,10 +75,7 @@ class Dataset:
 
     def with_tables_of(self, output: Output, tables: Iterable[str]) -> "Dataset":
         """The same data with ``tables`` as they are in ``output``, and empty if it has none yet."""
-        mixed = copy.copy(self)
-        mixed.files = self.files | {name: output.tables.get(name, {"paths": {}}) for name in tables}
-        mixed._scans, mixed._stored = {}, {}
-        return mixed
+        return self._with_files({name: output.tables.get(name, {"paths": {}}) for name in tables})
 
     def raw(self, table: str, where: str = "true") -> DataFrame:
         """Every row of ``table`` as delivered, copies included, with empty text as null.
@@ -95,20 +95,24 @@ class Dataset:
             self._stored[name] = self._entity(name)
         return self._stored[name]
 
-    def candidates(self, name: str, wanted: Mapping[str, Sequence[str]]) -> DataFrame:
-        """At least the stored rows with one of the ``wanted`` SQL values in each of those columns.
+    def candidates(self, name: str, keys: DataFrame) -> DataFrame:
+        """At least the stored rows that equal a row of ``keys`` in all its columns.
 
-        The values go to the scan, unless that could hide the first record of a submitted key.
+        The keys narrow the scan, unless that could hide the first record of a submitted key. Of a
+        dated table, only the folders of their months are opened.
         """
-        table, tests = file_of(name), ["true"]
-        for column, values in wanted.items():
-            if name in SITE_KINDS and column in key_of(name):
+        table, tests, data = file_of(name), ["true"], self
+        for key in keys.columns:
+            column = key
+            if name in SITE_KINDS and key in key_of(name):
                 column = "site_id"
-            elif name in EMPLOYEE_PARTS and column in TABLES[name].columns:
-                column = f"{EMPLOYEE_PARTS[name]}.{column}"
+            elif name in EMPLOYEE_PARTS and key in TABLES[name].columns:
+                column = f"{EMPLOYEE_PARTS[name]}.{key}"
             if column in key_of(table) or not self._is_submitted(table):
-                tests.append(f"{column} IN ({', '.join(values) or 'NULL'})")
-        return self._entity(name, " AND ".join(tests))
+                tests.append(covering_test(keys, key, column))
+                if column == DATED_BY.get(table):
+                    data = self._in_months_of(table, keys)
+        return data._entity(name, " AND ".join(tests))
 
     def is_at_most(self, tables: Iterable[str], n_bytes: int) -> bool:
         """Whether the files of ``tables`` are no larger than that together."""
@@ -171,6 +175,21 @@ class Dataset:
     def _is_submitted(self, table: str) -> bool:
         return self.files[table].get("submitted", False)
 
+    def _in_months_of(self, table: str, dated: DataFrame) -> "Dataset":
+        """The same data without the monthly folders of ``table`` in which no ``dated`` row falls.
+
+        Spark hands no test on a time without a zone to Parquet, so nothing else would skip them.
+        """
+        months = {month for (month,) in dated.selectExpr(month_of(table)).distinct().collect()}
+        entry, wanted = self.files[table], months | {""}
+        paths = {label: path for label, path in entry["paths"].items() if part_of(label) in wanted}
+        return self._with_files({table: entry | {"paths": paths}})
+
+    def _with_files(self, files: dict[str, dict]) -> "Dataset":
+        changed = copy.copy(self)
+        changed.files, changed._scans, changed._stored = self.files | files, {}, {}
+        return changed
+
     def _unserved(self, log: str, where: str) -> DataFrame:
         rows = self.raw(log, f"{self._arrived} AND ({where})")
         if f"served_{log}" not in self.files:
