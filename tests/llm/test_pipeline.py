@@ -1,8 +1,10 @@
 """The stages of the corpus pipeline, on sample documents with cases planted among them."""
 
+import duckdb
 import pytest
 
 import corpus_pipeline
+from roadledger.llm.crosscheck import crosscheck_query
 from roadledger.llm.inputs import read_table
 from roadledger.llm.pieces import decode_pieces, load_model
 from roadledger.session import materialize
@@ -64,6 +66,16 @@ def test_an_article_of_any_length_outlives_its_edited_copies(spark, n_words):
     assert [found[key].text for key in sorted(found)] == [text for _, text in cases]
 
 
+def test_near_dedup_keeps_what_an_exact_join_keeps(spark):
+    folder = sample_folder("sf0.01")
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{folder}/documents.parquet").create_view("documents")
+        expected = connection.sql(crosscheck_query("drop_near_duplicates")).fetchall()
+    docs = read_table(spark, folder, "documents")
+    kept = corpus_pipeline.keep_one_of_each(spark, docs, folder).select("doc_id").collect()
+    assert sorted(map(tuple, kept)) == sorted(expected) and len(kept) < docs.count()
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES[1:])
 def test_each_later_stage_keeps_null_and_empty_texts(spark, name, stage):
     rows = [(1, None, None, None, None), (2, "", "en", "a", 0), *[(3, prose(3, 50), *"ab", 1)] * 2]
