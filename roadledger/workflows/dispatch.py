@@ -23,7 +23,7 @@ from roadledger.sources.entities import Entities
 from roadledger.sources.output import Changes
 from roadledger.sources.schema import TABLES
 from roadledger.workflows.booking import booked_rows, busy_times, screen_bookings
-from roadledger.workflows.stretches import LANE, cut_into_stretches, deal_to_lanes
+from roadledger.workflows.stretches import LANE, cut_into_stretches, deal_to_lanes, limit_deferrals
 
 # A task compares one crew of a depot's drivers with one batch of its requests. A seat in a crew
 # fits one byte.
@@ -141,6 +141,7 @@ def assign_drivers(
     diaries = seats.join(spells, "tax_code").drop("tax_code")
 
     requests = requests.select("seq", "depot_id", "start", "duration_h")
+    requests = limit_deferrals(requests, diaries, crews, policy)
     queue = cut_into_stretches(requests, policy, batch_size)
     queue = ordered_groups(queue, ["depot_id", "stretch"], ["seq"]).running(ahead=earlier("count"))
     quota = f"greatest({batch_size}, {batch_size * _FULL_LOAD_CREWS} DIV (last_crew + 1))"
@@ -188,7 +189,7 @@ def _serve_batch(
     requests: DataFrame, diaries: DataFrame, n_crews: int, crew_size: int, policy: Policy
 ) -> DataFrame:
     """Choose a ``delay``, ``crew`` and ``seat`` for the requests that the first crews can serve."""
-    bids = requests.selectExpr("*", f"explode(sequence(0, {policy.max_deferral_days})) AS delay")
+    bids = requests.selectExpr("*", "explode(sequence(0, max_delay)) AS delay")
     bids = define(bids, start=f"start + delay * {DAY}").selectExpr(
         "seq",
         *LANE,

@@ -3,6 +3,9 @@
 A request can keep a driver from its departure until the rest after its last deferral. Requests
 whose times are chained by overlaps form a stretch, and only within one does their order matter.
 Neighbouring small stretches share a lane, which is the work of one task.
+
+Deferral alone would chain each day to the next. It is ruled out beforehand wherever a depot is sure
+to have a driver to spare, so that a night's pause is enough to end a stretch.
 """
 
 from pyspark.sql import DataFrame
@@ -11,13 +14,37 @@ from roadledger.functions.arrays import count_up_to
 from roadledger.functions.formulas import rested_at
 from roadledger.functions.times import DAY, HOUR, floor_div
 from roadledger.operators.intervals import furthest_reach
-from roadledger.operators.keys import define, lookup, summarize
+from roadledger.operators.keys import define, flag_matches, lookup, summarize, union_all
 from roadledger.policy import Policy
+from roadledger.session import materialize
 
 LANE = ["depot_id", "lane"]
 
 _PERIOD = ["depot_id", "period"]
 _SO_FAR = "OVER (PARTITION BY depot_id ORDER BY period)"
+_UP_TO_HOUR = "OVER (PARTITION BY depot_id ORDER BY hour)"
+
+
+def limit_deferrals(
+    requests: DataFrame, spells: DataFrame, depots: DataFrame, policy: Policy
+) -> DataFrame:
+    """Add ``max_delay``, the days by which a request may have to move: 0 if it is sure of a driver.
+
+    Each of a depot's busy ``spells``, and each request on any day that it could get, claims one
+    driver. While the claims that overlap a period's requests, theirs included, are no more than the
+    ``n_drivers`` in ``depots``, all of these find a driver in whatever order they are served.
+    """
+    requests = define(requests, period=_period(policy))
+    periods = summarize(define(requests, max_delay="0"), _PERIOD, **_span(policy))
+    days = f"explode(sequence(0, {policy.max_deferral_days})) AS delay"
+    tries = define(requests.selectExpr("*", days), start=f"start + delay * {DAY}")
+    tries = define(tries, until=rested_at("start", "duration_h", policy))
+    claims = union_all(rows.select("depot_id", "start", "until") for rows in (tries, spells))
+    counted = lookup(_count_overlaps(periods, claims), depots, ["depot_id"], "inner")
+    assured = materialize(counted.where("n_claims <= n_drivers").select(_PERIOD))
+    flagged = flag_matches(requests, assured, _PERIOD, "is_assured")
+    limited = define(flagged, max_delay=f"IF(is_assured, 0, {policy.max_deferral_days})")
+    return limited.drop("period", "is_assured")
 
 
 def cut_into_stretches(requests: DataFrame, policy: Policy, lane_size: int) -> DataFrame:
@@ -26,8 +53,7 @@ def cut_into_stretches(requests: DataFrame, policy: Policy, lane_size: int) -> D
     Requests that leave within the shortest possible time of each other always overlap, so they are
     merged first. The calendar then bounds the sweep over a depot, however many requests it has.
     """
-    shortest = max(policy.rest_hours * HOUR + policy.max_deferral_days * DAY, HOUR)
-    requests = define(requests, period=floor_div("start", shortest))
+    requests = define(requests, period=_period(policy))
     periods = summarize(requests, _PERIOD, n="count(*)", **_span(policy))
     periods = furthest_reach(periods, ["depot_id"], "period", "closes")
     periods = define(periods, n_before=f"sum(n) {_SO_FAR} - n")
@@ -55,7 +81,32 @@ def deal_to_lanes(spells: DataFrame, requests: DataFrame, policy: Policy) -> Dat
     return found.selectExpr(*spells.columns, f"explode({in_its_way}) AS lane")
 
 
+def _count_overlaps(periods: DataFrame, claims: DataFrame) -> DataFrame:
+    """``n_claims`` per period: those begun by its last hour, less those over before its first.
+
+    Claims are added up by the hour before the sweep, and are never paired with periods.
+    """
+
+    def at_both_ends(rows: DataFrame, first: str, last: str, *kept: str) -> DataFrame:
+        ends = f"stack(2, {floor_div(first, HOUR)}, false, {floor_div(last, HOUR)}, true)"
+        return rows.selectExpr(*kept, f"{ends} AS (hour, is_end)")
+
+    hours = at_both_ends(claims, "start", "until", "depot_id")
+    hours = define(hours, hour="hour + int(is_end)")
+    counts = {"n_begun": "count_if(NOT is_end)", "n_over": "count_if(is_end)"}
+    hours = summarize(hours, ["depot_id", "hour"], **counts)
+    sweep = union_all([hours, at_both_ends(periods, "opens", "closes", *_PERIOD)])
+    sweep = define(sweep, **{name: f"sum({name}) {_UP_TO_HOUR}" for name in counts})
+    asked = sweep.where("period IS NOT NULL")
+    return summarize(asked, _PERIOD, n_claims="sum(IF(is_end, n_begun, -n_over))")
+
+
+def _period(policy: Policy) -> str:
+    """Numbers the times of departure in steps of the shortest that a request can last."""
+    return floor_div("start", max(policy.rest_hours, 1) * HOUR)
+
+
 def _span(policy: Policy) -> dict[str, str]:
     """Aggregates for the time from ``opens`` to ``closes`` that some requests can occupy."""
-    latest = rested_at(f"start + {policy.max_deferral_days * DAY}", "duration_h", policy)
+    latest = rested_at(f"start + max_delay * {DAY}", "duration_h", policy)
     return {"opens": "min(start)", "closes": f"max({latest})"}

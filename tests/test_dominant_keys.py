@@ -15,7 +15,7 @@ from roadledger.rules.fleet import vehicle_load
 from roadledger.workflows.booking import screen_bookings
 from roadledger.workflows.dispatch import assign_drivers
 from roadledger.workflows.reweighing import reweigh
-from roadledger.workflows.stretches import cut_into_stretches
+from roadledger.workflows.stretches import cut_into_stretches, limit_deferrals
 from tests.support import row_by_row
 from tests.support import tables as make
 from tests.support.compare import assert_same_rows
@@ -137,9 +137,50 @@ def test_dispatch_passes_do_not_grow_with_the_stretches_of_a_depot(spark, datase
     assert len(passes) == 2 and passes[0].select("lane").distinct().count() == n_stretches
 
 
+def test_nights_part_the_days_of_a_depot_unless_it_may_run_out_of_drivers(spark, dataset):
+    # The twelfth day has more requests than drivers, and so reaches into the thirteenth.
+    days = [*range(30)] * 5 + [11] * 10
+    folder = dataset(
+        employees=[*map(make.trucker, range(12))],
+        sites=[make.firm("supplier", "S1"), make.firm("consignee", "C1")],
+        trips=[make.trip(3, duration_h=500)],
+        requests=[make.booking(make.MORNING + timedelta(day)) for day in days],
+    )
+    data = Dataset(spark, folder)
+    with python_passes() as passes:
+        served = assign_drivers(screen_bookings(data, HOUSE_RULES), data, HOUSE_RULES, batch_size=1)
+    expected = [(seq, *slot) for seq, _, *slot in row_by_row.dispatch_bookings(folder) if slot[0]]
+    assert_same_rows(served.drop("delay"), expected)
+    assert served.where("delay = 1").count() == 4
+    assert len(passes) == 2 and passes[0].select("lane").distinct().count() == 28
+
+
+def test_deferral_is_ruled_out_just_where_the_claims_leave_a_driver(spark):
+    draw, requests, spells, depots, expected = random.Random(4), [], [], [], []
+    for depot in range(40):
+        asked = [(8 * n + draw.randrange(8), draw.randrange(30)) for n in range(-6, 6, 2)]
+        busy = [(hour, hour + draw.randrange(40)) for hour in draw.choices(range(-70, 70), k=8)]
+        claims = busy + [(at + day, at + day + hours + 8) for at, hours in asked for day in (0, 24)]
+        depots.append((depot, n_drivers := draw.randrange(3, 10)))
+        spells += [(depot, first * HOUR, last * HOUR) for first, last in busy]
+        for at, hours in asked:
+            requests.append((depot, at * HOUR, hours))
+            n_claims = sum(first <= at + hours + 8 and at <= last for first, last in claims)
+            expected.append((depot, at * HOUR, int(n_claims > n_drivers)))
+    limited = limit_deferrals(
+        spark.createDataFrame(requests, "depot_id long, start long, duration_h long"),
+        spark.createDataFrame(spells, "depot_id long, start long, until long"),
+        spark.createDataFrame(depots, "depot_id long, n_drivers long"),
+        HOUSE_RULES,
+    )
+    assert_same_rows(limited.select("depot_id", "start", "max_delay"), expected)
+    assert {max_delay for *_, max_delay in expected} == {0, 1}
+
+
 def test_requests_that_can_just_touch_share_a_stretch(spark):
     starts = [0, 33 * HOUR, 66 * HOUR + 1, 70 * HOUR, 120 * HOUR, 200 * HOUR]
     rows = list(zip([1] * 6, starts, [1, 1, 102, 1, 1, 1]))
     requests = spark.createDataFrame(rows, "depot_id long, start long, duration_h long")
+    requests = requests.selectExpr("*", "1 AS max_delay")
     cut = cut_into_stretches(requests, HOUSE_RULES, lane_size=9).select("start", "stretch", "lane")
     assert_same_rows(cut, zip(starts, [0, 0, 2, 2, 2, 2], [0] * 6))
