@@ -13,31 +13,42 @@ from roadledger.sources.dataset import Dataset
 from roadledger.sources.output import Changes, Output
 from roadledger.sources.schema import TRIP_KEY
 from roadledger.streaming.runner import DELIVERIES, StreamJob, on_first_arrivals
-from roadledger.streaming.tables import TouchedParts, by_week
+from roadledger.streaming.tables import DeltaTable, TouchedParts, by_week
 
 _WEEK = by_week("depart_ts")
 _TRIP = "depart_ts timestamp_ntz, tax_code string"
 _WAITING = f"tracking_id string, {_TRIP}, consignee_vat string"
 
 
+def _add_up(counts: DataFrame) -> DataFrame:
+    return summarize(counts, TRIP_KEY, n_shipments="sum(n_shipments)")
+
+
+SHIPMENT_COUNTS = DeltaTable("shipment_counts", _add_up)
+
+
 def shipment_warnings_job(policy: Policy = HOUSE_RULES) -> StreamJob:
-    """Keeps ``shipment_counts`` per trip, and appends the surplus shipments to ``warnings``."""
+    """Keeps ``SHIPMENT_COUNTS`` per trip, and appends the surplus shipments to ``warnings``.
+
+    A batch reads the weeks of its trips, but ranks and writes only those trips.
+    """
 
     def process(shipments: DataFrame, output: Output) -> Changes:
         shipments = shipments.where(all_present(TRIP_KEY)).select("seq", "tracking_id", *TRIP_KEY)
         weeks = TouchedParts.of(output, shipments, _WEEK)
-        before = weeks.read("shipment_counts", f"{_TRIP}, n_shipments bigint")
+        shipments = define(shipments, n_shipments="1L")
+        gains = _add_up(shipments)
+        counts = weeks.read(SHIPMENT_COUNTS.name, gains.schema.toDDL())
+        before = _add_up(counts.join(gains, list(TRIP_KEY), "left_semi"))
         # A trip's count so far has no ``seq``, and so sorts ahead of its new shipments.
-        entries = union_all([before, define(shipments, n_shipments="1L")])
-        trips = ordered_groups(entries, TRIP_KEY, ["seq"])
+        trips = ordered_groups(union_all([before, shipments]), TRIP_KEY, ["seq"])
         counted = trips.running(ahead=earlier("sum", "n_shipments")).rows
         warnings = counted.where("seq IS NOT NULL").selectExpr(
             "tracking_id", *TRIP_KEY, "coalesce(ahead, 0) + 1 AS trip_position"
         )
-        counts = summarize(entries, TRIP_KEY, n_shipments="sum(n_shipments)")
         return Changes(
             append={"warnings": warnings.where(f"trip_position > {policy.max_shipments}")},
-            parts={"shipment_counts": weeks.replace_with(counts)},
+            parts={SHIPMENT_COUNTS.name: weeks.add(gains)},
         )
 
     return on_first_arrivals("shipment_warnings", "shipments", process)

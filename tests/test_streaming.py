@@ -17,7 +17,7 @@ from roadledger.streaming.loads import TRIP_LOADS, stream_vehicle_load, vehicle_
 from roadledger.streaming.runner import read_feed, with_tallies
 from roadledger.streaming.tables import DeltaTable, compact
 from roadledger.streaming.totals import daily_deliveries_job
-from roadledger.streaming.trips import trip_history_job
+from roadledger.streaming.trips import SHIPMENT_COUNTS, shipment_warnings_job, trip_history_job
 from tests.support import row_by_row
 from tests.support import tables as make
 from tests.support.compare import assert_same_rows, statuses
@@ -88,6 +88,22 @@ def test_a_late_record_rewrites_only_its_own_week(spark, dataset, tmp_path, out_
     assert len(before) == 2 and len(before & set(days.inputFiles())) == 1
 
 
+def test_a_batch_of_shipments_writes_only_the_trips_that_it_touches(
+    spark, dataset, tmp_path, out_dir
+):
+    shipments = [make.shipment(f"T{n}", trip) for n, trip in enumerate([*range(30), 7, 7, 7, 8])]
+    data = Dataset(spark, dataset(shipments=shipments))
+    for last_seq in (30, 31, 34):
+        land(data, tmp_path, "shipments", f"seq <= {last_seq}")
+        shipment_warnings_job().start(spark, str(tmp_path), out_dir).awaitTermination()
+    output = Output(spark, out_dir)
+    written = output.read_folders("shipment_counts", output.folders_since("shipment_counts", 2))
+    assert_same_rows(written.drop("depart_ts"), [(make.code(7), 2), (make.code(8), 1)])
+    busy = SHIPMENT_COUNTS.read(output).where("n_shipments > 1")
+    assert_same_rows(busy.drop("depart_ts"), [(make.code(7), 4), (make.code(8), 2)])
+    assert_same_rows(output.read("warnings").select("tracking_id", "trip_position"), [("T32", 4)])
+
+
 def test_any_table_can_be_admitted_as_a_stream(spark, dataset, out_dir):
     folder = dataset(
         sites=[make.firm("consignee", "C1")],
