@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh32_intdigest
 
 from roadledger.llm.batches import each_text, slices, starts_character, utf8
-from roadledger.llm.frames import apply_findings, let, text_version
+from roadledger.llm.frames import apply_findings, broadcast_if_small, let, text_version
 from roadledger.llm.inputs import read_table
+from roadledger.operators.groups import group_rows
+from roadledger.operators.keys import define, summarize
+from roadledger.session import materialize
 
 GEAR_WINDOW = 32
 MAX_CHUNK = 64
@@ -23,6 +26,9 @@ MIN_REPEAT = 120
 
 _GEAR = np.array([xxh32_intdigest(bytes([byte])) for byte in range(256)], np.uint32)
 _CHUNKS = "doc_id long, version int, start int, stop int, digest long, seen boolean"
+_PLACE = "struct(doc_id IS NULL AS is_last, doc_id, version, start)"
+# A sample shows this many copies of a chunk that has as many as one task should take.
+_SAMPLED_AT_LIMIT = 50
 
 
 def dedup_passages(
@@ -47,13 +53,13 @@ def remove_repeated_passages(
     document, and each gets its result. Different texts under one id are ordered by their hash.
     No rows give no rows; other columns pass through unless they bear an added name.
     """
-    # Only a batch's first copy of a chunk competes by digest; the others spread by their own
-    # place. However common a chunk is, its group has one row per batch.
+    chunks = mark_common_chunks(chunk_documents(docs, max_chunk), docs, max_chunk)
+    # A chunk that is known to have an earlier copy need not compete, and spreads by its own place.
     spread = F.when(F.col("seen"), F.hash("doc_id", "start", F.spark_partition_id()))
     rivals = Window.partitionBy("digest", spread).orderBy(
         F.asc_nulls_last("doc_id"), "version", "start"
     )
-    ranked = chunk_documents(docs, max_chunk).withColumn("rank", F.rank().over(rivals))
+    ranked = chunks.withColumn("rank", F.rank().over(rivals))
     repeats = ranked.where("seen OR rank > 1").groupBy("doc_id", "version")
     starts, stops = F.collect_set("start"), F.collect_set("stop")
     runs = F.zip_with(
@@ -66,6 +72,21 @@ def remove_repeated_passages(
     return apply_findings(docs, findings, _cut_columns)
 
 
+def mark_common_chunks(chunks: DataFrame, docs: DataFrame, max_chunk: int = MAX_CHUNK) -> DataFrame:
+    """The ``chunks`` of ``docs``, with nearly all copies of the very common ones ``seen``.
+
+    A sample of the documents finds those chunks, and its first copy of each is a witness against
+    all later ones. Some fiftieth of ``spark.roadledger.groupRows`` copies come before it, however
+    many there are. The sample decides only how the work is spread, never which copy is the first.
+    """
+    share = min(1.0, _SAMPLED_AT_LIMIT / group_rows(docs.sparkSession))
+    sampled = chunk_documents(docs.sample(share, seed=0), max_chunk)
+    counted = summarize(sampled, ["digest"], witness=f"min({_PLACE})", n="count(*)")
+    witnesses = materialize(counted.where(f"n >= {_SAMPLED_AT_LIMIT}").drop("n"))
+    marked = chunks.join(broadcast_if_small(witnesses), "digest", "left")
+    return define(marked, seen=f"seen OR ({_PLACE} > witness) IS TRUE").select(chunks.columns)
+
+
 def chunk_documents(docs: DataFrame, max_chunk: int = MAX_CHUNK) -> DataFrame:
     """A row per chunk: ``doc_id``, ``version``, the bytes ``start`` to ``stop``, and ``digest``.
 

@@ -13,8 +13,10 @@ from roadledger.llm.substrings import (
     MIN_REPEAT,
     chunk_documents,
     gear_hashes,
+    mark_common_chunks,
     remove_repeated_passages,
 )
+from roadledger.operators.groups import GROUP_ROWS_SETTING
 from tests.llm.support import by_id, frame, kept_clashes, prose, with_clashes
 
 SURELY_FOUND = MIN_REPEAT + 2 * MAX_CHUNK + GEAR_WINDOW
@@ -117,3 +119,17 @@ def test_tables_without_text(spark, rows):
 def test_one_word_over_and_over_is_a_repeat_too(spark):
     found = by_id(remove_repeated_passages(frame(spark, [(1, "buy " * 900), (2, "buy " * 60)])))
     assert all(0 < row.removed_bytes and len(row.text) < 3 * MAX_CHUNK for row in found.values())
+
+
+def test_few_copies_of_a_very_common_chunk_compete_for_first_place(spark):
+    session = spark.newSession()
+    session.conf.set(GROUP_ROWS_SETTING, "200")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
+    passage = prose(1, 60)
+    docs = session.range(600, numPartitions=4).selectExpr(
+        "nullif(id, 0) AS doc_id", f"'{passage}' AS text"
+    )
+    unseen = mark_common_chunks(chunk_documents(docs), docs).where("NOT seen")
+    assert max(size for _, size in unseen.groupBy("digest").count().collect()) <= 30
+    left = remove_repeated_passages(docs).where("text != ''").select("doc_id", "text")
+    assert [tuple(row) for row in left.collect()] == [(1, passage)]
