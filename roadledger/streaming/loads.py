@@ -1,7 +1,9 @@
 """The live load of every trip, as lots are scanned.
 
-Spark's state store holds one number per trip, and a batch reads and writes only those of the trips
-that it touches. Nothing marks a trip as closed, so the numbers are kept for good.
+Spark's state store holds one number per trip. Nothing marks a trip as closed, so the numbers are
+kept for good. Each state key costs a call of Python with its own pandas frames, far more than
+judging a trip's few lots. So the trips of a month are dealt over ``N_BUCKETS`` keys, and a batch
+reads and writes only the buckets that it touches.
 
 A state key is served by one task. A trip that brings more lots in one batch than a task should take
 is therefore handed over: its state stops at the load that it has then, and its lots are judged in
@@ -16,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from roadledger.functions.times import from_micros, micros
+from roadledger.functions.times import from_micros, micros, month_label
 from roadledger.operators.fold import ship_with_tasks
 from roadledger.operators.groups import group_rows
 from roadledger.operators.keys import define, flag_matches, lookup, summarize, union_all
@@ -34,10 +36,18 @@ from roadledger.streaming.runner import DELIVERIES
 from roadledger.streaming.stateful import StatefulJob
 from roadledger.streaming.tables import DeltaTable
 
+# Saved progress can only be resumed with the number that it was made with.
+N_BUCKETS = 2048
+
 _GAINS = "dominant_gains"
 _LOT = "seq bigint, waybill_id string, tracking_id string, weight bigint, max_load int"
 _JUDGED = f"trip string, lots array<struct<{_LOT}, load_before bigint, status string>>"
-_STATE = "load bigint, is_handed_over boolean"
+_STATE = "loads string, handed_over array<string>"
+_TRIP = f"concat({micros('depart_ts')}, '/', tax_code)"
+_TRIP_COLUMNS = {
+    "depart_ts": from_micros("bigint(substring_index(trip, '/', 1))"),
+    "tax_code": "substr(trip, instr(trip, '/') + 1)",
+}
 
 
 def _add_up(loads: DataFrame) -> DataFrame:
@@ -80,14 +90,13 @@ def stream_vehicle_load(
 def _queue_by_trip(lots: DataFrame, data: Dataset) -> DataFrame:
     """A row without a ``seq`` for each trip, and one for each lot that goes round the state.
 
-    A trip's ``queue`` is null if it is dominant. Otherwise it holds its lots. Both it and the
-    ``trip`` are JSON, because every column costs a conversion to pandas for every key.
+    A trip's ``queue`` is null if it is dominant. Otherwise it holds its lots as JSON, because
+    every column costs a conversion to pandas for every key.
     """
     fleet = surroundings(data, lots, [Hop("shipments", NEW, ["tracking_id"]), *TO_VEHICLES])
     lots = lookup(lots.drop("product_type"), shipment_limits(fleet), ["tracking_id"])
     lots = refuse(lots, INVALID="weight IS NULL", ORPHAN="depart_ts IS NULL")
-    trip = f"to_json(struct({micros('depart_ts')} AS departure, tax_code))"
-    lots = materialize(define(lots, trip=trip).drop(*TRIP_KEY))
+    lots = materialize(define(lots, trip=_TRIP).drop(*TRIP_KEY), dense=True)
     sizes = summarize(lots.where(PENDING), ["trip"], n_lots="count(*)")
     dominant = materialize(sizes.where(f"n_lots > {group_rows(data.spark)}").drop("n_lots"))
     flagged = flag_matches(lots, dominant, ["trip"], "is_dominant")
@@ -104,34 +113,41 @@ def _load_trips(relayed: DataFrame, check_first: bool) -> DataFrame:
     Such a trip also shows the load that its state stopped at, as one STORED lot.
     """
 
-    def load_trip(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState):
-        (load, is_handed_over), lots = state.getOption or (None, False), []
-        for _, arrived in sorted(json.loads(text) for frame in frames for text in frame["entry"]):
-            is_handed_over |= arrived is None
-            lots += arrived or []
-            for lot in [] if is_handed_over else arrived:
+    def load_bucket(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState):
+        saved, handed_over = state.getOption or ("{}", [])
+        loads, handed_over, lots = json.loads(saved), set(handed_over), {}
+        entries = (json.loads(text) for frame in frames for text in frame["entry"])
+        for _, (trip,), arrived in sorted(entries):
+            lots.setdefault(trip, []).extend(arrived or [])
+            if arrived is None:
+                handed_over.add(trip)
+            for lot in [] if trip in handed_over else arrived:
+                load = loads.get(trip)
                 total = (load or 0) + lot["weight"]
                 is_tested = "max_load" in lot and (check_first or load is not None)
                 fits = not is_tested or total < lot["max_load"]
                 lot.update(load_before=load, status="ACCEPTED" if fits else "OVERWEIGHT")
-                load = total if fits else load
-        state.update((load, is_handed_over))
-        if is_handed_over and load is not None:
-            lots.append({"weight": load, "status": "STORED"})
-        yield pd.DataFrame({"judged": [json.dumps({"trip": key[0], "lots": lots})]})
-
-    ship_with_tasks(load_trip)
-    entry = "concat('[', batch, ',', coalesce(queue, 'null'), ']') AS entry"
-    trips = relayed.where("seq IS NULL").selectExpr("trip", entry).groupBy("trip")
-    judged = trips.applyInPandasWithState(
-        load_trip, "judged string", _STATE, "append", GroupStateTimeout.NoTimeout
+                if fits:
+                    loads[trip] = total
+        state.update((json.dumps(loads), sorted(handed_over)))
+        for trip in handed_over & lots.keys() & loads.keys():
+            lots[trip].append({"weight": loads[trip], "status": "STORED"})
+        judged = [json.dumps({"trip": trip, "lots": its_lots}) for trip, its_lots in lots.items()]
+        yield pd.DataFrame({"judged": judged})
+
+    ship_with_tasks(load_bucket)
+    buckets = relayed.where("seq IS NULL").selectExpr(
+        f"{month_label(_TRIP_COLUMNS['depart_ts'])} AS month",
+        f"pmod(xxhash64(trip), {N_BUCKETS}) AS bucket",
+        "concat('[', batch, ',', to_json(array(trip)), ',', nvl(queue, 'null'), ']') AS entry",
+    )
+    judged = buckets.groupBy("month", "bucket").applyInPandasWithState(
+        load_bucket, "judged string", _STATE, "append", GroupStateTimeout.NoTimeout
     )
     judged = judged.selectExpr(f"inline(array(from_json(judged, '{_JUDGED}')))")
-    passing = relayed.where("seq IS NOT NULL").drop("batch", "queue")
-    lots = union_all([judged.selectExpr("trip", "inline(lots)"), passing])
-    lots = define(lots, trip="from_json(trip, 'departure bigint, tax_code string')")
-    lots = define(lots, depart_ts=from_micros("trip.departure"), tax_code="trip.tax_code")
-    return lots.drop("trip")
+    judged = define(judged, **_TRIP_COLUMNS).selectExpr("inline(lots)", *TRIP_KEY)
+    passing = define(relayed.where("seq IS NOT NULL"), **_TRIP_COLUMNS)
+    return union_all([judged, passing.drop("trip", "batch", "queue")])
 
 
 def _publish(lots: DataFrame, output: Output, policy: Policy) -> Changes:

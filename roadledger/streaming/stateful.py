@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from roadledger.operators.keys import define
-from roadledger.session import materialize, scratch_space
+from roadledger.session import DENSE_PARQUET, materialize, scratch_space
 from roadledger.sources.output import Output
 from roadledger.streaming.runner import StreamJob, first_arrivals, start_query
 
@@ -64,10 +64,11 @@ class StatefulJob(StreamJob):
             if (relay / str(number + 1)).exists():
                 raise RuntimeError(f"the saved progress in {out_dir} is behind its tables")
             with scratch_space(spark):
-                records = materialize(first_arrivals(batch, self.key), spark)
+                records = materialize(first_arrivals(batch, self.key, spark), dense=True)
                 if not (target := relay / str(number)).exists():
                     draft = output.folder / f"_drafts/{uuid.uuid4().hex}"
-                    define(self.prepare(records), batch=f"{number}L").write.parquet(draft.uri)
+                    prepared = define(self.prepare(records), batch=f"{number}L")
+                    prepared.write.options(**DENSE_PARQUET).parquet(draft.uri)
                     draft.move_to(target)
 
         progress = output.folder / "_relay_progress"

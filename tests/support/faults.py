@@ -64,3 +64,29 @@ def rows_scanned(rows) -> int:
     leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
     scans = (leaves.apply(place) for place in range(leaves.size()))
     return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
+def rows_exchanged(rows, column: str, kind: str = "Exchange") -> int:
+    """How many rows with ``column`` pass exchanges of a ``kind`` when ``rows`` are computed."""
+    rows.collect()
+    metric = "shuffleRecordsWritten" if kind == "Exchange" else "numOutputRows"
+    total, nodes = 0, [rows._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        name, children = node.nodeName(), node.children()
+        nodes += (children.apply(place) for place in range(children.size()))
+        if name == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            nodes.append(node.plan())
+        elif name == kind and column in list(node.schema().fieldNames()):
+            total += node.metrics().apply(metric).value()
+    return total
+
+
+def exchanges(column: str, kind: str = "Exchange"):
+    """The `rows_exchanged` for each table that the block writes."""
+    return own_calls(
+        "pyspark.sql.readwriter.DataFrameWriter.parquet",
+        lambda result, writer, *_: rows_exchanged(writer._df, column, kind),
+    )
