@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadledger.functions.text import all_present, any_of, first_label
 from roadledger.operators.keys import later_records, lookup, union_all
+from roadledger.operators.sieve import is_large, missing_keys, sift
 from roadledger.quality.constraints import file_breaches
 from roadledger.sources.dataset import Dataset
 from roadledger.sources.entities import employee_part
@@ -101,7 +102,7 @@ def repeated_keys(data: Dataset) -> DataFrame:
     for table in DATA_TABLES:
         key = TABLES[table].key
         values = ", ".join(name for name in TABLES[table].columns[1:] if name not in key)
-        rows = data.raw(table).selectExpr("seq", *key, f"struct({values}) AS content")
+        rows = data.repeats(table).suspects.selectExpr("seq", *key, f"struct({values}) AS content")
         repeats = later_records(rows, key, first_content="min_by(content, seq)")
         differs = "content != first_content AS differs"
         found.append(repeats.selectExpr(f"'{table}' AS table_name", "seq", "first_seq", differs))
@@ -137,12 +138,21 @@ def orphans(data: Dataset) -> DataFrame:
         for parent in parents:
             key = key_of(parent)
             children = rows.select("seq", *key).where(all_present(key))
-            missing = lookup(children, data[parent].select(key), key, "left_anti")
+            missing = _without_parent(children, data[parent].select(key))
             labels = f"'{file_of(table)}' AS table_name", "seq", f"'{parent}' AS parent"
             found.append(missing.selectExpr(*labels))
     return union_all(found).distinct()
 
 
+def _without_parent(children: DataFrame, parents: DataFrame) -> DataFrame:
+    """The ``children`` whose key no parent has. Of many, only the distinct keys are compared."""
+    key = parents.columns
+    if not is_large(children):
+        return lookup(children, parents, key, "left_anti")
+    missing = missing_keys(children, parents, key)
+    return lookup(sift(children, missing).suspects, missing, key, "left_semi")
+
+
 def _column_failures(data: Dataset, rule: str) -> DataFrame:
     """``table_name``, ``seq``, ``column_name`` and ``evidence`` wherever ``rule`` is broken."""
     found = []
