@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from roadledger.operators.fold import fold
 from roadledger.operators.groups import earlier, ordered_groups
-from roadledger.operators.keys import define, flag_matches, lookup, summarize, union_all
+from roadledger.operators.keys import define, flag_matches, lookup, shuffled, summarize, union_all
 from roadledger.operators.linked import linked_groups
 from roadledger.session import materialize
 
@@ -26,13 +26,13 @@ def find_clashes(claims: DataFrame, holdings: DataFrame) -> DataFrame:
     holders, contested = _contested_values(claims, holdings)
     of_change = "OVER (PARTITION BY seq)"
     claims = define(
-        lookup(claims, contested, ["value"]),
+        lookup(claims, shuffled(contested), ["value"]),
         is_refused=f"bool_or(is_locked IS TRUE) {of_change}",
         is_open=f"bool_or(n_holders IS NOT NULL) {of_change}",
     )
     slots = ordered_groups(claims, ["slot"], ["seq"], where="NOT is_refused")
     bids = slots.running(previous=earlier("max", "struct(seq, is_open)")).rows
-    bids = lookup(bids.where("NOT is_refused"), holders.toDF("slot", "stored"), ["slot"])
+    bids = lookup(bids.where("NOT is_refused"), shuffled(holders.toDF("slot", "stored")), ["slot"])
     # A change that is sure to pass matters only if it may give up a contested value.
     bids = bids.where("is_open OR coalesce(previous.is_open, stored IS NOT NULL)")
     bid = "struct(slot, stored, IF(n_holders IS NULL, NULL, value) AS value, n_holders)"
@@ -46,8 +46,9 @@ def find_clashes(claims: DataFrame, holdings: DataFrame) -> DataFrame:
 
 def _contested_values(claims: DataFrame, holdings: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The ``holdings`` of the claimed values that concern two slots, and a row per such value."""
-    held = lookup(holdings, claims.select("value").distinct(), ["value"], "left_semi")
-    held = materialize(flag_matches(held, claims.select("slot").distinct(), ["slot"], "may_let_go"))
+    wanted, named = (shuffled(claims.select(name).distinct()) for name in ("value", "slot"))
+    held = lookup(holdings, wanted, ["value"], "left_semi")
+    held = materialize(flag_matches(held, named, ["slot"], "may_let_go"))
     values = summarize(
         union_all([held, claims.select("slot", "value")]),
         ["value"],
@@ -56,7 +57,8 @@ def _contested_values(claims: DataFrame, holdings: DataFrame) -> tuple[DataFrame
         is_contested="min(slot) < max(slot)",
     )
     contested = materialize(values.where("is_contested").drop("is_contested"))
-    return lookup(held, contested, ["value"], "left_semi").select("slot", "value"), contested
+    holders = lookup(held, shuffled(contested), ["value"], "left_semi")
+    return holders.select("slot", "value"), contested
 
 
 def _claim(state: list | None, bids: list[dict]) -> tuple[list, tuple[bool]]:

@@ -64,6 +64,15 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return left.join(right, ["_digest", *on], how).drop("_digest")
 
 
+def shuffled(rows: DataFrame) -> DataFrame:
+    """``rows`` as a side of a join in which neither side goes through the driver.
+
+    Spark sizes a table by its compressed files and ignores what is exploded from them. It can so
+    take one that grows with the input for small, collect it and broadcast it.
+    """
+    return rows.hint("merge")
+
+
 def flag_matches(rows: DataFrame, table: DataFrame, on: Sequence[str], name: str) -> DataFrame:
     """Add the boolean column ``name``: whether ``table``, unique by ``on``, has the row's key."""
     found = lookup(rows, table.selectExpr(*on, f"true AS {name}"), on)

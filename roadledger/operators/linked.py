@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from roadledger.operators.components import connected_components
 from roadledger.operators.fold import ship_with_tasks
 from roadledger.operators.groups import OrderedGroups, ordered_groups
-from roadledger.operators.keys import define, lookup
+from roadledger.operators.keys import define, lookup, shuffled
 
 _NODES_IN_MEMORY = 1_000_000
 
@@ -24,7 +24,7 @@ def linked_groups(rows: DataFrame, subject: str, links: DataFrame) -> OrderedGro
     edges = links.selectExpr(f"{one} AS high", f"{other} AS low").hint("rebalance")
     ship_with_tasks(_reduce_to_stars)
     roots = connected_components(edges.mapInArrow(_reduce_to_stars, edges.schema))
-    labelled = lookup(define(rows, node=f"xxhash64({subject})"), roots, ["node"])
+    labelled = lookup(define(rows, node=f"xxhash64({subject})"), shuffled(roots), ["node"])
     labelled = define(labelled, component="coalesce(root, node)").drop("node", "root")
     return ordered_groups(labelled, ["component"], ["seq"])
 
