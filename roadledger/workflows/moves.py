@@ -14,6 +14,7 @@ from roadledger.operators.fold import Step, fold
 from roadledger.operators.groups import earlier, ordered_groups
 from roadledger.operators.keys import define, lookup, summarize
 from roadledger.operators.linked import linked_groups
+from roadledger.operators.sieve import sift
 from roadledger.policy import HOUSE_RULES, Policy
 from roadledger.rules.verdicts import PENDING, refuse
 from roadledger.session import materialize
@@ -54,7 +55,7 @@ def move_lots(
 
 def plan_moves(data: Dataset, policy: Policy) -> Changes:
     """``lots`` after the changes, with their outcomes and quarantine."""
-    carriers = materialize(_carriers(data))
+    carriers = materialize(_carriers(data), dense=True)
     screened = materialize(_screen(data, carriers))
     pending = screened.where(PENDING).select(
         "seq", "waybill_id", "weight", "new_weight", "home", "target"
@@ -111,7 +112,7 @@ def _screen(data: Dataset, carriers: DataFrame) -> DataFrame:
         target_id=assigned("tracking_id"),
     )
     lots = data["lots"].selectExpr("waybill_id", "weight", "tracking_id AS home_id", "1 AS found")
-    rows = lookup(rows, lots, ["waybill_id"])
+    rows = lookup(rows, sift(lots, rows.select("waybill_id")).suspects, ["waybill_id"])
     for end in ("home", "target"):
         trips = carriers.selectExpr(f"tracking_id AS {end}_id", f"trip AS {end}")
         rows = lookup(rows, trips, [f"{end}_id"])
