@@ -21,6 +21,7 @@ from roadledger.llm.inputs import read_table
 from roadledger.llm.stopwords import STOPWORDS
 from roadledger.operators.components import connected_components
 from roadledger.operators.keys import lookup, summarize
+from roadledger.operators.sieve import is_large, sift
 from roadledger.session import materialize
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
@@ -199,9 +200,9 @@ def group_by_signatures(docs: DataFrame, method: SpotSigs = SpotSigs()) -> DataF
     )
     linkable = F.expr("doc_id IS NOT NULL AND size > 0")
     same_in_all = {name: f"first({name})" for name in ("size", "signatures")}
-    sets = materialize(
-        summarize(signed.where(linkable), ["fingerprint"], node="min(doc_id)", **same_in_all)
-    )
+    sets = summarize(signed.where(linkable), ["fingerprint"], node="min(doc_id)", **same_in_all)
+    # Each signature is shuffled with the name of its set, for which a fingerprint is too long.
+    sets = materialize(sets.withColumn("set_id", F.monotonically_increasing_id()))
     grouped = with_component(sets.select("fingerprint", "node"), _link_sets(sets, method))
     placed = lookup(signed.where(linkable), grouped, ["fingerprint"], "inner")
     columns = "doc_id", "fingerprint", "size AS n_signatures"
@@ -265,8 +266,8 @@ def _index_entries(sets: DataFrame, method: SpotSigs) -> DataFrame:
     A set is read from its rarest signature on, and listed only while the ``unseen`` rest could
     still make a match. It is listed in its own partition and in the next.
     """
-    spots = sets.selectExpr("node", "fingerprint", "size", "explode(signatures) AS element")
-    ranked = rank_by_rarity(spots, ["fingerprint"])
+    spots = sets.selectExpr("set_id", "explode(signatures) AS element")
+    ranked = rank_by_rarity(spots, ["set_id"]).join(sets.select("set_id", "node", "size"), "set_id")
     listed = ranked.where(method.suffices(F.col("unseen"), F.col("size"), F.col("unseen")))
     buckets = let(
         method.partition(F.col("size")),
@@ -279,6 +280,9 @@ def _matches(pairs: DataFrame, sets: DataFrame, method: SpotSigs) -> DataFrame:
     """The distinct pairs of ``node`` and ``other`` that match, as ``high`` > ``low``."""
     ends = pairs.selectExpr("greatest(node, other) AS high", "least(node, other) AS low")
     pairs = ends.where("high > low").distinct()
+    if is_large(sets):
+        pairs = materialize(pairs)
+        sets = sift(sets, pairs.selectExpr("explode(array(high, low)) AS node")).suspects
     for end in ("low", "high"):
         side = sets.selectExpr(f"node AS {end}", f"signatures AS {end}_set")
         pairs = lookup(pairs, side, [end], "inner")

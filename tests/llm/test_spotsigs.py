@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from roadledger.llm import spotsigs
 from roadledger.llm.spotsigs import SpotSigs, compare_texts, fingerprint, group_by_signatures
+from roadledger.operators.sieve import SIFT_BYTES_SETTING
+from roadledger.session import materialize
 from tests.llm.support import (
     edited,
     frame,
@@ -19,6 +21,7 @@ from tests.llm.support import (
     variants,
     with_clashes,
 )
+from tests.support.faults import rows_exchanged
 
 
 def spots(text: str | None, method: SpotSigs) -> set:
@@ -145,3 +148,15 @@ def test_odd_rows(spark):
 def test_no_rows(spark):
     assert group_by_signatures(frame(spark, [])).collect() == []
     assert compare_texts(frame(spark, []), []).collect() == []
+
+
+def test_only_the_sets_to_compare_are_shuffled_whole(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(SIFT_BYTES_SETTING, "0")
+    signatures = "sequence(id DIV 2 * 10, id DIV 2 * 10 + 9) AS signatures"
+    sets = materialize(session.range(1000).selectExpr("id AS node", signatures))
+    pairs = session.createDataFrame([(0, 1), (1, 2), (5, 4)], "node long, other long")
+    matches = spotsigs._matches(pairs, sets, SpotSigs())
+    assert sorted(matches.collect()) == [(1, 0), (5, 4)]
+    assert 0 < rows_exchanged(matches, "low_set") < 100
