@@ -90,3 +90,11 @@ def exchanges(column: str, kind: str = "Exchange"):
         "pyspark.sql.readwriter.DataFrameWriter.parquet",
         lambda result, writer, *_: rows_exchanged(writer._df, column, kind),
     )
+
+
+def rows_written(column: str):
+    """For each table that the block writes, its number of rows if it has ``column``, or else 0."""
+    return own_calls(
+        "pyspark.sql.readwriter.DataFrameWriter.parquet",
+        lambda result, writer, *_: writer._df.count() if column in writer._df.columns else 0,
+    )
