@@ -177,8 +177,8 @@ class Dataset:
         added = [] if added is None or added.isEmpty() else [added]
         touched = touched.select(key_of(table))
         if self._is_submitted(table):
-            edited = sift(self[table], touched).apply(edit)
-            return Changes(replace={table: union_all([edited, *added])})
+            rows = union_all([sift(self[table], touched).apply(edit), *added])
+            return Changes(replace={table: rows}, sources={table: self._scan(table)})
         files = self._files_holding(table, touched)
         if files:
             rows = scan_table(self.spark, files, table, "parquet")
